@@ -2,47 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from galewatch.columns import FEATURES
 from galewatch.functions.numeric import is_finite
 
-# Variants keep the JSON type of a value, so that the number 12 and the text "12" can be told apart.
-_RECORD = "struct<" + ", ".join(f"{name}: variant" for name in FEATURES) + ">"
-_ENVELOPE = f"body array<struct<data: array<{_RECORD}>>>, seal bigint, malformed string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
+    "columnNameOfCorruptRecord": "mismatch",
 }
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 
 
-def parse_envelope(payload: Column) -> Column:
-    """Parse a payload for ``envelope_records``.
+def parse_records(payload: Column) -> Column:
+    """One vector of the ten features per record; null unless the payload is ``{"data": [objects]}``.
 
-    ``from_json`` ignores whatever follows the first JSON value. Wrapping the payload in an object
-    that ends with the payload's hash shows whether the parser got through all of the text.
+    A feature that is missing, or is anything but a finite JSON number, is null in its vector. Of a
+    repeated key, the last value counts.
     """
-    seal = F.xxhash64(payload).cast("string")
-    wrapped = F.concat(F.lit('{"body":['), payload, F.lit('],"seal":'), seal, F.lit("}"))
-    return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
+    records = F.coalesce(_parse_whole(payload, f"struct<data: {_record_list('', 'double')}>")["data"], _salvage(payload))
 
+    def vector(record: Column) -> Column:
+        return F.transform(F.array(*(record[name] for name in FEATURES)), lambda value: F.when(is_finite(value), value))
 
-def envelope_records(envelope: Column, payload: Column) -> Column:
-    """One vector of the ten features per record; null unless the payload is ``{"data": [objects]}``.
-
-    A feature that is missing, or is anything but a finite JSON number, is null in its vector.
-    """
-    records = F.get(envelope["body"], 0)["data"]
-    well_formed = (
-        envelope["malformed"].isNull()
-        & (envelope["seal"] == F.xxhash64(payload))
-        & (F.size(envelope["body"]) == 1)
-        & ~F.exists(records, F.isnull)
-    )
-    vectors = F.transform(records, lambda record: F.transform(F.array(*(record[name] for name in FEATURES)), _number))
-    return F.when(well_formed, vectors)
+    return _using(records, lambda parsed: F.when(~F.exists(parsed, F.isnull), F.transform(parsed, vector)))
 
 
 def response_json(anomalies: Column, scores: Column) -> Column:
@@ -50,6 +37,39 @@ def response_json(anomalies: Column, scores: Column) -> Column:
     return F.to_json(F.struct(anomalies.alias("anomalies"), scores.alias("scores")))
 
 
-def _number(value: Column) -> Column:
-    number = F.to_json(value).try_cast("double")
-    return F.when(is_finite(value.try_cast("double")), number)
+def _salvage(payload: Column) -> Column:
+    """The slower way, for the few payloads in which some value has the wrong type.
+
+    Any JSON value can be read as text, but the number 12 and the string "12" then look alike. Every
+    string, keys included, therefore first gets a leading underscore.
+    """
+    marked = F.regexp_replace(payload, _JSON_STRING, '"_$1')
+    as_text = _parse_whole(_parse_whole(marked, "struct<_data: string>")["_data"], _record_list("_", "string"))
+    return F.transform(
+        as_text, lambda record: F.struct(*(record[f"_{name}"].try_cast("double").alias(name) for name in FEATURES))
+    )
+
+
+def _parse_whole(text: Column, data_type: str) -> Column:
+    """The value of ``text`` if all of it is one valid JSON value of the given type, else null.
+
+    ``from_json`` ignores whatever follows the first value. Wrapping the text in an object that ends
+    with the text's hash shows whether the parser got through all of it.
+    """
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+
+    def unwrap(envelope: Column) -> Column:
+        whole = envelope["mismatch"].isNull() & (envelope["seal"] == seal) & (F.size(envelope["body"]) == 1)
+        return F.when(whole, F.get(envelope["body"], 0))
+
+    return _using(F.from_json(wrapped, f"body array<{data_type}>, seal bigint, mismatch string", _STRICT_JSON), unwrap)
+
+
+def _record_list(prefix: str, value_type: str) -> str:
+    return f"array<struct<{', '.join(f'{prefix}{name}: {value_type}' for name in FEATURES)}>>"
+
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often the body refers to it."""
+    return F.transform(F.array(value), body)[0]

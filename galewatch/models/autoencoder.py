@@ -20,7 +20,7 @@ from galewatch.storage.workspace import stage
 
 TENSOR_SCHEMA = "tensor string, shape array<int>, weights array<double>"
 
-_SEQUENCES_PER_BATCH = 256
+_BATCH_WIDTHS = (32, 128, 256)
 
 
 @dataclass(frozen=True)
@@ -97,12 +97,17 @@ class Autoencoder:
     ) -> DataFrame:
         weights = {name: tensor.astype(np.float64) for name, tensor in self.weights.items()}
         means, scales = self._scaler_columns()
+        # Filled within each task, whose chunks then share the networks' buffers.
+        networks: dict[int, Network] = {}
 
         def compute(sequences: np.ndarray) -> list[np.ndarray]:
             outputs = []
-            for start in range(0, sequences.shape[2], _SEQUENCES_PER_BATCH):
-                batch = np.ascontiguousarray((sequences[:, :, start : start + _SEQUENCES_PER_BATCH] - means) / scales)
-                outputs.append(per_batch(Network(weights, len(batch), batch.shape[2]), batch))
+            for start in range(0, sequences.shape[2], _BATCH_WIDTHS[-1]):
+                batch = np.ascontiguousarray((sequences[:, :, start : start + _BATCH_WIDTHS[-1]] - means) / scales)
+                width = next(width for width in _BATCH_WIDTHS if width >= batch.shape[2])
+                if width not in networks:
+                    networks[width] = Network(weights, len(batch), width)
+                outputs.append(per_batch(networks[width], batch))
             return [np.concatenate(parts, axis=-1) for parts in zip(*outputs)]
 
         sequencing = Sequencing(self.sequence_length, self.series)

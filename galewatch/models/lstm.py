@@ -52,78 +52,94 @@ class _Layer:
 
     Saved tensors stack the gates as i, f, g, o. Here they are kept as i, f, o, g with the first
     three halved, so that one ``tanh`` call serves all: sigmoid(x) = (1 + tanh(x / 2)) / 2.
+
+    A ``steady`` layer gets the same input at every step, and multiplies it only once.
     """
 
     def __init__(self, weights: Weights, stack: str, level: int, length: int, width: int, trainable: bool):
         self.names = [f"{stack}.{tensor}_l{level}" for tensor in _LAYER_TENSORS]
         input_weights = weights[self.names[1]]
-        self.size = size = len(input_weights) // 4
+        self.size, self.dtype = size, dtype = len(input_weights) // 4, input_weights.dtype
+        self.steady = stack == "decoder" and level == 0
         self.gate_rows = np.r_[: 2 * size, 3 * size : 4 * size, 2 * size : 3 * size]
-        dtype, kept = input_weights.dtype, length if trainable else 1
-        # Per step: the previous hidden state, the input and a constant 1 for the bias.
-        self.operands = _zeros((length + 1, size + input_weights.shape[1] + 1, width), dtype)
-        self.operands[:, -1] = 1
-        self.gates = _zeros((kept, 4, size, width), dtype)
-        # Per step: i * g, f * previous cell, o * tanh(cell) and tanh(cell).
-        self.products = _zeros((kept, 4, size, width), dtype)
+        # Per step: the previous hidden state and, unless steady, the input and a constant 1 for the bias.
+        self.operands = _zeros((length + 1, size if self.steady else size + input_weights.shape[1] + 1, width), dtype)
+        self.operands[:, size:][:, -1:] = 1
+        # Per step: the four gates and the previous cell state. Only training keeps all steps.
+        self.tape = _zeros((length + 1 if trainable else 1, 5, size, width), dtype)
+        self.scratch = _zeros((2, size, width), dtype)
 
     def forward(self, weights: Weights, inputs: np.ndarray) -> np.ndarray:
-        size, operands = self.size, self.operands
+        size, operands, scratch, half = self.size, self.operands, self.scratch, self.dtype.type(0.5)
         hidden_weights, input_weights, input_bias, hidden_bias = (weights[name] for name in self.names)
         self.matrix = np.column_stack([hidden_weights, input_weights, input_bias + hidden_bias])[self.gate_rows]
         halved = self.matrix.copy()
-        halved[: 3 * size] *= 0.5
-        half = halved.dtype.type(0.5)
-        operands[:-1, size:-1] = inputs
-        cell = _zeros(operands[0, :size].shape, halved.dtype)
+        halved[: 3 * size] *= half
+        if self.steady:
+            self.steady_operands = np.vstack([inputs, np.ones_like(inputs[:1])])
+            steady_gates = (halved[:, size:] @ self.steady_operands).reshape(4, size, -1)
+            halved = halved[:, :size].copy()
+        else:
+            operands[:-1, size:-1] = inputs
+        written, retained = scratch
+        self.tape[0, 4] = 0
         for t in range(len(operands) - 1):
-            gates, products = self.gates[t % len(self.gates)], self.products[t % len(self.gates)]
+            step, cell = self.tape[t % len(self.tape)], self.tape[(t + 1) % len(self.tape), 4]
+            gates, sigmoids = step[:4], step[:3]
             np.matmul(halved, operands[t], out=gates.reshape(4 * size, -1))
+            if self.steady:
+                gates += steady_gates
             np.tanh(gates, out=gates)
-            sigmoids = gates[:3]
             sigmoids *= half
             sigmoids += half
-            written = np.multiply(gates[0], gates[3], out=products[0])
-            retained = np.multiply(gates[1], cell, out=products[1])
-            squashed = np.tanh(np.add(written, retained, out=cell), out=products[3])
-            operands[t + 1, :size] = np.multiply(gates[2], squashed, out=products[2])
+            np.multiply(step[:2], step[3:], out=scratch)
+            np.add(written, retained, out=cell)
+            np.multiply(step[2], np.tanh(cell, out=written), out=operands[t + 1, :size])
         return operands[1:, :size]
 
-    def backward(self, d_outputs: np.ndarray, gradients: Weights, through: bool = True) -> np.ndarray:
+    def backward(self, d_outputs: np.ndarray, gradients: Weights, through: bool) -> np.ndarray:
         """Store this layer's gradients and, with ``through``, return that of its inputs.
 
         ``d_outputs`` covers the last steps only when earlier outputs are unused.
         """
-        size, length = self.size, len(self.gates)
-        transposed = np.ascontiguousarray(self.matrix[:, : -1 if through else size].T)
-        dtype = transposed.dtype
-        d_operands = _zeros(self.operands[0, : len(transposed)].shape, dtype)
-        d_hidden = d_operands[:size]
-        d_cell, scratch = _zeros((2, *d_hidden.shape), dtype)
-        d_gates = _zeros(self.gates[0].shape, dtype)
+        size, dtype, operands, scratch = self.size, self.dtype, self.operands, self.scratch
+        length, n_operands, width = operands[1:].shape
+        transposed = np.ascontiguousarray(self.matrix[:, : -1 if through and not self.steady else size].T)
+        d_operands, d_gates = _zeros((len(transposed), width), dtype), _zeros((4, size, width), dtype)
+        d_hidden, d_input, d_cell = d_operands[:size], d_operands[size:], _zeros((size, width), dtype)
         d_sigmoids, d_memory_gates, d_output_gate, d_candidate = d_gates[:3], d_gates[:2], d_gates[2], d_gates[3]
-        d_stacked = d_gates.reshape(4 * size, -1)
-        d_matrix, d_step = _zeros((2, *self.matrix.shape), dtype)
+        d_stacked, d_steady = d_gates.reshape(4 * size, width), _zeros((4 * size, width), dtype)
+        d_matrix, d_step = _zeros((2, 4 * size, n_operands), dtype)
+        term = scratch[0]
         for t in reversed(range(length)):
-            gates, products, operands = self.gates[t], self.products[t], self.operands[t]
+            step, hidden = self.tape[t], operands[t + 1, :size]
             if length - t <= len(d_outputs):
                 d_hidden += d_outputs[t - length]
-            np.subtract(gates[2], np.multiply(products[2], products[3], out=scratch), out=scratch)
-            d_cell += np.multiply(scratch, d_hidden, out=scratch)
-            np.subtract(1, gates[:3], out=d_sigmoids)
-            d_sigmoids *= products[:3]
-            np.subtract(gates[0], np.multiply(products[0], gates[3], out=scratch), out=d_candidate)
+            # d_cell += d_hidden * o * (1 - tanh(cell) ** 2), where hidden = o * tanh(cell)
+            np.multiply(np.tanh(self.tape[t + 1, 4], out=term), hidden, out=term)
+            d_cell += np.multiply(np.subtract(step[2], term, out=term), d_hidden, out=term)
+            # A sigmoid gate s that multiplies a value v has the slope (1 - s) * s * v.
+            np.subtract(1, step[:3], out=d_sigmoids)
+            d_memory_gates *= np.multiply(step[:2], step[3:], out=scratch)
             d_memory_gates *= d_cell
-            d_candidate *= d_cell
+            d_output_gate *= hidden
             d_output_gate *= d_hidden
-            d_cell *= gates[1]
-            d_matrix += np.matmul(d_stacked, operands.T, out=d_step)
+            # The candidate g has the slope i * (1 - g ** 2), and ``term`` still holds i * g.
+            np.subtract(step[0], np.multiply(term, step[3], out=term), out=d_candidate)
+            d_candidate *= d_cell
+            d_cell *= step[1]
+            d_matrix += np.matmul(d_stacked, operands[t].T, out=d_step)
             np.matmul(transposed, d_stacked, out=d_operands)
-            # The step's input is no longer needed, so its gradient takes its place.
-            operands[size : len(d_operands)] = d_operands[size:]
+            if self.steady:
+                d_steady += d_stacked
+            elif through:
+                # The step's input is no longer needed, so its gradient takes its place.
+                operands[t, size:-1] = d_input
+        if self.steady:
+            d_matrix = np.hstack([d_matrix, d_steady @ self.steady_operands.T])
         d_matrix = d_matrix[self.gate_rows]
         gradients.update(zip(self.names, (d_matrix[:, :size], d_matrix[:, size:-1], d_matrix[:, -1], d_matrix[:, -1])))
-        return self.operands[:-1, size:-1]
+        return self.matrix[:, size:-1].T @ d_steady if self.steady else operands[:-1, size:-1]
 
 
 class Network:
@@ -161,7 +177,7 @@ class Network:
         difference = self.reconstruct(batch) - batch
         gradients: Weights = {}
         d_repeated = self._unwind(self._decoder, self._padded(difference * (2 / difference.size)), gradients)
-        d_latent = self._unwind_linear("decoder_fc", self._latent, d_repeated.sum(axis=0), gradients)
+        d_latent = self._unwind_linear("decoder_fc", self._latent, d_repeated, gradients)
         d_summary = self._unwind_linear("encoder_fc", self._summary, d_latent, gradients)
         self._unwind(self._encoder, d_summary[None], gradients)
         self._dropout_masks.clear()

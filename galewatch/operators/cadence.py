@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from galewatch.columns import BY_TURBINE, CORE_MEASURES, POWER, WIND_SPEED
-from galewatch.functions.arrays import computed_once
 from galewatch.functions.clock import DAY, HOUR, MINUTE, period_number, period_start, utc_month_start
 from galewatch.functions.numeric import is_finite, is_missing, nan_to_null
 from galewatch.operators.features import DEFAULT_RATED_POWER_KW
@@ -62,62 +61,50 @@ def clock_features(readings: DataFrame) -> DataFrame:
     their size is bounded by the clock however many readings share a minute.
     """
     power, wind = nan_to_null(POWER), nan_to_null(WIND_SPEED)
-    power_summary = F.struct(
+    instants = readings.groupBy("turbine_id", "timestamp").agg(
         F.count(power).alias("n"),
         F.when(F.min(power) == F.max(power), F.min(power)).otherwise(F.avg(power)).alias("mean"),
-        F.var_pop(power).alias("variance"),
-    )
-    instants = readings.groupBy("turbine_id", "timestamp").agg(
-        F.when(F.count(power) > 0, power_summary).alias("power"),
+        (F.var_pop(power) * F.count(power)).alias("squares"),
         F.count(wind).alias("n_wind"),
         F.coalesce(F.sum(wind), F.lit(0.0)).alias("wind_sum"),
     )
-    frames = _hour_and_day_frames(instants)
-    return readings.select("reading_id", "turbine_id", "timestamp").join(frames, ["turbine_id", "timestamp"]).select(
-        "reading_id", *frames.columns
-    )
-
-
-def _hour_and_day_frames(instants: DataFrame) -> DataFrame:
-    """Each instant also goes to the next day. A day frame is then today so far plus the rest of yesterday."""
+    # Each instant also goes to the next day, so that a day's partition holds all of its frames.
     days = instants.withColumn("days_ago", F.explode(F.lit([0, 1]))).withColumns(
         {"day": period_number("timestamp", DAY) + F.col("days_ago"), "second": F.unix_seconds("timestamp")}
     )
     by_day = Window.partitionBy("turbine_id", "day")
-    in_time = by_day.orderBy("second")
-    from_midnight_back = by_day.orderBy(F.pmod("second", F.lit(DAY)).desc())
-
-    def day_total(name: str) -> Column:
-        today = F.sum(F.when(F.col("days_ago") == 0, F.col(name))).over(in_time)
-        return today + F.sum(F.when(F.col("days_ago") == 1, F.col(name)).otherwise(0)).over(from_midnight_back)
-
-    framed = days.withColumns(
-        {
-            "hour": F.collect_list("power").over(in_time.rangeBetween(-HOUR, 0)),
-            "n_wind": day_total("n_wind"),
-            "wind_sum": day_total("wind_sum"),
-        }
-    )
-    pooled = framed.where("days_ago = 0").withColumn("power", computed_once(_pooled(F.col("hour"))))
-    n_power = F.col("power.n")
-    return pooled.select(
-        "turbine_id",
-        "timestamp",
+    framed = days.select("turbine_id", "timestamp", "days_ago", *_last_hour(by_day), *_last_day(by_day))
+    frames = framed.where("days_ago = 0").drop("days_ago")
+    paired = readings.select("reading_id", "turbine_id", "timestamp").join(frames, ["turbine_id", "timestamp"])
+    return paired.select("reading_id", *frames.columns)
+
+
+def _last_hour(by_day: WindowSpec) -> list[Column]:
+    """Pools the instants' power summaries.
+
+    The squared deviations between instants are written as covariances, which Spark computes stably and
+    which are exactly 0 for equal values. A difference of sums of squares would be neither.
+    """
+    frame = by_day.orderBy("second").rangeBetween(-HOUR, 0)
+    subtotal = F.col("n") * F.col("mean")
+    n_power = F.sum("n").over(frame)
+    mean = F.try_divide(F.sum(subtotal).over(frame), n_power)
+    covariance = F.covar_pop(subtotal, "mean").over(frame) - mean * F.covar_pop("n", "mean").over(frame)
+    squares = F.sum("squares").over(frame) + F.count("mean").over(frame) * F.abs(covariance)
+    return [
         n_power.alias("n_power"),
-        F.when(n_power > 0, F.col("power.mean")).alias("power_rolling_mean_1h"),
-        F.when(n_power > 1, F.sqrt(F.col("power.squares") / (n_power - 1))).alias("power_rolling_std_1h"),
-        "n_wind",
-        F.try_divide("wind_sum", "n_wind").alias("wind_rolling_mean_24h"),
-    )
+        mean.alias("power_rolling_mean_1h"),
+        F.sqrt(F.try_divide(squares, n_power - 1)).alias("power_rolling_std_1h"),
+    ]
 
 
-def _pooled(summaries: Column) -> Column:
-    """Count, mean and sum of squared deviations of several summaries, by the update of Chan, Golub and LeVeque."""
+def _last_day(by_day: WindowSpec) -> list[Column]:
+    """The last 24 hours are today so far plus the rest of yesterday: two running sums, whatever the cadence."""
+    forwards, backwards = by_day.orderBy("second"), by_day.orderBy(F.pmod("second", F.lit(DAY)).desc())
 
-    def add(total: Column, part: Column) -> Column:
-        n = total["n"] + part["n"]
-        shift, weight = part["mean"] - total["mean"], part["n"] / n
-        squares = total["squares"] + part["variance"] * part["n"] + total["n"] * weight * shift * shift
-        return F.struct(n.alias("n"), (total["mean"] + shift * weight).alias("mean"), squares.alias("squares"))
+    def total(name: str) -> Column:
+        today = F.sum(F.when(F.col("days_ago") == 0, F.col(name))).over(forwards)
+        return today + F.sum(F.when(F.col("days_ago") == 1, F.col(name)).otherwise(0)).over(backwards)
 
-    return F.aggregate(summaries, F.expr("named_struct('n', 0L, 'mean', 0D, 'squares', 0D)"), add)
+    n_wind = total("n_wind")
+    return [n_wind.alias("n_wind"), F.try_divide(total("wind_sum"), n_wind).alias("wind_rolling_mean_24h")]

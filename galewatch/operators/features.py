@@ -19,9 +19,10 @@ from galewatch.columns import (
     WIND_SPEED,
 )
 from galewatch.functions.clock import utc_date, utc_hour
+from galewatch.functions.frames import sliding_count, sliding_mean
 from galewatch.functions.numeric import any_of, is_missing
 from galewatch.functions.rules import RuleLimits, power_deviation, rule_label
-from galewatch.operators.ordering import OrderedRows, WindowColumns, held_within
+from galewatch.operators.ordering import OrderedRows, WindowColumns
 
 DEFAULT_RATED_POWER_KW = 3600.0
 
@@ -65,7 +66,7 @@ def assess_readings(
         return {
             "power_rolling_mean_1h": F.avg(POWER).over(power_frame),
             "power_rolling_std_1h": F.stddev_samp(POWER).over(power_frame),
-            "wind_rolling_mean_24h": F.avg(WIND_SPEED).over(window.rowsBetween(-settings.wind_rows_back, 0)),
+            "wind_rolling_mean_24h": sliding_mean(WIND_SPEED, settings.wind_rows_back, window),
             "power_lag_1": F.lag(POWER).over(window),
             "drop_reason": _drop_reason(window, settings, required),
             **(also(window) if also else {}),
@@ -127,8 +128,8 @@ def find_dropped(
 
 def _drop_reason(window: WindowSpec, settings: FeatureSettings, required: Sequence[Column | str]) -> Column:
     """Worked out from the inputs of the frames, so a query that needs no rolling value computes none."""
-    nan_power = held_within(F.isnan(POWER), settings.power_rows_back, window)
-    nan_wind = held_within(F.isnan(WIND_SPEED), settings.wind_rows_back, window)
+    nan_power = sliding_count(F.isnan(POWER), settings.power_rows_back, window) > 0
+    nan_wind = sliding_count(F.isnan(WIND_SPEED), settings.wind_rows_back, window) > 0
     return (
         F.when(F.isnull("timestamp"), "bad_time")
         .when(any_of(map(is_missing, required)), "missing_value")

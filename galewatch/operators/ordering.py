@@ -9,12 +9,12 @@ depend on where the cuts fall.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -26,6 +26,7 @@ from galewatch.storage.workspace import literal_table, stage
 # share of the input per core, kept between the two bounds below.
 SERIES_ROWS_SETTING = "spark.galewatch.maxSeriesRows"
 _SERIES_ROWS_BOUNDS = (100_000, 2_000_000)
+_TASK_ROWS_BOUNDS = (25_000, 2_000_000)
 
 _BLOCKS_PER_SHARE = 4
 _SAMPLES_PER_BLOCK = 16
@@ -50,6 +51,8 @@ class OrderedRows:
     _rows: DataFrame
     series: tuple[str, ...]
     order: tuple[str, ...]
+    # Partitions of the shuffle that brings each block together; None once that has been planned.
+    _n_tasks: int | None
     is_cut: bool = False
     _has_hot_copies: bool = False
 
@@ -64,11 +67,14 @@ class OrderedRows:
         """
         series, order = tuple(series), tuple(order)
         keys = (rows if like is None else like).select(*series, *order)
-        cuts = _long_series(_sampled_keys(keys, series), series)
+        sizes = keys.groupBy(*series).count().agg(F.sum("count"), F.max("count")).first()
+        total, longest = (size or 0 for size in sizes)
+        n_tasks, limit = _task_count(rows.sparkSession, total), _series_limit(rows.sparkSession, total, series)
+        cuts = _long_series(_sampled_keys(keys, total, limit), series) if longest > limit else []
         if not cuts:
-            return cls(rows.withColumn(_BLOCK, F.lit(0)), series, order)
+            return cls(rows.withColumn(_BLOCK, F.lit(0)), series, order, n_tasks)
         repeated = any(a == b for series_cuts in cuts for a, b in pairwise(series_cuts))
-        return cls(_with_block(rows, keys, order, cuts), series, order, True, repeated)
+        return cls(_with_block(rows, keys, order, cuts), series, order, n_tasks, True, repeated)
 
     @property
     def rows(self) -> DataFrame:
@@ -82,7 +88,7 @@ class OrderedRows:
 
     def distinct(self) -> OrderedRows:
         """Keep one of each set of copies, within the shuffle that the windows need anyway."""
-        return replace(self, _rows=self._first_copies(self._without_hot_copies()))
+        return self._continued(self._first_copies(self._without_hot_copies()))
 
     def look_back(self, n_rows: int, columns: WindowColumns) -> OrderedRows:
         """Drop copies, then add window columns whose frames reach at most ``n_rows`` rows back."""
@@ -90,7 +96,7 @@ class OrderedRows:
         if self.is_cut:
             rows = rows.unionByName(stage(self._borrowed(rows, n_rows)))
         framed = self._first_copies(rows).withColumns(dict(columns(self._window())))
-        return replace(self, _rows=framed.where(~F.col("_borrowed")).drop("_borrowed"))
+        return self._continued(framed.where(~F.col("_borrowed")).drop("_borrowed"))
 
     def accumulate(
         self,
@@ -106,7 +112,8 @@ class OrderedRows:
             for values, aggregate, frame in ((sums, F.sum, earlier), (maxima, F.max, earlier), (totals, F.sum, whole))
             for name, value in (values or {}).items()
         ]
-        rows = self._rows.withColumns({each.name: each.over(self._window(), each.value) for each in running})
+        gathered, window = self._gathered(self._rows), self._window()
+        rows = gathered.withColumns({each.name: each.over(window, each.value) for each in running})
         if self.is_cut:
             blocks = self._rows.groupBy(_BLOCK).agg(*(each.aggregate(each.value).alias(each.name) for each in running))
             across = _cut_series().orderBy(_BLOCK)
@@ -114,7 +121,7 @@ class OrderedRows:
             carried = blocks.select(_BLOCK, F.when(F.col(_BLOCK) > 0, from_other_blocks).alias("_carried"))
             rows = rows.join(F.broadcast(carried), _BLOCK, "left")
             rows = rows.withColumns({each.name: each.joined(F.col("_carried")[each.name]) for each in running})
-        return replace(self, _rows=rows.drop("_carried"))
+        return self._continued(rows.drop("_carried"))
 
     def numbered(self, name: str) -> OrderedRows:
         """Add each row's position in its series, from 0."""
@@ -123,6 +130,12 @@ class OrderedRows:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.series, _BLOCK).orderBy(*self.order)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows if self._n_tasks is None else rows.repartition(self._n_tasks, *self.series, _BLOCK)
+
+    def _continued(self, gathered: DataFrame) -> OrderedRows:
+        return replace(self, _rows=gathered, _n_tasks=None)
+
     def _without_hot_copies(self) -> DataFrame:
         """No cut can divide the copies of one row, so where they fill a block they are merged map-side first."""
         return self._rows.dropDuplicates([*self.series, *self.order]) if self._has_hot_copies else self._rows
@@ -130,7 +143,7 @@ class OrderedRows:
     def _first_copies(self, rows: DataFrame) -> DataFrame:
         window = self._window()
         is_first = F.row_number().over(window) == F.rank().over(window)
-        return rows.withColumn("_first", is_first).where("_first").drop("_first")
+        return self._gathered(rows).withColumn("_first", is_first).where("_first").drop("_first")
 
     def _borrowed(self, rows: DataFrame, n_rows: int) -> DataFrame:
         """The last rows of each block, once for every later block that starts within ``n_rows`` of them."""
@@ -151,16 +164,6 @@ class OrderedRows:
         )
 
 
-def held_within(condition: Column, n_rows: int, window: WindowSpec) -> Column:
-    """Whether the condition holds in this row or one of the ``n_rows`` before it.
-
-    Two running counts take constant time per row, where a sliding frame is summed anew for each.
-    """
-    hits = F.count_if(condition)
-    so_far = hits.over(window.rowsBetween(Window.unboundedPreceding, 0))
-    return so_far > hits.over(window.rowsBetween(Window.unboundedPreceding, -n_rows - 1))
-
-
 @dataclass(frozen=True)
 class _Running:
     """An aggregate over a frame, which is taken over the rows of a block and then over the blocks."""
@@ -186,18 +189,21 @@ def _cut_series() -> WindowSpec:
     return Window.partitionBy(F.expr(f"{_BLOCK} div {_SERIES_STRIDE}"))
 
 
-def _sampled_keys(keys: DataFrame, series: tuple[str, ...]) -> list[dict]:
-    """Sorted keys that lie about one block apart; none if all series are short enough."""
-    spark = keys.sparkSession
-    total, longest = keys.groupBy(*series).count().agg(F.sum("count"), F.max("count")).first()
-    if not total:
-        return []
+def _task_count(spark: SparkSession, total: int) -> int:
+    """A few tasks per core, which evens out series of different lengths, within the bounds on rows per task."""
+    most, fewest = (math.ceil(total / n_rows) for n_rows in _TASK_ROWS_BOUNDS)
+    return max(min(_BLOCKS_PER_SHARE * spark.sparkContext.defaultParallelism, most), min(fewest, 2 * _MAX_BLOCKS), 2)
+
+
+def _series_limit(spark: SparkSession, total: int, series: tuple[str, ...]) -> int:
     share = total // spark.sparkContext.defaultParallelism
     # The only series of a table is cut however small it is, or all but one core would idle.
     lowest, highest = _SERIES_ROWS_BOUNDS if series else (1, _SERIES_ROWS_BOUNDS[1])
-    limit = int(spark.conf.get(SERIES_ROWS_SETTING, None) or min(max(share, lowest), highest))
-    if longest <= limit:
-        return []
+    return int(spark.conf.get(SERIES_ROWS_SETTING, None) or min(max(share, lowest), highest))
+
+
+def _sampled_keys(keys: DataFrame, total: int, limit: int) -> list[dict]:
+    """Sorted keys that lie about one block apart."""
     block_rows = max(limit // _BLOCKS_PER_SHARE, total // _MAX_BLOCKS, 1)
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
     sample = keys.sample(stride / block_rows, seed=0).toArrow()

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galewatch.functions.clock import utc_month_start
+from galewatch.functions.clock import utc_month_start, utc_year
 from galewatch.models.forest import Forest
 from galewatch.plans.features import LABELLED_KEY_COLUMNS, LABELLED_KEYS, feed_features
 from galewatch.plans.results import returns
 from galewatch.storage import files
 from galewatch.storage.job_run import job_run
 from galewatch.storage.keyed_table import KeyedTable
-from galewatch.storage.model_store import ModelNotFoundError, Registry
-from galewatch.storage.workspace import as_schema, literal_table, stage
+from galewatch.storage.model_store import ModelNotFoundError, open_registry
+from galewatch.storage.workspace import as_schema, literal_table, stage_by
 
 _SCORES = f"{LABELLED_KEY_COLUMNS}, timestamp timestamp, model_version int, score double, flag int, month_start date"
 
@@ -35,17 +34,18 @@ class MonthlyScores:
             return literal_table(self.spark, [], _SCORES)
         return self.spark.read.schema(_SCORES).parquet(self._scores_path)
 
-    def backfill(self, features: DataFrame, forest: Forest, run_id: str, months_per_commit: int = 12) -> None:
-        """Score the months that this run has not yet finished with this forest, oldest first."""
-        month = utc_month_start("timestamp").alias("month_start")
+    def backfill(self, features: DataFrame, forest: Forest, run_id: str) -> None:
+        """Score the months that this run has not yet finished with this forest, a year of them at a time."""
+        month, year = utc_month_start("timestamp").alias("month_start"), utc_year("timestamp").alias("year")
         by_this_run = (F.col("run_id") == run_id) & F.col("model_version").eqNullSafe(forest.version)
         finished = [row.month_start for row in self._ledger.read().where(by_this_run).collect()]
-        rows = features.select(*LABELLED_KEYS, "timestamp", month, *forest.scaler.features)
-        unfinished = stage(rows.where(~F.col("month_start").isin(finished)))
+        rows = features.select(*LABELLED_KEYS, "timestamp", month, year, *forest.scaler.features)
+        unfinished = stage_by(rows.where(~F.col("month_start").isin(finished)), "year")
         months = sorted(row.month_start for row in unfinished.select("month_start").distinct().collect())
-        for some_months in itertools.batched(months, months_per_commit):
-            self.rewrite(unfinished, forest, some_months)
-            self._ledger.merge_rows((month, run_id, forest.version) for month in some_months)
+        for number in sorted({start.year for start in months}):
+            of_year = [start for start in months if start.year == number]
+            self.rewrite(unfinished.where(F.col("year") == number), forest, of_year)
+            self._ledger.merge_rows((start, run_id, forest.version) for start in of_year)
 
     def rewrite(self, features: DataFrame, forest: Forest, months: Sequence[date]) -> None:
         """Replace the scores of the given months and leave all others untouched."""
@@ -63,9 +63,11 @@ class MonthlyScores:
     "mean_score double, max_score double",
     empty_on=ModelNotFoundError,
 )
-def backfill_forest_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def backfill_forest_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_store: str | None = None
+) -> DataFrame:
     """Score all history with the Production forest, restartably, and summarise it per turbine and month."""
-    forest = Registry.from_tables(spark, data_dir).load_forest()
+    forest = open_registry(spark, data_dir, model_store).load_forest()
     with job_run(spark, output, "backfill_forest_scores") as run:
         table = MonthlyScores(spark, f"{run.output}/monthly_scores")
         table.backfill(feed_features(spark, data_dir), forest, run.id)

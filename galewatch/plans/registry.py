@@ -11,7 +11,7 @@ from galewatch.operators.scaling import NotEnoughDataError
 from galewatch.plans.features import feed_features
 from galewatch.plans.results import returns, skipping
 from galewatch.storage.job_run import job_run
-from galewatch.storage.model_store import ARCHIVED, FOREST, ModelNotFoundError, ModelStore, Registry
+from galewatch.storage.model_store import ARCHIVED, FOREST, ModelNotFoundError, ModelStore, Registry, open_registry
 from galewatch.storage.workspace import literal_table, new_folder
 
 # Average precisions that agree to this many decimals are tied; the rest is the order of summation.
@@ -22,9 +22,9 @@ _TIE_DECIMALS = 12
     "model_name string, stage string, model_id bigint, model_version int, means array<double>, "
     "scales array<double>, cutoff double, n_trees bigint, n_nodes bigint, n_weights bigint"
 )
-def load_models_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_models_by_stage(spark: SparkSession, data_dir: str, model_store: str | None = None) -> DataFrame:
     """Resolve each model name and stage to its newest version, with that model's scaler and size."""
-    registry = Registry.from_tables(spark, data_dir)
+    registry = open_registry(spark, data_dir, model_store)
     return registry.with_sizes(registry.newest_by_stage())
 
 

@@ -9,7 +9,7 @@ from galewatch.columns import FEATURES, double_columns
 from galewatch.operators.serving import answer_requests, compare_forests, feature_drift, rejected_requests, responses
 from galewatch.plans.results import returns
 from galewatch.sources.requests import complete_records, explode_records, read_requests
-from galewatch.storage.model_store import STAGING, ModelNotFoundError, Registry
+from galewatch.storage.model_store import STAGING, ModelNotFoundError, open_registry
 from galewatch.storage.workspace import new_folder, stage, write_table
 
 
@@ -23,9 +23,11 @@ def request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     "request_id bigint, status string, n_records int, anomalies array<int>, scores array<double>",
     empty_on=ModelNotFoundError,
 )
-def score_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_store: str | None = None
+) -> DataFrame:
     """Answer each request with the Production forest, storing JSON responses and quarantining bad requests."""
-    forest = Registry.from_tables(spark, data_dir).load_forest()
+    forest = open_registry(spark, data_dir, model_store).load_forest()
     answers = stage(answer_requests(read_requests(spark, data_dir), forest))
     output = output or new_folder(spark, "score_requests")
     write_table(rejected_requests(answers), f"{output}/rejected_requests")
@@ -38,9 +40,9 @@ def score_requests(spark: SparkSession, data_dir: str, output: str | None = None
     "mean_score_gap double, max_score_gap double",
     empty_on=ModelNotFoundError,
 )
-def forest_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_version_comparison(spark: SparkSession, data_dir: str, model_store: str | None = None) -> DataFrame:
     """Replay past requests through the Staging and Production forests, to see whom a release would affect."""
-    registry = Registry.from_tables(spark, data_dir)
+    registry = open_registry(spark, data_dir, model_store)
     records = complete_records(read_requests(spark, data_dir))
     return compare_forests(records, registry.load_forest(), registry.load_forest(stage=STAGING))
 
@@ -49,7 +51,7 @@ def forest_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     "caller string, feature string, n_values bigint, mean_shift double, spread_ratio double, n_extreme bigint",
     empty_on=ModelNotFoundError,
 )
-def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_feature_drift(spark: SparkSession, data_dir: str, model_store: str | None = None) -> DataFrame:
     """Compare what each caller sends with the Production forest's training data, to reveal drift or wrong units."""
-    scaler = Registry.from_tables(spark, data_dir).load_scaler()
+    scaler = open_registry(spark, data_dir, model_store).load_scaler()
     return feature_drift(complete_records(read_requests(spark, data_dir)), scaler)

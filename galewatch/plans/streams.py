@@ -11,7 +11,7 @@ from galewatch.plans.results import returns
 from galewatch.sources.archive import restore_exports
 from galewatch.sources.csv_files import stream_lines
 from galewatch.sources.tables import read_table
-from galewatch.storage.model_store import ModelNotFoundError, Registry
+from galewatch.storage.model_store import ModelNotFoundError, open_registry
 from galewatch.storage.workspace import new_folder
 from galewatch.streaming.csv_ingest import LEDGER, CsvIngest
 from galewatch.streaming.live import ALERTS, ERRORS, SEGMENTS, AnomalySegments, ForestAlerts, ReconstructionErrors
@@ -49,18 +49,22 @@ def stream_hourly_rule_counts(spark: SparkSession, data_dir: str, output: str |
 
 
 @returns(ALERTS, empty_on=ModelNotFoundError)
-def stream_forest_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_forest_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_store: str | None = None
+) -> DataFrame:
     """Raise alerts of the Production forest straight from the raw feed, and never take one back."""
-    forest = Registry.from_tables(spark, data_dir).load_forest()
+    forest = open_registry(spark, data_dir, model_store).load_forest()
     job = ForestAlerts(spark, _job_folder(spark, output, "stream_forest_alerts"), forest)
     replay(spark, data_dir, "scada_readings", job)
     return job.alerts.read()
 
 
 @returns(ERRORS, empty_on=ModelNotFoundError)
-def stream_reconstruction_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_reconstruction_errors(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_store: str | None = None
+) -> DataFrame:
     """Score each turbine's latest sequence with the Production autoencoder as the feed arrives."""
-    model = Registry.from_tables(spark, data_dir).load_autoencoder()
+    model = open_registry(spark, data_dir, model_store).load_autoencoder()
     job = ReconstructionErrors(spark, _job_folder(spark, output, "stream_reconstruction_errors"), model)
     replay(spark, data_dir, "scada_readings", job)
     return job.errors.read()
@@ -75,9 +79,11 @@ def stream_anomaly_segments(spark: SparkSession, data_dir: str, output: str | No
 
 
 @returns(SCORED_RECORDS, empty_on=ModelNotFoundError)
-def stream_score_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_store: str | None = None
+) -> DataFrame:
     """Score requests with the Production forest as they arrive, each record exactly once."""
-    forest = Registry.from_tables(spark, data_dir).load_forest()
+    forest = open_registry(spark, data_dir, model_store).load_forest()
     job = RequestScoring(spark, _job_folder(spark, output, "stream_score_requests"), forest)
     replay(spark, data_dir, "scoring_requests", job)
     return job.records.read()
@@ -92,9 +98,11 @@ def stream_scaler_statistics(spark: SparkSession, data_dir: str, output: str | N
 
 
 @returns(ServingMonitor.schema, empty_on=ModelNotFoundError)
-def stream_serving_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_serving_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_store: str | None = None
+) -> DataFrame:
     """Track each caller's daily volume, rejections and alarm rate while requests are scored."""
-    forest = Registry.from_tables(spark, data_dir).load_forest()
+    forest = open_registry(spark, data_dir, model_store).load_forest()
     job = ServingMonitor(spark, _job_folder(spark, output, "stream_serving_monitor"), forest)
     replay(spark, data_dir, "scoring_requests", job)
     return job.table.read()

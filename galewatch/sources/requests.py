@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from galewatch.columns import FEATURES
 from galewatch.functions.arrays import computed_once
-from galewatch.functions.payloads import envelope_records, parse_envelope
+from galewatch.functions.payloads import parse_records
 from galewatch.sources.tables import read_table
 
 
@@ -18,9 +18,7 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_records(requests: DataFrame) -> DataFrame:
     """Add ``records``: the payload's feature vectors in order, or null if the payload is unusable."""
-    payload = F.col("payload")
-    parsed = requests.withColumn("envelope", computed_once(parse_envelope(payload)))
-    return parsed.withColumn("records", computed_once(envelope_records(F.col("envelope"), payload))).drop("envelope")
+    return requests.withColumn("records", computed_once(parse_records(F.col("payload"))))
 
 
 def explode_records(requests: DataFrame) -> DataFrame:

@@ -175,6 +175,11 @@ class ModelStore:
         writer.partitionBy("model_id").parquet(f"{self.path}/{table}")
 
 
+def open_registry(spark: SparkSession, data_dir: str, model_store: str | None = None) -> Registry:
+    """The models in the folder ``model_store`` or, without one, those among the input tables."""
+    return ModelStore(spark, model_store).registry() if model_store else Registry.from_tables(spark, data_dir)
+
+
 def _scaler_of(entry: Row) -> Scaler:
     return Scaler(tuple(entry.means), tuple(entry.scales), tuple(entry.features))
 

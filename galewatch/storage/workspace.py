@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 200_000
 
+_TASKS_PER_CORE = 3
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -37,6 +39,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_by(rows: DataFrame, column: str) -> DataFrame:
+    """``stage`` for a table that is worked through in parts: a filter on ``column`` reads only its part."""
+    path = new_folder(rows.sparkSession, "staged")
+    rows.write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a staged or stored table for broadcast if it has at most ``max_rows`` rows.
 
@@ -67,5 +76,9 @@ def as_schema(schema: StructType | str) -> StructType:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for work that costs far more CPU than its bytes suggest, and must not be coalesced."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for work that costs far more CPU than its bytes suggest, and must not be coalesced.
+
+    Several per core let the cores that finish early take on more.
+    """
+    per_core = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(per_core, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from galewatch.columns import CORE_MEASURES
 from galewatch.functions.numeric import any_of, is_missing
+from galewatch.session import session_setting
 from galewatch.sources.csv_files import CSV_READINGS, REJECTED_FILES, parse_files
 from galewatch.storage.batch_table import BatchTable
+from galewatch.storage.workspace import task_count
 from galewatch.streaming.job import StreamJob
 
 LEDGER = (
@@ -27,6 +29,12 @@ class CsvIngest(StreamJob):
         self.quarantine = BatchTable(spark, f"{output}/quarantine", REJECTED_FILES)
         self.ledger = BatchTable(spark, f"{output}/ledger", LEDGER)
 
+    def catch_up(self, stream: DataFrame) -> None:
+        # Spark looks up a batch's files with one task per file, which takes longer than reading small ones.
+        spark = stream.sparkSession
+        with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
+            super().catch_up(stream)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_files(batch, self.aliases)
         self.quarantine.write(parsed.rejected, batch_id)
