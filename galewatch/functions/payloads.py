@@ -15,6 +15,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "mismatch",
 }
+_SEAL = "galewatch_seal"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 
 
@@ -24,7 +25,7 @@ def parse_records(payload: Column) -> Column:
     A feature that is missing, or is anything but a finite JSON number, is null in its vector. Of a
     repeated key, the last value counts.
     """
-    records = F.coalesce(_parse_whole(payload, f"struct<data: {_record_list('', 'double')}>")["data"], _salvage(payload))
+    records = F.coalesce(_parse_member(payload, "data", _record_list("", "double")), _salvage(payload))
 
     def vector(record: Column) -> Column:
         return F.transform(F.array(*(record[name] for name in FEATURES)), lambda value: F.when(is_finite(value), value))
@@ -44,26 +45,29 @@ def _salvage(payload: Column) -> Column:
     string, keys included, therefore first gets a leading underscore.
     """
     marked = F.regexp_replace(payload, _JSON_STRING, '"_$1')
-    as_text = _parse_whole(_parse_whole(marked, "struct<_data: string>")["_data"], _record_list("_", "string"))
+    only_data = F.concat(F.lit('{"_data":'), _parse_member(marked, "_data", "string"), F.lit("}"))
+    as_text = _parse_member(only_data, "_data", _record_list("_", "string"))
     return F.transform(
         as_text, lambda record: F.struct(*(record[f"_{name}"].try_cast("double").alias(name) for name in FEATURES))
     )
 
 
-def _parse_whole(text: Column, data_type: str) -> Column:
-    """The value of ``text`` if all of it is one valid JSON value of the given type, else null.
+def _parse_member(text: Column, key: str, data_type: str) -> Column:
+    """The value under ``key`` if it has the given type and all of ``text`` is one valid JSON object, else null.
 
-    ``from_json`` ignores whatever follows the first value. Wrapping the text in an object that ends
-    with the text's hash shows whether the parser got through all of it.
+    ``from_json`` ignores whatever follows the first value. The text is therefore put in a list between
+    two copies of its own hash, where it comes out as the middle of three only if it is a single value.
     """
     seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    sealed = F.to_json(F.struct(seal.alias(_SEAL)))
+    wrapped = F.concat(F.lit('{"items":['), sealed, F.lit(","), text, F.lit(","), sealed, F.lit("]}"))
+    schema = f"items array<struct<{key}: {data_type}, {_SEAL}: bigint>>, mismatch string"
 
-    def unwrap(envelope: Column) -> Column:
-        whole = envelope["mismatch"].isNull() & (envelope["seal"] == seal) & (F.size(envelope["body"]) == 1)
-        return F.when(whole, F.get(envelope["body"], 0))
+    def unwrap(parsed: Column) -> Column:
+        whole = parsed["mismatch"].isNull() & (parsed["items"][_SEAL] == F.array(seal, F.lit(None), seal))
+        return F.when(whole, F.get(parsed["items"], 1)[key])
 
-    return _using(F.from_json(wrapped, f"body array<{data_type}>, seal bigint, mismatch string", _STRICT_JSON), unwrap)
+    return _using(F.from_json(wrapped, schema, _STRICT_JSON), unwrap)
 
 
 def _record_list(prefix: str, value_type: str) -> str:

@@ -63,12 +63,12 @@ class Forest:
         start_scoring = _scoring(self.scaler, self.trees)
 
         @F.arrow_udf("double")
-        def forest_score(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        def forest_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             score = start_scoring()
-            for columns in batches:
-                yield score(np.stack([column.to_numpy(zero_copy_only=False) for column in columns], dtype=np.float64))
+            for rows in batches:
+                yield score(np.stack([column.to_numpy(zero_copy_only=False) for column in rows.flatten()]))
 
-        return _evaluated_once(forest_score)(*self.scaler.features)
+        return _evaluated_once(forest_score)(F.struct(*self.scaler.features))
 
     def score_lists(self, vectors: Column) -> Column:
         """The scores of a list of unscaled feature vectors, in its order."""

@@ -128,10 +128,14 @@ class OrderedRows:
         return self.accumulate(sums={name: F.lit(1)})
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.series, _BLOCK).orderBy(*self.order)
+        return Window.partitionBy(*self._partition_keys()).orderBy(*self.order)
+
+    def _partition_keys(self) -> tuple[str, ...]:
+        """Without cuts these are the series alone, so that later work per series needs no shuffle of its own."""
+        return self.series if self.series and not self.is_cut else (*self.series, _BLOCK)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        return rows if self._n_tasks is None else rows.repartition(self._n_tasks, *self.series, _BLOCK)
+        return rows if self._n_tasks is None else rows.repartition(self._n_tasks, *self._partition_keys())
 
     def _continued(self, gathered: DataFrame) -> OrderedRows:
         return replace(self, _rows=gathered, _n_tasks=None)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,6 +30,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def listed_by(table: DataFrame) -> list[str]:
+    """``table.inputFiles()``, fetched from the JVM in one call instead of one per file."""
+    join = table.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
+    return join(", ", table._jdf.inputFiles()).replace(", ", " ").split()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -40,7 +40,7 @@ def grow_forest(vectors: np.ndarray, n_trees: int = 200) -> list[Tree]:
             return {node_id: node}
         node["slot"] = int(rng.choice(varying))
         values = rows[:, node["slot"]]
-        node["split"] = rng.uniform(values.min(), values.max())
+        node["split"] = rng.uniform(values.min(), np.nextafter(values.max(), -np.inf))
         left, right = rows[values <= node["split"]], rows[values > node["split"]]
         return {node_id: node} | grow(left, 2 * node_id, depth + 1) | grow(right, 2 * node_id + 1, depth + 1)
 

@@ -123,13 +123,16 @@ def _readings(rng: random.Random) -> list[tuple]:
                     at(slot + _sometimes(rng, 0.05, 0.15, -0.1, 6, 6.1, 300, 60_000)),
                 )
             )
+    # A reading without power arrives over a year late, and spoils the one after it.
+    for slot, power, delay in ((0, 5.0, 0), (1, 5.0, 0), (2, None, 60_000), (3, 5.0, 0)):
+        rows.append((next(ids), 9, time_text(slot), 1.0, power, 5.0, 1.0, at(slot + delay)))
     return rows
 
 
 def _exports(rng: random.Random) -> list[tuple]:
     headers = (
         "Date/Time,Wind Speed m/s,LV ActivePower kW,Theoretical_Power_Curve KWh,Wind Direction deg",
-        "﻿date_time,lv_activepower_kw,wind_speed_m_s,theoretical_power_curve_kwh",
+        "\ufeffdate_time,lv_activepower_kw,wind_speed_m_s,theoretical_power_curve_kwh",
         '\n  \n"Date Time", WIND SPEED M/S ,"LV ActivePower kW",THEORETICAL POWER CURVE KWH,"Note, free"',
         "Zeitstempel,WINDSTÄRKE m/s,Wirkleistung kW,Sollleistung kW,Nacelle Heading (°)",
         "date_time,wind_speed_m_s,lv_activepower_kw,theoretical_power_curve_kwh,ws_avg",
@@ -137,14 +140,14 @@ def _exports(rng: random.Random) -> list[tuple]:
         "Date/Time,,LV ActivePower kW",
     )
     dirt = ("", "NaN", "n/a", "#ERR", " 12.5 ", '"7.25"', "1e2", "+.5", "Infinity", "12d", '"1,5"', '""')
-    texts = [None, "", "\n \r\n", "﻿", headers[0]]
+    texts = [None, "", "\n \r\n", "\ufeff", headers[0]]
     for header in headers * 3:
         lines, first = [header], rng.randrange(150)
         for slot in range(first, first + 40):
             fields = [_sometimes(rng, time_text(slot), 0.05, "", "x", f" {time_text(slot)}", f'"{time_text(slot)}"')]
             fields += [_sometimes(rng, str(rng.randrange(-20, 2000)), 0.02, *dirt[2:]) for _ in range(6)]
             lines += [",".join(fields[: _sometimes(rng, 5, 0.06, 1, 3, 7)])] * _sometimes(rng, 1, 0.1, 2, 3)
-        lines += ["", header.lstrip("﻿"), ",".join([time_text(500), *rng.sample(dirt, 4)])]
+        lines += ["", header.lstrip("\ufeff"), ",".join([time_text(500), *rng.sample(dirt, 4)])]
         texts.append(rng.choice(("\n", "\r\n")).join(lines) + rng.choice(("", "\n")))
     return [(number - 3, rng.choice((-5, -5, 7)), "export.csv", START, text) for number, text in enumerate(texts)]
 
