@@ -98,7 +98,7 @@ def adjust_flags(
     runs = _positive_runs(points, ranking, group, series, _hits(mode))
     filled = steps_of(runs.where(_is_detected(mode)), keys).withColumn("adjusted_flag", F.lit(1))
     flagged = _with_threshold(points, ranking, group).withColumn("flag", mode.flagged().cast("int"))
-    adjusted = flagged.join(filled.hint("merge"), [*keys, "step"], "left")
+    adjusted = flagged.join(filled, [*keys, "step"], "left")
     return adjusted.select(*points.columns, "flag", F.coalesce("adjusted_flag", "flag").alias("adjusted_flag"))
 
 

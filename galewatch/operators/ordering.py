@@ -1,45 +1,27 @@
 """Ordered work on series of any length, without ever giving a long series to one task.
 
-A window partitioned by series is the right plan while every series is short. A series that holds
-more than its share of the rows is cut into blocks at sampled values of its order key instead.
-Windows then run per block, and what crosses a cut is restored exactly: look-back frames borrow the
-last rows of the blocks before, and running values add the totals of those blocks. Results never
-depend on where the cuts fall.
+A window partitioned by series is the right plan while every series is short. Long series are cut
+into blocks instead. Windows then run per block, and what crosses a cut is restored exactly:
+look-back frames borrow the last rows of the blocks before, and running values add the totals of
+those blocks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from galewatch.functions.arrays import computed_once, with_sorted_rank
-from galewatch.functions.numeric import all_of
-from galewatch.storage.workspace import literal_table, stage
-
-# Session setting for the most rows of one series that a task may get. By default this is an even
-# share of the input per core, kept between the two bounds below.
-SERIES_ROWS_SETTING = "spark.galewatch.maxSeriesRows"
-_SERIES_ROWS_BOUNDS = (100_000, 2_000_000)
-_TASK_ROWS_BOUNDS = (25_000, 2_000_000)
-
-_BLOCKS_PER_SHARE = 4
-_SAMPLES_PER_BLOCK = 16
-# Blocks grow once there would be more than this many. It bounds the sample (about a million keys),
-# the list of cuts and the per-block totals, whatever the size of the input.
-_MAX_BLOCKS = 2**16
-
-# 0 in a series that is not cut. Otherwise the series' number times the stride, plus the block's.
-_BLOCK = "_block"
-_SERIES_STRIDE = 2**32
+from galewatch.operators.blocks import BLOCK, Blocks, across_blocks
+from galewatch.storage.workspace import stage
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 @dataclass(frozen=True)
 class OrderedRows:
@@ -49,12 +31,9 @@ class OrderedRows:
     """
 
     _rows: DataFrame
-    series: tuple[str, ...]
     order: tuple[str, ...]
-    # Partitions of the shuffle that brings each block together; None once that has been planned.
-    _n_tasks: int | None
-    is_cut: bool = False
-    _has_hot_copies: bool = False
+    blocks: Blocks
+    _is_gathered: bool = False
 
     @classmethod
     def of(
@@ -65,20 +44,12 @@ class OrderedRows:
         This scans the key columns. If ``rows`` is costly to compute, pass as ``like`` a cheaper
         table that holds at least the same keys.
         """
-        series, order = tuple(series), tuple(order)
-        keys = (rows if like is None else like).select(*series, *order)
-        sizes = keys.groupBy(*series).count().agg(F.sum("count"), F.max("count")).first()
-        total, longest = (size or 0 for size in sizes)
-        n_tasks, limit = _task_count(rows.sparkSession, total), _series_limit(rows.sparkSession, total, series)
-        cuts = _long_series(_sampled_keys(keys, total, limit), series) if longest > limit else []
-        if not cuts:
-            return cls(rows.withColumn(_BLOCK, F.lit(0)), series, order, n_tasks)
-        repeated = any(a == b for series_cuts in cuts for a, b in pairwise(series_cuts))
-        return cls(_with_block(rows, keys, order, cuts), series, order, n_tasks, True, repeated)
+        blocks = Blocks.plan((rows if like is None else like).select(*series, *order), tuple(series))
+        return cls(blocks.assign(rows), tuple(order), blocks)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_BLOCK)
+        return self._rows.drop(BLOCK)
 
     def where(self, condition: Column) -> OrderedRows:
         return replace(self, _rows=self._rows.where(condition))
@@ -93,7 +64,7 @@ class OrderedRows:
     def look_back(self, n_rows: int, columns: WindowColumns) -> OrderedRows:
         """Drop copies, then add window columns whose frames reach at most ``n_rows`` rows back."""
         rows = self._without_hot_copies().withColumn("_borrowed", F.lit(False))
-        if self.is_cut:
+        if self.blocks.cuts:
             rows = rows.unionByName(stage(self._borrowed(rows, n_rows)))
         framed = self._first_copies(rows).withColumns(dict(columns(self._window())))
         return self._continued(framed.where(~F.col("_borrowed")).drop("_borrowed"))
@@ -105,21 +76,13 @@ class OrderedRows:
         totals: Mapping[str, Column] | None = None,
     ) -> OrderedRows:
         """Add the integer ``sums`` and the ``maxima`` of all earlier rows, and ``totals`` of the whole series."""
-        earlier = (Window.unboundedPreceding, -1)
-        whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-        running = [
-            _Running(name, value, aggregate, frame)
-            for values, aggregate, frame in ((sums, F.sum, earlier), (maxima, F.max, earlier), (totals, F.sum, whole))
-            for name, value in (values or {}).items()
-        ]
+        kinds = ((sums, F.sum, _EARLIER_ROWS), (maxima, F.max, _EARLIER_ROWS), (totals, F.sum, _ALL_ROWS))
+        running = [_Running(name, value, *kind) for values, *kind in kinds for name, value in (values or {}).items()]
         gathered, window = self._gathered(self._rows), self._window()
         rows = gathered.withColumns({each.name: each.over(window, each.value) for each in running})
-        if self.is_cut:
-            blocks = self._rows.groupBy(_BLOCK).agg(*(each.aggregate(each.value).alias(each.name) for each in running))
-            across = _cut_series().orderBy(_BLOCK)
-            from_other_blocks = F.struct(*(each.over(across, each.name).alias(each.name) for each in running))
-            carried = blocks.select(_BLOCK, F.when(F.col(_BLOCK) > 0, from_other_blocks).alias("_carried"))
-            rows = rows.join(F.broadcast(carried), _BLOCK, "left")
+        if self.blocks.cuts:
+            # One row per block, and the number of blocks is capped.
+            rows = rows.join(F.broadcast(self._from_other_blocks(running)), BLOCK, "left")
             rows = rows.withColumns({each.name: each.joined(F.col("_carried")[each.name]) for each in running})
         return self._continued(rows.drop("_carried"))
 
@@ -128,21 +91,19 @@ class OrderedRows:
         return self.accumulate(sums={name: F.lit(1)})
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._partition_keys()).orderBy(*self.order)
-
-    def _partition_keys(self) -> tuple[str, ...]:
-        """Without cuts these are the series alone, so that later work per series needs no shuffle of its own."""
-        return self.series if self.series and not self.is_cut else (*self.series, _BLOCK)
+        return Window.partitionBy(*self.blocks.partition_keys()).orderBy(*self.order)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        return rows if self._n_tasks is None else rows.repartition(self._n_tasks, *self._partition_keys())
+        return rows if self._is_gathered else rows.repartition(self.blocks.n_tasks, *self.blocks.partition_keys())
 
     def _continued(self, gathered: DataFrame) -> OrderedRows:
-        return replace(self, _rows=gathered, _n_tasks=None)
+        return replace(self, _rows=gathered, _is_gathered=True)
 
     def _without_hot_copies(self) -> DataFrame:
-        """No cut can divide the copies of one row, so where they fill a block they are merged map-side first."""
-        return self._rows.dropDuplicates([*self.series, *self.order]) if self._has_hot_copies else self._rows
+        """If the copies of one row would flood a task, they are merged map-side in a pass of their own."""
+        if not self.blocks.has_hot_key:
+            return self._rows
+        return stage(self._rows.dropDuplicates([*self.blocks.series, BLOCK, *self.order]))
 
     def _first_copies(self, rows: DataFrame) -> DataFrame:
         window = self._window()
@@ -151,22 +112,31 @@ class OrderedRows:
 
     def _borrowed(self, rows: DataFrame, n_rows: int) -> DataFrame:
         """The last rows of each block, once for every later block that starts within ``n_rows`` of them."""
-        backwards = Window.partitionBy(_BLOCK).orderBy(*(F.desc(name) for name in self.order))
+        backwards = Window.partitionBy(BLOCK).orderBy(*(F.desc(name) for name in self.order))
         tails = (
-            rows.where(F.col(_BLOCK) > 0)
+            self.blocks.narrow_to_cut_series(rows)
+            .where(F.col(BLOCK) > 0)
             .withColumn("_from_end", F.dense_rank().over(backwards))
             .where(F.col("_from_end") <= n_rows)
-            .dropDuplicates([_BLOCK, "_from_end"])
+            .dropDuplicates([BLOCK, "_from_end"])
         )
-        block_ahead = F.lead(_BLOCK, n_rows).over(_cut_series().orderBy(_BLOCK, F.desc("_from_end")))
-        reaching = tails.withColumn("_reach", F.coalesce(block_ahead, F.max(_BLOCK).over(_cut_series())))
+        block_ahead = F.lead(BLOCK, n_rows).over(across_blocks().orderBy(BLOCK, F.desc("_from_end")))
+        reaching = tails.withColumn("_reach", F.coalesce(block_ahead, F.max(BLOCK).over(across_blocks())))
         return (
-            reaching.where(F.col("_reach") > F.col(_BLOCK))
-            .withColumn(_BLOCK, F.explode(F.sequence(F.col(_BLOCK) + 1, "_reach")))
+            reaching.where(F.col("_reach") > F.col(BLOCK))
+            .withColumn(BLOCK, F.explode(F.sequence(F.col(BLOCK) + 1, "_reach")))
             .withColumn("_borrowed", F.lit(True))
             .drop("_from_end", "_reach")
         )
 
+    def _from_other_blocks(self, running: Sequence[_Running]) -> DataFrame:
+        """Per block of a cut series, what the other blocks contribute to each running value, as ``_carried``."""
+        by_block = self.blocks.narrow_to_cut_series(self._rows).groupBy(BLOCK)
+        summaries = by_block.agg(*(each.aggregate(each.value).alias(each.name) for each in running))
+        in_order = across_blocks().orderBy(BLOCK)
+        carried = F.struct(*(each.over(in_order, each.name).alias(each.name) for each in running))
+        return summaries.select(BLOCK, F.when(F.col(BLOCK) > 0, carried).alias("_carried"))
+
 
 @dataclass(frozen=True)
 class _Running:
@@ -183,61 +153,6 @@ class _Running:
 
     def joined(self, carried: Column) -> Column:
         local = F.col(self.name)
-        if self.frame[1] == Window.unboundedFollowing:
+        if self.frame == _ALL_ROWS:
             return F.coalesce(carried, local)
         return local + F.coalesce(carried, F.lit(0)) if self.aggregate is F.sum else F.greatest(local, carried)
-
-
-def _cut_series() -> WindowSpec:
-    """Partitions per-block summaries by their series."""
-    return Window.partitionBy(F.expr(f"{_BLOCK} div {_SERIES_STRIDE}"))
-
-
-def _task_count(spark: SparkSession, total: int) -> int:
-    """A few tasks per core, which evens out series of different lengths, within the bounds on rows per task."""
-    most, fewest = (math.ceil(total / n_rows) for n_rows in _TASK_ROWS_BOUNDS)
-    return max(min(_BLOCKS_PER_SHARE * spark.sparkContext.defaultParallelism, most), min(fewest, 2 * _MAX_BLOCKS), 2)
-
-
-def _series_limit(spark: SparkSession, total: int, series: tuple[str, ...]) -> int:
-    share = total // spark.sparkContext.defaultParallelism
-    # The only series of a table is cut however small it is, or all but one core would idle.
-    lowest, highest = _SERIES_ROWS_BOUNDS if series else (1, _SERIES_ROWS_BOUNDS[1])
-    return int(spark.conf.get(SERIES_ROWS_SETTING, None) or min(max(share, lowest), highest))
-
-
-def _sampled_keys(keys: DataFrame, total: int, limit: int) -> list[dict]:
-    """Sorted keys that lie about one block apart."""
-    block_rows = max(limit // _BLOCKS_PER_SHARE, total // _MAX_BLOCKS, 1)
-    stride = min(_SAMPLES_PER_BLOCK, block_rows)
-    sample = keys.sample(stride / block_rows, seed=0).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
-    return sample[stride - 1 :: stride].to_pylist() if len(sample) >= stride else []
-
-
-def _long_series(sampled: list[dict], series: tuple[str, ...]) -> list[list[dict]]:
-    by_series = (list(keys) for _, keys in groupby(sampled, lambda key: [key[name] for name in series]))
-    return [keys for keys in by_series if len(keys) >= _BLOCKS_PER_SHARE - 1]
-
-
-def _with_block(rows: DataFrame, keys: DataFrame, order: tuple[str, ...], cuts: list[list[dict]]) -> DataFrame:
-    """Find each row's block by binary search in the sorted list of all block starts."""
-    starts = []
-    for series_no, series_cuts in enumerate(cuts, start=1):
-        series_start = {**series_cuts[0], **dict.fromkeys(order)}
-        starts += [{"key": key, "series_no": series_no} for key, _ in groupby([series_start, *series_cuts])]
-    start_type = StructType().add("key", keys.schema.toNullable()).add("series_no", "long")
-    table = literal_table(rows.sparkSession, [(starts,)], StructType().add("starts", ArrayType(start_type)))
-    table = table.select(F.sort_array("starts").alias("starts"))
-    searched = rows.withColumns(
-        {
-            "_key": F.struct(*keys.columns),
-            "_starts": table.select("starts.key").scalar(),
-            "_series_nos": table.select("starts.series_no").scalar(),
-        }
-    )
-    searched = with_sorted_rank(searched, _BLOCK, F.col("_key"), F.col("_starts"), len(starts))
-    index = F.col(_BLOCK) - 1
-    same_series = [F.get("_starts", index)[name].eqNullSafe(F.col(name)) for name in keys.columns if name not in order]
-    block = F.when(all_of([index >= 0, *same_series]), F.get("_series_nos", index) * _SERIES_STRIDE + index)
-    return searched.select(*rows.columns, computed_once(block.otherwise(0)).alias(_BLOCK))

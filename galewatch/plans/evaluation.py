@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galewatch.columns import BY_TURBINE
 from galewatch.functions.numeric import is_finite
 from galewatch.operators.evaluation import (
     METRICS,
@@ -39,10 +40,13 @@ def record_report(log: RunLog, report: DataFrame, run_name: Column) -> DataFrame
     return report
 
 
-def evaluate_model(run: JobRun, name: str, scored: DataFrame, score: str) -> DataFrame:
+def evaluate_model(
+    run: JobRun, name: str, scored: DataFrame, score: str, series: Sequence[str] = BY_TURBINE
+) -> DataFrame:
     """Evaluate one model's scores against the rule labels, and record the metrics as a part of the run."""
-    points = scored.select("turbine_id", "step", F.col("anomaly").alias("label"), F.col(score).alias("score"))
-    return record_report(run.log, evaluate(points), F.lit(run.name(name))).select(F.lit(name).alias("run_name"), "*")
+    points = scored.select(*series, "step", F.col("anomaly").alias("label"), F.col(score).alias("score"))
+    report = record_report(run.log, evaluate(points, series=series), F.lit(run.name(name)))
+    return report.select(F.lit(name).alias("run_name"), "*")
 
 
 @returns(f"detector string, {REPORT_COLUMNS}")

@@ -1,7 +1,8 @@
 """The jobs that apply a saved forest, stated plainly in DuckDB's SQL."""
 
+from galewatch.plans.evaluation_sql import report_of
 from galewatch.plans.features_sql import FEATURE_NAMES, FEATURE_VECTOR, LABELLED_FEATURES
-from galewatch.plans.labels_sql import USABLE_FAULT_ENTRIES
+from galewatch.plans.labels_sql import FAULT_LABELS, USABLE_FAULT_ENTRIES
 
 
 def newest_forest(stage: str) -> str:
@@ -83,3 +84,10 @@ FAULT_DETECTION_DELAYS = f"""
     LEFT JOIN ({FOREST_SCORES}) AS reading
         ON entry.turbine_id = reading.turbine_id AND started_at <= timestamp AND timestamp < ended_at
     GROUP BY fault_id, entry.turbine_id, started_at"""
+
+_POINTS_BY_LABELS = f"""
+    SELECT unnest(['rules', 'fault_log']) AS labels, unnest([anomaly, fault]) AS verdict,
+           turbine_id, step, round(score, 9) AS score
+    FROM ({FOREST_SCORES}) JOIN ({FAULT_LABELS}) USING (reading_id, turbine_id)"""
+
+FOREST_FAULT_EVALUATION = report_of(_POINTS_BY_LABELS, "labels")

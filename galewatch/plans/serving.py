@@ -35,6 +35,13 @@ def score_requests(
     return answers.withColumn("status", F.when(F.isnull("reason"), "ok").otherwise("rejected"))
 
 
+@returns("request_id bigint, response string", empty_on=ModelNotFoundError)
+def json_responses(spark: SparkSession, data_dir: str, model_store: str | None = None) -> DataFrame:
+    """Give the JSON body that answers each accepted request, ready for a sink of the caller's choice."""
+    forest = open_registry(spark, data_dir, model_store).load_forest()
+    return responses(answer_requests(read_requests(spark, data_dir), forest))
+
+
 @returns(
     "caller string, n_records bigint, n_both bigint, n_production_only bigint, n_staging_only bigint, "
     "mean_score_gap double, max_score_gap double",

@@ -36,6 +36,9 @@ SCHEMAS = {
     "network_weights": "model_id bigint, tensor string, shape array<int>, weights array<double>",
 }
 
+# By default a file stream ignores files whose modification time is a week older than the newest one's.
+LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class SchemaError(ValueError):
     """An input lacks a column that is needed, or has it in an unusable form."""
@@ -46,6 +49,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stream of the Parquet files that land under ``folder``, in the declared schema of an input table."""
+    return spark.readStream.schema(SCHEMAS[name]).options(**LANDING_OPTIONS).parquet(folder)
+
+
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of the live feed, copies included, checked and with its ``timestamp``."""
     return prepare_readings(spark.read.parquet(f"{data_dir}/scada_readings.parquet"))

@@ -33,7 +33,7 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 def listed_by(table: DataFrame) -> list[str]:
     """``table.inputFiles()``, fetched from the JVM in one call instead of one per file."""
     join = table.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
-    return join(", ", table._jdf.inputFiles()).replace(", ", " ").split()
+    return join("\n", table._jdf.inputFiles()).splitlines()
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from galewatch.sources.tables import SCHEMAS
 from galewatch.storage.keyed_table import KeyedTable
 
 
@@ -60,11 +59,6 @@ class RunningAggregate(StreamJob):
         self.table.merge(batch)
 
 
-def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A stream of the Parquet files that land under ``folder``, in the declared schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(folder)
-
-
 def without_copies(stream: DataFrame, key: str) -> DataFrame:
     """Let each key through once. A copy may come any time later, so there is no watermark and keys never expire.
 

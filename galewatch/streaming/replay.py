@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galewatch.sources.tables import read_table
+from galewatch.sources.tables import read_feed, read_table
 from galewatch.storage import files
-from galewatch.streaming.job import StreamJob, read_feed
+from galewatch.streaming.job import StreamJob
 
 DELIVERIES = 3
 

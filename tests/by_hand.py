@@ -1,4 +1,4 @@
-"""Both models in their most direct form, one row at a time, to check the fast versions against."""
+"""The models and metrics in their most direct form, one row at a time, to check the fast versions against."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from itertools import groupby
 import numpy as np
 
 from galewatch.models.autoencoder import Autoencoder
+from galewatch.operators.evaluation import Mode
 
 Tree = dict[int, dict]
 
@@ -88,3 +89,38 @@ def reconstructions(model: Autoencoder, features: list[dict]) -> Iterator[dict]:
                 "error": float(squares.mean()),
                 "flag": int(squares.mean() > model.cutoff),
             }
+
+
+def report(series: list[list[tuple[int, float]]], mode: Mode) -> dict:
+    """``series`` holds lists of (label, score)."""
+    positives, negatives = ([score for each in series for label, score in each if label == wanted] for wanted in (1, 0))
+    pr_auc, f1_at = 0.0, {}
+    for threshold in sorted({*positives, *negatives}):
+        tp, fp = (sum(score >= threshold for score in scores) for scores in (positives, negatives))
+        precision, recall = tp / (tp + fp), tp / max(len(positives), 1)
+        pr_auc += precision * positives.count(threshold) / max(len(positives), 1)
+        f1_at[threshold] = 2 * precision * recall / (precision + recall + 1e-8)
+    best = max(f1_at, key=f1_at.get)
+
+    def flagged(score):
+        return score > best or (mode.inclusive and score == best)
+
+    tp, n_segments, latencies = 0, 0, []
+    for points in series:
+        marks = "".join(("X" if flagged(score) else "o") if label else " " for label, score in points)
+        *segments, trailing = (marks + " " * mode.close_trailing).split(" ")
+        n_segments += sum(map(bool, segments))
+        latencies += [segment.index("X") for segment in segments if "X" in segment]
+        tp += sum(len(segment) for segment in segments if "X" in segment) + trailing.count("X")
+    wins = [(positive > negative) + (positive == negative) / 2 for positive in positives for negative in negatives]
+    return {
+        "n_points": len(positives) + len(negatives),
+        "n_positives": len(positives),
+        "n_segments": n_segments,
+        "pr_auc": pr_auc,
+        "roc_auc": sum(wins) / len(wins) if wins else None,
+        "best_f1": f1_at[best],
+        "best_threshold": best,
+        "point_adjusted_f1": 2 * tp / max(tp + len(positives) + sum(map(flagged, negatives)), 1),
+        "avg_detection_latency_steps": sum(latencies) / len(latencies) if latencies else math.inf,
+    }

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from galewatch.operators.ordering import SERIES_ROWS_SETTING
+from galewatch.operators.blocks import SERIES_ROWS_SETTING
 from galewatch.session import build_session, session_setting
 from tests.making import write_empty_tables, write_odd_tables
 

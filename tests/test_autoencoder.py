@@ -100,16 +100,16 @@ def test_both_production_models_are_compared_and_evaluated(spark, odd_dir, recon
     assert_same_rows(report, evaluate(table, ["model_name"]))
 
 
-def test_shards_are_even_and_hold_every_usable_sequence_once(spark):
-    rows = spark.range(9000).selectExpr("greatest(id div 3000, 1) AS turbine_id", "id % 6000 AS step", "double(id) AS x")
-    usable = F.col("step") % 10 > 0
-    with shards.sharded(rows, Scaler((0.0,), (1.0,), ("x",)), Sequencing(70), usable) as sharded:
-        table = sharded.chunks.withColumn("shard", F.spark_partition_id()).toArrow()
-    sequences = []
-    for number in range(sharded.n_shards):
-        values, ends = shards.unpack_shard(table.filter(table["shard"].to_numpy() == number).to_batches(), 1)
-        assert len(ends) == pytest.approx(sharded.n_sequences / 8, abs=64)
-        sequences += [values[end - 70 : end, 0].tolist() for end in ends]
+def test_shards_are_even_and_hold_every_usable_sequence_once(spark, monkeypatch):
+    monkeypatch.setattr(shards, "_PIECE_STRETCHES", 3)
+    rows = spark.range(9000).selectExpr("id div 6000 AS turbine_id", "id % 6000 AS step", "double(id) AS x")
+    sharded = shards.Shards.of(rows, Scaler((0.0,), (1.0,), ("x",)), Sequencing(70), usable=F.col("step") % 10 > 0)
+    table, sequences = sharded.stretches.withColumn("shard", F.spark_partition_id()).toArrow(), []
+    for number in range(8):
+        batches = table.filter(table["shard"].to_numpy() == number).to_batches(number + 1)
+        own = [values[end - 70 : end, 0].tolist() for values, ends in shards.pieces_of_shard(batches, 1) for end in ends]
+        assert len(own) == pytest.approx(sharded.n_sequences / 8, abs=64)
+        sequences += own
     assert sorted(sequences) == [list(range(end - 70, end)) for end in range(9000) if end % 6000 >= 70 and end % 10]
 
 

@@ -1,4 +1,3 @@
-import math
 import random
 
 import numpy as np
@@ -10,46 +9,12 @@ from galewatch.operators.quantiles import exact_cutoffs
 from galewatch.operators.ranking import binned_curve, ranking_metrics, score_curve
 from galewatch.plans import evaluation, features, quality
 from galewatch.storage.workspace import literal_table, stage
+from tests import by_hand
 from tests.comparing import assert_same_rows
 
 POINTS = "name long, turbine_id long, step long, label int, score double"
 
 
-def report_by_hand(series, mode):
-    """``series`` holds lists of (label, score)."""
-    positives, negatives = ([score for each in series for label, score in each if label == wanted] for wanted in (1, 0))
-    pr_auc, f1_at = 0.0, {}
-    for threshold in sorted({*positives, *negatives}):
-        tp, fp = (sum(score >= threshold for score in scores) for scores in (positives, negatives))
-        precision, recall = tp / (tp + fp), tp / max(len(positives), 1)
-        pr_auc += precision * positives.count(threshold) / max(len(positives), 1)
-        f1_at[threshold] = 2 * precision * recall / (precision + recall + 1e-8)
-    best = max(f1_at, key=f1_at.get)
-
-    def flagged(score):
-        return score > best or (mode.inclusive and score == best)
-
-    tp, n_segments, latencies = 0, 0, []
-    for points in series:
-        marks = "".join(("X" if flagged(score) else "o") if label else " " for label, score in points)
-        *segments, trailing = (marks + " " * mode.close_trailing).split(" ")
-        n_segments += sum(map(bool, segments))
-        latencies += [segment.index("X") for segment in segments if "X" in segment]
-        tp += sum(len(segment) for segment in segments if "X" in segment) + trailing.count("X")
-    wins = [(positive > negative) + (positive == negative) / 2 for positive in positives for negative in negatives]
-    return {
-        "n_points": len(positives) + len(negatives),
-        "n_positives": len(positives),
-        "n_segments": n_segments,
-        "pr_auc": pr_auc,
-        "roc_auc": sum(wins) / len(wins) if wins else None,
-        "best_f1": f1_at[best],
-        "best_threshold": best,
-        "point_adjusted_f1": 2 * tp / max(tp + len(positives) + sum(map(flagged, negatives)), 1),
-        "avg_detection_latency_steps": sum(latencies) / len(latencies) if latencies else math.inf,
-    }
-
-
 @pytest.mark.parametrize("mode", [Mode(), Mode(True, False), Mode(False, True), Mode(True, True)], ids=repr)
 def test_reports_equal_a_count_by_hand(spark, mode):
     rng, cases = random.Random(5), []
@@ -63,7 +28,7 @@ def test_reports_equal_a_count_by_hand(spark, mode):
         for turbine, each in enumerate(series)
         for step, point in enumerate(each)
     ]
-    expected = [{"name": name} | report_by_hand(series, mode) for name, series in enumerate(cases)]
+    expected = [{"name": name} | by_hand.report(series, mode) for name, series in enumerate(cases)]
     assert_same_rows(evaluate(literal_table(spark, points, POINTS), ["name"], mode=mode), expected)
 
 

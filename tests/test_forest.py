@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from galewatch.functions.clock import utc_year
 from galewatch.models.forest import ForestSettings, GroupForests, fit_forest
 from galewatch.models.isolation import Nodes, Scorer, grow_trees
-from galewatch.operators.evaluation import METRICS, evaluate
+from galewatch.operators.evaluation import METRICS, Mode, evaluate
 from galewatch.operators.scaling import NotEnoughDataError
 from galewatch.plans import forest as jobs
-from galewatch.plans.features import LABELLED_KEYS, model_inputs, scaler_transform
+from galewatch.plans.features import LABELLED_KEYS, model_inputs, scaler_transform, single_series_features
 from galewatch.storage.model_store import FOREST, ModelStore
 from galewatch.storage.run_log import RunLog
 from galewatch.storage.workspace import literal_table
@@ -102,6 +102,13 @@ def test_training_scores_tracks_and_registers(spark, odd_dir, output):
     assert metrics == report.select(*METRICS).first().asDict()
 
 
+def test_a_single_series_is_evaluated_by_its_registered_forest(spark, odd_dir, output):
+    report = jobs.single_series_forest_evaluate(spark, odd_dir, output)
+    forest = ModelStore(spark, f"{output}/models").registry().load_forest(version=1)
+    points = forest.transform(single_series_features(spark, odd_dir)).orderBy("step").select("anomaly", "score")
+    assert_same_rows(report.drop("run_name"), [by_hand.report([points.collect()], Mode())])
+
+
 def test_each_turbine_gets_the_forest_it_would_get_alone(spark, odd_dir, output, monkeypatch):
     monkeypatch.setattr("galewatch.models.forest._ROWS_PER_SCORING_BLOCK", 100)
     result, rows = jobs.forest_per_turbine(spark, odd_dir, output), model_inputs(spark, odd_dir)

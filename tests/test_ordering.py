@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from galewatch.functions.frames import sliding_count, sliding_mean
-from galewatch.operators.ordering import SERIES_ROWS_SETTING, OrderedRows
+from galewatch.operators.blocks import SERIES_ROWS_SETTING
+from galewatch.operators.ordering import OrderedRows
 from galewatch.operators.steps import find_runs, look_back, steps_of
 from galewatch.session import session_setting
 from galewatch.storage.workspace import literal_table
@@ -46,7 +47,7 @@ def test_results_do_not_depend_on_cuts(spark, rows, series, max_rows):
         "max": F.max(value).over(earlier),
         "total": F.coalesce(F.sum(value).over(Window.partitionBy(*series)), F.lit(0)),
     }
-    assert ordered.is_cut == (max_rows < 10_000)
+    assert bool(ordered.blocks.cuts) == (max_rows < 10_000)
     assert_same_rows(result, rows.dropDuplicates(["id"]).withColumns(frames(window) | running))
 
 
@@ -55,11 +56,14 @@ def test_a_third_of_all_rows_never_meets_in_one_task(spark, hot_key):
     n_rows = 900_000
     skewed = spark.range(n_rows).selectExpr("if(id % 3 = 0, -1, id % 997) AS name", f"if(id % 3 = 0, {hot_key}, id) AS key")
     with session_setting(spark, SERIES_ROWS_SETTING, 100_000):
-        ordered = OrderedRows.of(skewed, ["name"], ["key"]).distinct().rows
-    plan = ordered._jdf.queryExecution().executedPlan().toString()
-    assert ("HashAggregate" in plan) == (hot_key == "0L")
-    largest = ordered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    assert largest < n_rows / 4
+        ordered = OrderedRows.of(skewed, ["name"], ["key"])
+    assert ordered.blocks.has_hot_key == (hot_key == "0L")
+    numbered = ordered.look_back(1, lambda window: {"previous": F.lag("key").over(window)}).numbered("step").rows
+    assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < n_rows / 4
+
+    window = Window.partitionBy("name").orderBy("key")
+    plain = skewed.distinct().select("*", F.lag("key").over(window), F.row_number().over(window) - 1)
+    assert numbered.count() == plain.count() and numbered.exceptAll(plain).isEmpty()
 
 
 @pytest.mark.parametrize("rows_back", [0, 1, 8, 15, 144])

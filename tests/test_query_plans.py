@@ -35,6 +35,12 @@ def test_short_series_are_shuffled_once(spark, data_dir, job):
     assert plan_of(job(spark, data_dir)).count("Exchange") == 1
 
 
+def test_a_long_series_is_shuffled_once_for_its_frames_and_its_steps(spark, data_dir):
+    rows = features.single_series_features(spark, data_dir)
+    rows.collect()
+    assert "ReusedExchange" in plan_of(rows)
+
+
 def test_unused_rolling_features_are_not_computed(spark, data_dir):
     assert not re.search(r"stddev|sum\(wind_speed", plan_of(labels.rule_hit_counts(spark, data_dir)))
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from galewatch.columns import FEATURES
 from galewatch.functions.payloads import parse_records
-from galewatch.plans.serving import score_requests
+from galewatch.plans.serving import json_responses, score_requests
+from galewatch.plans.serving_sql import ANSWERS
 from galewatch.storage.workspace import literal_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 from tests.making import RECORD, START, write_tables
 
 TRICKY_PAYLOADS = [
@@ -63,6 +64,12 @@ def test_payloads_are_read_as_a_strict_json_parser_reads_them(spark):
     assert_same_rows(parsed, [{"payload": payload, "records": records_by_python(payload)} for payload in payloads])
 
 
+def test_responses_parse_back_to_the_answers(spark, odd_dir):
+    parsed = [{"request_id": row.request_id} | json.loads(row.response) for row in json_responses(spark, odd_dir).collect()]
+    accepted = f"SELECT request_id, anomalies, scores FROM ({ANSWERS}) WHERE status = 'ok'"
+    assert_same_rows(parsed, run_sql(accepted, odd_dir))
+
+
 def test_responses_and_rejections_are_stored(spark, data_dir, tmp_path, output):
     without_hour = {name: value for name, value in RECORD.items() if name != "hour"}
     bodies = [[RECORD, without_hour, dict(reversed(RECORD.items()))], [without_hour], []]

@@ -22,12 +22,11 @@ from galewatch.plans import (
     streams,
     streams_sql,
 )
-from galewatch.sources.tables import read_readings, read_table
+from galewatch.sources.tables import read_feed, read_readings, read_table
 from galewatch.storage.batch_table import BatchTable
 from galewatch.storage.keyed_table import KeyedTable
 from galewatch.storage.model_store import ModelStore, Registry
 from galewatch.storage.run_log import RunLog
-from galewatch.streaming.job import read_feed
 from galewatch.streaming.live import AnomalySegments
 from galewatch.streaming.revised import FeatureTableUpkeep
 from tests.comparing import assert_same_rows, run_sql
