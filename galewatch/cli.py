@@ -50,11 +50,12 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in commands().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = subcommands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = subcommands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             _add_options(command, parameter)
-        command.add_argument("--result", metavar="FOLDER", help="write the result here as Parquet instead of showing it")
+        command.add_argument("--result", metavar="FOLDER", help="write the result as Parquet instead of showing it")
     return parser
 
 

@@ -10,7 +10,7 @@ import math
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 

@@ -25,10 +25,12 @@ COUNTS = ("n_points", "n_positives", "n_segments")
 METRICS = ("pr_auc", "roc_auc", "best_f1", "best_threshold", "point_adjusted_f1", "avg_detection_latency_steps")
 REPORT_COLUMNS = ", ".join([*(f"{name} bigint" for name in COUNTS), *(f"{name} double" for name in METRICS)])
 
+_MODE_COLUMNS = ("inclusive", "close_trailing")
+
 
 @dataclass(frozen=True)
 class Mode:
-    """How edge cases are judged.
+    """How edge cases count.
 
     ``inclusive`` flags points that lie exactly on the threshold. ``close_trailing`` counts a run of
     positives that ends its series as a segment; otherwise a segment must be followed by a negative.
@@ -41,9 +43,6 @@ class Mode:
         score, threshold = F.col("score"), F.col("best_threshold")
         return score >= threshold if self.inclusive else score > threshold
 
-    def is_segment(self) -> Column:
-        return F.lit(True) if self.close_trailing else F.col("closed")
-
 
 def evaluate(
     points: DataFrame, group: Sequence[str] = (), series: Sequence[str] = BY_TURBINE, mode: Mode = Mode()
@@ -57,25 +56,16 @@ def evaluate(
     if not group:
         pooled = stage(points.select(F.lit(0).alias("_all"), *series, "step", "score", "label"))
         return evaluate(pooled, ["_all"], series, mode).drop("_all")
-    ranking = _best_thresholds(points, group)
-    outcomes = _positive_runs(points, ranking, group, series, _hits(mode)).groupBy(*group).agg(_outcome(mode))
-    report = ranking.join(outcomes, list(group), "left").select("*", *_adjusted(mode))
+    report = _with_adjusted_metrics(_ranking(points, group), points, group, series, [mode])
     return report.select(*group, *COUNTS, *METRICS)
 
 
 def compare_modes(points: DataFrame, group: Sequence[str], series: Sequence[str] = BY_TURBINE) -> DataFrame:
     """The point-adjusted counts, F1 and latency of each group under all four modes, from one pass."""
     modes = [Mode(inclusive, close_trailing) for inclusive in (False, True) for close_trailing in (False, True)]
-    ranking = _best_thresholds(points, group)
-    runs = _positive_runs(points, ranking, group, series, _hits(Mode(False)) | _hits(Mode(True)))
-    outcomes = runs.groupBy(*group).agg(*map(_outcome, modes))
-    variants = [
-        F.struct(
-            F.lit(mode.inclusive).alias("inclusive"), F.lit(mode.close_trailing).alias("close_trailing"), *_adjusted(mode)
-        )
-        for mode in modes
-    ]
-    return ranking.join(outcomes, list(group), "left").select(*group, F.inline(F.array(*variants)))
+    return _with_adjusted_metrics(_ranking(points, group), points, group, series, modes).select(
+        *group, *_MODE_COLUMNS, "n_segments", "tp", "fp", "fn", "point_adjusted_f1", "avg_detection_latency_steps"
+    )
 
 
 def segment_hits(
@@ -83,10 +73,9 @@ def segment_hits(
 ) -> DataFrame:
     """One row per segment, with how many of its points were flagged and when the first one was."""
     times = {"started_at": (F.min, F.col(time)), "detected_at": (F.min, F.when(mode.flagged(), F.col(time)))}
-    runs = _positive_runs(points, _best_thresholds(points, group), group, series, _hits(mode) | times)
-    n_flagged, latency = _n_flagged(mode).alias("n_flagged"), _latency(mode).alias("latency_steps")
-    return runs.where(mode.is_segment()).select(
-        *group, *series, "start_step", "end_step", "started_at", n_flagged, latency, "detected_at"
+    runs = _positive_runs(points, _ranking(points, group), group, series, [mode], times)
+    return runs.where("is_segment").select(
+        *group, *series, "start_step", "end_step", "started_at", "n_flagged", "latency_steps", "detected_at"
     )
 
 
@@ -94,9 +83,9 @@ def adjust_flags(
     points: DataFrame, group: Sequence[str], series: Sequence[str] = BY_TURBINE, mode: Mode = Mode()
 ) -> DataFrame:
     """Add each point's ``flag`` at the best threshold, and ``adjusted_flag``, which fills flagged segments."""
-    ranking, keys = _best_thresholds(points, group), [*group, *series]
-    runs = _positive_runs(points, ranking, group, series, _hits(mode))
-    filled = steps_of(runs.where(_is_detected(mode)), keys).withColumn("adjusted_flag", F.lit(1))
+    ranking, keys = _ranking(points, group), [*group, *series]
+    detected = _positive_runs(points, ranking, group, series, [mode]).where("is_segment AND n_flagged > 0")
+    filled = steps_of(detected, keys).withColumn("adjusted_flag", F.lit(1))
     flagged = _with_threshold(points, ranking, group).withColumn("flag", mode.flagged().cast("int"))
     adjusted = flagged.join(filled, [*keys, "step"], "left")
     return adjusted.select(*points.columns, "flag", F.coalesce("adjusted_flag", "flag").alias("adjusted_flag"))
@@ -106,21 +95,20 @@ def best_adjusted_threshold(points: DataFrame, group: Sequence[str], series: Seq
     """Per group, the lowest ``threshold`` among the scores that gives the highest point-adjusted F1.
 
     A segment is flagged exactly when its highest score is, so it acts as one point of that score
-    that weighs its whole length. All thresholds are then judged by running sums over the scores.
+    that weighs its whole length. Running sums over the scores then give the outcome of every threshold.
     """
-    keys, is_positive = [*group, *series], F.col("label") == 1
-    runs = stage(find_runs(points, keys, is_positive, {"peak": (F.max, F.col("score"))}))
-    trailing = runs.where("NOT closed").select(*keys, F.col("start_step").alias("_trailing_from"))
-    single = points.join(broadcast_if_small(trailing), keys, "left").select(
-        *group,
-        "score",
-        F.when(F.col("step") >= F.col("_trailing_from"), 1).otherwise(0).alias("positives"),
-        (1 - F.col("label")).alias("negatives"),
-        F.lit(0).alias("segments"),
+    keys, counts = [*group, *series], ["positives", "negatives", "segments"]
+    runs = stage(find_runs(points, keys, F.col("label") == 1, {"peak": (F.max, F.col("score"))}))
+    segments = runs.where("closed").selectExpr(
+        *group, "peak AS score", "end_step - start_step AS positives", "0 AS negatives", "1 AS segments"
     )
-    whole = runs.where("closed").select(*group, "peak", _length(), F.lit(0), F.lit(1))
-    counts = ["positives", "negatives", "segments"]
-    tally = single.union(whole).groupBy(*group, as_threshold(F.col("score"))).agg(*(F.sum(c).alias(c) for c in counts))
+    trailing = runs.where("NOT closed").select(*keys, F.col("start_step").alias("trailing_from"))
+    single_points = points.join(broadcast_if_small(trailing), keys, "left").selectExpr(
+        *group, "score", "if(step >= trailing_from, 1, 0) AS positives", "1 - label AS negatives", "0 AS segments"
+    )
+    by_threshold = single_points.unionByName(segments).groupBy(*group, as_threshold(F.col("score")))
+    tally = stage(by_threshold.agg(*(F.sum(name).alias(name) for name in counts)))
+
     tp, fp = F.col("positives_above"), F.col("negatives_above")
     fn = F.col("n_positives") - tp
     f1 = f1_of_counts(tp, fp, fn).alias("point_adjusted_f1")
@@ -128,7 +116,7 @@ def best_adjusted_threshold(points: DataFrame, group: Sequence[str], series: Seq
         "threshold", f1, tp.alias("tp"), fp.alias("fp"), fn.alias("fn"), F.col("segments_above").alias("n_detected")
     )
     best = F.max_by(outcome, F.struct(f1, -F.col("threshold"))).alias("best")
-    return sums_above(stage(tally), group, counts).groupBy(*group).agg(best).select(*group, "best.*")
+    return sums_above(tally, group, counts).groupBy(*group).agg(best).select(*group, "best.*")
 
 
 def evaluate_holdout(
@@ -140,34 +128,37 @@ def evaluate_holdout(
 ) -> DataFrame:
     """Choose each group's threshold on the first part of every series, and measure it on the rest."""
     divided = with_holdout_start(points, [*group, *series], tuning_share)
-    tuned = _best_thresholds(divided.where("step < holdout_start"), group)
-    tests = divided.where("step >= holdout_start")
-
+    tuned, tests = _ranking(divided.where("step < holdout_start"), group), divided.where("step >= holdout_start")
     is_positive = F.col("label") == 1
-    plain = _with_threshold(tests, tuned, group).groupBy(*group).agg(
-        F.count("*").alias("n_test"),
-        F.count_if(is_positive & mode.flagged()).alias("tp"),
-        F.count_if(~is_positive & mode.flagged()).alias("fp"),
-        F.count_if(is_positive & ~mode.flagged()).alias("fn"),
+    tested = stage(
+        _with_threshold(tests, tuned, group)
+        .groupBy(*group, "best_threshold")
+        .agg(
+            F.count("*").alias("n_test"),
+            F.count_if(is_positive).alias("n_positives"),
+            F.count_if(is_positive & mode.flagged()).alias("plain_tp"),
+            F.count_if(~is_positive & Mode(inclusive=False).flagged()).alias("fp_above"),
+            F.count_if(~is_positive & Mode(inclusive=True).flagged()).alias("fp_from"),
+        )
     )
-    outcomes = _positive_runs(tests, tuned, group, series, _hits(mode)).groupBy(*group).agg(_outcome(mode))
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    adjusted = F.struct(*_adjusted(mode, n_positives=tp + fn, fp=fp))
-    return tuned.join(plain, list(group)).join(outcomes, list(group), "left").select(
+    report = _with_adjusted_metrics(tested, tests, group, series, [mode])
+    tp, fn = F.col("plain_tp"), F.col("n_positives") - F.col("plain_tp")
+    return report.join(tuned.select(*group, "n_points", "best_f1"), list(group)).select(
         *group,
         F.col("n_points").alias("n_tune"),
         "n_test",
         F.col("best_threshold").alias("threshold"),
         F.col("best_f1").alias("tune_f1"),
-        tp,
-        fp,
-        fn,
-        f1_of_counts(tp, fp, fn).alias("test_f1"),
-        *(adjusted[name].alias(name) for name in ("point_adjusted_f1", "avg_detection_latency_steps")),
+        tp.alias("tp"),
+        "fp",
+        fn.alias("fn"),
+        f1_of_counts(tp, F.col("fp"), fn).alias("test_f1"),
+        "point_adjusted_f1",
+        "avg_detection_latency_steps",
     )
 
 
-def _best_thresholds(points: DataFrame, group: Sequence[str]) -> DataFrame:
+def _ranking(points: DataFrame, group: Sequence[str]) -> DataFrame:
     return stage(ranking_metrics(score_curve(points, group), group))
 
 
@@ -175,62 +166,54 @@ def _with_threshold(points: DataFrame, ranking: DataFrame, group: Sequence[str])
     return points.join(broadcast_if_small(ranking.select(*group, "best_threshold")), list(group))
 
 
-def _positive_runs(
-    points: DataFrame, ranking: DataFrame, group: Sequence[str], series: Sequence[str], measures: dict[str, RunMeasure]
-) -> DataFrame:
-    return find_runs(_with_threshold(points, ranking, group), [*group, *series], F.col("label") == 1, measures)
-
-
-def _hits(mode: Mode) -> dict[str, RunMeasure]:
-    """What has to be measured of a run for ``_n_flagged`` and ``_latency``."""
-    return {
-        f"_n_flagged_{mode.inclusive}": (F.sum, mode.flagged().cast("int")),
-        f"_first_flagged_{mode.inclusive}": (F.min, F.when(mode.flagged(), F.col("step"))),
-    }
-
-
-def _n_flagged(mode: Mode) -> Column:
-    return F.col(f"_n_flagged_{mode.inclusive}")
+def _once_per_mode(rows: DataFrame, modes: Sequence[Mode]) -> DataFrame:
+    options = F.array(*(F.struct(F.lit(mode.inclusive), F.lit(mode.close_trailing)) for mode in modes))
+    return rows.select("*", F.inline(options).alias(*_MODE_COLUMNS))
 
 
-def _latency(mode: Mode) -> Column:
-    return F.col(f"_first_flagged_{mode.inclusive}") - F.col("start_step")
-
-
-def _length() -> Column:
-    return F.col("end_step") - F.col("start_step")
-
-
-def _is_detected(mode: Mode) -> Column:
-    return mode.is_segment() & (_n_flagged(mode) > 0)
-
+def _positive_runs(
+    points: DataFrame,
+    ranking: DataFrame,
+    group: Sequence[str],
+    series: Sequence[str],
+    modes: Sequence[Mode],
+    measures: dict[str, RunMeasure] | None = None,
+) -> DataFrame:
+    """Each run of positives once per mode, with ``is_segment``, ``n_flagged`` and ``latency_steps``."""
+    measures = dict(measures or {})
+    for name, mode in (("above", Mode(inclusive=False)), ("from", Mode(inclusive=True))):
+        measures[f"n_{name}"] = (F.sum, mode.flagged().cast("int"))
+        measures[f"first_{name}"] = (F.min, F.when(mode.flagged(), F.col("step")))
+    runs = find_runs(_with_threshold(points, ranking, group), [*group, *series], F.col("label") == 1, measures)
+    return _once_per_mode(runs, modes).selectExpr(
+        "*",
+        "closed OR close_trailing AS is_segment",
+        "if(inclusive, n_from, n_above) AS n_flagged",
+        "if(inclusive, first_from, first_above) - start_step AS latency_steps",
+    )
 
-def _outcome_name(mode: Mode) -> str:
-    return f"_outcome_{mode.inclusive}_{mode.close_trailing}"
 
+def _with_adjusted_metrics(
+    ranking: DataFrame, points: DataFrame, group: Sequence[str], series: Sequence[str], modes: Sequence[Mode]
+) -> DataFrame:
+    """Each row of ``ranking`` once per mode, with the confusion counts, F1 and latency after adjustment.
 
-def _outcome(mode: Mode) -> Column:
-    """Aggregates a group's runs of positives."""
-    outcome = F.struct(
-        F.count_if(mode.is_segment()).alias("n_segments"),
-        F.sum(F.when(_is_detected(mode), _length()).otherwise(_n_flagged(mode))).alias("tp"),
-        F.avg(F.when(mode.is_segment(), _latency(mode))).alias("latency"),
+    Adjustment leaves negatives alone, so their count comes from ``ranking``.
+    """
+    keys = [*group, *_MODE_COLUMNS]
+    outcomes = (
+        _positive_runs(points, ranking, group, series, modes)
+        .groupBy(*keys)
+        .agg(
+            F.count_if("is_segment").alias("n_segments"),
+            F.expr("sum(if(is_segment AND n_flagged > 0, end_step - start_step, n_flagged))").alias("tp"),
+            F.expr("avg(latency_steps) FILTER (WHERE is_segment)").alias("avg_detection_latency_steps"),
+        )
+    )
+    return (
+        _once_per_mode(ranking, modes)
+        .join(outcomes, keys, "left")
+        .fillna({"n_segments": 0, "tp": 0, "avg_detection_latency_steps": INFINITY})
+        .selectExpr("*", "if(inclusive, fp_from, fp_above) AS fp", "n_positives - tp AS fn")
+        .withColumn("point_adjusted_f1", f1_of_counts(F.col("tp"), F.col("fp"), F.col("fn")))
     )
-    return outcome.alias(_outcome_name(mode))
-
-
-def _adjusted(mode: Mode, n_positives: Column | None = None, fp: Column | None = None) -> list[Column]:
-    """The point-adjusted results, from an ``_outcome`` that is null for a group without positives."""
-    outcome = F.col(_outcome_name(mode))
-    if fp is None:
-        n_positives, fp = F.col("n_positives"), F.col("fp_from" if mode.inclusive else "fp_above")
-    tp = F.coalesce(outcome["tp"], F.lit(0))
-    fn = n_positives - tp
-    return [
-        F.coalesce(outcome["n_segments"], F.lit(0)).alias("n_segments"),
-        tp.alias("tp"),
-        fp.alias("fp"),
-        fn.alias("fn"),
-        f1_of_counts(tp, fp, fn).alias("point_adjusted_f1"),
-        F.coalesce(outcome["latency"], F.lit(INFINITY)).alias("avg_detection_latency_steps"),
-    ]

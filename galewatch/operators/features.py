@@ -8,16 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from galewatch.columns import (
-    BY_TIME,
-    BY_TURBINE,
-    CORE_MEASURES,
-    EXPECTED_POWER,
-    MEASURES,
-    POWER,
-    WIND_DIRECTION,
-    WIND_SPEED,
-)
+from galewatch.columns import BY_TIME, BY_TURBINE, CORE_MEASURES, EXPECTED_POWER, POWER, WIND_DIRECTION, WIND_SPEED
 from galewatch.functions.clock import utc_date, utc_hour
 from galewatch.functions.frames import sliding_count, sliding_mean
 from galewatch.functions.numeric import any_of, is_missing
@@ -54,12 +45,14 @@ def assess_readings(
 ) -> OrderedRows:
     """Give each distinct reading its features, its ``anomaly`` label and its ``drop_reason``.
 
-    The reason is null exactly for readings whose timestamp, features and ``required`` values (by
-    default all measures) are neither null nor NaN. Incomplete readings still feed the frames of
-    later ones. ``also`` adds further columns over the same window.
+    The reason is null exactly for readings whose timestamp, core measures, features and further
+    ``required`` values (by default the wind direction, if there is one) are neither null nor NaN.
+    Incomplete readings still feed the frames of later ones. ``also`` adds columns over the same window.
     """
     if required is None:
-        required = [name for name in MEASURES if name in readings.rows.columns]
+        required = [name for name in readings.rows.columns if name == WIND_DIRECTION]
+    types = (data_type for _, data_type in readings.rows.select(*required).dtypes)
+    missing = [is_missing(value) if kind == "double" else F.isnull(value) for value, kind in zip(required, types)]
 
     def window_columns(window: WindowSpec) -> dict[str, Column]:
         power_frame = window.rowsBetween(-settings.power_rows_back, 0)
@@ -68,7 +61,7 @@ def assess_readings(
             "power_rolling_std_1h": F.stddev_samp(POWER).over(power_frame),
             "wind_rolling_mean_24h": sliding_mean(WIND_SPEED, settings.wind_rows_back, window),
             "power_lag_1": F.lag(POWER).over(window),
-            "drop_reason": _drop_reason(window, settings, required),
+            "drop_reason": _drop_reason(window, settings, any_of([*map(is_missing, CORE_MEASURES), *missing])),
             **(also(window) if also else {}),
         }
 
@@ -111,7 +104,7 @@ def build_csv_features(readings: DataFrame, settings: FeatureSettings = FeatureS
     """
     order = ("timestamp", "file_id", POWER, WIND_SPEED, EXPECTED_POWER, WIND_DIRECTION, "line_id")
     direction = F.when(F.col("has_direction"), F.col(WIND_DIRECTION)).otherwise(0.0)
-    return build_features(readings, BY_TURBINE, order, settings, [*CORE_MEASURES, direction])
+    return build_features(readings, BY_TURBINE, order, settings, [direction])
 
 
 def find_dropped(
@@ -126,13 +119,13 @@ def find_dropped(
     return dropped.select(*readings.columns, "raw_step", F.col("drop_reason").alias("reason"))
 
 
-def _drop_reason(window: WindowSpec, settings: FeatureSettings, required: Sequence[Column | str]) -> Column:
+def _drop_reason(window: WindowSpec, settings: FeatureSettings, lacks_value: Column) -> Column:
     """Worked out from the inputs of the frames, so a query that needs no rolling value computes none."""
     nan_power = sliding_count(F.isnan(POWER), settings.power_rows_back, window) > 0
     nan_wind = sliding_count(F.isnan(WIND_SPEED), settings.wind_rows_back, window) > 0
     return (
         F.when(F.isnull("timestamp"), "bad_time")
-        .when(any_of(map(is_missing, required)), "missing_value")
+        .when(lacks_value, "missing_value")
         .when(F.row_number().over(window) == 1, "first_row")
         .when(is_missing(F.lag(POWER).over(window)), "previous_power")
         .when(nan_power | nan_wind, "nan_in_frame")

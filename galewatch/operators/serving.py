@@ -27,15 +27,16 @@ def answer_requests(requests: DataFrame, forest: Forest) -> DataFrame:
     """
     if forest.scaler.features != FEATURES:
         raise ValueError("requests carry the ten standard features, but the forest was fitted on others")
-    judged = with_records(requests).withColumn("reason", computed_once(_rejection_reason()))
     accepted = F.isnull("reason")
-    return judged.withColumn("scores", forest.score_lists(F.when(accepted, F.col("records")))).withColumns(
-        {
-            "n_records": F.coalesce(F.array_size("records"), F.lit(0)),
-            "anomalies": F.transform("scores", forest.flag),
-            "payload": F.when(~accepted, F.col("payload")),
-        }
-    ).drop("records")
+    return (
+        with_records(requests)
+        .withColumn("reason", computed_once(_rejection_reason()))
+        .withColumn("payload", F.when(~accepted, F.col("payload")))
+        .withColumn("n_records", F.coalesce(F.array_size("records"), F.lit(0)))
+        .withColumn("scores", forest.score_lists(F.when(accepted, F.col("records"))))
+        .withColumn("anomalies", F.transform("scores", forest.flag))
+        .drop("records")
+    )
 
 
 def rejected_requests(answers: DataFrame) -> DataFrame:

@@ -67,13 +67,15 @@ def find_runs(
         **{name: (F.max, F.when(~is_active, value)) for name, value in (closing or {}).items()},
     }
     in_chunk = Window.partitionBy(*series, CHUNK).orderBy("step")
+    may_close = F.lag(is_active, default=True).over(in_chunk)
     pieces = (
         rows.withColumns({"_active": active, CHUNK: F.expr(f"step div {chunk_rows}")})
-        .withColumns({"_run": _count_before(~is_active, in_chunk), "_may_close": F.lag(is_active, 1, True).over(in_chunk)})
+        .withColumns({"_run": _count_before(~is_active, in_chunk), "_may_close": may_close})
         .where("_active OR _may_close")
         .groupBy(*series, CHUNK, "_run")
         .agg(*(combine(value).alias(name) for name, (combine, value) in parts.items()))
     )
+    # Pieces that may belong to a longer run move to a common chunk -1. The others are whole and stay put.
     is_inner = F.col("closed") & (F.col("start_step") % chunk_rows != 0)
     among_pieces = Window.partitionBy(*series, CHUNK).orderBy("start_step")
     return (

@@ -16,6 +16,8 @@ from galewatch.storage import files
 from galewatch.storage.workspace import arrow_table, as_schema, literal_table
 
 _DELETED = "is_deleted"
+# Reading slows down with every set of changes, so the table is compacted when this many have piled up.
+_MAX_CHANGE_SETS = 200
 
 
 class KeyedTable:
@@ -51,6 +53,7 @@ class KeyedTable:
         """Insert or replace the keys in ``changes``, and remove those for which ``deleted`` holds."""
         removal = F.lit(False) if deleted is None else deleted
         self._write(changes.select(*self.schema.names, removal.alias(_DELETED)), "changes")
+        self.compact(_MAX_CHANGE_SETS)
 
     def merge_rows(self, rows: Iterable[Sequence]) -> None:
         """``merge`` for a handful of tuples, without the cost of a Spark job."""
@@ -58,14 +61,15 @@ class KeyedTable:
         pq.write_table(arrow_table(rows, self.schema), content)
         files.create(self.spark, f"{folder}/part-00000.parquet", content.getvalue())
         files.create(self.spark, f"{folder}/_SUCCESS")
+        self.compact(_MAX_CHANGE_SETS)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows.select(self.schema.names), "snapshot")
 
-    def compact(self) -> None:
+    def compact(self, min_change_sets: int = 1) -> None:
         """Fold the changes into a new snapshot. Older folders are then unused and may be archived."""
-        if self._live_commits()[1]:
+        if len(self._live_commits()[1]) >= min_change_sets:
             self.replace(self.read())
 
     def _commits(self) -> list[str]:

@@ -145,9 +145,9 @@ class ModelStore:
             table, length = "network_weights", model.sequence_length
             parts = self.spark.createDataFrame(model.weight_table(), TENSOR_SCHEMA)
         self._write_parts(table, parts.coalesce(1).withColumn("model_id", F.lit(model_id)))
-        scaler = model.scaler
+        scaler = (model.scaler.means, model.scaler.scales)
         identity = (model_id, name, version, stage, datetime.now(UTC))
-        self._versions.merge_rows([(*identity, scaler.means, scaler.scales, model.cutoff, scaler.features, length, run_id)])
+        self._versions.merge_rows([(*identity, *scaler, model.cutoff, model.scaler.features, length, run_id)])
         return version
 
     def set_stages(self, name: str, stages: Mapping[int, str]) -> None:
@@ -158,7 +158,8 @@ class ModelStore:
             _check_stage(stage)
             if version not in found:
                 raise ModelNotFoundError(f"model {name!r} has no version {version}")
-        self._versions.merge_rows(tuple({**found[version], "stage": stage}.values()) for version, stage in stages.items())
+            found[version]["stage"] = stage
+        self._versions.merge_rows(tuple(entry.values()) for entry in found.values())
 
     def promote(self, name: str, version: int) -> None:
         """Make one version the only one in Production, and archive those that it replaces."""

@@ -10,8 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from galewatch.session import session_setting
 from galewatch.storage.keyed_table import KeyedTable
 
+# No row is ever too late, so state only grows. Unless the session says otherwise, it is kept on disk.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables live in one output folder.
@@ -37,7 +42,9 @@ class StreamJob(ABC):
         """Run a batch at the interval ``every`` or, without one, until all data that is there now is processed."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return timed.option("checkpointLocation", f"{self.output}/checkpoint").start()
+        spark = stream.sparkSession
+        with session_setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, None) or _ROCKSDB):
+            return timed.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, and stop."""

@@ -156,7 +156,8 @@ def _requests(rng: random.Random) -> list[tuple]:
     def record() -> dict:
         values = {name: value * rng.choice((1, 1, 0.5, 4)) for name, value in RECORD.items()} | {"month": 3}
         values = {_sometimes(rng, name, 0.01, name.upper()): value for name, value in values.items()}
-        return {name: _sometimes(rng, value, 0.02, None, "12.5", True, [1], {"hour": 1}) for name, value in values.items()}
+        not_numbers = (None, "12.5", True, [1], {"hour": 1})
+        return {name: _sometimes(rng, value, 0.02, *not_numbers) for name, value in values.items()}
 
     whole = json.dumps({"data": [RECORD]})
     payloads = [None, "", "ping", "{}", '{"data": []}', '{"data": "later"}', whole[:-2], f"{whole} x", f"[{whole}]"]

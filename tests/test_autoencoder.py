@@ -107,7 +107,8 @@ def test_shards_are_even_and_hold_every_usable_sequence_once(spark, monkeypatch)
     table, sequences = sharded.stretches.withColumn("shard", F.spark_partition_id()).toArrow(), []
     for number in range(8):
         batches = table.filter(table["shard"].to_numpy() == number).to_batches(number + 1)
-        own = [values[end - 70 : end, 0].tolist() for values, ends in shards.pieces_of_shard(batches, 1) for end in ends]
+        pieces = shards.pieces_of_shard(batches, 1)
+        own = [values[end - 70 : end, 0].tolist() for values, ends in pieces for end in ends]
         assert len(own) == pytest.approx(sharded.n_sequences / 8, abs=64)
         sequences += own
     assert sorted(sequences) == [list(range(end - 70, end)) for end in range(9000) if end % 6000 >= 70 and end % 10]
@@ -200,7 +201,7 @@ def test_fine_tuning_stops_when_it_no_longer_pays_and_keeps_the_best(spark, data
     assert jobs.autoencoder_fine_tune(spark, data_dir, min_gain=0.9).count() == 1
 
 
-def test_search_judges_all_candidates_on_the_same_held_out_readings(spark, odd_dir, output):
+def test_search_tests_all_candidates_on_the_same_held_out_readings(spark, odd_dir, output):
     candidates = settings_grid((3, 9), (4,), (0.001, 0.02), n_epochs=2)
     result = jobs.autoencoder_settings_search(spark, odd_dir, output, candidates).collect()
     (best,) = (row for row in result if row.is_best)

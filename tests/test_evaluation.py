@@ -58,7 +58,7 @@ def hard_points(spark):
 def test_bracketed_cutoffs_are_exact(hard_points):
     contaminations = [0.0, 0.0004, 0.03, 0.05, 0.0501, 0.123457, 1.0]
     expected = [
-        {"name": name, "contamination": share, "n_scores": len(rows), "cutoff": float(np.quantile(rows.score, 1 - share))}
+        {"name": name, "contamination": share, "n_scores": len(rows), "cutoff": np.quantile(rows.score, 1 - share)}
         for name, rows in hard_points.toPandas().groupby("name")
         for share in contaminations
     ]
@@ -68,7 +68,8 @@ def test_bracketed_cutoffs_are_exact(hard_points):
 def test_binned_curves_are_short_exact_and_close(hard_points):
     exact, binned = stage(score_curve(hard_points, ["name"])), stage(binned_curve(hard_points, ["name"]))
     assert binned.groupBy("name").count().agg(F.max("count")).first()[0] < 2100
-    assert binned.select("name", "threshold", "tp", "fp").exceptAll(exact.select("name", "threshold", "tp", "fp")).isEmpty()
+    outcome = ["name", "threshold", "tp", "fp"]
+    assert binned.select(outcome).exceptAll(exact.select(outcome)).isEmpty()
     for metric, tolerance in (("roc_auc", 0.001), ("best_f1", 0.003), ("pr_auc", 0.007)):
         estimate, truth = (ranking_metrics(curve, ["name"]).select("name", metric) for curve in (binned, exact))
         assert_same_rows(estimate, truth, tolerance)
@@ -77,8 +78,8 @@ def test_binned_curves_are_short_exact_and_close(hard_points):
 @pytest.mark.parametrize("folder", ["odd_dir", "larger_data_dir"])
 def test_approximate_jobs_keep_their_error_bounds(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    estimates, report = evaluation.approx_ranking_metrics(spark, data_dir), evaluation.evaluation_report(spark, data_dir)
-    assert_same_rows(estimates.drop("threshold"), report.select(estimates.columns[:-1]), 0.002)
+    estimates = evaluation.approx_ranking_metrics(spark, data_dir).drop("threshold")
+    assert_same_rows(estimates, evaluation.evaluation_report(spark, data_dir).select(estimates.columns), 0.002)
 
     def assert_rank(values, estimate, quantile, error):
         assert (values < estimate).sum() <= (quantile + error) * len(values) + 1

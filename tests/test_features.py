@@ -20,7 +20,8 @@ RAW += "theoretical_power_curve_kwh double"
 
 def readings(spark, powers, expected_powers=None, slots=None):
     columns = zip(slots or range(len(powers)), powers, expected_powers or [0.0] * len(powers))
-    return prepare_readings(literal_table(spark, [(slot, 1, time_text(slot), 5, *values) for slot, *values in columns], RAW))
+    rows = [(slot, 1, time_text(slot), 5, *values) for slot, *values in columns]
+    return prepare_readings(literal_table(spark, rows, RAW))
 
 
 def column(rows, name):
@@ -57,6 +58,12 @@ def test_null_spoils_one_later_row_and_nan_a_whole_frame(spark, third_power, kep
     assert column(find_dropped(series), "reason") == reasons
 
 
+def test_any_other_column_can_be_required(spark):
+    noted = readings(spark, [1.0] * 4).withColumn("note", F.when(F.col("reading_id") != 2, "fine"))
+    assert column(build_features(noted), "reading_id") == [1, 2, 3]
+    assert column(build_features(noted, required=noted.columns), "reading_id") == [1, 3]
+
+
 def test_frames_count_rows_and_follow_the_settings(spark):
     settings = FeatureSettings(power_rows_back=2, rated_power_kw=10.0, limits=RuleLimits(power=35.0))
     built = build_features(readings(spark, [10.0, 30.0, 50.0, 70.0], slots=[0, 1, 500, 9000]), settings=settings)

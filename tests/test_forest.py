@@ -32,14 +32,16 @@ def test_bit_sets_score_like_a_walk_through_the_trees(sample_size):
     nodes = grow_trees(samples, np.arange(40), rng)
     on_splits = rng.choice(nodes.split[nodes.slot >= 0], size=(300, 3))
     vectors = np.vstack([samples[0, :300], on_splits, [[-9, 9, 1]]])
-    expected = [by_hand.isolation_score(trees, vector) for trees in [as_trees(nodes.to_trees())] for vector in vectors]
+    trees = as_trees(nodes.to_trees())
+    expected = [by_hand.isolation_score(trees, vector) for vector in vectors]
     assert Scorer(nodes, 3).score(vectors.T) == pytest.approx(expected, rel=1e-12)
 
 
 def test_a_value_on_a_split_goes_left():
     nodes = [(3, 1, None, None, 1), (1, 0, 0, 5.0, 4), (2, 1, None, None, 3)]
     trees = pa.table({"tree_no": [9], "nodes": [[dict(zip(Nodes._fields[1:], node)) for node in nodes]]})
-    assert Scorer(Nodes.from_trees(trees), 1).score(np.array([[5.0, 9.0]])) == pytest.approx([0.43766, 0.687744], abs=1e-6)
+    scores = Scorer(Nodes.from_trees(trees), 1).score(np.array([[5.0, 9.0]]))
+    assert scores == pytest.approx([0.43766, 0.687744], abs=1e-6)
 
 
 def test_trees_are_whole_and_respect_their_ancestors(spark, odd_dir):

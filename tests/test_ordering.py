@@ -54,7 +54,7 @@ def test_results_do_not_depend_on_cuts(spark, rows, series, max_rows):
 @pytest.mark.parametrize("hot_key", ["id", "0L"], ids=["one_series", "one_row_copied"])
 def test_a_third_of_all_rows_never_meets_in_one_task(spark, hot_key):
     n_rows = 900_000
-    skewed = spark.range(n_rows).selectExpr("if(id % 3 = 0, -1, id % 997) AS name", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    skewed = spark.range(n_rows).selectExpr("if(id % 3 = 0, -1, id % 997) name", f"if(id % 3 = 0, {hot_key}, id) key")
     with session_setting(spark, SERIES_ROWS_SETTING, 100_000):
         ordered = OrderedRows.of(skewed, ["name"], ["key"])
     assert ordered.blocks.has_hot_key == (hot_key == "0L")
@@ -68,9 +68,8 @@ def test_a_third_of_all_rows_never_meets_in_one_task(spark, hot_key):
 
 @pytest.mark.parametrize("rows_back", [0, 1, 8, 15, 144])
 def test_sliding_aggregates_equal_plain_frames(spark, rows_back):
-    values = spark.range(500).selectExpr(
-        "id % 2 AS name", "id", "CASE WHEN id = 100 THEN 1e18 WHEN id = 51 THEN 'NaN'::DOUBLE WHEN id % 5 > 0 THEN id END x"
-    )
+    spiked = "CASE WHEN id = 101 THEN 1e18 WHEN id = 52 THEN 'NaN'::DOUBLE WHEN id % 5 > 0 THEN id END"
+    values = spark.range(500).selectExpr("id % 2 AS name", "id", f"{spiked} AS x")
     window = Window.partitionBy("name").orderBy("id")
     frame = window.rowsBetween(-rows_back, 0)
     fast = values.select("id", sliding_mean("x", rows_back, window), sliding_count(F.isnull("x"), rows_back, window))

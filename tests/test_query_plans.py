@@ -27,7 +27,8 @@ def plan_of(rows):
     ids=lambda job: job.__name__,
 )
 def test_no_single_partition_no_product_and_no_row_by_row_python(spark, data_dir, job):
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(job(spark, data_dir)))
+    plan = plan_of(job(spark, data_dir))
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("job", [labels.rule_hit_counts, labels.anomaly_segments], ids=lambda job: job.__name__)

@@ -59,13 +59,15 @@ def test_payloads_are_read_as_a_strict_json_parser_reads_them(spark):
     payloads = set(TRICKY_PAYLOADS)
     for payload in TRICKY_PAYLOADS * 150:
         place = rng.randrange(len(payload))
-        payloads.add(payload[:place] + rng.choice(['', *'{}[]",:\\1e-. ']) + payload[place + rng.randrange(3) :])
-    parsed = literal_table(spark, zip(payloads), "payload string").withColumn("records", parse_records(F.col("payload")))
+        payloads.add(payload[:place] + rng.choice(["", *'{}[]",:\\1e-. ']) + payload[place + rng.randrange(3) :])
+    requests = literal_table(spark, zip(payloads), "payload string")
+    parsed = requests.withColumn("records", parse_records(F.col("payload")))
     assert_same_rows(parsed, [{"payload": payload, "records": records_by_python(payload)} for payload in payloads])
 
 
 def test_responses_parse_back_to_the_answers(spark, odd_dir):
-    parsed = [{"request_id": row.request_id} | json.loads(row.response) for row in json_responses(spark, odd_dir).collect()]
+    responses = json_responses(spark, odd_dir).collect()
+    parsed = [{"request_id": row.request_id} | json.loads(row.response) for row in responses]
     accepted = f"SELECT request_id, anomalies, scores FROM ({ANSWERS}) WHERE status = 'ok'"
     assert_same_rows(parsed, run_sql(accepted, odd_dir))
 

@@ -47,7 +47,7 @@ from tests.making import at, counting, interrupted, time_text, write_tables
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_stream_that_stops_between_writing_and_committing(spark, odd_dir, output, job, definition, owner, write, on_call):
+def test_a_stream_stops_between_writing_and_committing(spark, odd_dir, output, job, definition, owner, write, on_call):
     with interrupted(owner, write, on_call, afterwards=True):
         job(spark, odd_dir, output)
     assert_same_rows(job(spark, odd_dir, output), run_sql(definition, odd_dir))
@@ -55,10 +55,10 @@ def test_a_stream_that_stops_between_writing_and_committing(spark, odd_dir, outp
 
 def test_feature_upkeep_takes_readings_in_any_order(spark, data_dir, tmp_path, output):
     job, landing = FeatureTableUpkeep(spark, output), str(tmp_path / "landing")
-    feed = read_table(spark, data_dir, "scada_readings")
+    feed = read_table(spark, data_dir, "scada_readings").withColumn("lot", F.pmod(F.hash("reading_id"), F.lit(1000)))
     # Most readings first, then scattered ones that land in the middle of the series, then only copies.
     for part in ("lot >= 12", "lot BETWEEN 2 AND 14", "lot < 2", "lot > 500"):
-        feed.withColumn("lot", F.pmod(F.hash("reading_id"), F.lit(1000))).where(part).write.mode("append").parquet(landing)
+        feed.where(part).write.mode("append").parquet(landing)
         job.catch_up(read_feed(spark, landing, "scada_readings"))
     assert_same_rows(job.features.read(), run_sql(streams_sql.CURRENT_FEATURES, data_dir))
 

@@ -42,11 +42,21 @@ def test_merges_insert_replace_and_delete(spark, output):
     assert {Path(name).parent.name.split("-")[1] for name in table.read().inputFiles()} == {"snapshot"}
 
 
+def test_changes_do_not_pile_up(spark, output, monkeypatch):
+    monkeypatch.setattr("galewatch.storage.keyed_table._MAX_CHANGE_SETS", 3)
+    table = KeyedTable(spark, output, PAIRS, ["key"])
+    for number in range(7):
+        table.merge_rows([("ab"[number % 2], number)])
+    assert contents(table) == [("a", 6), ("b", 5)]
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
+
+
 def test_an_unfinished_commit_is_not_seen(spark, output):
     table = KeyedTable(spark, output, PAIRS, ["key"])
     table.merge_rows([("a", 1)])
+    failing = spark.range(0, 8, 1, 8).selectExpr("'a' AS key", "if(id < 7, 2, raise_error('on purpose')) AS value")
     with pytest.raises(Exception, match="on purpose"):
-        table.merge(spark.range(0, 8, 1, 8).selectExpr("'a' AS key", "if(id < 7, 2, raise_error('on purpose')) AS value"))
+        table.merge(failing)
     assert contents(table) == [("a", 1)]
     table.merge_rows([("b", 2)])
     assert contents(table) == [("a", 1), ("b", 2)]
@@ -71,8 +81,9 @@ def test_versions_appear_whole_and_once_per_run(spark, data_dir, output):
     assert store.register(AUTOENCODER, autoencoder, "first", PRODUCTION) == 1
     stored = store.registry()
     assert_same_rows(stored.load_forest(version=1).trees, forest.trees)
-    assert stored.load_autoencoder().weight_table() == autoencoder.weight_table()
-    assert (stored.load_autoencoder().scaler, stored.load_autoencoder().cutoff) == (autoencoder.scaler, autoencoder.cutoff)
+    reloaded = stored.load_autoencoder()
+    assert reloaded.weight_table() == autoencoder.weight_table()
+    assert (reloaded.scaler, reloaded.cutoff) == (autoencoder.scaler, autoencoder.cutoff)
 
     store.promote(FOREST, 2)
     store.promote(FOREST, 1)
@@ -93,7 +104,12 @@ def test_a_missing_model_is_named(spark, data_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [scoring.alarm_episodes, scoring.production_models_evaluation, serving.score_requests, streams.stream_forest_alerts],
+    [
+        scoring.alarm_episodes,
+        scoring.production_models_evaluation,
+        serving.score_requests,
+        streams.stream_forest_alerts,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_jobs_warn_and_return_no_rows_without_a_model(spark, data_dir, tmp_path, caplog, job):
