@@ -115,7 +115,7 @@ def fit_forest(
 
 def grow_forest(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> tuple[Scaler, DataFrame]:
     """The scaler of complete rows, and the trees grown on their standardised features."""
-    statistics = scaler_statistics(rows, features=settings.features).where("n_rows >= 2").collect()
+    statistics = scaler_statistics(rows, (), settings.features, repeatable=True).where("n_rows >= 2").collect()
     if not statistics:
         raise NotEnoughDataError("a forest needs at least two complete rows")
     n_rows, means, scales = statistics[0]
@@ -138,7 +138,7 @@ class GroupForests:
     @classmethod
     def fit(cls, rows: DataFrame, group: Sequence[str], settings: ForestSettings = ForestSettings()) -> GroupForests:
         """Grow a forest for every group of at least two complete rows. ``rows`` is read twice."""
-        scalers = stage(scaler_statistics(rows, group, settings.features).where("n_rows >= 2"))
+        scalers = stage(scaler_statistics(rows, group, settings.features, repeatable=True).where("n_rows >= 2"))
         with_scalers = rows.join(broadcast_if_small(scalers), list(group))
         trees = _grow(with_scalers, vector_by_statistics(settings.features), group, settings)
         return cls(group, scalers, stage(trees), settings)

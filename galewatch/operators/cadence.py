@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from galewatch.columns import BY_TURBINE, CORE_MEASURES, POWER, WIND_SPEED
+from galewatch.columns import BY_TIME, BY_TURBINE, CORE_MEASURES, POWER, WIND_SPEED
 from galewatch.functions.clock import DAY, HOUR, MINUTE, period_number, period_start, utc_month_start
 from galewatch.functions.numeric import is_finite, is_missing, nan_to_null
 from galewatch.operators.features import DEFAULT_RATED_POWER_KW
 from galewatch.operators.ordering import OrderedRows
+from galewatch.sources.tables import timed_readings
+from galewatch.storage.workspace import broadcast_if_small, stage
 
 SLOT_SECONDS = 10 * MINUTE
 
@@ -42,7 +44,7 @@ def monthly_capacity(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     """Capacity factors of distinct, timed readings per month, against each turbine's registered rating."""
     rating = F.col("rated_power_kw")
     usable_rating = F.when(is_finite(rating) & (rating > 0), rating).otherwise(DEFAULT_RATED_POWER_KW)
-    rated = readings.where(~is_missing(POWER)).join(turbines, "turbine_id", "left")
+    rated = readings.where(~is_missing(POWER)).join(broadcast_if_small(turbines), "turbine_id", "left")
     return (
         rated.withColumns({"rated_power_kw": usable_rating, "month_start": utc_month_start("timestamp")})
         .groupBy("turbine_id", "month_start", "site_name", "rated_power_kw")
@@ -55,11 +57,20 @@ def monthly_capacity(readings: DataFrame, turbines: DataFrame) -> DataFrame:
 
 
 def clock_features(readings: DataFrame) -> DataFrame:
-    """Rolling features of distinct, timed readings over the last hour and day, both ends included.
+    """Rolling features of each reading that has a time, over the last hour and day with both ends included.
 
-    Readings are first reduced to one row per turbine and instant, and the windows run per day, so
-    their size is bounded by the clock however many readings share a minute.
+    Any number of readings can share an instant, so features are computed per instant. Each instant's
+    row is then sorted in just before its readings, because a join would send all of them to one task.
     """
+    keys = readings.select("reading_id", "turbine_id", "timestamp")
+    frames = stage(_frames_by_instant(timed_readings(readings)))
+    timeline = OrderedRows.of(keys.unionByName(frames, allowMissingColumns=True), BY_TURBINE, BY_TIME)
+    handed_on = timeline.distinct().accumulate(maxima={"latest": F.col("frame")}).rows
+    return handed_on.dropna(subset=["reading_id", "latest"]).select("reading_id", "turbine_id", "latest.*")
+
+
+def _frames_by_instant(readings: DataFrame) -> DataFrame:
+    """The windows run per day over one row per instant, so the clock bounds their size."""
     power, wind = nan_to_null(POWER), nan_to_null(WIND_SPEED)
     instants = readings.groupBy("turbine_id", "timestamp").agg(
         F.count(power).alias("n"),
@@ -73,10 +84,8 @@ def clock_features(readings: DataFrame) -> DataFrame:
         {"day": period_number("timestamp", DAY) + F.col("days_ago"), "second": F.unix_seconds("timestamp")}
     )
     by_day = Window.partitionBy("turbine_id", "day")
-    framed = days.select("turbine_id", "timestamp", "days_ago", *_last_hour(by_day), *_last_day(by_day))
-    frames = framed.where("days_ago = 0").drop("days_ago")
-    paired = readings.select("reading_id", "turbine_id", "timestamp").join(frames, ["turbine_id", "timestamp"])
-    return paired.select("reading_id", *frames.columns)
+    framed = days.withColumn("frame", F.struct("timestamp", *_last_hour(by_day), *_last_day(by_day)))
+    return framed.where("days_ago = 0").select("turbine_id", "timestamp", "frame")
 
 
 def _last_hour(by_day: WindowSpec) -> list[Column]:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from galewatch.columns import FEATURES
 
+_REPEATABLE_BITS = 30
+
 
 class NotEnoughDataError(ValueError):
     """There are too few rows to fit a model."""
@@ -24,8 +26,9 @@ class Scaler:
     features: tuple[str, ...] = FEATURES
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
-        statistics = scaler_statistics(rows, features=features).collect()
+    def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES, repeatable: bool = False) -> Scaler:
+        """The scaler of all rows. See ``scaler_statistics`` for ``repeatable``."""
+        statistics = scaler_statistics(rows, (), features, repeatable).collect()
         if not statistics:
             raise NotEnoughDataError("a scaler needs at least one row")
         return cls(tuple(statistics[0].means), tuple(statistics[0].scales), tuple(features))
@@ -43,11 +46,19 @@ class Scaler:
         return [f"(`{name}` - {float(mean)!r}D) / {float(scale)!r}D" for name, mean, scale in terms]
 
 
-def scaler_statistics(rows: DataFrame, group: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per non-empty group with ``n_rows`` and the arrays ``means`` and ``scales``."""
+def scaler_statistics(
+    rows: DataFrame, group: Sequence[str] = (), features: Sequence[str] = FEATURES, repeatable: bool = False
+) -> DataFrame:
+    """One row per non-empty group with ``n_rows`` and the arrays ``means`` and ``scales``.
+
+    The last bits of a distributed sum depend on the order of its terms, and training would amplify
+    them into a different model. ``repeatable`` drops what lies below about a billionth of the scale.
+    """
     means = F.array(*(mean_of(name) for name in features))
     scales = F.array(*(deviation_of(name, if_constant=1.0) for name in features))
     statistics = rows.groupBy(*group).agg(F.count("*").alias("n_rows"), means.alias("means"), scales.alias("scales"))
+    if repeatable:
+        statistics = statistics.withColumns({name: F.zip_with(name, "scales", _coarse) for name in ("means", "scales")})
     return statistics.where("n_rows > 0")
 
 
@@ -85,3 +96,8 @@ def mean_of(name: str) -> Column:
 def deviation_of(name: str, if_constant: float) -> Column:
     """The population standard deviation, or ``if_constant`` if all values are equal."""
     return F.expr(f"if(min(`{name}`) = max(`{name}`), {if_constant}D, stddev_pop(`{name}`))")
+
+
+def _coarse(value: Column, scale: Column) -> Column:
+    grain = F.pow(2.0, F.rint(F.log2(scale)) - _REPEATABLE_BITS)
+    return F.rint(value / grain) * grain

@@ -39,7 +39,7 @@ def ten_minute_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def clock_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the rolling features over real elapsed time instead of a number of rows."""
-    return clock_features(timed_readings(read_readings(spark, data_dir)))
+    return clock_features(read_readings(spark, data_dir))
 
 
 @returns(

@@ -5,9 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from galewatch.operators.blocks import SERIES_ROWS_SETTING
-from galewatch.session import build_session, session_setting
-from tests.making import write_empty_tables, write_odd_tables
+from galewatch.session import build_session
+from tests.making import cutting_series, write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +56,5 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def cut_series(spark) -> Iterator[None]:
-    """Cut series into blocks that are shorter than the frames, as if each were far too long for one task."""
-    with session_setting(spark, SERIES_ROWS_SETTING, 60):
+    with cutting_series(spark):
         yield

@@ -7,15 +7,18 @@ import math
 import random
 import shutil
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from galewatch.columns import FEATURES
+from galewatch.operators.blocks import SERIES_ROWS_SETTING
+from galewatch.session import session_setting
 from galewatch.sources.tables import SCHEMAS
 
 NAN = math.nan
@@ -63,6 +66,11 @@ def write_odd_tables(folder: Path, like: str) -> str:
     return write_tables(folder, like, turbines=turbines, **tables)
 
 
+def cutting_series(spark: SparkSession) -> AbstractContextManager:
+    """Cut series into blocks that are shorter than the frames, as if each were far too long for one task."""
+    return session_setting(spark, SERIES_ROWS_SETTING, 60)
+
+
 class Interruption(Exception):
     """Stands in for a crash."""
 
