@@ -23,6 +23,7 @@ from galewatch.storage.model_store import ModelStore
 _FOLDER_HELP = {
     "data_dir": "folder of the input tables",
     "input_folder": "folder of CSV files",
+    "header_aliases": "Parquet table that maps a vendor_header to its standard_header",
     "output": "folder for the tables, models and run log (default: a new one under spark.checkpoint.dir)",
     "model_store": "folder of the model store (default: the registry tables among the input)",
 }

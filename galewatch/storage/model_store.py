@@ -118,13 +118,16 @@ class ModelStore:
         return Registry(self._versions.read(), self._parts("forest_trees"), self._parts("network_weights"))
 
     def start_from(self, source: Registry, name: str) -> None:
-        """Fill an empty store with all versions of a model. A store that is in use stays as it is."""
-        if self._versions.exists():
+        """Copy all versions of a model from another registry, unless the store already knows that name."""
+        last_id, last_version, _ = self._highest_numbers(name)
+        if last_version is not None:
             return
         versions = source.versions_of(name)
+        first_id = versions.agg(F.min("model_id")).first()[0] if last_id is not None else None
+        unused_id = F.col("model_id") + (0 if first_id is None else last_id + 1 - first_id)
         for table, parts in (("forest_trees", source.trees), ("network_weights", source.tensors)):
-            self._write_parts(table, parts.join(versions, "model_id", "left_semi"))
-        self._versions.replace(versions)
+            self._write_parts(table, parts.join(versions, "model_id", "left_semi").withColumn("model_id", unused_id))
+        self._versions.merge(versions.withColumn("model_id", unused_id))
 
     def register(self, name: str, model: Forest | Autoencoder, run_id: str, stage: str = UNSTAGED) -> int:
         """Save a model as the next version of ``name`` and return its number.
@@ -132,9 +135,7 @@ class ModelStore:
         A run registers a name once: repeating the call returns the version it already saved.
         """
         _check_stage(stage)
-        version_of_name = F.when(F.col("model_name") == name, F.col("model_version"))
-        highest = (F.max("model_id"), F.max(version_of_name), F.max(F.when(F.col("run_id") == run_id, version_of_name)))
-        last_id, last_version, registered = self._versions.read().agg(*highest).first()
+        last_id, last_version, registered = self._highest_numbers(name, run_id)
         if registered is not None:
             return registered
         model_id, version = (last_id or 0) + 1, (last_version or 0) + 1
@@ -166,6 +167,12 @@ class ModelStore:
         serving = self.registry().versions_of(name).where(F.col("stage") == PRODUCTION).select("model_version")
         self.set_stages(name, {**{entry.model_version: ARCHIVED for entry in serving.collect()}, version: PRODUCTION})
 
+    def _highest_numbers(self, name: str, run_id: str | None = None) -> Row:
+        """The highest model id, the highest version of ``name``, and the version of it that a run saved."""
+        version = F.when(F.col("model_name") == name, F.col("model_version"))
+        by_run = F.when(F.col("run_id") == run_id, version)
+        return self._versions.read().agg(F.max("model_id"), F.max(version), F.max(by_run)).first()
+
     def _parts(self, table: str) -> DataFrame:
         if not files.exists(self.spark, f"{self.path}/{table}"):
             return literal_table(self.spark, [], SCHEMAS[table])

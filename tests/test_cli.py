@@ -22,12 +22,13 @@ def test_options_reach_the_job(spark, data_dir, output):
 
 def test_from_one_csv_file_to_served_requests(spark, data_dir, tmp_path, output, capsys):
     # A made-up export of a single turbine.
-    lines = ["Date/Time,LV ActivePower kW,Wind Speed m/s,Theoretical_Power_Curve KWh"]
+    lines = ["Date/Time,Active Power (kW),Wind Speed m/s,Theoretical_Power_Curve KWh"]
     lines += [f"{time_text(slot)},{slot * 37 % 2000},{slot % 9},900" for slot in range(120)]
     export, store = tmp_path / "export.csv", f"{output}/models"
     export.write_text("\n".join(lines))
 
-    main(["run_batch", str(export), "--output", output, "--forest-n-trees", "7", "--training-epochs", "1"])
+    folders = ["--output", output, "--header-aliases", f"{data_dir}/header_aliases.parquet"]
+    main(["run_batch", str(export), *folders, "--forest-n-trees", "7", "--training-epochs", "1"])
     assert {"IF_evaluation", "LSTM_AE_evaluation"} <= set(capsys.readouterr().out.replace("|", " ").split())
     main(["promote_model", store, "forest", "1"])
     assert len(ModelStore(spark, store).registry().load_forest().trees) == 7

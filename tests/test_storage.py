@@ -94,6 +94,18 @@ def test_versions_appear_whole_and_once_per_run(spark, data_dir, output):
     assert scoring.forest_score_readings(spark, data_dir, model_store=output).first().model_version == 1
 
 
+def test_copied_models_join_those_already_in_a_store(spark, data_dir, output):
+    source, store = Registry.from_tables(spark, data_dir), ModelStore(spark, output)
+    store.start_from(source, FOREST)
+    store.register(FOREST, source.load_forest(), "own")
+    for name in (AUTOENCODER, FOREST):
+        store.start_from(source, name)
+    stored = store.registry()
+    assert stored.versions.select("model_id").distinct().count() == source.versions.count() + 1
+    copied = stored.with_sizes(stored.versions.where("run_id IS NULL"))
+    assert_same_rows(copied.drop("model_id"), source.with_sizes(source.versions).drop("model_id"))
+
+
 def test_a_missing_model_is_named(spark, data_dir):
     registry = Registry.from_tables(spark, data_dir)
     with pytest.raises(ModelNotFoundError, match="'autoencoder' has no version in stage 'production'"):
