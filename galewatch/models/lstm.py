@@ -7,6 +7,7 @@ one time step of a layer is a single matrix product.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 
@@ -17,6 +18,7 @@ _LAYER_TENSORS = ("weight_hh", "weight_ih", "bias_ih", "bias_hh")
 # Buffers start on a cache line and batches are padded to whole lines, which speeds up vector instructions.
 _LINE_BYTES = 64
 _LANES = 16
+_SMALL_PRODUCT = 10**6
 
 
 def initial_weights(
@@ -47,6 +49,19 @@ def _zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
     return memory[start : start + n_bytes].view(dtype).reshape(shape)
 
 
+def _multiplier(matrix: np.ndarray, width: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of a batch and an output buffer that computes ``matrix @ batch``.
+
+    With AVX-512, OpenBLAS multiplies small matrices without first rearranging them, which makes a stack
+    of thin slabs about a third faster than the whole matrix. On other processors it would be slower.
+    """
+    n_rows, n_columns = matrix.shape
+    has_small_kernel = "AVX512_SKX" in np.show_config(mode="dicts")["SIMD Extensions"].get("found", ())
+    in_slabs = has_small_kernel and n_rows % _LANES == 0 and _LANES * n_columns * width <= _SMALL_PRODUCT
+    slabs = np.ascontiguousarray(matrix).reshape(-1, _LANES if in_slabs else n_rows, n_columns)
+    return lambda batch, out: np.matmul(slabs, batch, out=out.reshape(len(slabs), -1, width))
+
+
 class _Layer:
     """One LSTM layer with buffers that are reused from batch to batch.
 
@@ -59,42 +74,37 @@ class _Layer:
     def __init__(self, weights: Weights, stack: str, level: int, length: int, width: int, trainable: bool):
         self.names = [f"{stack}.{tensor}_l{level}" for tensor in _LAYER_TENSORS]
         input_weights = weights[self.names[1]]
-        self.size, self.dtype = size, dtype = len(input_weights) // 4, input_weights.dtype
+        size, n_inputs, dtype = len(input_weights) // 4, input_weights.shape[1], input_weights.dtype
+        self.size, self.length, self.width, self.dtype = size, length, width, dtype
         self.steady = stack == "decoder" and level == 0
         self.gate_rows = np.r_[: 2 * size, 3 * size : 4 * size, 2 * size : 3 * size]
         # Per step: the previous hidden state and, unless steady, the input and a constant 1 for the bias.
-        self.operands = _zeros((length + 1, size if self.steady else size + input_weights.shape[1] + 1, width), dtype)
-        self.operands[:, size:][:, -1:] = 1
-        # Per step: the four gates and the previous cell state. Only training keeps all steps.
+        self.operands = _zeros((length + 1, size if self.steady else size + n_inputs + 1, width), dtype)
+        self.operands[:, size + n_inputs :] = 1
+        # Per step: i, f, o, g and the previous cell state. Only training keeps all steps.
         self.tape = _zeros((length + 1 if trainable else 1, 5, size, width), dtype)
         self.scratch = _zeros((2, size, width), dtype)
 
     def forward(self, weights: Weights, inputs: np.ndarray) -> np.ndarray:
-        size, operands, scratch, half = self.size, self.operands, self.scratch, self.dtype.type(0.5)
+        """The hidden state after every step."""
+        size, operands = self.size, self.operands
         hidden_weights, input_weights, input_bias, hidden_bias = (weights[name] for name in self.names)
         self.matrix = np.column_stack([hidden_weights, input_weights, input_bias + hidden_bias])[self.gate_rows]
         halved = self.matrix.copy()
-        halved[: 3 * size] *= half
+        halved[: 3 * size] *= 0.5
         if self.steady:
             self.steady_operands = np.vstack([inputs, np.ones_like(inputs[:1])])
             steady_gates = (halved[:, size:] @ self.steady_operands).reshape(4, size, -1)
-            halved = halved[:, :size].copy()
         else:
             operands[:-1, size:-1] = inputs
-        written, retained = scratch
+        multiply = _multiplier(halved[:, : operands.shape[1]], self.width)
         self.tape[0, 4] = 0
-        for t in range(len(operands) - 1):
-            step, cell = self.tape[t % len(self.tape)], self.tape[(t + 1) % len(self.tape), 4]
-            gates, sigmoids = step[:4], step[:3]
-            np.matmul(halved, operands[t], out=gates.reshape(4 * size, -1))
+        for t in range(self.length):
+            step = self.tape[t % len(self.tape)]
+            multiply(operands[t], step[:4])
             if self.steady:
-                gates += steady_gates
-            np.tanh(gates, out=gates)
-            sigmoids *= half
-            sigmoids += half
-            np.multiply(step[:2], step[3:], out=scratch)
-            np.add(written, retained, out=cell)
-            np.multiply(step[2], np.tanh(cell, out=written), out=operands[t + 1, :size])
+                step[:4] += steady_gates
+            self._activate(step, cell=self.tape[(t + 1) % len(self.tape), 4], hidden=operands[t + 1, :size])
         return operands[1:, :size]
 
     def backward(self, d_outputs: np.ndarray, gradients: Weights, through: bool) -> np.ndarray:
@@ -102,44 +112,58 @@ class _Layer:
 
         ``d_outputs`` covers the last steps only when earlier outputs are unused.
         """
-        size, dtype, operands, scratch = self.size, self.dtype, self.operands, self.scratch
-        length, n_operands, width = operands[1:].shape
-        transposed = np.ascontiguousarray(self.matrix[:, : -1 if through and not self.steady else size].T)
-        d_operands, d_gates = _zeros((len(transposed), width), dtype), _zeros((4, size, width), dtype)
-        d_hidden, d_input, d_cell = d_operands[:size], d_operands[size:], _zeros((size, width), dtype)
-        d_sigmoids, d_memory_gates, d_output_gate, d_candidate = d_gates[:3], d_gates[:2], d_gates[2], d_gates[3]
-        d_stacked, d_steady = d_gates.reshape(4 * size, width), _zeros((4 * size, width), dtype)
-        d_matrix, d_step = _zeros((2, 4 * size, n_operands), dtype)
-        term = scratch[0]
-        for t in reversed(range(length)):
-            step, hidden = self.tape[t], operands[t + 1, :size]
-            if length - t <= len(d_outputs):
-                d_hidden += d_outputs[t - length]
-            # d_cell += d_hidden * o * (1 - tanh(cell) ** 2), where hidden = o * tanh(cell)
-            np.multiply(np.tanh(self.tape[t + 1, 4], out=term), hidden, out=term)
-            d_cell += np.multiply(np.subtract(step[2], term, out=term), d_hidden, out=term)
-            # A sigmoid gate s that multiplies a value v has the slope (1 - s) * s * v.
-            np.subtract(1, step[:3], out=d_sigmoids)
-            d_memory_gates *= np.multiply(step[:2], step[3:], out=scratch)
-            d_memory_gates *= d_cell
-            d_output_gate *= hidden
-            d_output_gate *= d_hidden
-            # The candidate g has the slope i * (1 - g ** 2), and ``term`` still holds i * g.
-            np.subtract(step[0], np.multiply(term, step[3], out=term), out=d_candidate)
-            d_candidate *= d_cell
-            d_cell *= step[1]
-            d_matrix += np.matmul(d_stacked, operands[t].T, out=d_step)
-            np.matmul(transposed, d_stacked, out=d_operands)
+        size, width, dtype, operands = self.size, self.width, self.dtype, self.operands
+        transposed = self.matrix[:, : -1 if through and not self.steady else size].T
+        multiply, d_operands = _multiplier(transposed, width), _zeros((len(transposed), width), dtype)
+        d_hidden, d_cell = d_operands[:size], _zeros((size, width), dtype)
+        d_gates, d_steady_gates = _zeros((2, 4 * size, width), dtype)
+        d_matrix, d_step_matrix = _zeros((2, 4 * size, operands.shape[1]), dtype)
+        for t in reversed(range(self.length)):
+            if self.length - t <= len(d_outputs):
+                d_hidden += d_outputs[t - self.length]
+            self._unwind_activation(t, d_hidden, d_cell, d_gates.reshape(4, size, width))
+            d_matrix += np.matmul(d_gates, operands[t].T, out=d_step_matrix)
+            multiply(d_gates, d_operands)
             if self.steady:
-                d_steady += d_stacked
+                d_steady_gates += d_gates
             elif through:
                 # The step's input is no longer needed, so its gradient takes its place.
-                operands[t, size:-1] = d_input
+                operands[t, size:-1] = d_operands[size:]
         if self.steady:
-            d_matrix = np.hstack([d_matrix, d_steady @ self.steady_operands.T])
+            d_matrix = np.hstack([d_matrix, d_steady_gates @ self.steady_operands.T])
         d_matrix = d_matrix[self.gate_rows]
         gradients.update(zip(self.names, (d_matrix[:, :size], d_matrix[:, size:-1], d_matrix[:, -1], d_matrix[:, -1])))
-        return self.matrix[:, size:-1].T @ d_steady if self.steady else operands[:-1, size:-1]
+        return self.matrix[:, size:-1].T @ d_steady_gates if self.steady else operands[:-1, size:-1]
+
+    def _activate(self, step: np.ndarray, cell: np.ndarray, hidden: np.ndarray) -> None:
+        """Squash the gates in place, then set cell = i * g + f * previous cell and hidden = o * tanh(cell)."""
+        gates, sigmoids = step[:4], step[:3]
+        np.tanh(gates, out=gates)
+        sigmoids *= 0.5
+        sigmoids += 0.5
+        written, retained = np.multiply(step[:2], step[3:], out=self.scratch)
+        np.add(written, retained, out=cell)
+        np.multiply(step[2], np.tanh(cell, out=written), out=hidden)
+
+    def _unwind_activation(self, t: int, d_hidden: np.ndarray, d_cell: np.ndarray, d_gates: np.ndarray) -> None:
+        """Fill ``d_gates`` for step ``t``, and take ``d_cell`` back to the step before."""
+        step, cell, hidden = self.tape[t], self.tape[t + 1, 4], self.operands[t + 1, : self.size]
+        i, f, o, g, _ = step
+        d_i_and_f, d_o, d_g, term = d_gates[:2], d_gates[2], d_gates[3], self.scratch[0]
+        # d_cell += d_hidden * o * (1 - tanh(cell) ** 2)
+        np.multiply(np.tanh(cell, out=term), hidden, out=term)
+        d_cell += np.multiply(np.subtract(o, term, out=term), d_hidden, out=term)
+        # A sigmoid gate s that multiplies a value v has the slope (1 - s) * s * v.
+        products = np.multiply(step[:2], step[3:], out=self.scratch)
+        np.subtract(1, step[:3], out=d_gates[:3])
+        d_i_and_f *= products
+        d_i_and_f *= d_cell
+        d_o *= hidden
+        d_o *= d_hidden
+        # The candidate g has the slope i * (1 - g ** 2).
+        np.subtract(i, np.multiply(products[0], g, out=term), out=d_g)
+        d_g *= d_cell
+        d_cell *= f
 
 
 class Network:

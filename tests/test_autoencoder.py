@@ -27,10 +27,11 @@ def stored_registry(spark, output):
     return ModelStore(spark, f"{output}/models").registry()
 
 
+@pytest.mark.parametrize("hidden_size", [5, 32])
 @pytest.mark.parametrize("n_layers", [1, 2, 3])
-def test_gradients_match_finite_differences(n_layers):
+def test_gradients_match_finite_differences(n_layers, hidden_size):
     rng = np.random.default_rng(0)
-    weights, batch = initial_weights(3, 4, 2, n_layers, rng), rng.normal(size=(5, 3, 7))
+    weights, batch = initial_weights(3, hidden_size, 2, n_layers, rng), rng.normal(size=(5, 3, 7))
     network = Network(weights, 5, 7, trainable=True)
 
     def evaluate_network():
