@@ -10,6 +10,8 @@ import pyarrow as pa
 EULER_GAMMA = 0.5772156649
 
 _WORD_BITS = 64
+# The tables of a grove grow with the square of its trees.
+_TREES_PER_GROVE = 256
 # Chosen so that the lookup tables of a group and the bit sets of a slice stay in the CPU cache.
 _WORDS_PER_GROUP = 32
 _ROWS_PER_SLICE = 512
@@ -33,8 +35,10 @@ class Nodes(NamedTuple):
         return cls(np.repeat(trees["tree_no"].to_numpy(), lists.value_lengths().to_numpy()), *fields).sorted()
 
     def sorted(self) -> Nodes:
-        order = np.lexsort((self.node_id, self.tree_no))
-        return self._make(values[order] for values in self)
+        return self.where(np.lexsort((self.node_id, self.tree_no)))
+
+    def where(self, selection: np.ndarray) -> Nodes:
+        return self._make(values[selection] for values in self)
 
     def to_trees(self) -> pa.Table:
         """Sorted nodes as a table of ``tree_no`` and ``nodes``, in which leaves have no slot and no split."""
@@ -82,7 +86,21 @@ def grow_trees(samples: np.ndarray, tree_nos: np.ndarray, rng: np.random.Generat
 
 
 class Scorer:
-    """Scores rows without walking the trees.
+    """Gives standardised rows a score in (0, 1]. Higher is more anomalous."""
+
+    def __init__(self, nodes: Nodes, n_features: int):
+        is_root = nodes.node_id == 1
+        grove_no = (np.cumsum(is_root) - 1) // _TREES_PER_GROVE
+        self._groves = [_Grove(nodes.where(grove_no == number), n_features) for number in range(grove_no[-1] + 1)]
+        self._usual_total = expected_path_length(nodes.n_rows[is_root]).sum()
+
+    def score(self, values: np.ndarray) -> np.ndarray:
+        """``values`` is laid out as ``(feature, row)``."""
+        return np.exp2(-sum(grove.total_path_lengths(values) for grove in self._groves) / self._usual_total)
+
+
+class _Grove:
+    """Finds the leaves that rows reach in some trees, without walking them.
 
     Every leaf is a box in feature space. For each feature, a table holds per interval between split
     values the bit set of the leaves whose boxes cover it. The intersection of a row's sets leaves one
@@ -94,8 +112,6 @@ class Scorer:
         leaves = np.flatnonzero(nodes.slot < 0)
         firsts, lasts = (bounds[leaves] for bounds in self._boxes(nodes))
         path_lengths = nodes.depth[leaves] + expected_path_length(nodes.n_rows[leaves])
-        roots = nodes.n_rows[nodes.node_id == 1]
-        self._usual_total = len(roots) * expected_path_length(roots[:1])
 
         # No word holds leaves of two trees, so at most one bit of a word survives.
         tree_no = nodes.tree_no[leaves]
@@ -106,8 +122,7 @@ class Scorer:
             for member in (group == number for number in range(group[-1] + 1))
         ]
 
-    def score(self, values: np.ndarray) -> np.ndarray:
-        """Scores in (0, 1] of standardised ``(feature, row)`` values. Higher is more anomalous."""
+    def total_path_lengths(self, values: np.ndarray) -> np.ndarray:
         intervals = [np.searchsorted(edges, column) for edges, column in zip(self._edges, values)]
         totals = np.zeros(values.shape[1])
         for coarsenings, bit_sets, path_lengths in self._groups:
@@ -118,9 +133,10 @@ class Scorer:
                 reached = bit_sets[0].take(entries[0][rows], axis=0)
                 for table, entry in zip(bit_sets[1:], entries[1:]):
                     reached &= table.take(entry[rows], axis=0)
+                # One less than a single bit has as many ones as that bit's position, and 64 if none was set.
                 reached -= np.uint64(1)
                 totals[rows] += path_lengths.take(np.bitwise_count(reached) + word_offsets).sum(axis=1)
-        return np.exp2(-totals / self._usual_total)
+        return totals
 
     def _boxes(self, nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
         """The first and last interval that each node covers, per feature."""
@@ -139,8 +155,14 @@ class Scorer:
             lasts[child, slot] = np.where(right, lasts[child, slot], np.minimum(lasts[child, slot], edge))
         return firsts, np.maximum(lasts, firsts - 1)
 
-    def _tables(self, word, bit, firsts, lasts, path_lengths) -> tuple[list, list, np.ndarray]:
-        """Lookup tables for one group of words, over only those interval bounds that its leaves have."""
+    def _tables(
+        self, word: np.ndarray, bit: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, path_lengths: np.ndarray
+    ) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """The lookup tables for the leaves of one group of words.
+
+        Per feature, a coarsening merges the intervals that these leaves do not tell apart. A leaf's bit
+        is switched on where its box begins and off where it ends, and a running XOR fills in the rest.
+        """
         masks = np.tile(np.uint64(1) << bit.astype(np.uint64), 2)
         coarsenings, bit_sets = [], []
         for slot, edges in enumerate(self._edges):

@@ -19,7 +19,6 @@ from galewatch.storage.workspace import broadcast_if_small, stage
 F1_EPSILON = 1e-8
 
 _BIN_EDGES = 1023
-_MAX_BROADCAST_GROUPS = 2_000
 
 
 def score_curve(points: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -44,7 +43,7 @@ def binned_curve(points: DataFrame, group: Sequence[str]) -> DataFrame:
     score, n_edges_below = F.col("score"), F.col("_bin")
     quantiles = F.expr(f"array({', '.join(f'{index / (_BIN_EDGES - 1)}D' for index in range(_BIN_EDGES))})")
     edges = points.where("label = 1").groupBy(*group).agg(F.percentile_approx(score, quantiles).alias("_edges"))
-    with_edges = points.join(broadcast_if_small(stage(edges), _MAX_BROADCAST_GROUPS), list(group), "left")
+    with_edges = points.join(broadcast_if_small(stage(edges), row_weight=_BIN_EDGES // 10), list(group), "left")
     binned = with_sorted_rank(with_edges, "_bin", score, F.col("_edges"), _BIN_EDGES)
     on_edge = (F.get("_edges", n_edges_below - 1) == score).alias("_on_edge")
     tally = binned.groupBy(*group, "_bin", on_edge).agg(as_threshold(F.min(score)), *_class_counts())

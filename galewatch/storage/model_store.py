@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ AUTOENCODER = "autoencoder"
 UNSTAGED, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
 
 _VERSIONS = SCHEMAS["model_versions"] + ", features array<string>, sequence_length int, run_id string"
+# A loaded model travels to every task. The standard ones have about 30,000 nodes and 60,000 weights.
+_MAX_MODEL_ELEMENTS = 10_000_000
 
 
 class ModelNotFoundError(LookupError):
@@ -77,9 +80,7 @@ class Registry:
     def load_forest(self, name: str = FOREST, stage: str = PRODUCTION, version: int | None = None) -> Forest:
         """The given version of a forest or, without one, its highest version in ``stage``."""
         entry = self._resolve(name, stage, version)
-        trees = self.trees.where(F.col("model_id") == entry.model_id).select("tree_no", "nodes").toArrow()
-        if not len(trees):
-            raise ModelNotFoundError(f"version {entry.model_version} of model {name!r} is not a forest")
+        trees = _collect_parts(self.trees, "nodes", entry, "a forest")
         return Forest(_scaler_of(entry), trees, entry.cutoff, entry.model_version)
 
     def load_autoencoder(
@@ -87,10 +88,7 @@ class Registry:
     ) -> Autoencoder:
         """The given version of an autoencoder or, without one, its highest version in ``stage``."""
         entry = self._resolve(name, stage, version)
-        tensors = self.tensors.where(F.col("model_id") == entry.model_id).toArrow()
-        if not len(tensors):
-            raise ModelNotFoundError(f"version {entry.model_version} of model {name!r} is not an autoencoder")
-        weights = Autoencoder.weights_from_table(tensors)
+        weights = Autoencoder.weights_from_table(_collect_parts(self.tensors, "weights", entry, "an autoencoder"))
         return Autoencoder(_scaler_of(entry), weights, entry.sequence_length, entry.cutoff, entry.model_version)
 
     def _resolve(self, name: str, stage: str, version: int | None) -> Row:
@@ -188,6 +186,16 @@ def open_registry(spark: SparkSession, data_dir: str, model_store: str | None =
     return ModelStore(spark, model_store).registry() if model_store else Registry.from_tables(spark, data_dir)
 
 
+def _collect_parts(parts: DataFrame, elements: str, entry: Row, kind: str) -> pa.Table:
+    own = parts.where(F.col("model_id") == entry.model_id).drop("model_id")
+    size, model = own.agg(F.sum(F.size(elements))).first()[0], f"version {entry.model_version} of {entry.model_name!r}"
+    if not size:
+        raise ModelNotFoundError(f"{model} is not {kind}")
+    if size > _MAX_MODEL_ELEMENTS:
+        raise ValueError(f"{model} has {size:,} {elements}, too many to send to every task")
+    return own.toArrow()
+
+
 def _scaler_of(entry: Row) -> Scaler:
     return Scaler(tuple(entry.means), tuple(entry.scales), tuple(entry.features))
 

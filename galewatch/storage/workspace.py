@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_ROWS = 200_000
+# Session setting for the most rows of a narrow table that may be broadcast, and its default.
+BROADCAST_ROWS_SETTING = "spark.galewatch.maxBroadcastRows"
+_BROADCAST_ROWS = 200_000
 
 _TASKS_PER_CORE = 3
 
@@ -46,12 +48,13 @@ def stage_by(rows: DataFrame, column: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a staged or stored table for broadcast if it has at most ``max_rows`` rows.
+def broadcast_if_small(rows: DataFrame, row_weight: int = 1) -> DataFrame:
+    """Count a staged or stored table, and mark it for broadcast if it is small. A wide row weighs as several.
 
     A larger one is returned as it is and joins through a shuffle, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
+    return F.broadcast(rows) if rows.count() * row_weight <= limit else rows
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

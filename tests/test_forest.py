@@ -26,7 +26,8 @@ def as_trees(table):
 
 
 @pytest.mark.parametrize("sample_size", [2, 3, 256, 2000])
-def test_bit_sets_score_like_a_walk_through_the_trees(sample_size):
+def test_bit_sets_score_like_a_walk_through_the_trees(sample_size, monkeypatch):
+    monkeypatch.setattr("galewatch.models.isolation._TREES_PER_GROVE", 35)
     rng = np.random.default_rng(sample_size)
     samples = rng.normal(size=(40, sample_size, 3)).round(1) * [1, 1, 0]
     nodes = grow_trees(samples, np.arange(40), rng)

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from galewatch.plans import scoring, serving, streams
+from galewatch.plans import registry, registry_sql, scoring, serving, streams, streams_sql
+from galewatch.session import session_setting
 from galewatch.storage.keyed_table import KeyedTable
 from galewatch.storage.model_store import (
     AUTOENCODER,
@@ -16,8 +17,15 @@ from galewatch.storage.model_store import (
     Registry,
 )
 from galewatch.storage.run_log import RunLog
-from galewatch.storage.workspace import broadcast_if_small, literal_table, new_folder, shared_folder, stage
-from tests.comparing import assert_same_rows
+from galewatch.storage.workspace import (
+    BROADCAST_ROWS_SETTING,
+    broadcast_if_small,
+    literal_table,
+    new_folder,
+    shared_folder,
+    stage,
+)
+from tests.comparing import assert_same_rows, run_sql
 from tests.making import interrupted, write_tables
 
 PAIRS = "key string, value int"
@@ -107,11 +115,11 @@ def test_copied_models_join_those_already_in_a_store(spark, data_dir, output):
 
 
 def test_a_missing_model_is_named(spark, data_dir):
-    registry = Registry.from_tables(spark, data_dir)
+    models = Registry.from_tables(spark, data_dir)
     with pytest.raises(ModelNotFoundError, match="'autoencoder' has no version in stage 'production'"):
-        registry.load_autoencoder(stage="production")
+        models.load_autoencoder(stage="production")
     with pytest.raises(ModelNotFoundError, match="is not a forest"):
-        registry.load_forest(AUTOENCODER)
+        models.load_forest(AUTOENCODER)
 
 
 @pytest.mark.parametrize(
@@ -144,5 +152,21 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_only_small_tables_are_broadcast(spark):
-    small, large = (broadcast_if_small(spark.range(size), 10)._jdf.queryExecution().analyzed() for size in (10, 11))
+    with session_setting(spark, BROADCAST_ROWS_SETTING, 10):
+        small, large = (broadcast_if_small(spark.range(size))._jdf.queryExecution().analyzed() for size in (10, 11))
     assert "broadcast" in small.toString() and "broadcast" not in large.toString()
+
+
+def test_an_oversized_model_is_not_collected(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("galewatch.storage.model_store._MAX_MODEL_ELEMENTS", 1000)
+    with pytest.raises(ValueError, match="58,784 weights"):
+        Registry.from_tables(spark, data_dir).load_autoencoder()
+
+
+def test_nothing_assumes_local_paths(spark, odd_dir, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    output = "viewfs://cluster/shared/output"
+    ledger = streams.stream_csv_ingest(spark, odd_dir, output)
+    assert_same_rows(ledger, run_sql(streams_sql.CSV_LEDGER, odd_dir))
+    versions = registry.register_recalibrated_forest(spark, odd_dir, output)
+    assert_same_rows(versions, run_sql(registry_sql.FORESTS_AFTER_RECALIBRATION, odd_dir))
