@@ -100,7 +100,8 @@ def _simple_values(path: str, default: object) -> Iterator[tuple[str, object]]:
 
 def _chosen(options: dict[str, object], path: str, default: object) -> object:
     if not is_dataclass(default):
-        return options.get(path, default)
+        value = options.get(path, default)
+        return tuple(value) if isinstance(value, list) else value
     names = (field.name for field in fields(default))
     return replace(default, **{name: _chosen(options, f"{path}.{name}", getattr(default, name)) for name in names})
 
