@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from galewatch.session import session_setting
+from galewatch.storage import files
+
+Stager = Callable[[DataFrame], DataFrame]
+
 # Session setting for the most rows of a narrow table that may be broadcast, and its default.
 BROADCAST_ROWS_SETTING = "spark.galewatch.maxBroadcastRows"
 _BROADCAST_ROWS = 200_000
 
 _TASKS_PER_CORE = 3
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +48,25 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_table(rows: DataFrame) -> DataFrame:
+    """``stage`` for a large table: it is kept as Parquet, so readers skip the columns they do not need."""
+    return _write_staged(rows, new_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Stager]:
+    """A ``stage_table`` whose tables last only until the block ends."""
+    with files.temporary_folder(spark, f"{shared_folder(spark).rstrip('/')}/galewatch") as folder:
+        yield lambda rows: _write_staged(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _write_staged(rows: DataFrame, path: str) -> DataFrame:
+    """Once the table is written, nothing needs the shuffle files behind it, so Spark may release them."""
+    with session_setting(rows.sparkSession, _RELEASE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage_by(rows: DataFrame, column: str) -> DataFrame:
     """``stage`` for a table that is worked through in parts: a filter on ``column`` reads only its part."""
     path = new_folder(rows.sparkSession, "staged")
@@ -53,8 +79,12 @@ def broadcast_if_small(rows: DataFrame, row_weight: int = 1) -> DataFrame:
 
     A larger one is returned as it is and joins through a shuffle, whose hot keys adaptive execution splits.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
-    return F.broadcast(rows) if rows.count() * row_weight <= limit else rows
+    return F.broadcast(rows) if may_broadcast(rows.sparkSession, rows.count() * row_weight) else rows
+
+
+def may_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    """Whether so many narrow rows are within the session's limit for broadcasts."""
+    return n_rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
