@@ -10,8 +10,9 @@ a document's evidence, which a Gumbel curve turns into the probability of the la
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import product, repeat
 
 import numpy as np
 import pandas as pd
@@ -37,8 +38,8 @@ _UNIT = 1000
 _STEM_BYTES = (4, 6)
 _LEAST_EVIDENCE, _MOST_EVIDENCE, _EVIDENCE_STEP = -12.0, 40.0, 0.25
 _GUMBEL_SCALES = (0.5, 1.0, 2.0, 4.0, 8.0)
-# The columns of the log-odds: as if one clean or one toxic holder of a token had not been seen, and as learned.
-_LEARNED = 2
+# A document counts for a word once, and for a beginning once per distinct word that has it, up to this limit.
+_MOST_VOTES = 3
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,8 @@ class ToxicitySettings:
 
     ``toll`` is what a word of clean text costs on average, so it sets how far apart the words of one passage
     may lie. A passage is reported if clean text of that length is expected to hold at most ``significance`` as
-    good. The model learns from at most ``max_examples`` documents and keeps at most ``max_tokens``.
+    good. The model learns from at most ``max_examples`` documents and keeps at most ``max_tokens``, of which
+    fewer than ``chance_tokens`` are expected to lean towards a label by chance alone.
     """
 
     prior: float = 1.0
@@ -55,14 +57,52 @@ class ToxicitySettings:
     significance: float = 0.05
     max_examples: int = MAX_EXAMPLES
     max_tokens: int = 200_000
+    chance_tokens: float = 100.0
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """``log_odds`` has a row per token and a last one of zeros. ``curve`` is location, scale, floor and ceiling."""
+class Lexicon:
+    """The telling tokens. ``votes`` has a clean and a toxic row, with a column per token and a last one of zeros.
+
+    ``shares`` are the parts that the two labels have in the votes for all tokens, telling or not.
+    """
 
     tokens: pd.Index
-    log_odds: np.ndarray
+    votes: np.ndarray
+    shares: np.ndarray
+    prior: float
+    least_leaning: float
+
+    def log_odds(self, votes: np.ndarray) -> np.ndarray:
+        """The posterior log-odds for columns of votes, or 0 where they lean no further than chance could."""
+        shares = self.shares[:, None]
+        expected = np.maximum(votes.sum(axis=0), 1) * shares
+        leaning = (votes * np.log(np.maximum(votes, 1) / expected)).sum(axis=0)
+        clean, toxic = np.log(votes / shares + self.prior)
+        return np.where(leaning > self.least_leaning, toxic - clean, 0)
+
+    def weigh(self, texts: pa.Array, labels: np.ndarray | None) -> Ragged:
+        """The log-odds of each word, by its longest telling form. Texts with ``labels`` lose their own votes."""
+        forms = _forms(texts)
+        weights, learned = np.zeros(len(forms[0].values)), self.log_odds(self.votes)
+        for form, is_vote in zip(forms, repeat(None) if labels is None else _votes(forms)):
+            found = self.tokens.get_indexer(form.values)
+            own = learned[found]
+            if labels is not None:
+                at, owners = np.flatnonzero(found >= 0), form.owners()
+                pairs, _ = pd.factorize(owners[at] * len(learned) + found[at])
+                votes = self.votes[:, found[at]]
+                votes[labels[owners[at]], np.arange(len(at))] -= np.bincount(pairs[is_vote[at]])[pairs]
+                own[at] = self.log_odds(votes)
+            weights = np.where(own != 0, own, weights)
+        return Ragged(np.round(weights * _UNIT).astype(np.int64), forms[0].offsets)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """``curve`` is the location, scale, floor and ceiling of the Gumbel curve."""
+
+    lexicon: Lexicon
     toll: int
     decay: float
     significance: float
@@ -76,20 +116,16 @@ class ToxicityModel:
         """
 
         def score(texts: pa.Array) -> Columns:
-            evidence, passages = self.scan(texts, np.full(len(texts), _LEARNED))
+            evidence, passages = self.scan(texts)
             location, scale, floor, ceiling = self.curve
             return [floor + (ceiling - floor) * _gumbel(evidence, location, scale), evidence, passages]
 
         return map_texts(docs, score, SCORES)
 
-    def scan(self, texts: pa.Array, columns: np.ndarray) -> tuple[np.ndarray, list[list[tuple]]]:
-        """The evidence and the significant passages of each text, by its own column of the log-odds."""
-        *stems, words = _tokens(texts)
-        columns, gains = np.repeat(columns, words.lengths), np.zeros(len(words.values), np.int64)
-        for tokens in (*stems, words):
-            own = self.log_odds[self.tokens.get_indexer(tokens.values), columns]
-            gains = np.where(own != 0, own, gains)
-        gains -= self.toll
+    def scan(self, texts: pa.Array, labels: np.ndarray | None = None) -> tuple[np.ndarray, list[list[tuple]]]:
+        """The evidence and the significant passages of each text. ``labels`` is for texts that were learned from."""
+        words = self.lexicon.weigh(texts, labels)
+        gains = words.values - self.toll
         totals = offsets_of(gains)
         hits = Ragged(np.arange(len(gains)), words.offsets).where(gains > 0)
         evidence, passages = np.full(len(texts), _LEAST_EVIDENCE), [[] for _ in range(len(texts))]
@@ -110,8 +146,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks 0 or 1. With one class only, all scores lean that way.
 
-    A token counts once per document, and a group of near copies counts about once. The curve is fitted to
-    evidence that leaves each document's own counts out. Without any usable label, every score is 0.
+    Repeating a word adds no votes, and a group of near copies counts about once. The curve is fitted to
+    evidence that leaves each document's own votes out. Without any usable label, every score is 0.
     """
     with scratch(docs.sparkSession) as keep:
         examples = _one_per_group(labelled_texts(docs, labels, label, settings.max_examples), keep)
@@ -126,13 +162,25 @@ def fit_toxicity(
     return replace(model, curve=_fit_curve(*np.array(sorted(bins)).T)) if bins else model
 
 
-def _tokens(texts: pa.Array) -> list[Ragged]:
-    """The hashes of each word's beginnings and of the word itself. The longest of them that is known counts."""
+def _forms(texts: pa.Array) -> list[Ragged]:
+    """The hashes of each word's beginnings and of the word itself, shortest first."""
     words = Words.terms(texts)
     forms = [words.hashes(n_bytes) for n_bytes in (*_STEM_BYTES, None)]
     return [Ragged(mix(form.values + np.uint64(n)).view(np.int64), form.offsets) for n, form in enumerate(forms)]
 
 
+def _votes(forms: Sequence[Ragged]) -> Iterator[np.ndarray]:
+    """For each of the forms, which of its occurrences count."""
+    salts = mix(forms[0].owners()).view(np.int64)
+    new_words = np.flatnonzero(~pd.Index(forms[-1].values ^ salts).duplicated())
+    for form in forms:
+        is_vote, waiting = np.zeros(len(salts), bool), new_words
+        for _ in range(_MOST_VOTES):
+            is_later = pd.Index(form.values[waiting] ^ salts[waiting]).duplicated()
+            is_vote[waiting[~is_later]], waiting = True, waiting[is_later]
+        yield is_vote
+
+
 def _one_per_group(examples: DataFrame, keep: Stager) -> DataFrame:
     """Thin out the examples that share their label and their two least shingle hashes, as near copies mostly do."""
 
@@ -146,12 +194,13 @@ def _one_per_group(examples: DataFrame, keep: Stager) -> DataFrame:
 
 
 def _token_counts(examples: DataFrame) -> DataFrame:
-    """Per ``token``, the ``toxic`` and the ``clean`` documents that hold it."""
+    """Per ``token``, the votes of the ``toxic`` and of the ``clean`` documents."""
 
     def count(rows: pa.RecordBatch) -> Columns:
-        sets = [form.sets() for form in _tokens(rows["text"])]
-        labels = np.concatenate([np.repeat(rows["label"].to_numpy(), own.lengths) for own in sets])
-        codes, tokens = pd.factorize(np.concatenate([own.values for own in sets]))
+        forms = _forms(rows["text"])
+        votes = list(map(Ragged.where, forms, _votes(forms)))
+        labels = np.concatenate([np.repeat(rows["label"].to_numpy(), own.lengths) for own in votes])
+        codes, tokens = pd.factorize(np.concatenate([own.values for own in votes]))
         return [tokens, *(np.bincount(codes[labels == label], minlength=len(tokens)) for label in (1, 0))]
 
     per_slice = map_slices(examples, count, "token bigint, toxic int, clean int", n_bytes=LARGE_SLICE_BYTES)
@@ -159,33 +208,25 @@ def _token_counts(examples: DataFrame) -> DataFrame:
 
 
 def _fit_log_odds(counts: DataFrame, settings: ToxicitySettings) -> ToxicityModel:
-    """Keep the tokens that lean towards a label more than chance would make any one of so many tokens."""
+    """Keep the tokens that lean clearly towards a label, by the log of their likelihood ratio."""
     n_tokens, n_toxic, n_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not n_toxic or not n_clean:
-        return ToxicityModel(pd.Index([], np.int64), np.zeros((1, 3), np.int64), 1, 1.0, settings.significance)
+        nothing = Lexicon(pd.Index([], np.int64), np.zeros((2, 1), np.int64), np.full(2, 0.5), settings.prior, 0.0)
+        return ToxicityModel(nothing, 1, 1.0, settings.significance)
+    least_leaning = math.log1p(n_tokens / settings.chance_tokens)
     share, holders = n_toxic / (n_toxic + n_clean), F.col("toxic") + F.col("clean")
     leaning = sum(
         F.coalesce(F.col(name) * F.log(F.col(name) / (holders * own)), F.lit(0.0))
         for name, own in (("toxic", share), ("clean", 1 - share))
     )
-    telling = counts.where(leaning > math.log(n_tokens)).orderBy(leaning.desc(), "token").limit(settings.max_tokens)
+    telling = counts.where(leaning > least_leaning).orderBy(leaning.desc(), "token").limit(settings.max_tokens)
     tokens, toxic, clean = (column.to_numpy() for column in telling.toArrow().columns)
-    toxic_prior, clean_prior = settings.prior * share, settings.prior * (1 - share)
-
-    def log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        expected = np.maximum(toxic + clean, 1) * np.array([[share], [1 - share]])
-        leaning = (np.array([toxic, clean]) * np.log(np.maximum([toxic, clean], 1) / expected)).sum(axis=0)
-        odds = (toxic + toxic_prior) / n_toxic / ((clean + clean_prior) / n_clean)
-        return np.append(np.where(leaning > math.log(n_tokens), np.log(odds), 0), 0)
-
-    columns = [log_odds(toxic, np.maximum(clean - 1, 0)), log_odds(np.maximum(toxic - 1, 0), clean)]
-    learned = log_odds(toxic, clean)
-    chances = np.append(clean + clean_prior, n_clean - clean.sum() + clean_prior)
-    chances /= chances.sum()
+    votes, shares = np.pad([clean, toxic], [(0, 0), (0, 1)]), np.array([1 - share, share])
+    lexicon = Lexicon(pd.Index(tokens), votes, shares, settings.prior, least_leaning)
+    chances = np.append(clean, n_clean - clean.sum()) + settings.prior * shares[0]
+    chances, learned = chances / chances.sum(), lexicon.log_odds(votes)
     toll = settings.toll + max(chances @ learned, 0)
-    table = np.round(np.column_stack([*columns, learned]) * _UNIT).astype(np.int64)
-    decay = _decay(learned - toll, chances)
-    return ToxicityModel(pd.Index(tokens), table, math.ceil(toll * _UNIT), decay, settings.significance)
+    return ToxicityModel(lexicon, math.ceil(toll * _UNIT), _decay(learned - toll, chances), settings.significance)
 
 
 def _decay(scores: np.ndarray, chances: np.ndarray) -> float:
