@@ -26,13 +26,18 @@ from galewatch.storage.workspace import stage_table
 _MOST_MATCHES = 8
 
 
-def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75, count_links: bool = True
+) -> DataFrame:
     """Per row, ``doc_id``, ``n_shingles``, ``n_links`` and ``component_id``, the least id that links lead to.
 
     Two rows link if the Jaccard similarity of their shingles is at least ``threshold``. Words lie between
     white space and have A to Z lowered. A text with too few words is one shingle, and one with none, or a
     null one, links with nothing. Repeated rows link with each other. A null id names no component unless it
     has no other. Shingles and sets are compared by 64-bit hashes; beyond that, no link is missed or made up.
+
+    Counting links takes time with the square of the largest crowd of near, but not exact, copies. Without
+    ``count_links`` there is no ``n_links``, and the same components cost such a crowd about linear time.
     """
     bound = Threshold.of(threshold)
 
@@ -47,7 +52,7 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float =
         return bound.verify(left, right, candidates)
 
     schema = "probes array<bigint>, matches bigint, prefix_length bigint"
-    classes = join_sets(docs, partial(shingle_sets, width=shingle_words), bound, index, schema, compare)
+    classes = join_sets(docs, partial(shingle_sets, width=shingle_words), bound, index, schema, compare, count_links)
     return classes.withColumnRenamed("size", "n_shingles")
 
 
@@ -59,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     text_hash = F.xxhash64("text").alias("text_hash")
     identity = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", text_hash).alias("doc_id")
     rows = wrapped(docs, identity)
-    classes = jaccard_classes(rows, shingle_words, threshold).where("n_links > 0")
+    classes = jaccard_classes(rows, shingle_words, threshold, count_links=False).where("n_shingles > 0")
     counted = classes.groupBy("doc_id", F.expr("doc_id = component_id").alias("is_first")).count()
     exceptions = stage_table(counted.where("not is_first or count > 1").drop("count"))
     marked = join_lookup(rows, exceptions, ["doc_id"], ["text"], "left")

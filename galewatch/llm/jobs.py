@@ -62,7 +62,7 @@ def encoding_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every document in its class of near duplicates, by five-word shingles."""
-    return jaccard_classes(read_corpus_table(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "n_links")
+    return jaccard_classes(read_corpus_table(spark, data_dir), count_links=False)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,19 @@ An *item* is a distinct content, named by a 64-bit hash, and stands for all the
 compared within groups. A large group is cut into chunks, and each pair of chunks is a tile of bounded size
 that any task can take. A tile reports only link counts and a spanning forest, so its output is no larger
 than its input. A pair that meets in several groups is counted in the first of them.
+
+Counting the links of a crowd of near copies takes every tile. Finding only its class does not: members that
+their own chunk connects to the group's first item are *settled*, and need not meet each other again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.llm.arrays import Ragged, runs
@@ -29,6 +33,7 @@ _CHUNK_ITEMS = 1024
 _VALUES_PER_ITEM = 1024
 
 _TOKENS_AT_ONCE = 2048
+_TILE_LINKS = "group bigint, a bigint, b bigint, n_links bigint, is_settled boolean"
 
 
 def distinct_items(rows: DataFrame, id_column: str) -> DataFrame:
@@ -37,31 +42,41 @@ def distinct_items(rows: DataFrame, id_column: str) -> DataFrame:
     return by_item.agg(F.count("*").alias("copies"), F.min(id_column).alias("first_id"))
 
 
-def link_groups(members: DataFrame, compare: Comparison, keep: Stager) -> DataFrame:
+def link_groups(members: DataFrame, compare: Comparison, keep: Stager, count_links: bool = True) -> DataFrame:
     """Per linked ``item``, its ``component`` and ``n_links``, the rows of the other items that it links with.
 
     The staged ``members`` have one row per ``item``, with its ``copies``, its distinct ``groups``, the number
-    of values that it holds as ``n_values``, and whatever ``compare`` needs.
+    of values that it holds as ``n_values``, and whatever ``compare`` needs. Without ``count_links`` the
+    components are the same, but ``n_links`` means nothing.
     """
-    chunk_items = int(members.sparkSession.conf.get(CHUNK_ITEMS_SETTING, str(_CHUNK_ITEMS)))
-    placed = members.withColumn("group", F.explode("groups"))
-    load = F.sum(F.greatest(F.lit(_VALUES_PER_ITEM), "n_values")) / (chunk_items * _VALUES_PER_ITEM)
-    large = keep(placed.groupBy("group").agg(F.ceil(load).alias("n_chunks")).where("n_chunks > 1"))
-    n_chunks = F.coalesce("n_chunks", F.lit(1))
-    tiled = (
-        join_lookup(placed.drop("n_values"), large, ["group"], ["item"], "left")
-        .withColumn("chunk", F.pmod(F.xxhash64("item"), n_chunks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
-        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-        .drop("n_chunks", "other")
-    )
 
     def link(tile):
-        return _link_tile(tile.combine_chunks().to_batches()[0], compare)
+        return _link_tile(tile.combine_chunks().to_batches()[0], compare, count_links)
+
+    def linked(placed: DataFrame, chunk: Column, others: Column) -> DataFrame:
+        tiled = placed.withColumn("other", F.explode(others)).withColumn("chunk", chunk)
+        ends = {"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")}
+        tiles = tiled.withColumns(ends).select(*members.columns, "group", "chunk", *ends).groupBy("group", *ends)
+        return keep(tiles.applyInArrow(link, _TILE_LINKS))
 
-    found = keep(tiled.groupBy("group", "low", "high").applyInArrow(link, "a bigint, b bigint, n_links bigint"))
-    counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    return counts.join(connected_components(found.select("a", "b"), keep), "node").withColumnRenamed("node", "item")
+    placed = members.withColumn("group", F.explode("groups"))
+    marked, found = placed.withColumn("is_settled", F.lit(False)), []
+    large, draw = keep(_large_groups(marked)), F.xxhash64("item")
+    if not count_links and not large.isEmpty():
+        is_first, every_chunk = F.col("item") == F.col("first"), F.sequence(F.lit(0), F.col("n_open") - 1)
+        chunks = F.when(is_first, every_chunk).otherwise(F.array(F.pmod(draw, "n_open")))
+        found.append(linked(join_lookup(placed, large, ["group"], ["item"]), F.col("other"), chunks))
+        settled = found[0].where("is_settled").select("group", F.col("a").alias("item"), "is_settled").distinct()
+        marked = placed.join(settled, ["group", "item"], "left").fillna({"is_settled": False})
+        large = keep(_large_groups(marked))
+    n_open, n_settled = F.coalesce("n_open", F.lit(1)), F.coalesce("n_settled", F.lit(0))
+    is_settled = F.col("is_settled") & (n_settled > 0)
+    chunk = F.when(is_settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
+    others = F.sequence(F.lit(0), n_open - 1 + F.when(is_settled, 0).otherwise(n_settled))
+    found.append(linked(join_lookup(marked, large, ["group"], ["item"], "left").where(n_open > 0), chunk, others))
+    links = reduce(DataFrame.union, found)
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    return counts.join(connected_components(links.select("a", "b"), keep), "node").withColumnRenamed("node", "item")
 
 
 def with_classes(rows: DataFrame, id_column: str, items: DataFrame, linked: DataFrame, keep: Stager) -> DataFrame:
@@ -104,7 +119,18 @@ def overlaps(left: Ragged, right: Ragged, wanted: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _link_tile(tile: pa.RecordBatch, compare: Comparison) -> pa.Table:
+def _large_groups(placed: DataFrame) -> DataFrame:
+    """The groups of several chunks, with their ``first`` item and the chunks that open and settled members fill."""
+    chunk_items = int(placed.sparkSession.conf.get(CHUNK_ITEMS_SETTING, str(_CHUNK_ITEMS)))
+    load, is_settled = F.greatest(F.lit(_VALUES_PER_ITEM), "n_values"), F.col("is_settled")
+    n_chunks = (
+        F.ceil(F.sum(load * among.cast("int")) / (chunk_items * _VALUES_PER_ITEM)).alias(name)
+        for name, among in (("n_open", ~is_settled), ("n_settled", is_settled))
+    )
+    return placed.groupBy("group").agg(F.min("item").alias("first"), *n_chunks).where("n_open + n_settled > 1")
+
+
+def _link_tile(tile: pa.RecordBatch, compare: Comparison, count_links: bool) -> pa.Table:
     group, low, high = (tile[name][0].as_py() for name in ("group", "low", "high"))
     tile = tile.take(np.argsort(tile["item"].to_numpy()))
     items, chunks, copies = (tile[name].to_numpy() for name in ("item", "chunk", "copies"))
@@ -114,12 +140,14 @@ def _link_tile(tile: pa.RecordBatch, compare: Comparison) -> pa.Table:
         links = np.triu(compare(tile, tile), 1) if low == high else compare(tile.take(left), tile.take(right))
     groups = Ragged.from_arrow(tile["groups"])
     earlier = groups.where(groups.values < group)
-    if len(earlier.values):
+    if count_links and len(earlier.values):
         links &= overlaps(earlier.take(left), earlier.take(right), links) == 0
     a, b = (side[ends] for side, ends in zip((left, right), np.nonzero(links)))
     n_links = (np.bincount(a, copies[b], len(items)) + np.bincount(b, copies[a], len(items))).astype(np.int64)
     linked = np.flatnonzero(n_links)
-    return pa.table({"a": items[linked], "b": items[_roots(a, b, len(items))[linked]], "n_links": n_links[linked]})
+    roots = _roots(a, b, len(items))[linked]
+    found = {"a": items[linked], "b": items[roots], "n_links": n_links[linked], "is_settled": roots == 0}
+    return pa.table({"group": np.full(len(linked), group), **found})
 
 
 def _roots(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:

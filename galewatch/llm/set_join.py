@@ -78,8 +78,9 @@ def join_sets(
     index: Callable[[RankedSets], Columns],
     index_schema: str,
     compare: Comparison,
+    count_links: bool,
 ) -> DataFrame:
-    """Per row, ``doc_id``, the ``size`` of its set, ``n_links`` and ``component_id``.
+    """Per row, ``doc_id``, the ``size`` of its set, ``n_links`` if they are to be counted, and ``component_id``.
 
     ``index`` derives the columns of ``index_schema`` for each set. Among them are its ``probes``, of which
     any two linked sets must share one. ``compare`` gets the other columns, with ``size`` and ``tokens``.
@@ -91,7 +92,8 @@ def join_sets(
         indexed = keep(_indexed(docs, census, sets_of, threshold, index, index_schema))
         groups = _groups(indexed, keep).join(items.drop("first_id"), "item")
         members = keep(indexed.drop("probes").join(groups, "item").withColumn("n_values", F.size("tokens")))
-        return with_classes(rows, "doc_id", items, link_groups(members, compare, keep), keep)
+        classes = with_classes(rows, "doc_id", items, link_groups(members, compare, keep, count_links), keep)
+    return classes if count_links else classes.drop("n_links")
 
 
 def _census(docs: DataFrame, sets_of: Callable[[pa.Array], Ragged]) -> DataFrame:

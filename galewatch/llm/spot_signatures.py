@@ -46,11 +46,12 @@ class SpotSignatures:
 
         return signatures(text)
 
-    def classes(self, docs: DataFrame, threshold: float = 0.75) -> DataFrame:
+    def classes(self, docs: DataFrame, threshold: float = 0.75, count_links: bool = True) -> DataFrame:
         """Per row, ``doc_id``, ``n_signatures``, ``n_links`` and ``component_id``, the least id that links lead to.
 
         Rows link if their fingerprints are not empty and at least ``threshold`` alike. Each is indexed by its
-        rarest signatures in its own length partition and the next, so no link is missed.
+        rarest signatures in its own length partition and the next, so no link is missed. Without
+        ``count_links`` there is no ``n_links``, which spares crowds of near copies most comparisons.
         """
         bound = Threshold.of(threshold)
 
@@ -63,7 +64,7 @@ class SpotSignatures:
         def compare(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
             return bound.verify(left, right, bound.sizes_fit(left, right))
 
-        classes = join_sets(docs, self.of_texts, bound, index, "probes array<bigint>", compare)
+        classes = join_sets(docs, self.of_texts, bound, index, "probes array<bigint>", compare, count_links)
         return classes.withColumnRenamed("size", "n_signatures")
 
     def of_texts(self, texts: pa.Array) -> Ragged:

@@ -8,9 +8,11 @@ from hypothesis import strategies as st
 from galewatch.llm.arrays import sum_by
 from galewatch.llm.components import connected_components
 from galewatch.llm.hash_arrays import SortedHashes
+from galewatch.llm.linking import CHUNK_ITEMS_SETTING, link_groups
 from galewatch.llm.segments import maximal_segments
 from galewatch.llm.shards import pack, unpack
 from galewatch.llm.words import Words
+from galewatch.session import session_setting
 from galewatch.storage.workspace import literal_table, scratch
 from tests.llm.making import words_of
 
@@ -60,6 +62,19 @@ def test_maximal_segments_are_the_best_one_and_those_on_either_side(scores):
     assert maximal_segments(scores) == best_within(0, len(scores))
 
 
+def test_the_class_of_a_crowd_takes_comparisons_in_proportion_to_its_size(spark):
+    n_compared = spark.sparkContext.accumulator(0)
+
+    def all_link(left, right):
+        n_compared.add(len(left) * len(right))
+        return np.ones((len(left), len(right)), bool)
+
+    members = spark.range(2000).selectExpr("id AS item", "1L AS copies", "array(0L) AS groups", "1 AS n_values")
+    with session_setting(spark, CHUNK_ITEMS_SETTING, 20), scratch(spark) as keep:
+        assert link_groups(members, all_link, keep, count_links=False).where("component = 0").count() == 2000
+    assert n_compared.value < 2000 * 30
+
+
 def test_components_of_a_long_path_a_star_and_a_tree(spark):
     rng = random.Random(0)
     edges = [(n, n + 1) for n in range(150)] + [(1999, n) for n in range(1000, 1300)]

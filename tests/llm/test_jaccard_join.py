@@ -6,7 +6,9 @@ import pytest
 
 from galewatch.llm.arrays import Ragged
 from galewatch.llm.jaccard_join import choose_matches, drop_near_duplicates, jaccard_classes
+from galewatch.llm.linking import CHUNK_ITEMS_SETTING
 from galewatch.llm.set_join import RankedSets
+from galewatch.session import session_setting
 from tests.comparing import assert_same_rows
 from tests.llm.making import as_if_large, classes_by_hand, corpus, edited, odd_documents, prose, words_of
 
@@ -45,6 +47,12 @@ def test_crowded_tokens_and_tiles_change_nothing(spark):
         assert_same_rows(jaccard_classes(corpus(spark, near_copies())), by_hand(near_copies()))
 
 
+def test_settling_crowds_early_gives_the_same_classes(spark):
+    expected = [{name: value for name, value in row.items() if name != "n_links"} for row in by_hand(near_copies())]
+    with session_setting(spark, CHUNK_ITEMS_SETTING, 8):
+        assert_same_rows(jaccard_classes(corpus(spark, near_copies()), count_links=False), expected)
+
+
 def test_other_shingles_and_thresholds(spark):
     assert_same_rows(jaccard_classes(corpus(spark, near_copies()), 2, 0.5), by_hand(near_copies(), 2, 0.5))
 
@@ -58,7 +66,8 @@ def test_prefixes_grow_only_where_that_saves_candidates():
     only_copies, mixed, then_very_common = [3] * 20, [2] + [9] * 19, [2, 9, 9, 9, 9, 9] + [10**6] * 14
     frequencies = np.array([*only_copies, *mixed, *then_very_common])
     sets = RankedSets(np.full(3, 20), Ragged.of_lengths(frequencies, np.full(3, 20)), frequencies, np.full(3, 4))
-    assert choose_matches(sets).tolist() == [1, 7, 3]
+    # For the second set, m matches cost 8m + 280/m and a constant.
+    assert choose_matches(sets).tolist() == [1, 6, 3]
 
 
 @pytest.mark.parametrize("is_large", [False, True])
