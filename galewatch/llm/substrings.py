@@ -38,6 +38,7 @@ PASSAGES = (
 # occurrences of the most crowded seeds are broadcast, and their other occurrences are spread over all tasks.
 _CROWDING_SHARE = 0.001
 _MAX_CROWDED_SEEDS = 200_000
+_SEEDS = "seed bigint, doc_id bigint, start int, length int"
 _WORD_BYTES = 4
 
 
@@ -159,10 +160,9 @@ def winnowed(grams: Ragged, positions: np.ndarray, window: int) -> np.ndarray:
 
 def _matches(texts: DataFrame, settings: PassageSettings, keep: Stager) -> DataFrame:
     """Each occurrence of a seed that another document had first, with its place there."""
-    seeds = map_slices(texts, partial(_seeds, settings=settings), "seed bigint, doc_id bigint, start int, length int")
+    seeds = map_slices(texts, partial(_seeds, settings=settings), _SEEDS)
     crowded, n_seeds = _crowded_seeds(texts, settings, keep)
-    place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
-    firsts = keep(seeds.join(F.broadcast(crowded), "seed").groupBy("seed").agg(F.min(place).alias("first")))
+    firsts = keep(_first_places(texts, crowded, settings))
     salted = seeds.join(F.broadcast(firsts), "seed", "left").withColumn("salt", F.expr("nvl2(first, doc_id, 0)"))
     n_tasks = max(task_count(texts.sparkSession), n_seeds // shard_records(texts.sparkSession))
     in_order = Window.partitionBy("seed", "salt").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
@@ -176,7 +176,7 @@ def _matches(texts: DataFrame, settings: PassageSettings, keep: Stager) -> DataF
     return joined.where("source_id < doc_id")
 
 
-def _crowded_seeds(texts: DataFrame, settings: PassageSettings, keep: Stager) -> tuple[DataFrame, int]:
+def _crowded_seeds(texts: DataFrame, settings: PassageSettings, keep: Stager) -> tuple[pd.Index, int]:
     """The most crowded seeds, and the number of all occurrences of seeds."""
 
     def count(rows: pa.RecordBatch) -> Columns:
@@ -188,7 +188,21 @@ def _crowded_seeds(texts: DataFrame, settings: PassageSettings, keep: Stager) ->
     is_total, is_crowded = F.isnull("seed"), F.col("repeats") >= _CROWDING_SHARE * shard_records(texts.sparkSession)
     counts = keep(summed.where(is_total | is_crowded))
     crowded = counts.where(~is_total).orderBy(F.desc("repeats"), "seed").limit(_MAX_CROWDED_SEEDS)
-    return crowded.select("seed"), counts.where(is_total).agg(F.sum("repeats")).first()[0] or 0
+    return pd.Index(crowded.toArrow()["seed"].to_numpy()), counts.where(is_total).agg(F.sum("repeats")).first()[0] or 0
+
+
+def _first_places(texts: DataFrame, wanted: pd.Index, settings: PassageSettings) -> DataFrame:
+    """The ``first`` occurrence of each wanted ``seed``. A slice offers only its own first."""
+
+    def first_in_slice(rows: pa.RecordBatch) -> Columns:
+        columns = _seeds(rows, settings)
+        at = np.flatnonzero(wanted.get_indexer(columns[0]) >= 0)
+        at = at[np.lexsort([column[at] for column in reversed(columns)])]
+        return [column[at[runs(columns[0][at])[0]]] for column in columns]
+
+    offered = map_slices(texts.where(F.lit(len(wanted) > 0)), first_in_slice, _SEEDS, n_bytes=LARGE_SLICE_BYTES)
+    place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
+    return offered.groupBy("seed").agg(F.min(place).alias("first"))
 
 
 def _chained(matches: DataFrame, settings: PassageSettings) -> DataFrame:
