@@ -40,6 +40,8 @@ def commands() -> dict[str, Job]:
     """The whole batch run, model promotion and every job in ``galewatch.plans``, by name."""
     found: dict[str, Job] = {"run_batch": run_batch, "promote_model": promote_model}
     for module in pkgutil.iter_modules(plans.__path__):
+        if module.name.endswith("_sql"):
+            continue
         members = vars(importlib.import_module(f"{plans.__name__}.{module.name}"))
         found |= {name: member for name, member in members.items() if hasattr(member, "result_schema")}
     return found

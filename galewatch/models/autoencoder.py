@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from galewatch.columns import BY_TURBINE
 from galewatch.functions.numeric import flag_above
 from galewatch.models.lstm import Network, Weights
+from galewatch.operators.features import FeatureSettings
 from galewatch.operators.quantiles import exact_cutoffs
 from galewatch.operators.scaling import NotEnoughDataError, Scaler
 from galewatch.operators.sequences import Sequencing, map_sequences
@@ -27,8 +28,9 @@ _BATCH_WIDTHS = (32, 128, 256)
 class Autoencoder:
     """A scaler, network weights and the error above which a sequence is flagged.
 
-    Its methods take complete feature rows that are numbered by ``step`` within ``series``. They return
-    the ``kept`` columns of each row that has a sequence, and compute in double precision without dropout.
+    Its methods take complete feature rows, built with ``feature_settings`` and numbered by ``step`` within
+    ``series``. They return the ``kept`` columns of each row that has a sequence, and compute in double
+    precision without dropout.
     """
 
     scaler: Scaler
@@ -37,6 +39,7 @@ class Autoencoder:
     cutoff: float
     version: int | None = None
     series: Sequence[str] = BY_TURBINE
+    feature_settings: FeatureSettings = FeatureSettings()
 
     def encode(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
         """Each sequence as its ``latent`` vector."""

@@ -16,9 +16,11 @@ from pyspark.sql.types import StructType
 from galewatch.columns import FEATURES
 from galewatch.functions.numeric import flag_above
 from galewatch.models.isolation import Nodes, Scorer, grow_trees
+from galewatch.operators.features import FeatureSettings
+from galewatch.operators.lookups import join_lookup
 from galewatch.operators.quantiles import exact_cutoffs
 from galewatch.operators.scaling import NotEnoughDataError, Scaler, scaler_statistics, vector_by_statistics
-from galewatch.storage.workspace import as_schema, broadcast_if_small, stage, task_count, write_table
+from galewatch.storage.workspace import as_schema, stage, task_count, write_table
 
 TREE_SCHEMA = "tree_no int, nodes array<struct<node_id: int, depth: int, slot: int, split: double, n_rows: int>>"
 
@@ -47,12 +49,13 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """A scaler, trees in ``TREE_SCHEMA`` and the score above which a row is flagged."""
+    """A scaler, trees in ``TREE_SCHEMA``, the score above which a row is flagged, and how features are built."""
 
     scaler: Scaler
     trees: pa.Table
     cutoff: float
     version: int | None = None
+    feature_settings: FeatureSettings = FeatureSettings()
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``score`` and ``flag`` to a table or stream, without a shuffle. Both are null if a feature is."""
@@ -139,7 +142,7 @@ class GroupForests:
     def fit(cls, rows: DataFrame, group: Sequence[str], settings: ForestSettings = ForestSettings()) -> GroupForests:
         """Grow a forest for every group of at least two complete rows. ``rows`` is read twice."""
         scalers = stage(scaler_statistics(rows, group, settings.features, repeatable=True).where("n_rows >= 2"))
-        with_scalers = rows.join(broadcast_if_small(scalers), list(group))
+        with_scalers = join_lookup(rows, scalers, group, settings.row_key)
         trees = _grow(with_scalers, vector_by_statistics(settings.features), group, settings)
         return cls(group, scalers, stage(trees), settings)
 
@@ -150,9 +153,9 @@ class GroupForests:
         """
         group, features = list(self.group), self.settings.features
         blocks = rows.groupBy(*group).agg(F.ceil(F.count("*") / _ROWS_PER_SCORING_BLOCK).alias("_n_blocks"))
-        lookup = broadcast_if_small(stage(self.models.select(*group, "means", "scales").join(blocks, group)))
+        lookup = stage(self.models.select(*group, "means", "scales").join(blocks, group))
         salt = F.pmod(F.xxhash64(*self.settings.row_key), F.col("_n_blocks"))
-        vectors = rows.join(lookup, group).select(
+        vectors = join_lookup(rows, lookup, group, self.settings.row_key).select(
             *group, *kept, salt.alias("_salt"), vector_by_statistics(features).alias("_vector")
         )
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1))
@@ -177,7 +180,7 @@ class GroupForests:
     def with_flags(self, scores: DataFrame) -> DataFrame:
         """Add each group's ``n_train`` and ``cutoff`` to its scores, and their ``flag``."""
         cutoffs = self.models.select(*self.group, F.col("n_rows").alias("n_train"), "cutoff")
-        joined = scores.join(broadcast_if_small(cutoffs), list(self.group))
+        joined = join_lookup(scores, cutoffs, self.group, scores.columns)
         return joined.withColumn("flag", flag_above(F.col("score"), F.col("cutoff")))
 
     def save(self, path: str) -> None:

@@ -6,6 +6,7 @@ cuts give the same results; they only decide how evenly the work is spread.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -37,6 +38,8 @@ _SERIES_STRIDE = 2**32
 
 Key = dict[str, object]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -50,14 +53,18 @@ class Blocks:
 
     @classmethod
     def plan(cls, keys: DataFrame, series: tuple[str, ...]) -> Blocks:
-        """Count the rows per series and, only if some series is long, sample ``keys``: series, then order columns."""
-        spark, key_type = keys.sparkSession, keys.schema.toNullable()
-        sizes = keys.groupBy(*series).count().agg(F.sum("count"), F.max("count")).first()
-        total, longest = (size or 0 for size in sizes)
+        """Find the long series and their cuts from one sample of ``keys``: series, then order columns.
+
+        The sampling rate takes the number of rows, for which a stored table need not be read.
+        """
+        spark, key_type, total = keys.sparkSession, keys.schema.toNullable(), keys.count()
         n_tasks, limit = _task_count(spark, total), _series_limit(spark, total, series)
-        if longest <= limit:
+        if total <= limit:
             return cls(series, key_type, n_tasks)
-        sampled = _spaced_keys(keys, max(limit // _BLOCKS_PER_SHARE, total // _MAX_BLOCKS, 1))
+        block_rows = max(limit // _BLOCKS_PER_SHARE, total // _MAX_BLOCKS, 1)
+        if block_rows > limit:
+            _log.warning("%d rows take blocks of %d, beyond the limit of %d; they will spill", total, block_rows, limit)
+        sampled = _spaced_keys(keys, block_rows)
         by_series = (list(own) for _, own in groupby(sampled, lambda key: [key[name] for name in series]))
         cuts = tuple(own for own in by_series if len(own) >= _BLOCKS_PER_SHARE - 1)
         return cls(series, key_type, n_tasks, cuts, sum(map(len, cuts)) / max(len(sampled), 1))
@@ -67,6 +74,10 @@ class Blocks:
         """Whether rows with one and the same key fill a block. No cut can divide them."""
         return any(first == second for own in self.cuts for first, second in pairwise(own))
 
+    @property
+    def cuts_most_rows(self) -> bool:
+        return self.cut_share > 0.5
+
     def partition_keys(self) -> tuple[str, ...]:
         """Without cuts these are the series alone, so that later work per series needs no shuffle of its own."""
         return self.series if self.series and not self.cuts else (*self.series, BLOCK)
@@ -89,7 +100,7 @@ class Blocks:
 
         If those are most rows, nothing is filtered out, which lets Spark reuse the shuffle of all rows.
         """
-        if self.cut_share > 0.5:
+        if self.cuts_most_rows:
             return rows
         if len(self.cuts) > _MAX_SERIES_IN_FILTER:
             return rows.where(F.col(BLOCK) > 0)

@@ -9,9 +9,10 @@ from galewatch.columns import BY_TIME, BY_TURBINE, CORE_MEASURES, POWER, WIND_SP
 from galewatch.functions.clock import DAY, HOUR, MINUTE, period_number, period_start, utc_month_start
 from galewatch.functions.numeric import is_finite, is_missing, nan_to_null
 from galewatch.operators.features import DEFAULT_RATED_POWER_KW
+from galewatch.operators.lookups import join_lookup
 from galewatch.operators.ordering import OrderedRows
 from galewatch.sources.tables import timed_readings
-from galewatch.storage.workspace import broadcast_if_small, stage
+from galewatch.storage.workspace import stage
 
 SLOT_SECONDS = 10 * MINUTE
 
@@ -44,7 +45,7 @@ def monthly_capacity(readings: DataFrame, turbines: DataFrame) -> DataFrame:
     """Capacity factors of distinct, timed readings per month, against each turbine's registered rating."""
     rating = F.col("rated_power_kw")
     usable_rating = F.when(is_finite(rating) & (rating > 0), rating).otherwise(DEFAULT_RATED_POWER_KW)
-    rated = readings.where(~is_missing(POWER)).join(broadcast_if_small(turbines), "turbine_id", "left")
+    rated = join_lookup(readings.where(~is_missing(POWER)), turbines, ["turbine_id"], ["timestamp"], "left")
     return (
         rated.withColumns({"rated_power_kw": usable_rating, "month_start": utc_month_start("timestamp")})
         .groupBy("turbine_id", "month_start", "site_name", "rated_power_kw")

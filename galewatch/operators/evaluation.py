@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.columns import BY_TURBINE
+from galewatch.functions.arrays import computed_once
 from galewatch.functions.numeric import INFINITY, f1_of_counts
+from galewatch.operators.lookups import join_lookup
 from galewatch.operators.ranking import as_threshold, ranking_metrics, score_curve, sums_above
 from galewatch.operators.steps import RunMeasure, find_runs, steps_of, with_holdout_start
-from galewatch.storage.workspace import broadcast_if_small, stage
+from galewatch.storage.workspace import stage
 
 COUNTS = ("n_points", "n_positives", "n_segments")
 METRICS = ("pr_auc", "roc_auc", "best_f1", "best_threshold", "point_adjusted_f1", "avg_detection_latency_steps")
@@ -54,7 +56,7 @@ def evaluate(
     segments that have one, and infinite if none has.
     """
     if not group:
-        pooled = stage(points.select(F.lit(0).alias("_all"), *series, "step", "score", "label"))
+        pooled = points.select(computed_once(F.lit(0)).alias("_all"), *series, "step", "score", "label")
         return evaluate(pooled, ["_all"], series, mode).drop("_all")
     report = _with_adjusted_metrics(_ranking(points, group), points, group, series, [mode])
     return report.select(*group, *COUNTS, *METRICS)
@@ -103,7 +105,7 @@ def best_adjusted_threshold(points: DataFrame, group: Sequence[str], series: Seq
         *group, "peak AS score", "end_step - start_step AS positives", "0 AS negatives", "1 AS segments"
     )
     trailing = runs.where("NOT closed").select(*keys, F.col("start_step").alias("trailing_from"))
-    single_points = points.join(broadcast_if_small(trailing), keys, "left").selectExpr(
+    single_points = join_lookup(points, trailing, keys, ["step"], "left").selectExpr(
         *group, "score", "if(step >= trailing_from, 1, 0) AS positives", "1 - label AS negatives", "0 AS segments"
     )
     by_threshold = single_points.unionByName(segments).groupBy(*group, as_threshold(F.col("score")))
@@ -163,7 +165,7 @@ def _ranking(points: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _with_threshold(points: DataFrame, ranking: DataFrame, group: Sequence[str]) -> DataFrame:
-    return points.join(broadcast_if_small(ranking.select(*group, "best_threshold")), list(group))
+    return join_lookup(points, ranking.select(*group, "best_threshold"), group, ["step"])
 
 
 def _once_per_mode(rows: DataFrame, modes: Sequence[Mode]) -> DataFrame:

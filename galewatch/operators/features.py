@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -31,6 +32,15 @@ class FeatureSettings:
         if self.power_rows_back < 1 or self.wind_rows_back < 0 or not self.rated_power_kw > 0:
             raise ValueError("the power frame needs an earlier row, and the rated power must be positive")
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str | None) -> FeatureSettings:
+        """The inverse of ``to_json``. Without a text, the standard settings."""
+        saved = json.loads(text or "{}")
+        return cls(**saved | {"limits": RuleLimits(**saved.get("limits", {}))})
+
     @property
     def history(self) -> int:
         """How many earlier readings can affect a reading's features."""

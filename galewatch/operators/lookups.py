@@ -37,12 +37,13 @@ def join_salted(
 
     A key with more than its share of ``rows`` is split by the hash of ``spread_by``, and its lookup rows
     are copied to each part. There cannot be more such keys than shares, which bounds their broadcast list.
+    Finding them takes one more pass over ``rows``.
     """
     n_shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows, lookup = _keyed(rows, keys), _keyed(lookup, keys).drop(*keys)
-    share = rows.count() // n_shares + 1
-    parts = rows.groupBy(_KEY).agg(F.ceil(F.count("*") / share).alias(_N_SALTS))
-    hot = F.broadcast(stage(parts.where(F.col(_N_SALTS) > 1)))
+    counts = stage(rows.groupBy(_KEY).count())
+    share = (counts.agg(F.sum("count")).first()[0] or 0) // n_shares + 1
+    hot = F.broadcast(counts.where(F.col("count") > share).select(_KEY, F.ceil(F.col("count") / share).alias(_N_SALTS)))
     n_salts = F.coalesce(_N_SALTS, F.lit(1))
     salted = rows.join(hot, _KEY, "left").withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), n_salts))
     copied = lookup.join(hot, _KEY, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -50,4 +51,4 @@ def join_salted(
 
 
 def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumn(_KEY, F.struct(*keys))
+    return rows.withColumn(_KEY, F.struct(*(F.col(name).alias(f"key_{n}") for n, name in enumerate(keys))))

@@ -41,7 +41,7 @@ class OrderedRows:
     ) -> OrderedRows:
         """Measure the series and cut the long ones.
 
-        This scans the key columns. If ``rows`` is costly to compute, pass as ``like`` a cheaper
+        This may scan the key columns. If ``rows`` is costly to compute, pass as ``like`` a cheaper
         table that holds at least the same keys.
         """
         blocks = Blocks.plan((rows if like is None else like).select(*series, *order), tuple(series))
@@ -59,15 +59,21 @@ class OrderedRows:
 
     def distinct(self) -> OrderedRows:
         """Keep one of each set of copies, within the shuffle that the windows need anyway."""
-        return self._continued(self._first_copies(self._without_hot_copies()))
+        return self._continued(self._first_copies(self._gathered(self._without_hot_copies())))
 
     def look_back(self, n_rows: int, columns: WindowColumns) -> OrderedRows:
         """Drop copies, then add window columns whose frames reach at most ``n_rows`` rows back."""
-        rows = self._without_hot_copies().withColumn("_borrowed", F.lit(False))
-        if self.blocks.cuts:
-            rows = rows.unionByName(stage(self._borrowed(rows, n_rows)))
+        rows = self._without_hot_copies()
+        if self.blocks.cuts_most_rows:
+            # The borrowed rows come out of the shuffle of all rows, and a union of like partitions needs no other.
+            rows = self._dealt(rows)
+            rows = rows.unionByName(self._dealt(self._borrowed(rows, n_rows)), allowMissingColumns=True)
+        elif self.blocks.cuts:
+            rows = self._dealt(rows.unionByName(stage(self._borrowed(rows, n_rows)), allowMissingColumns=True))
+        else:
+            rows = self._gathered(rows)
         framed = self._first_copies(rows).withColumns(dict(columns(self._window())))
-        return self._continued(framed.where(~F.col("_borrowed")).drop("_borrowed"))
+        return self._continued(framed.where(F.isnull("_borrowed")).drop("_borrowed") if self.blocks.cuts else framed)
 
     def accumulate(
         self,
@@ -94,7 +100,10 @@ class OrderedRows:
         return Window.partitionBy(*self.blocks.partition_keys()).orderBy(*self.order)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        return rows if self._is_gathered else rows.repartition(self.blocks.n_tasks, *self.blocks.partition_keys())
+        return rows if self._is_gathered else self._dealt(rows)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.blocks.n_tasks, *self.blocks.partition_keys())
 
     def _continued(self, gathered: DataFrame) -> OrderedRows:
         return replace(self, _rows=gathered, _is_gathered=True)
@@ -105,19 +114,20 @@ class OrderedRows:
             return self._rows
         return stage(self._rows.dropDuplicates([*self.blocks.series, BLOCK, *self.order]))
 
-    def _first_copies(self, rows: DataFrame) -> DataFrame:
+    def _first_copies(self, gathered: DataFrame) -> DataFrame:
         window = self._window()
         is_first = F.row_number().over(window) == F.rank().over(window)
-        return self._gathered(rows).withColumn("_first", is_first).where("_first").drop("_first")
+        return gathered.withColumn("_first", is_first).where("_first").drop("_first")
 
     def _borrowed(self, rows: DataFrame, n_rows: int) -> DataFrame:
         """The last rows of each block, once for every later block that starts within ``n_rows`` of them."""
-        backwards = Window.partitionBy(BLOCK).orderBy(*(F.desc(name) for name in self.order))
+        backwards = Window.partitionBy(*self.blocks.partition_keys()).orderBy(*(F.desc(name) for name in self.order))
         tails = (
             self.blocks.narrow_to_cut_series(rows)
-            .where(F.col(BLOCK) > 0)
             .withColumn("_from_end", F.dense_rank().over(backwards))
             .where(F.col("_from_end") <= n_rows)
+            # Tied to the rank, this filter cannot sink below a shuffle and keep it from being reused.
+            .where(F.least("_from_end", BLOCK) > 0)
             .dropDuplicates([BLOCK, "_from_end"])
         )
         block_ahead = F.lead(BLOCK, n_rows).over(across_blocks().orderBy(BLOCK, F.desc("_from_end")))

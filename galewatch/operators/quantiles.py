@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.functions.numeric import INFINITY, any_of
+from galewatch.operators.lookups import join_lookup
 from galewatch.operators.ordering import OrderedRows
-from galewatch.storage.workspace import broadcast_if_small, stage
+from galewatch.storage.workspace import stage
 
 # A sketched quantile is off by at most 1 / accuracy in rank. Brackets leave ten times that.
 _SKETCH_ACCURACY = 10_000
@@ -32,7 +33,7 @@ def exact_cutoffs(scores: DataFrame, group: Sequence[str], contaminations: Seque
     # A score outside all brackets only shifts ranks, so it can count as the upper end of the bracket below it.
     stand_in = F.greatest(F.lit(-INFINITY), *(F.when(high < score, high) for _, high in bounds))
     value = F.when(any_of(score.between(low, high) for low, high in bounds), score).otherwise(stand_in)
-    bracketed = scores.join(broadcast_if_small(brackets), list(group))
+    bracketed = join_lookup(scores, brackets, group, ["score", F.spark_partition_id()])
     tally = stage(bracketed.groupBy(*group, "n_scores", value.alias("value")).count())
     ranked = OrderedRows.of(tally, group, ["value"]).accumulate(sums={"n_below": F.col("count")}).rows
 

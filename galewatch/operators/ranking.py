@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.functions.arrays import with_sorted_rank
+from galewatch.operators.lookups import join_lookup
 from galewatch.operators.ordering import OrderedRows
-from galewatch.storage.workspace import broadcast_if_small, stage
+from galewatch.storage.workspace import stage
 
 # Added to the denominator of F1 on the curve, so that it is 0 where precision and recall are.
 F1_EPSILON = 1e-8
@@ -42,8 +43,9 @@ def binned_curve(points: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     score, n_edges_below = F.col("score"), F.col("_bin")
     quantiles = F.expr(f"array({', '.join(f'{index / (_BIN_EDGES - 1)}D' for index in range(_BIN_EDGES))})")
-    edges = points.where("label = 1").groupBy(*group).agg(F.percentile_approx(score, quantiles).alias("_edges"))
-    with_edges = points.join(broadcast_if_small(stage(edges), row_weight=_BIN_EDGES // 10), list(group), "left")
+    edges = stage(points.where("label = 1").groupBy(*group).agg(F.percentile_approx(score, quantiles).alias("_edges")))
+    spread_by, edges_size = ["score", F.spark_partition_id()], edges.count() * (_BIN_EDGES // 10)
+    with_edges = join_lookup(points, edges, group, spread_by, "left", edges_size)
     binned = with_sorted_rank(with_edges, "_bin", score, F.col("_edges"), _BIN_EDGES)
     on_edge = (F.get("_edges", n_edges_below - 1) == score).alias("_on_edge")
     tally = binned.groupBy(*group, "_bin", on_edge).agg(as_threshold(F.min(score)), *_class_counts())

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from galewatch.functions.numeric import floor_div
-from galewatch.storage.workspace import broadcast_if_small, stage, task_count
+from galewatch.operators.lookups import join_lookup
+from galewatch.storage.workspace import stage, task_count
 
 CHUNK = "_chunk"
 CHUNK_ROWS = 250_000
@@ -102,7 +103,7 @@ def with_holdout_start(rows: DataFrame, series: Sequence[str], share: Fraction)
     starts = stage(rows.groupBy(*series).agg(start.alias("holdout_start")))
     if not series:
         return rows.withColumn("holdout_start", F.lit(starts.first().holdout_start).cast("bigint"))
-    return rows.join(broadcast_if_small(starts), list(series))
+    return join_lookup(rows, starts, series, ["step"])
 
 
 def _count_before(condition: Column, window: WindowSpec) -> Column:

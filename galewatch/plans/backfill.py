@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galewatch.functions.clock import utc_month_start, utc_year
+from galewatch.functions.clock import utc_month_start
 from galewatch.models.forest import Forest
-from galewatch.plans.features import LABELLED_KEY_COLUMNS, LABELLED_KEYS, feed_features
+from galewatch.plans.features import LABELLED_KEY_COLUMNS, LABELLED_KEYS, feed_features, feed_fingerprint
 from galewatch.plans.results import returns
 from galewatch.storage import files
-from galewatch.storage.job_run import job_run
+from galewatch.storage.job_run import JobRun, job_run
 from galewatch.storage.keyed_table import KeyedTable
 from galewatch.storage.model_store import ModelNotFoundError, open_registry
-from galewatch.storage.workspace import as_schema, literal_table, stage_by
+from galewatch.storage.workspace import as_schema, literal_table, stored_once
 
 _SCORES = f"{LABELLED_KEY_COLUMNS}, timestamp timestamp, model_version int, score double, flag int, month_start date"
 
@@ -34,18 +34,19 @@ class MonthlyScores:
             return literal_table(self.spark, [], _SCORES)
         return self.spark.read.schema(_SCORES).parquet(self._scores_path)
 
-    def backfill(self, features: DataFrame, forest: Forest, run_id: str) -> None:
-        """Score the months that this run has not yet finished with this forest, a year of them at a time."""
-        month, year = utc_month_start("timestamp").alias("month_start"), utc_year("timestamp").alias("year")
-        by_this_run = (F.col("run_id") == run_id) & F.col("model_version").eqNullSafe(forest.version)
-        finished = [row.month_start for row in self._ledger.read().where(by_this_run).collect()]
-        rows = features.select(*LABELLED_KEYS, "timestamp", month, year, *forest.scaler.features)
-        unfinished = stage_by(rows.where(~F.col("month_start").isin(finished)), "year")
-        months = sorted(row.month_start for row in unfinished.select("month_start").distinct().collect())
-        for number in sorted({start.year for start in months}):
-            of_year = [start for start in months if start.year == number]
-            self.rewrite(unfinished.where(F.col("year") == number), forest, of_year)
-            self._ledger.merge_rows((start, run_id, forest.version) for start in of_year)
+    def backfill(self, features: Callable[[], DataFrame], forest: Forest, run: JobRun) -> None:
+        """Score and commit, one by one, the months that this run has not finished. The run keeps its features."""
+
+        def by_month() -> DataFrame:
+            month = utc_month_start("timestamp").alias("part")
+            rows = features().select(*LABELLED_KEYS, "timestamp", *forest.scaler.features, month)
+            return rows.hint("rebalance", "part")
+
+        rows = stored_once(self.spark, f"{run.progress_folder}/features", by_month, "part")
+        finished = {row.month_start for row in self._ledger.read().where(F.col("run_id") == run.id).collect()}
+        for month in sorted({row.part for row in rows.select("part").distinct().collect()} - finished):
+            self.rewrite(rows.where(F.col("part") == month), forest, [month])
+            self._ledger.merge_rows([(month, run.id, forest.version)])
 
     def rewrite(self, features: DataFrame, forest: Forest, months: Sequence[date]) -> None:
         """Replace the scores of the given months and leave all others untouched."""
@@ -68,9 +69,10 @@ def backfill_forest_scores(
 ) -> DataFrame:
     """Score all history with the Production forest, restartably, and summarise it per turbine and month."""
     forest = open_registry(spark, data_dir, model_store).load_forest()
-    with job_run(spark, output, "backfill_forest_scores") as run:
+    inputs = feed_fingerprint(spark, data_dir), forest.version, forest.scaler, forest.cutoff
+    with job_run(spark, output, "backfill_forest_scores", *inputs) as run:
         table = MonthlyScores(spark, f"{run.output}/monthly_scores")
-        table.backfill(feed_features(spark, data_dir), forest, run.id)
+        table.backfill(lambda: feed_features(spark, data_dir, forest.feature_settings), forest, run)
     return table.read().groupBy("turbine_id", "month_start", "model_version").agg(
         F.count("*").alias("n_scored"),
         F.sum("flag").alias("n_flagged"),

@@ -19,6 +19,7 @@ from galewatch.operators.evaluation import (
     evaluate_holdout,
     segment_hits,
 )
+from galewatch.operators.lookups import join_lookup
 from galewatch.operators.ordering import OrderedRows
 from galewatch.operators.quantiles import approximate_cutoffs, exact_cutoffs
 from galewatch.operators.ranking import binned_curve, ranking_metrics, score_curve
@@ -27,7 +28,7 @@ from galewatch.plans.results import returns
 from galewatch.sources.tables import read_table
 from galewatch.storage.job_run import JobRun
 from galewatch.storage.run_log import RunLog, metric_rows
-from galewatch.storage.workspace import broadcast_if_small, new_folder, stage
+from galewatch.storage.workspace import new_folder, stage
 
 _DETECTOR = ["detector"]
 _SERIES = ["detector", "turbine_id"]
@@ -135,7 +136,7 @@ def contamination_cutoffs(spark: SparkSession, data_dir: str, percents: Sequence
     percent = F.round(F.col("contamination") * 100).cast("int").alias("contamination_pct")
     flagged, faulty = F.col("score") > F.col("cutoff"), F.col("verdict") == 1
     return (
-        scores.join(broadcast_if_small(cutoffs), _DETECTOR)
+        join_lookup(scores, cutoffs, _DETECTOR, ["score", F.spark_partition_id()])
         .groupBy("detector", percent, "n_scores", "cutoff")
         .agg(
             F.count_if(flagged).alias("n_flagged"),

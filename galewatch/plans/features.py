@@ -8,15 +8,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galewatch.columns import DERIVED_COLUMNS, FEATURES, MEASURE_COLUMNS, POWER
+from galewatch.columns import BY_TURBINE, DERIVED_COLUMNS, FEATURES, MEASURE_COLUMNS, POWER
 from galewatch.functions.arrays import mean_of_elements
 from galewatch.operators.features import FeatureSettings, build_features, find_dropped
-from galewatch.operators.incremental import as_history, day_counts, describe_changes, feature_store, revised_readings
+from galewatch.operators.incremental import ReadingHistory, describe_changes, feature_store, revised_readings
 from galewatch.operators.scaling import NotEnoughDataError, Scaler, scaler_statistics, statistics_by_slot
 from galewatch.operators.sequences import Sequencing, with_sequences
 from galewatch.plans.results import returns
 from galewatch.sources.tables import read_readings
-from galewatch.storage.workspace import as_schema, new_folder, stage, write_table
+from galewatch.storage import files
+from galewatch.storage.workspace import as_schema, fingerprint, new_folder, stage, stage_table, stored_once, write_table
 
 FEATURE_TABLE = (
     f"reading_id bigint, turbine_id bigint, step bigint, timestamp timestamp, {MEASURE_COLUMNS}, {DERIVED_COLUMNS}"
@@ -31,16 +32,31 @@ _FRAME_RESULTS = (
 )
 
 
-def feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_fingerprint(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """What a run that reads the feed has to find unchanged in order to go on after a stop."""
+    return fingerprint(read_readings(spark, data_dir).drop("timestamp"))
+
+
+def feed_features(
+    spark: SparkSession,
+    data_dir: str,
+    settings: FeatureSettings = FeatureSettings(),
+    series: Sequence[str] = BY_TURBINE,
+) -> DataFrame:
     """The labelled features of the feed as a lazy plan, which computes only the columns that a job uses."""
-    return build_features(read_readings(spark, data_dir))
+    return build_features(read_readings(spark, data_dir), series, settings=settings)
 
 
 def model_inputs(
-    spark: SparkSession, data_dir: str, kept: Sequence[str] = LABELLED_KEYS, features: Sequence[str] = FEATURES
+    spark: SparkSession,
+    data_dir: str,
+    kept: Sequence[str] = LABELLED_KEYS,
+    features: Sequence[str] = FEATURES,
+    settings: FeatureSettings = FeatureSettings(),
+    series: Sequence[str] = BY_TURBINE,
 ) -> DataFrame:
     """The ``kept`` columns and the features of the feed, staged for the several passes of a model job."""
-    return stage(feed_features(spark, data_dir).select(*kept, *features))
+    return stage_table(feed_features(spark, data_dir, settings, series).select(*kept, *features))
 
 
 @returns(FEATURE_TABLE)
@@ -72,16 +88,36 @@ def refresh_feature_table(
 ) -> DataFrame:
     """Merge the readings received from ``since`` on into the stored feature table, and report what changed.
 
-    If there is no table yet, it is first built from the readings received before.
+    If there is no table yet, it is first built from the readings received before. Later refreshes read only
+    the arrivals and the stored history around them. Each stores its changes before it merges them, so
+    repeating it reports the same changes and alters nothing.
     """
-    table = feature_store(spark, f"{output or new_folder(spark, 'refresh_feature_table')}/current_features")
+    output = output or new_folder(spark, "refresh_feature_table")
+    table, history = feature_store(spark, f"{output}/current_features"), ReadingHistory(spark, f"{output}/history")
     readings, is_new = read_readings(spark, data_dir), F.col("received_at") >= F.lit(since)
     if not table.exists():
-        table.replace(build_features(readings.where(~is_new)))
-    history = as_history(readings.where(~is_new))
-    revised = revised_readings(readings.where(is_new), history, day_counts(history))
-    changes, deleted = stage(describe_changes(revised, table.read())), F.col("change") == "delete"
-    table.merge(changes, deleted)
+        earlier = stage_table(readings.where(~is_new).dropDuplicates(["reading_id"]))
+        history.add(earlier, 0)
+        table.replace(build_features(earlier))
+
+    def apply(path: str, number: int) -> DataFrame:
+        def compute() -> DataFrame:
+            return describe_changes(stage(revised_readings(readings.where(is_new), history, number)), table.read())
+
+        revised = stored_once(spark, path, compute)
+        changes = revised.where("change IS NOT NULL")
+        if not files.exists(spark, f"{path}/_merged"):
+            table.merge(changes, deleted)
+            history.add(revised.where("is_new"), number)
+            files.create(spark, f"{path}/_merged")
+        return changes
+
+    deleted, name = F.col("change") == "delete", "_".join(map(str, fingerprint(readings.where(is_new))))
+    refreshes = files.glob(spark, f"{output}/refreshes/[0-9]*")
+    if refreshes:
+        apply(refreshes[-1], len(refreshes))
+    repeated = ((path, number) for number, path in enumerate(refreshes, start=1) if path.endswith(f"_{name}"))
+    changes = apply(*next(repeated, (f"{output}/refreshes/{len(refreshes) + 1:09d}_{name}", len(refreshes) + 1)))
     return changes.withColumns({name: F.when(~deleted, F.col(name)) for name in as_schema(_FRAME_RESULTS).names})
 
 

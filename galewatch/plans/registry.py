@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galewatch.functions.rules import RuleLimits
 from galewatch.operators.alarms import comparable
 from galewatch.operators.ranking import ranking_metrics, score_curve
 from galewatch.operators.scaling import NotEnoughDataError
-from galewatch.plans.features import feed_features
+from galewatch.plans.features import feed_features, feed_fingerprint
 from galewatch.plans.results import returns, skipping
 from galewatch.storage.job_run import job_run
 from galewatch.storage.model_store import ARCHIVED, FOREST, ModelNotFoundError, ModelStore, Registry, open_registry
@@ -36,11 +39,13 @@ def register_recalibrated_forest(
     spark: SparkSession, data_dir: str, output: str | None = None, contamination: float = 0.05
 ) -> DataFrame:
     """Register the Production forest again, with a cutoff that flags 5% of current readings."""
-    with job_run(spark, output, "register_recalibrated_forest") as run:
+    feed = feed_fingerprint(spark, data_dir)
+    with job_run(spark, output, "register_recalibrated_forest", feed, contamination) as run:
         run.models.start_from(Registry.from_tables(spark, data_dir), FOREST)
         with skipping("recalibration", (ModelNotFoundError, NotEnoughDataError)):
             production = run.models.registry().load_forest()
-            recalibrated, _ = production.calibrate(feed_features(spark, data_dir), contamination)
+            features = feed_features(spark, data_dir, production.feature_settings)
+            recalibrated, _ = production.calibrate(features, contamination)
             run.models.register(FOREST, recalibrated, run.id)
     stored = run.models.registry()
     return stored.with_sizes(stored.versions_of(FOREST)).withColumn("is_new", F.col("run_id").eqNullSafe(run.id))
@@ -52,7 +57,7 @@ def promote_best_forest(spark: SparkSession, data_dir: str, output: str | None =
     store = ModelStore(spark, f"{output or new_folder(spark, 'promote_best_forest')}/models")
     store.start_from(Registry.from_tables(spark, data_dir), FOREST)
     before = store.registry()
-    precisions = _average_precisions(before, feed_features(spark, data_dir))
+    precisions = _average_precisions(spark, data_dir, before)
     if precisions:
         store.promote(FOREST, max(precisions, key=lambda version: (round(precisions[version], _TIE_DECIMALS), version)))
     old, new = (
@@ -63,12 +68,17 @@ def promote_best_forest(spark: SparkSession, data_dir: str, output: str | None =
     return old.join(new, "model_version").join(measured, "model_version", "left")
 
 
-def _average_precisions(registry: Registry, features: DataFrame) -> dict[int, float]:
-    """By version, for all unarchived forests, from one pass over the features."""
+def _average_precisions(spark: SparkSession, data_dir: str, registry: Registry) -> dict[int, float]:
+    """By version, for all unarchived forests. Those that take the same features share one pass over them.
+
+    All are measured against the standard rule labels.
+    """
     live = registry.versions_of(FOREST).where(F.col("stage") != ARCHIVED).select("model_version").collect()
-    if not live:
-        return {}
-    scores = {str(version): comparable(registry.load_forest(version=version).score()) for (version,) in live}
-    scored = features.withColumns(scores).withColumnRenamed("anomaly", "label")
-    curve = score_curve(scored.unpivot("label", list(scores), "version", "score"), ["version"])
-    return {int(row.version): row.pr_auc for row in ranking_metrics(curve, ["version"]).collect()}
+    forests, precisions = [registry.load_forest(version=version) for (version,) in live], {}
+    for settings in {forest.feature_settings for forest in forests}:
+        scores = {str(each.version): comparable(each.score()) for each in forests if each.feature_settings == settings}
+        features = feed_features(spark, data_dir, replace(settings, limits=RuleLimits()))
+        scored = features.withColumns(scores).withColumnRenamed("anomaly", "label")
+        curve = score_curve(scored.unpivot("label", list(scores), "version", "score"), ["version"])
+        precisions |= {int(row.version): row.pr_auc for row in ranking_metrics(curve, ["version"]).collect()}
+    return precisions

@@ -15,7 +15,7 @@ from galewatch.storage.model_store import ModelNotFoundError, open_registry
 from galewatch.storage.workspace import new_folder
 from galewatch.streaming.csv_ingest import LEDGER, CsvIngest
 from galewatch.streaming.live import ALERTS, ERRORS, SEGMENTS, AnomalySegments, ForestAlerts, ReconstructionErrors
-from galewatch.streaming.replay import DELIVERIES, replay
+from galewatch.streaming.replay import FEWEST_DELIVERIES, replay
 from galewatch.streaming.requests import SCORED_RECORDS, RequestScoring, ServedStatistics, ServingMonitor
 from galewatch.streaming.revised import FeatureTableUpkeep, HourlyRuleCounts
 
@@ -25,10 +25,11 @@ _MAX_FILES_PER_BATCH = 100_000
 @returns(LEDGER)
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load CSV files as they land in a folder, and return the ledger of what each file gave."""
-    job = CsvIngest(spark, _job_folder(spark, output, "stream_csv_ingest"))
+    folder = _job_folder(spark, output, "stream_csv_ingest")
     exports = read_table(spark, data_dir, "scada_exports")
-    files_per_batch = min(math.ceil(exports.count() / DELIVERIES) or 1, _MAX_FILES_PER_BATCH)
-    job.catch_up(stream_lines(spark, restore_exports(exports, f"{job.output}/landing"), files_per_batch))
+    job = CsvIngest(spark, folder, restore_exports(exports, f"{folder}/landing"))
+    files_per_batch = min(math.ceil(exports.count() / FEWEST_DELIVERIES) or 1, _MAX_FILES_PER_BATCH)
+    job.catch_up(stream_lines(spark, job.landing, files_per_batch))
     return job.ledger.read()
 
 

@@ -39,6 +39,9 @@ SCHEMAS = {
 # By default a file stream ignores files whose modification time is a week older than the newest one's.
 LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+BATCH_BYTES_SETTING = "spark.galewatch.maxBatchBytes"
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+
 
 class SchemaError(ValueError):
     """An input lacks a column that is needed, or has it in an unusable form."""
@@ -49,9 +52,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stream of the Parquet files that land under ``folder``, in the declared schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**LANDING_OPTIONS).parquet(folder)
+def read_feed(spark: SparkSession, folder: str, name: str, is_bounded: bool = True) -> DataFrame:
+    """A stream of the Parquet files that land under ``folder``, in the declared schema of an input table.
+
+    A backlog comes oldest file first, in batches of ``max_batch_bytes``, or all at once if it is not bounded.
+    """
+    bound = {"maxBytesPerTrigger": max_batch_bytes(spark)} if is_bounded else {}
+    return spark.readStream.schema(SCHEMAS[name]).options(**LANDING_OPTIONS, **bound).parquet(folder)
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """The input that one batch of a stream should take: by default, one full task for each core."""
+    per_core = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(per_core)))
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +81,9 @@ def prepare_readings(raw: DataFrame) -> DataFrame:
     not_numeric = [name for name in measures if not isinstance(raw.schema[name].dataType, NumericType)]
     if not_numeric:
         raise SchemaError(f"measures must be numeric: {', '.join(not_numeric)}")
-    typed = raw.withColumns({name: F.col(name).cast("double") for name in measures})
+    # A cast that changes nothing leaves an alias, which can keep Spark from seeing that two shuffles are the same.
+    others = (name for name, kind in raw.dtypes if name in measures and kind != "double")
+    typed = raw.withColumns({name: F.col(name).cast("double") for name in others})
     return typed.withColumn("timestamp", parse_timestamp(F.col(TIME_TEXT)))
 
 

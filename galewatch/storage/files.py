@@ -31,10 +31,34 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def listed_by(table: DataFrame) -> list[str]:
-    """``table.inputFiles()``, fetched from the JVM in one call instead of one per file."""
-    join = table.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join
-    return join("\n", table._jdf.inputFiles()).splitlines()
+def newest_first(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob pattern, descending. Those that are never asked for stay in the JVM."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or ()
+    return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
+
+
+def listed_by(table: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark listed for a scan, empty ones too.
+
+    The paths go straight from that listing to tasks, and enter neither Python nor the plan.
+    """
+    spark = table.sparkSession
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(table._jdf.inputFiles())
+    paths = spark._jsc.parallelize(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing)).rdd()
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -58,11 +82,16 @@ def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
 
 def create_whole(spark: SparkSession, path: str, content: bytes) -> None:
     """Like ``create``, but the file appears under its name only once all of it is written."""
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    draft = draft_for(path)
     create(spark, draft, content)
     publish(spark, draft, path)
 
 
+def draft_for(path: str) -> str:
+    """An unused hidden name beside ``path``, under which to write what is then published."""
+    return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     file_system, location = _locate(spark, path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,7 +33,7 @@ class KeyedTable:
         self.spark, self.path, self.schema, self.key = spark, path, as_schema(schema), list(key)
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return any(self._commits())
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the Parquet scan."""
@@ -72,18 +72,32 @@ class KeyedTable:
         if len(self._live_commits()[1]) >= min_change_sets:
             self.replace(self.read())
 
-    def _commits(self) -> list[str]:
-        markers = files.glob(self.spark, f"{self.path}/commit=*/_SUCCESS")
-        return [marker.split("/")[-2].removeprefix("commit=") for marker in markers]
+    def compact_if_outgrown(self) -> None:
+        """Compact once the changes are as large as the snapshot, so that rewriting costs no more than they did."""
+        snapshot, changes = (
+            sum(files.size_of(self.spark, f"{self.path}/commit={commit}") for commit in commits)
+            for commits in self._live_commits()
+        )
+        if changes >= snapshot:
+            self.compact()
+
+    def _commits(self) -> Iterator[str]:
+        """The finished commits, newest first. Those that are not reached are never looked into."""
+        for name in files.newest_first(self.spark, f"{self.path}/commit=*"):
+            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                yield name.removeprefix("commit=")
 
     def _live_commits(self) -> tuple[list[str], list[str]]:
         """The newest snapshot, if there is one, and the changes after it."""
-        commits = self._commits()
-        snapshot = [commit for commit in commits if "-snapshot-" in commit][-1:]
-        return snapshot, commits[commits.index(snapshot[0]) + 1 :] if snapshot else commits
+        changes = []
+        for commit in self._commits():
+            if "-snapshot-" in commit:
+                return [commit], changes
+            changes.append(commit)
+        return [], changes
 
     def _next_folder(self, kind: str) -> str:
-        number = max((int(commit.partition("-")[0]) for commit in self._commits()), default=0) + 1
+        number = int(next(self._commits(), "0").partition("-")[0]) + 1
         return f"{self.path}/commit={number:09d}-{kind}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, rows: DataFrame, kind: str) -> None:

@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from galewatch.columns import FEATURES
+from galewatch.columns import BY_TURBINE, FEATURES
 from galewatch.models.autoencoder import TENSOR_SCHEMA, Autoencoder
 from galewatch.models.forest import TREE_SCHEMA, Forest
+from galewatch.operators.features import FeatureSettings
 from galewatch.operators.scaling import Scaler
 from galewatch.operators.sequences import SEQUENCE_LENGTH
 from galewatch.sources.tables import SCHEMAS, read_table
@@ -25,7 +26,10 @@ AUTOENCODER = "autoencoder"
 
 UNSTAGED, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
 
-_VERSIONS = SCHEMAS["model_versions"] + ", features array<string>, sequence_length int, run_id string"
+_VERSIONS = (
+    f"{SCHEMAS['model_versions']}, features array<string>, sequence_length int, run_id string, "
+    "feature_settings string, series array<string>"
+)
 # A loaded model travels to every task. The standard ones have about 30,000 nodes and 60,000 weights.
 _MAX_MODEL_ELEMENTS = 10_000_000
 
@@ -50,6 +54,8 @@ class Registry:
                 "features": F.lit(list(FEATURES)),
                 "sequence_length": F.when(F.col("model_name") == AUTOENCODER, SEQUENCE_LENGTH),
                 "run_id": F.lit(None).cast("string"),
+                "feature_settings": F.lit(FeatureSettings().to_json()),
+                "series": F.when(F.col("model_name") == AUTOENCODER, F.lit(list(BY_TURBINE))),
             }
         )
         trees, tensors = (read_table(spark, data_dir, name) for name in ("forest_trees", "network_weights"))
@@ -81,7 +87,8 @@ class Registry:
         """The given version of a forest or, without one, its highest version in ``stage``."""
         entry = self._resolve(name, stage, version)
         trees = _collect_parts(self.trees, "nodes", entry, "a forest")
-        return Forest(_scaler_of(entry), trees, entry.cutoff, entry.model_version)
+        feature_settings = FeatureSettings.from_json(entry.feature_settings)
+        return Forest(_scaler_of(entry), trees, entry.cutoff, entry.model_version, feature_settings)
 
     def load_autoencoder(
         self, name: str = AUTOENCODER, stage: str = PRODUCTION, version: int | None = None
@@ -89,7 +96,15 @@ class Registry:
         """The given version of an autoencoder or, without one, its highest version in ``stage``."""
         entry = self._resolve(name, stage, version)
         weights = Autoencoder.weights_from_table(_collect_parts(self.tensors, "weights", entry, "an autoencoder"))
-        return Autoencoder(_scaler_of(entry), weights, entry.sequence_length, entry.cutoff, entry.model_version)
+        return Autoencoder(
+            _scaler_of(entry),
+            weights,
+            entry.sequence_length,
+            entry.cutoff,
+            entry.model_version,
+            BY_TURBINE if entry.series is None else tuple(entry.series),
+            FeatureSettings.from_json(entry.feature_settings),
+        )
 
     def _resolve(self, name: str, stage: str, version: int | None) -> Row:
         wanted = F.col("stage") == stage if version is None else F.col("model_version") == version
@@ -138,15 +153,16 @@ class ModelStore:
             return registered
         model_id, version = (last_id or 0) + 1, (last_version or 0) + 1
         if isinstance(model, Forest):
-            table, length = "forest_trees", None
+            table, length, series = "forest_trees", None, None
             parts = self.spark.createDataFrame(model.trees, TREE_SCHEMA)
         else:
-            table, length = "network_weights", model.sequence_length
+            table, length, series = "network_weights", model.sequence_length, model.series
             parts = self.spark.createDataFrame(model.weight_table(), TENSOR_SCHEMA)
         self._write_parts(table, parts.coalesce(1).withColumn("model_id", F.lit(model_id)))
         scaler = (model.scaler.means, model.scaler.scales)
         identity = (model_id, name, version, stage, datetime.now(UTC))
-        self._versions.merge_rows([(*identity, *scaler, model.cutoff, model.scaler.features, length, run_id)])
+        origin = (model.scaler.features, length, run_id, model.feature_settings.to_json(), series)
+        self._versions.merge_rows([(*identity, *scaler, model.cutoff, *origin)])
         return version
 
     def set_stages(self, name: str, stages: Mapping[int, str]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -55,15 +56,38 @@ def stage_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Stager]:
-    """A ``stage_table`` whose tables last only until the block ends."""
+    """A ``stage_table`` whose tables last only until the block ends.
+
+    Nothing needs the shuffle files behind a written table, so Spark is told to release them at once.
+    """
+
+    def keep(rows: DataFrame) -> DataFrame:
+        with session_setting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
+            return _write_staged(rows, f"{folder}/{uuid.uuid4().hex}")
+
     with files.temporary_folder(spark, f"{shared_folder(spark).rstrip('/')}/galewatch") as folder:
-        yield lambda rows: _write_staged(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield keep
+
+
+def stored_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame], *partition_by: str) -> DataFrame:
+    """The table at ``path``, which is computed first if it is not there. It appears whole or not at all."""
+    if not files.exists(spark, path):
+        rows, draft = compute(), files.draft_for(path)
+        rows.write.parquet(draft, partitionBy=list(partition_by))
+        files.create(spark, f"{draft}/_schema.json", rows.schema.json().encode())
+        files.publish(spark, draft, path)
+    schema = StructType.fromJson(json.loads(files.read_bytes(spark, f"{path}/_schema.json")))
+    return spark.read.schema(schema).parquet(path)
+
+
+def fingerprint(rows: DataFrame) -> tuple[int, int]:
+    """Numbers that change with a table's rows, but not with their order or layout."""
+    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
+    return n_rows, int(total or 0)
 
 
 def _write_staged(rows: DataFrame, path: str) -> DataFrame:
-    """Once the table is written, nothing needs the shuffle files behind it, so Spark may release them."""
-    with session_setting(rows.sparkSession, _RELEASE_SHUFFLES_SETTING, "true"):
-        rows.write.parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from galewatch.session import session_setting
@@ -69,12 +68,13 @@ class RunningAggregate(StreamJob):
 def without_copies(stream: DataFrame, key: str) -> DataFrame:
     """Let each key through once. A copy may come any time later, so there is no watermark and keys never expire.
 
-    Streaming deduplication has no map-side step, so copies are first thinned within each Arrow batch.
-    A flood of one row then does not reach a single task.
+    Streaming deduplication has no map-side step, and a stream allows no partial aggregate before it. Copies
+    are therefore first thinned within each Arrow batch, for which only the keys go to Python. A flood of one
+    row then does not reach a single task.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pa.array(~keys.to_pandas().duplicated())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.where(is_first.asNondeterministic()(key)).dropDuplicates([key])

@@ -12,6 +12,7 @@ them, and compute exactly the features that the models were trained on.
 from __future__ import annotations
 
 from abc import abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,11 +21,12 @@ from galewatch.columns import BY_TIME, BY_TURBINE, READING_COLUMNS, double_colum
 from galewatch.models.autoencoder import Autoencoder
 from galewatch.models.forest import Forest
 from galewatch.operators.features import FeatureSettings, assess_readings
+from galewatch.operators.lookups import join_lookup
 from galewatch.operators.ordering import OrderedRows
 from galewatch.operators.steps import find_runs
 from galewatch.sources.tables import prepare_readings
 from galewatch.storage.batch_table import BatchTable
-from galewatch.storage.workspace import broadcast_if_small, stage
+from galewatch.storage.workspace import stage
 from galewatch.streaming.job import StreamJob
 
 _SEQUENCE_KEYS = "reading_id bigint, turbine_id bigint, step bigint, timestamp timestamp"
@@ -64,8 +66,8 @@ class _LiveFeatures(StreamJob):
 class ForestAlerts(_LiveFeatures):
     """Appends every reading that the forest flags to ``alerts``."""
 
-    def __init__(self, spark: SparkSession, output: str, forest: Forest, settings: FeatureSettings = FeatureSettings()):
-        super().__init__(spark, output, settings)
+    def __init__(self, spark: SparkSession, output: str, forest: Forest):
+        super().__init__(spark, output, forest.feature_settings)
         self.forest = forest
         self.alerts = BatchTable(spark, f"{output}/alerts", ALERTS)
 
@@ -74,13 +76,11 @@ class ForestAlerts(_LiveFeatures):
 
 
 class ReconstructionErrors(_LiveFeatures):
-    """Appends to ``errors`` the reconstruction error of the sequence before each reading."""
+    """Appends to ``errors`` the reconstruction error of the sequence before each reading of a turbine."""
 
-    def __init__(
-        self, spark: SparkSession, output: str, model: Autoencoder, settings: FeatureSettings = FeatureSettings()
-    ):
-        super().__init__(spark, output, settings)
-        self.model = model
+    def __init__(self, spark: SparkSession, output: str, model: Autoencoder):
+        super().__init__(spark, output, model.feature_settings)
+        self.model = replace(model, series=BY_TURBINE)
         self.errors = BatchTable(spark, f"{output}/errors", ERRORS)
         sequence_rows = f"{_SEQUENCE_KEYS}, {double_columns(model.scaler.features)}"
         self._last_sequence = BatchTable(spark, f"{output}/state/last_sequence", sequence_rows)
@@ -88,7 +88,7 @@ class ReconstructionErrors(_LiveFeatures):
     def process_features(self, features: DataFrame, batch_id: int) -> None:
         carried = self._last_sequence.carried_into(batch_id)
         counts = carried.groupBy("turbine_id").agg((F.max("step") + 1).alias("n_earlier"))
-        counted = features.join(broadcast_if_small(stage(counts)), "turbine_id", "left")
+        counted = join_lookup(features, stage(counts), BY_TURBINE, ["step"], "left")
         continued = counted.withColumn("step", F.expr("step + coalesce(n_earlier, 0)"))
         rows = stage(carried.unionByName(continued.select(carried.columns)))
         self.errors.write(self.model.errors(rows, ["reading_id", "turbine_id", "step", "timestamp"]), batch_id)

@@ -2,37 +2,46 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galewatch.sources.tables import read_feed, read_table
+from galewatch.functions.arrays import with_sorted_rank
+from galewatch.sources.tables import max_batch_bytes, read_feed, read_table
 from galewatch.storage import files
+from galewatch.storage.workspace import stored_once
 from galewatch.streaming.job import StreamJob
 
-DELIVERIES = 3
+FEWEST_DELIVERIES = 3
+_SKETCH_POINTS_PER_DELIVERY = 32
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob, n_deliveries: int = DELIVERIES) -> None:
+def replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob, n_deliveries: int | None = None) -> None:
     """Feed an input table to a job in deliveries of about equal size, in order of ``received_at``.
 
-    The job is started from its checkpoint for each delivery, as a scheduler would start it. A replay
+    By default there are as many as it takes to stay within ``max_batch_bytes``. The job is started from
+    its checkpoint for each delivery, as a scheduler would start it, and takes it as one batch. A replay
     that was interrupted continues with the deliveries that are left.
     """
     pending, landing = f"{job.output}/replay/pending", f"{job.output}/replay/landing"
-    if not files.exists(spark, f"{pending}/_READY"):
-        deliveries = _in_deliveries(read_table(spark, data_dir, table), n_deliveries)
-        deliveries.write.mode("overwrite").partitionBy("delivery").parquet(pending)
-        files.create(spark, f"{pending}/_READY")
+
+    def in_deliveries() -> DataFrame:
+        needed = math.ceil(files.size_of(spark, f"{data_dir}/{table}.parquet") / max_batch_bytes(spark))
+        return _numbered(read_table(spark, data_dir, table), n_deliveries or max(needed, FEWEST_DELIVERIES))
+
+    stored_once(spark, pending, in_deliveries, "delivery")
     if files.exists(spark, landing):
-        job.catch_up(read_feed(spark, landing, table))
-    for number in range(n_deliveries):
-        if files.exists(spark, f"{pending}/delivery={number}"):
-            files.publish(spark, f"{pending}/delivery={number}", f"{landing}/delivery-{number}")
-            job.catch_up(read_feed(spark, landing, table))
+        job.catch_up(read_feed(spark, landing, table, is_bounded=False))
+    for number in sorted(int(path.rpartition("=")[2]) for path in files.glob(spark, f"{pending}/delivery=*")):
+        files.publish(spark, f"{pending}/delivery={number}", f"{landing}/delivery-{number}")
+        job.catch_up(read_feed(spark, landing, table, is_bounded=False))
 
 
-def _in_deliveries(rows: DataFrame, n_deliveries: int) -> DataFrame:
+def _numbered(rows: DataFrame, n_deliveries: int) -> DataFrame:
+    """Add ``delivery``. Rows that arrived at the same instant stay together."""
     arrival = F.unix_micros("received_at")
-    quantiles = [(number + 1) / n_deliveries for number in range(n_deliveries)]
-    ends = rows.agg(F.percentile_approx(arrival, quantiles, 100)).first()[0] or []
-    return rows.withColumn("delivery", sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0)))
+    quantiles = F.expr(f"array({', '.join(f'{number / n_deliveries}D' for number in range(n_deliveries))})")
+    starts = rows.agg(F.percentile_approx(arrival, quantiles, _SKETCH_POINTS_PER_DELIVERY * n_deliveries))
+    with_starts = rows.withColumn("_starts", starts.scalar())
+    return with_sorted_rank(with_starts, "delivery", arrival, F.col("_starts"), n_deliveries).drop("_starts")

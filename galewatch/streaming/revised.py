@@ -10,9 +10,8 @@ from galewatch.functions.clock import HOUR, period_start
 from galewatch.functions.numeric import nan_to_null
 from galewatch.functions.rules import RuleLimits, power_deviation, rule_hits
 from galewatch.operators.features import FeatureSettings
-from galewatch.operators.incremental import DAY_COUNTS, READING_HISTORY, day_counts, feature_store, revised_readings
+from galewatch.operators.incremental import ReadingHistory, feature_store, revised_readings
 from galewatch.sources.tables import prepare_readings
-from galewatch.storage.batch_table import BatchTable
 from galewatch.storage.workspace import stage
 from galewatch.streaming.job import RunningAggregate, StreamJob, without_copies
 
@@ -28,15 +27,12 @@ class FeatureTableUpkeep(StreamJob):
         super().__init__(output)
         self.settings = settings
         self.features = feature_store(spark, f"{output}/features")
-        self._history = BatchTable(spark, f"{output}/history", READING_HISTORY)
-        self._history_days = BatchTable(spark, f"{output}/history_days", DAY_COUNTS)
+        self.history = ReadingHistory(spark, f"{output}/history")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        history, days = self._history.read(before=batch_id), self._history_days.read(before=batch_id)
-        revised = stage(revised_readings(prepare_readings(batch), history, days, self.settings))
+        revised = stage(revised_readings(prepare_readings(batch), self.history, batch_id, self.settings))
         self.features.merge(revised, deleted=F.isnotnull("drop_reason"))
-        added = self._history.write(revised.where("is_new").sortWithinPartitions("day"), batch_id)
-        self._history_days.write(day_counts(added), batch_id)
+        self.history.add(revised.where("is_new"), batch_id)
 
 
 class HourlyRuleCounts(RunningAggregate):
