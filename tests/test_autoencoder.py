@@ -101,22 +101,21 @@ def test_both_production_models_are_compared_and_evaluated(spark, odd_dir, recon
     assert_same_rows(report, evaluate(table, ["model_name"]))
 
 
-def test_shards_are_even_and_hold_every_usable_sequence_once(spark, monkeypatch):
-    monkeypatch.setattr(shards, "_PIECE_STRETCHES", 3)
-    rows = spark.range(9000).selectExpr("id div 6000 AS turbine_id", "id % 6000 AS step", "double(id) AS x")
-    sharded = shards.Shards.of(rows, Scaler((0.0,), (1.0,), ("x",)), Sequencing(70), usable=F.col("step") % 10 > 0)
-    table, sequences = sharded.stretches.withColumn("shard", F.spark_partition_id()).toArrow(), []
-    for number in range(8):
-        batches = table.filter(table["shard"].to_numpy() == number).to_batches(number + 1)
-        pieces = shards.pieces_of_shard(batches, 1)
-        own = [values[end - 70 : end, 0].tolist() for values, ends in pieces for end in ends]
-        assert len(own) == pytest.approx(sharded.n_sequences / 8, abs=64)
-        sequences += own
-    assert sorted(sequences) == [list(range(end - 70, end)) for end in range(9000) if end % 6000 >= 70 and end % 10]
-
-
-def test_one_shard_is_plain_adam(spark, tmp_path):
-    settings = replace(SMALL, features=("x",), series=(), dropout=0.0)
+@pytest.mark.parametrize(("n_rows", "n_rounds"), [(3000, 2), (9000, 4), (30_000, 14)])
+def test_shards_stay_bounded_as_the_table_grows_and_hold_every_usable_sequence_once(spark, n_rows, n_rounds):
+    rows = spark.range(n_rows).selectExpr("id div 6000 AS turbine_id", "id % 6000 AS step", "double(id) AS x")
+    sharded = shards.Shards.of(rows, Scaler((0.0,), (1.0,), ("x",)), Sequencing(70), 4, 500, F.col("step") % 10 > 0)
+    table, sequences = sharded.stretches.withColumn("shard", F.expr("round * 4 + worker")).toArrow(), []
+    assert sharded.n_rounds == n_rounds
+    for number in range(4 * n_rounds):
+        values, ends = shards.unpack_shard(table.filter(table["shard"].to_numpy() == number), 1)
+        assert len(ends) == pytest.approx(sharded.n_sequences / (4 * n_rounds), abs=64) and len(ends) < 500 + 64
+        sequences += [values[end - 70 : end, 0].tolist() for end in ends]
+    assert sorted(sequences) == [list(range(end - 70, end)) for end in range(n_rows) if end % 6000 >= 70 and end % 10]
+
+
+def test_one_worker_is_plain_adam(spark, tmp_path):
+    settings = replace(SMALL, features=("x",), series=(), dropout=0.0, n_workers=1)
     values = np.sin(np.arange(60.0))
     trained = fit_autoencoder(literal_table(spark, enumerate(values), "step long, x double"), str(tmp_path), settings)
 
@@ -136,7 +135,6 @@ def test_one_shard_is_plain_adam(spark, tmp_path):
 
 
 def test_neither_input_order_nor_the_averaging_tree_changes_training(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(shards, "_MIN_SHARD_SEQUENCES", 100)
     rows = features.model_inputs(spark, odd_dir)
     direct = fit_autoencoder(rows, str(tmp_path / "direct"), SMALL)
     reordered = fit_autoencoder(stage(rows.repartition(7).sortWithinPartitions("hour")), str(tmp_path / "other"), SMALL)
@@ -153,6 +151,9 @@ def test_the_standard_network_learns(spark, data_dir, output):
     assert curve[-1].train_loss < min(curve[0].train_loss, 0.9 * curve[0].baseline_loss)
     logged = RunLog(spark, f"{output}/runs").metrics("autoencoder_train-1:lstm_autoencoder").orderBy("step")
     assert [row.value for row in logged.collect()] == [row.train_loss for row in curve]
+    model = stored_registry(spark, output).load_autoencoder(version=1)
+    errors = model.errors(features.model_inputs(spark, data_dir), [])
+    assert errors.agg(F.avg("error")).first()[0] < 0.95 * curve[0].baseline_loss
 
 
 def test_training_resumes_after_its_last_finished_epoch(spark, odd_dir, output, monkeypatch):
@@ -173,6 +174,18 @@ def test_training_resumes_after_its_last_finished_epoch(spark, odd_dir, output,
     assert_same_rows(resumed.select(*METRICS).distinct(), recomputed.select(*METRICS))
 
 
+def test_training_resumes_within_an_epoch(spark, odd_dir, tmp_path, monkeypatch):
+    rows, settings = features.model_inputs(spark, odd_dir), replace(SMALL, epochs=2, n_workers=2, batches_per_round=1)
+    with monkeypatch.context() as patch:
+        all_rounds = counting(patch, training, "_run_round")
+        unbroken = fit_autoencoder(rows, str(tmp_path / "unbroken"), settings)
+    with interrupted(training, "_run_round", on_call=len(all_rounds)):
+        fit_autoencoder(rows, str(tmp_path / "stopped"), settings)
+    later_rounds = counting(monkeypatch, training, "_run_round")
+    assert fit_autoencoder(rows, str(tmp_path / "stopped"), settings).losses == unbroken.losses
+    assert len(all_rounds) >= 4 and len(later_rounds) == 1
+
+
 def test_saved_epochs_of_other_data_are_not_taken_up(spark, odd_dir, tmp_path, monkeypatch):
     rows, settings = features.model_inputs(spark, odd_dir), replace(SMALL, epochs=1)
     epochs_run = counting(monkeypatch, training, "_run_epoch")
@@ -181,11 +194,33 @@ def test_saved_epochs_of_other_data_are_not_taken_up(spark, odd_dir, tmp_path, m
     assert len(epochs_run) == 2
 
 
-def test_training_on_normal_sequences_scores_all(spark, odd_dir):
-    rows = features.model_inputs(spark, odd_dir).where("step >= 6")
-    result = jobs.autoencoder_train_normal_only(spark, odd_dir, settings=SMALL)
-    assert_same_rows(result.select(*features.LABELLED_KEYS), rows.select(*features.LABELLED_KEYS))
-    assert result.first().n_train == rows.where("anomaly = 0").count() < rows.count()
+@pytest.mark.parametrize(
+    ("job", "trained_on"),
+    [(jobs.autoencoder_train_normal_only, "anomaly = 0"), (jobs.autoencoder_train_evaluate, "true")],
+    ids=["normal", "all"],
+)
+def test_all_sequences_are_scored_and_those_trained_on_beat_zeros(spark, odd_dir, output, job, trained_on):
+    features.sliding_sequences(spark, odd_dir, output, Sequencing(SMALL.sequence_length))
+    sequences = spark.read.parquet(f"{output}/sequences")
+    result = job(spark, odd_dir, settings=replace(SMALL, batch_size=16, epochs=8))
+    assert_same_rows(result.select(*features.LABELLED_KEYS), sequences.select(*features.LABELLED_KEYS))
+    both = result.join(sequences.select("reading_id", "sequence", "mean_square"), "reading_id")
+    for row in both.collect():
+        sizes = np.abs(row.sequence)
+        assert np.mean(np.maximum(sizes - 1, 0) ** 2) <= row.error <= np.mean((sizes + 1) ** 2)
+    n_train, error, baseline = both.where(trained_on).agg(F.count("*"), F.avg("error"), F.avg("mean_square")).first()
+    assert error < 0.95 * baseline
+    if "n_train" in result.columns:
+        assert result.first().n_train == n_train < sequences.count()
+
+
+def test_fine_tuning_resumes_after_its_last_finished_epoch(spark, odd_dir, output, monkeypatch):
+    unbroken = jobs.autoencoder_fine_tune(spark, odd_dir, min_gain=-1)
+    with interrupted(training, "_run_epoch", on_call=3):
+        jobs.autoencoder_fine_tune(spark, odd_dir, output, min_gain=-1)
+    epochs_run = counting(monkeypatch, training, "_run_epoch")
+    assert_same_rows(jobs.autoencoder_fine_tune(spark, odd_dir, output, min_gain=-1), unbroken)
+    assert len(epochs_run) == 1
 
 
 def test_fine_tuning_stops_when_it_no_longer_pays_and_keeps_the_best(spark, data_dir, output):
@@ -202,18 +237,26 @@ def test_fine_tuning_stops_when_it_no_longer_pays_and_keeps_the_best(spark, data
     assert jobs.autoencoder_fine_tune(spark, data_dir, min_gain=0.9).count() == 1
 
 
-def test_search_tests_all_candidates_on_the_same_held_out_readings(spark, odd_dir, output):
+def test_search_trains_candidates_on_all_their_sequences_and_refits_the_best_on_all_rows(spark, odd_dir, output):
     candidates = settings_grid((3, 9), (4,), (0.001, 0.02), n_epochs=2)
     result = jobs.autoencoder_settings_search(spark, odd_dir, output, candidates).collect()
     (best,) = (row for row in result if row.is_best)
     assert len(result) == 4 and best.pr_auc == max(row.pr_auc for row in result)
-    assert {(row.n_train, row.n_points) for row in result} == {(best.n_train, best.n_points)}
-
-    model, rows = stored_registry(spark, output).load_autoencoder(version=1), features.model_inputs(spark, odd_dir)
-    errors = model.errors(rows, features.LABELLED_KEYS).join(rows.groupBy("turbine_id").count(), "turbine_id")
-    held_out = errors.where("step >= greatest(count * 7 div 10, 9)").agg(F.count("*"), F.avg("error")).first()
-    assert tuple(held_out) == pytest.approx((best.n_points, best.validation_error))
-    assert RunLog(spark, f"{output}/runs").metrics().count() == 4 * (2 + len(METRICS))
+    rows = features.model_inputs(spark, odd_dir)
+    lengths = [row["count"] for row in rows.groupBy("turbine_id").count().collect()]
+    for row in result:
+        assert row.n_train == sum(max(length * 7 // 10 - row.sequence_length, 0) for length in lengths)
+        assert row.n_points == sum(max(length - max(length * 7 // 10, 9), 0) for length in lengths)
+
+    sized = rows.join(rows.groupBy("turbine_id").count(), "turbine_id")
+    trial = fit_autoencoder(sized.where("step < count * 7 div 10"), f"{output}/trial", candidates[best.candidate])
+    held_out = trial.model.errors(sized, ["step", "count"]).where("step >= greatest(count * 7 div 10, 9)")
+    assert held_out.agg(F.avg("error")).first()[0] == pytest.approx(best.validation_error)
+    on_all_rows = fit_autoencoder(rows, f"{output}/refit", candidates[best.candidate]).model
+    registered = stored_registry(spark, output).load_autoencoder(version=best.model_version)
+    assert (registered.scaler, registered.cutoff) == (on_all_rows.scaler, pytest.approx(on_all_rows.cutoff))
+    assert RunLog(spark, f"{output}/runs").metrics().count() == 4 * (2 + len(METRICS)) + 2
+    assert {candidate.epochs for candidate in settings_grid()} == {TrainingSettings().epochs}
 
 
 @pytest.mark.parametrize(

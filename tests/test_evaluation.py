@@ -78,8 +78,11 @@ def test_binned_curves_are_short_exact_and_close(hard_points):
 @pytest.mark.parametrize("folder", ["odd_dir", "larger_data_dir"])
 def test_approximate_jobs_keep_their_error_bounds(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    estimates = evaluation.approx_ranking_metrics(spark, data_dir).drop("threshold")
-    assert_same_rows(estimates, evaluation.evaluation_report(spark, data_dir).select(estimates.columns), 0.002)
+    estimates = stage(evaluation.approx_ranking_metrics(spark, data_dir))
+    exact = evaluation.evaluation_report(spark, data_dir)
+    assert_same_rows(estimates.drop("threshold"), exact.select(estimates.drop("threshold").columns), 0.002)
+    reached = evaluation.precision_recall_curve(spark, data_dir).join(estimates, ["detector", "threshold"], "semi")
+    assert_same_rows(reached.selectExpr("detector", "f1 AS best_f1"), exact.select("detector", "best_f1"), 0.01)
 
     def assert_rank(values, estimate, quantile, error):
         assert (values < estimate).sum() <= (quantile + error) * len(values) + 1

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from galewatch.plans import evaluation, features, labels, quality, scoring, serving
+from galewatch.plans import evaluation, features, forest, labels, quality, scoring, serving
+from tests.event_log import executed_nodes
+from tests.making import counting
 
 
 def plan_of(rows):
@@ -26,9 +28,11 @@ def plan_of(rows):
     ],
     ids=lambda job: job.__name__,
 )
-def test_no_single_partition_no_product_and_no_row_by_row_python(spark, data_dir, job):
-    plan = plan_of(job(spark, data_dir))
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+def test_no_stage_has_a_product_row_by_row_python_or_all_rows_in_one_task(spark, data_dir, tmp_path, job):
+    nodes = executed_nodes(spark, tmp_path, lambda: job(spark, data_dir))
+    assert not [node for node in nodes if re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", node.text)]
+    into_one_task = [node for node in nodes if "Exchange SinglePartition" in node.text]
+    assert all(node.metrics["shuffle records written"] <= 64 for node in into_one_task)
 
 
 @pytest.mark.parametrize("job", [labels.rule_hit_counts, labels.anomaly_segments], ids=lambda job: job.__name__)
@@ -36,10 +40,17 @@ def test_short_series_are_shuffled_once(spark, data_dir, job):
     assert plan_of(job(spark, data_dir)).count("Exchange") == 1
 
 
-def test_a_long_series_is_shuffled_once_for_its_frames_and_its_steps(spark, data_dir):
-    rows = features.single_series_features(spark, data_dir)
-    rows.collect()
-    assert "ReusedExchange" in plan_of(rows)
+def test_a_long_series_is_read_twice_and_shuffled_once(spark, larger_data_dir, tmp_path):
+    nodes = executed_nodes(spark, tmp_path, lambda: features.single_series_features(spark, larger_data_dir))
+    scans = [node.metrics["number of output rows"] for node in nodes if re.match("FileScan.*date_time", node.text)]
+    assert len(scans) == 2
+    assert sum(node.metrics.get("shuffle records written", 0) for node in nodes) < 1.2 * scans[0]
+
+
+def test_the_forest_job_stages_its_scores_once(spark, data_dir, monkeypatch):
+    staged = counting(monkeypatch, type(spark.range(0)), "checkpoint")
+    forest.forest_train_evaluate(spark, data_dir)
+    assert sum({"step", "score"} <= set(rows.columns) for (rows,) in staged) == 1
 
 
 def test_unused_rolling_features_are_not_computed(spark, data_dir):

@@ -5,30 +5,40 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from galewatch.columns import MEASURES
 from galewatch.models import training
 from galewatch.models.training import TrainingSettings
 from galewatch.operators.evaluation import METRICS, evaluate
-from galewatch.operators.incremental import CURRENT_READINGS, feature_store, newer_readings
+from galewatch.operators.features import FeatureSettings
+from galewatch.operators.incremental import CURRENT_READINGS, ReadingHistory, as_history, feature_store, newer_readings
 from galewatch.plans import (
+    autoencoder,
     backfill,
     backfill_sql,
     batch_run,
     features,
+    features_sql,
+    forest,
     ingestion,
     ingestion_sql,
     registry,
     registry_sql,
+    scoring,
     serving_sql,
     streams,
     streams_sql,
 )
-from galewatch.sources.tables import read_feed, read_readings, read_table
+from galewatch.session import session_setting
+from galewatch.sources.tables import BATCH_BYTES_SETTING, read_feed, read_readings, read_table
 from galewatch.storage.batch_table import BatchTable
+from galewatch.storage.job_run import JobRun, job_run
 from galewatch.storage.keyed_table import KeyedTable
 from galewatch.storage.model_store import ModelStore, Registry
 from galewatch.storage.run_log import RunLog
 from galewatch.streaming.live import AnomalySegments
-from galewatch.streaming.revised import FeatureTableUpkeep
+from galewatch.streaming.replay import replay
+from galewatch.streaming.requests import RequestScoring
+from galewatch.streaming.revised import FeatureTableUpkeep, HourlyRuleCounts
 from tests.comparing import assert_same_rows, run_sql
 from tests.making import at, counting, interrupted, time_text, write_tables
 
@@ -37,7 +47,7 @@ from tests.making import at, counting, interrupted, time_text, write_tables
     ("job", "definition", "owner", "write", "on_call"),
     [
         (streams.stream_csv_ingest, streams_sql.CSV_LEDGER, BatchTable, "write", 6),
-        (streams.stream_labelled_features, streams_sql.CURRENT_FEATURES, BatchTable, "write", 4),
+        (streams.stream_labelled_features, streams_sql.CURRENT_FEATURES, ReadingHistory, "add", 2),
         (streams.stream_forest_alerts, streams_sql.FOREST_ALERTS, BatchTable, "write", 4),
         (streams.stream_anomaly_segments, streams_sql.CLOSED_SEGMENTS, BatchTable, "write", 5),
         (streams.stream_score_requests, serving_sql.SCORED_RECORDS, BatchTable, "write", 4),
@@ -53,6 +63,33 @@ def test_a_stream_stops_between_writing_and_committing(spark, odd_dir, output, j
     assert_same_rows(job(spark, odd_dir, output), run_sql(definition, odd_dir))
 
 
+def test_streamed_reconstruction_errors_survive_a_stop(spark, odd_dir, output):
+    with interrupted(BatchTable, "write", on_call=5, afterwards=True):
+        streams.stream_reconstruction_errors(spark, odd_dir, output)
+    resumed = streams.stream_reconstruction_errors(spark, odd_dir, output)
+    assert resumed.count() > 100
+    assert_same_rows(resumed, streams.stream_reconstruction_errors(spark, odd_dir))
+
+
+@pytest.mark.parametrize(("n_deliveries", "n_parts", "n_batches"), [(1, 1, 1), (None, 1, 3), (None, 20, 20)])
+def test_batches_follow_the_size_of_the_input(spark, data_dir, output, n_deliveries, n_parts, n_batches):
+    job = RequestScoring(spark, output, Registry.from_tables(spark, data_dir).load_forest())
+    n_bytes = Path(data_dir, "scoring_requests.parquet").stat().st_size
+    with session_setting(spark, BATCH_BYTES_SETTING, n_bytes // n_parts + 1):
+        replay(spark, data_dir, "scoring_requests", job, n_deliveries)
+    assert len(list(Path(output).glob("records/batch=*"))) == n_batches
+    assert_same_rows(job.records.read(), run_sql(serving_sql.SCORED_RECORDS, data_dir))
+
+
+def test_a_backlog_of_files_comes_in_bounded_batches(spark, data_dir, tmp_path, output):
+    job, landing = HourlyRuleCounts(spark, output), str(tmp_path / "landing")
+    read_table(spark, data_dir, "scada_readings").repartition(3).write.parquet(landing)
+    with session_setting(spark, BATCH_BYTES_SETTING, 1):
+        job.catch_up(read_feed(spark, landing, "scada_readings"))
+    assert len(list(Path(output).glob("table/commit=*"))) == 3
+    assert_same_rows(job.table.read(), run_sql(streams_sql.HOURLY_RULE_COUNTS, data_dir))
+
+
 def test_feature_upkeep_takes_readings_in_any_order(spark, data_dir, tmp_path, output):
     job, landing = FeatureTableUpkeep(spark, output), str(tmp_path / "landing")
     feed = read_table(spark, data_dir, "scada_readings").withColumn("lot", F.pmod(F.hash("reading_id"), F.lit(1000)))
@@ -100,32 +137,60 @@ def test_a_rerun_completes_an_upsert(spark, odd_dir, output):
     assert_same_rows(completed, run_sql(ingestion_sql.LATEST_READINGS, odd_dir))
 
 
-def test_a_refreshed_feature_table_equals_a_rebuild(spark, odd_dir, output):
-    with interrupted(KeyedTable, "merge"):
+@pytest.mark.parametrize(("owner", "write", "on_call"), [(KeyedTable, "merge", 1), (ReadingHistory, "add", 2)])
+def test_a_repeated_refresh_reports_the_same_changes(spark, odd_dir, output, owner, write, on_call):
+    with interrupted(owner, write, on_call, afterwards=True):
         features.refresh_feature_table(spark, odd_dir, output)
-    for expected_changes in ({"insert", "update", "delete"}, {"update"}):
+    written = []
+    for _ in range(2):
         changes = features.refresh_feature_table(spark, odd_dir, output)
-        assert {row.change for row in changes.collect()} == expected_changes
+        assert_same_rows(changes, run_sql(features_sql.FEATURE_TABLE_CHANGES, odd_dir))
         stored = feature_store(spark, f"{output}/current_features").read()
         assert_same_rows(stored, run_sql(streams_sql.CURRENT_FEATURES, odd_dir))
+        written.append(set(Path(output).rglob("*")))
+    assert {row.change for row in changes.collect()} == {"insert", "update", "delete"} and written[0] == written[1]
+
+
+def test_a_later_refresh_needs_only_its_own_arrivals(spark, odd_dir, tmp_path, output):
+    feed, is_last = read_table(spark, odd_dir, "scada_readings"), F.col("received_at") >= F.lit(at(500))
+    for name, part in (("first", ~is_last), ("last", is_last)):
+        feed.where(part).write.parquet(f"{tmp_path}/{name}/scada_readings.parquet")
+    with interrupted(KeyedTable, "merge"):
+        features.refresh_feature_table(spark, f"{tmp_path}/first", output)
+    assert not features.refresh_feature_table(spark, f"{tmp_path}/last", output, since=at(500)).isEmpty()
+    stored = feature_store(spark, f"{output}/current_features").read()
+    assert_same_rows(stored, run_sql(streams_sql.CURRENT_FEATURES, odd_dir))
 
 
-def test_a_resumed_backfill_writes_only_unfinished_months(spark, data_dir, output):
+def test_one_late_reading_opens_only_the_history_around_it(spark, output):
+    def readings(ids):
+        time = F.timestamp_seconds(F.col("id") * 3600).alias("timestamp")
+        measures = (F.lit(1.0).alias(name) for name in MEASURES)
+        return ids.select(F.col("id").alias("reading_id"), F.lit(1).cast("long").alias("turbine_id"), time, *measures)
+
+    history = ReadingHistory(spark, output)
+    history.add(readings(spark.range(24 * 1000)), 0)
+    nearby = history.around(as_history(readings(spark.range(24 * 500, 24 * 500 + 1))), 144, before=1)
+    assert nearby.count() == 13 * 24
+    opened = {Path(name).parents[1] for name in nearby.inputFiles()}
+    assert len(opened) == 1 and len(list(Path(output).glob("*/period=*"))) == 16
+
+
+def test_a_resumed_backfill_repeats_at_most_one_month(spark, data_dir, output, monkeypatch):
     def files_by_month():
         return {path.parent.name: path.name for path in Path(output).glob("monthly_scores/scores/*/*.parquet")}
 
-    with interrupted(backfill.MonthlyScores, "rewrite", on_call=2, afterwards=True):
+    with interrupted(backfill.MonthlyScores, "rewrite", on_call=3, afterwards=True):
         backfill.backfill_forest_scores(spark, data_dir, output)
-    before = files_by_month()
-    first_year = min(before)[: len("month_start=2021")]
+    before, features_built = files_by_month(), counting(monkeypatch, backfill, "feed_features")
     summary = backfill.backfill_forest_scores(spark, data_dir, output)
     assert_same_rows(summary, run_sql(backfill_sql.MONTHLY_SCORE_SUMMARY, data_dir))
     after = files_by_month()
-    assert {month for month in before if before[month] == after[month]} == {m for m in before if first_year in m}
+    assert [before[month] == after[month] for month in sorted(before)] == [True, True, False] and not features_built
 
     table, month = backfill.MonthlyScores(spark, f"{output}/monthly_scores"), summary.first().month_start
-    n_rows, forest = table.read().count(), Registry.from_tables(spark, data_dir).load_forest()
-    table.rewrite(features.feed_features(spark, data_dir), forest, [month])
+    n_rows, model = table.read().count(), Registry.from_tables(spark, data_dir).load_forest()
+    table.rewrite(features.feed_features(spark, data_dir), model, [month])
     assert table.read().count() == n_rows
     assert {name for name, _ in files_by_month().items() ^ after.items()} == {f"month_start={month}"}
 
@@ -166,5 +231,37 @@ def test_the_batch_run_repeats_no_finished_stage(spark, odd_dir, output, monkeyp
     assert RunLog(spark, f"{output}/runs").metrics().count() == 2 * len(METRICS) + settings.epochs
 
 
+def test_a_training_that_is_restarted_on_other_input_keeps_the_model_that_it_returns(spark, data_dir, odd_dir, output):
+    with interrupted(ModelStore, "register", afterwards=True):
+        forest.forest_train_score(spark, odd_dir, output)
+    derated = FeatureSettings(power_rows_back=3, rated_power_kw=2000.0)
+    scores = forest.forest_train_score(spark, data_dir, output, feature_settings=derated)
+    store = ModelStore(spark, f"{output}/models")
+    store.promote("forest", 2)
+    assert store.registry().load_forest().feature_settings == derated
+    rescored, compared = scoring.forest_score_readings(spark, data_dir, store.path), ["reading_id", "score", "flag"]
+    assert_same_rows(rescored.select(compared), scores.select(compared))
+
+
+def test_a_run_goes_on_only_with_the_same_inputs(spark, output):
+    ids = [JobRun(spark, output, "job", inputs).id for inputs in (["a"], ["a"], ["b"], ["a"])]
+    assert ids == ["job-1", "job-1", "job-2", "job-3"]
+
+
+def test_a_keyless_autoencoder_stays_keyless(spark, odd_dir, output):
+    settings = TrainingSettings(sequence_length=6, hidden_size=4, latent_size=2, epochs=1, series=())
+    rows = features.model_inputs(spark, odd_dir, series=())
+    with job_run(spark, output, "keyless") as run:
+        errors = autoencoder.train_autoencoder(run, rows, settings, FeatureSettings(), ["reading_id"]).errors
+    run.models.promote("autoencoder", 1)
+    assert_same_rows(scoring.reconstruction_errors(spark, odd_dir, run.models.path).select(errors.columns), errors)
+
+
+def test_the_batch_run_does_not_resume_onto_other_files(spark, odd_dir, empty_dir, output):
+    with interrupted(batch_run, "train_forest"):
+        batch_run.full_batch_run(spark, odd_dir, output)
+    assert batch_run.full_batch_run(spark, empty_dir, output).isEmpty()
+
+
 def test_the_batch_run_reports_nothing_without_files(spark, empty_dir):
     assert batch_run.full_batch_run(spark, empty_dir).isEmpty()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from galewatch.plans import registry, registry_sql, scoring, serving, streams, streams_sql
 from galewatch.session import session_setting
+from galewatch.storage import files
 from galewatch.storage.keyed_table import KeyedTable
 from galewatch.storage.model_store import (
     AUTOENCODER,
@@ -22,6 +23,7 @@ from galewatch.storage.workspace import (
     broadcast_if_small,
     literal_table,
     new_folder,
+    scratch,
     shared_folder,
     stage,
 )
@@ -59,6 +61,21 @@ def test_changes_do_not_pile_up(spark, output, monkeypatch):
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
+def test_a_small_change_does_not_rewrite_a_large_table(spark, output):
+    table = KeyedTable(spark, output, PAIRS, ["key"])
+    for n_rows in (20_000, 1):
+        table.merge(spark.range(0, n_rows, 1, 1).selectExpr("string(id) AS key", f"{n_rows} AS value"))
+        table.compact_if_outgrown()
+    assert len(list(Path(output).glob("*-snapshot-*"))) == 1 and table.read().where("value = 1").count() == 1
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch(spark) as keep:
+        (name,) = keep(spark.range(0, 3, 1, 1)).inputFiles()
+        assert files.exists(spark, name)
+    assert not files.exists(spark, name) and files.exists(spark, shared_folder(spark))
+
+
 def test_an_unfinished_commit_is_not_seen(spark, output):
     table = KeyedTable(spark, output, PAIRS, ["key"])
     table.merge_rows([("a", 1)])
