@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -137,7 +138,8 @@ def _seeds(rows: pa.RecordBatch, settings: PassageSettings) -> list[np.ndarray]:
         grams = shingles(words, length)
         positions = grams.positions()
         at = winnowed(grams, positions, window)
-        parts.append((grams.values[at].view(np.int64), ids[grams.owners()[at]], positions[at], np.full(len(at), length)))
+        seeds = grams.values[at].view(np.int64)
+        parts.append((seeds, ids[grams.owners()[at]], positions[at], np.full(len(at), length)))
     return [np.concatenate(column) for column in zip(*parts)]
 
 
@@ -206,23 +208,33 @@ def _first_places(texts: DataFrame, wanted: pd.Index, settings: PassageSettings)
 
 
 def _chained(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The chains that span at least a long seed, as flat lists of start, source start and length."""
-    span = F.max(F.col("start") + F.col("length")) - F.min("start")
+    """Per document and source, the ``chains`` that span at least a long seed, and the words within their reach."""
+    span, least_span = F.max(F.col("start") + F.col("length")) - F.min("start"), settings.long_seed_words
     listed = F.collect_set(F.struct(F.expr("source_start - start as shift"), "start", "length"))
     pairs = matches.groupBy("doc_id", "source_id").agg(F.sort_array(listed).alias("matches"), span.alias("span"))
 
     def chain(rows: pa.RecordBatch) -> Columns:
-        found = [
-            (row, [number for match in own for number in match])
-            for row, merged in enumerate(_merged_matches(rows["matches"]))
-            for own in chains(merged, settings.min_words)
-            if own[-1].end - own[0].start >= settings.long_seed_words
-        ]
-        ids = rows.select(["doc_id", "source_id"]).take(pa.array([row for row, _ in found], pa.int64()))
-        return [*ids.columns, [numbers for _, numbers in found]]
-
-    wide = pairs.where(F.col("span") >= settings.long_seed_words)
-    return map_slices(wide, chain, "doc_id bigint, source_id bigint, chain array<int>", sized_by="matches")
+        at, found, reaches = [], [], []
+        for row, merged in enumerate(_merged_matches(rows["matches"])):
+            own = [each for each in chains(merged, settings.min_words) if each[-1].end - each[0].start >= least_span]
+            if own:
+                at.append(row)
+                found.append(own)
+                reaches.append(_reach([match for each in own for match in each], settings.min_words))
+        return [*rows.select(["doc_id", "source_id"]).take(pa.array(at, pa.int64())).columns, found, reaches]
+
+    schema = "doc_id bigint, source_id bigint, chains array<array<array<int>>>, reach array<int>"
+    return map_slices(pairs.where(F.col("span") >= least_span), chain, schema, sized_by="matches")
+
+
+def _reach(matches: list[Match], margin: int) -> tuple[int, int, int, int]:
+    """The start and end in the text, and then in the source, of some matches and the room to extend them."""
+    return (
+        max(min(match.start for match in matches) - margin, 0),
+        max(match.end for match in matches) + margin,
+        max(min(match.source_start for match in matches) - margin, 0),
+        max(match.source_end for match in matches) + margin,
+    )
 
 
 def _merged_matches(lists: pa.ListArray) -> list[list[Match]]:
@@ -245,32 +257,34 @@ def _word_codes(texts: pa.Array) -> Columns:
 
 
 def _aligned(found: DataFrame, words: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Fetch the words that each chain covers on both sides, with room to extend it, and align them."""
+    """Fetch the words within reach of the chains from both sides, and align them."""
 
-    def around(side: int, name: str) -> dict[str, Column]:
-        start = F.greatest(F.col("chain")[side] - settings.min_words, F.lit(0))
-        end = F.element_at("chain", side - 3) + F.element_at("chain", -1) + settings.min_words
-        return {f"{name}_from": start, name: F.col("words").substr(start * _WORD_BYTES + 1, (end - start) * _WORD_BYTES)}
+    def within(start: Column, end: Column) -> Column:
+        return F.col("words").substr(start * _WORD_BYTES + 1, (end - start) * _WORD_BYTES)
 
-    with_text = found.join(words, "doc_id").withColumns(around(0, "text")).drop("words")
+    reach, n_columns = F.col("reach"), len(as_schema(PASSAGES))
+    with_text = found.join(words, "doc_id").withColumn("text", within(reach[0], reach[1])).drop("words")
     sources = words.select(F.col("doc_id").alias("source_id"), "words")
-    with_both = join_salted(with_text, sources, ["source_id"], ["doc_id"]).withColumns(around(1, "source"))
-    n_columns = len(as_schema(PASSAGES))
+    with_both = join_salted(with_text, sources, ["source_id"], ["doc_id"])
 
     def align(rows: pa.RecordBatch) -> Columns:
-        passages = [passage for row in rows.to_pylist() for passage in _passages(row, settings.min_words)]
+        pairs = (pair.as_py() for pair in rows.to_struct_array())
+        passages = [passage for pair in pairs for passage in _passages(pair, settings.min_words)]
         return list(map(list, zip(*passages))) or [[]] * n_columns
 
-    return map_slices(with_both.drop("words"), align, PASSAGES)
-
-
-def _passages(row: dict, min_words: int) -> list[tuple[int, ...]]:
-    here, there = row["text_from"], row["source_from"]
-    chain = list(map(Match._make, (np.reshape(row["chain"], (-1, 3)) - [here, there, 0]).tolist()))
-    text, source = (np.frombuffer(row[name], f"<u{_WORD_BYTES}").tolist() for name in ("text", "source"))
-    ids = row["doc_id"], row["text_hash"], row["source_id"]
-    return [
-        (*ids, here + start, here + end, there + source_start, there + source_end, n_edits)
-        for start, end, source_start, source_end, n_edits in align_chain(chain, text, source)
-        if end - start >= min_words
-    ]
+    return map_slices(with_both.withColumn("source", within(reach[2], reach[3])).drop("words"), align, PASSAGES)
+
+
+def _passages(pair: dict, min_words: int) -> Iterator[tuple[int, ...]]:
+    ids, (text_from, _, source_from, _) = (pair["doc_id"], pair["text_hash"], pair["source_id"]), pair["reach"]
+    text, source = (np.frombuffer(pair[name], f"<u{_WORD_BYTES}") for name in ("text", "source"))
+    for numbers in pair["chains"]:
+        here, text_to, there, source_to = _reach(list(map(Match._make, numbers)), min_words)
+        aligned = align_chain(
+            [Match(start - here, source_start - there, length) for start, source_start, length in numbers],
+            text[here - text_from : text_to - text_from].tolist(),
+            source[there - source_from : source_to - source_from].tolist(),
+        )
+        for start, end, source_start, source_end, n_edits in aligned:
+            if end - start >= min_words:
+                yield *ids, here + start, here + end, there + source_start, there + source_end, n_edits
