@@ -88,7 +88,7 @@ def embedding_classes(embeddings: DataFrame, settings: ForestSettings = ForestSe
         rows = keep(named.drop("embedding"))
         items = keep(distinct_items(rows, "vec_id"))
         vectors = keep(named.where("item is not null").drop("vec_id").dropDuplicates(["item"]))
-        groups = _leaves(vectors, settings, keep).groupBy("item").agg(F.collect_list("node").alias("groups"))
+        groups = _leaves(vectors, settings, keep).groupBy("item").agg(F.collect_set("node").alias("groups"))
         members = vectors.join(groups, "item").join(items.drop("first_id"), "item")
         linked = link_groups(keep(members.withColumn("n_values", F.size(vector))), compare, keep)
         classes = with_classes(rows, "vec_id", items, linked, keep)
@@ -96,21 +96,28 @@ def embedding_classes(embeddings: DataFrame, settings: ForestSettings = ForestSe
 
 
 def _leaves(vectors: DataFrame, settings: ForestSettings, keep: Stager) -> DataFrame:
-    """``item``, ``tree`` and ``node`` for every leaf that a vector reaches."""
+    """``item``, ``tree`` and ``node`` for every leaf that a vector reaches.
+
+    A tight crowd fills much the same leaf in every tree. Such leaves are named after their least item, which
+    merges them, so that the crowd is not compared once per tree.
+    """
     depth = settings.depth(vectors.count())
     deepest = depth + _EXTRA_ROUNDS * _EXTRA_LEVELS
     trees = F.sequence(F.lit(0), F.lit(settings.n_trees(deepest) - 1))
     roots = {"trees": trees, "nodes": F.transform(trees, lambda tree: F.xxhash64(tree, F.size("embedding")))}
     leaves = keep(_descend(vectors.withColumns(roots), range(depth), settings))
-    for level in range(depth, deepest, _EXTRA_LEVELS):
-        crowded = keep(leaves.groupBy("node").count().where(F.col("count") > _CROWDED * settings.leaf_size))
+    for level in range(depth, deepest + 1, _EXTRA_LEVELS):
+        sizes = leaves.groupBy("node").agg(F.count("*").alias("size"), F.min("item").alias("first"))
+        crowded = keep(sizes.where(F.col("size") > _CROWDED * settings.leaf_size).drop("size"))
         if crowded.isEmpty():
             break
         marked = join_lookup(leaves, crowded, ["node"], ["item"], "left")
-        places = marked.where("count > 0").groupBy("item").agg(F.collect_list(F.struct("tree", "node")).alias("at"))
+        if level == deepest:
+            return marked.select("item", "tree", F.coalesce("first", "node").alias("node"))
+        places = marked.dropna().groupBy("item").agg(F.collect_list(F.struct("tree", "node")).alias("at"))
         going_on = places.selectExpr("item", "at.tree trees", "at.node nodes").join(vectors, "item")
         deeper = _descend(going_on, range(level, level + _EXTRA_LEVELS), settings)
-        leaves = keep(marked.where("count is null").drop("count").union(deeper))
+        leaves = keep(marked.where("first is null").drop("first").union(deeper))
     return leaves
 
 
