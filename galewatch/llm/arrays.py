@@ -59,8 +59,9 @@ class Ragged(NamedTuple):
         return self.values[self.offsets[index] : self.offsets[index + 1]]
 
     def take(self, rows: np.ndarray) -> Ragged:
-        lengths = self.lengths[rows]
-        return Ragged.of_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
+        starts = self.offsets[rows]
+        lengths = self.offsets[1:][rows] - starts
+        return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
     def heads(self, lengths: np.ndarray) -> Ragged:
         """The first values of each row."""

@@ -65,4 +65,8 @@ def map_texts(
     """Per row, the ``kept`` columns and then those that ``compute`` derives from its text."""
     rows = docs.select(*dict.fromkeys([*kept, "text"]))
     result = StructType([*rows.select(*kept).schema, *as_schema(schema)])
-    return map_slices(rows, lambda batch: [*batch.select(kept).columns, *compute(batch["text"])], result, "text", n_bytes)
+
+    def extend(batch: pa.RecordBatch) -> Columns:
+        return [*batch.select(kept).columns, *compute(batch["text"])]
+
+    return map_slices(rows, extend, result, n_bytes=n_bytes)

@@ -7,7 +7,9 @@ with recursive split as (
     ) as words
     from documents
 ), numbered as materialized (from split),
-words as (select row_no, len(words) as n_words, unnest(words) as word, unnest(range(len(words))) as place from numbered),
+words as (
+    select row_no, len(words) as n_words, unnest(words) as word, unnest(range(len(words))) as place from numbered
+),
 shingles as (
     select distinct row_no, string_agg(word, ' ') over ahead as shingle
     from words

@@ -32,7 +32,7 @@ CHUNK_ITEMS_SETTING = "spark.galewatch.llm.chunkItems"
 _CHUNK_ITEMS = 1024
 _VALUES_PER_ITEM = 1024
 
-_TOKENS_AT_ONCE = 2048
+_CELLS_AT_ONCE = 2**22
 _TILE_LINKS = "group bigint, a bigint, b bigint, n_links bigint, is_settled boolean"
 
 
@@ -109,9 +109,9 @@ def overlaps(left: Ragged, right: Ragged, wanted: np.ndarray) -> np.ndarray:
     by_value = Ragged.of_lengths(holders, runs(values[order])[1])
     on_the_left = by_value.sums(holders < len(rows))
     common = np.flatnonzero((on_the_left > 0) & (on_the_left < by_value.lengths))
-    total = np.zeros((len(rows), len(columns)))
-    for start in range(0, len(common), _TOKENS_AT_ONCE):
-        part = by_value.take(common[start : start + _TOKENS_AT_ONCE])
+    total, step = np.zeros((len(rows), len(columns))), _CELLS_AT_ONCE // (len(rows) + len(columns))
+    for start in range(0, len(common), step):
+        part = by_value.take(common[start : start + step])
         has = np.zeros((len(rows) + len(columns), part.n_rows), np.float32)
         has[part.values, part.owners()] = 1
         total += has[: len(rows)] @ has[len(rows) :].T
@@ -121,10 +121,10 @@ def overlaps(left: Ragged, right: Ragged, wanted: np.ndarray) -> np.ndarray:
 
 def _large_groups(placed: DataFrame) -> DataFrame:
     """The groups of several chunks, with their ``first`` item and the chunks that open and settled members fill."""
-    chunk_items = int(placed.sparkSession.conf.get(CHUNK_ITEMS_SETTING, str(_CHUNK_ITEMS)))
-    load, is_settled = F.greatest(F.lit(_VALUES_PER_ITEM), "n_values"), F.col("is_settled")
+    room = int(placed.sparkSession.conf.get(CHUNK_ITEMS_SETTING, str(_CHUNK_ITEMS))) * _VALUES_PER_ITEM
+    load, is_settled = F.least(F.greatest(F.lit(_VALUES_PER_ITEM), "n_values"), F.lit(room)), F.col("is_settled")
     n_chunks = (
-        F.ceil(F.sum(load * among.cast("int")) / (chunk_items * _VALUES_PER_ITEM)).alias(name)
+        F.ceil(F.sum(load * among.cast("int")) / room).alias(name)
         for name, among in (("n_open", ~is_settled), ("n_settled", is_settled))
     )
     return placed.groupBy("group").agg(F.min("item").alias("first"), *n_chunks).where("n_open + n_settled > 1")

@@ -31,7 +31,8 @@ def prose(rng: random.Random, n_words: int) -> list[str]:
     def word() -> str:
         return "".join(rng.choice("bdklmnprstv") + rng.choice("aeiou") for _ in range(rng.randint(1, 3)))
 
-    return [(rng.choice(_COMMON) if rng.random() < 0.3 else word()) + rng.choice([""] * 12 + [",", "."]) for _ in range(n_words)]
+    endings = [""] * 12 + [",", "."]
+    return [(rng.choice(_COMMON) if rng.random() < 0.3 else word()) + rng.choice(endings) for _ in range(n_words)]
 
 
 def edited(rng: random.Random, words: Sequence[str], n_edits: int) -> list[str]:
@@ -79,7 +80,12 @@ def classes_by_hand(ids: Sequence[int | None], links: Sequence[Sequence[bool]])
 @contextmanager
 def as_if_large(spark: SparkSession, shard_records: int = 3000) -> Iterator[None]:
     """Make small input take the ways of a large one: no broadcasts, relayed shuffles, crowded keys and tiles."""
-    settings = {BROADCAST_ROWS_SETTING: 0, SHARD_RECORDS_SETTING: shard_records, FAN_OUT_SETTING: 4, CHUNK_ITEMS_SETTING: 16}
+    settings = {
+        BROADCAST_ROWS_SETTING: 0,
+        SHARD_RECORDS_SETTING: shard_records,
+        FAN_OUT_SETTING: 4,
+        CHUNK_ITEMS_SETTING: 16,
+    }
     with ExitStack() as stack:
         for name, value in settings.items():
             stack.enter_context(session_setting(spark, name, value))

@@ -46,7 +46,8 @@ def toxicity(spark):
 def quality(spark):
     rng = random.Random(0)
     texts = [" ".join(prose(rng, rng.randrange(10, 300))) if n % 4 else junk_text(rng) for n in range(200)]
-    return fit_quality(corpus(spark, list(enumerate(texts))), labels_of(spark, [(n, int(n % 4 > 0)) for n in range(200)]))
+    labels = [(n, int(n % 4 > 0)) for n in range(len(texts))]
+    return fit_quality(corpus(spark, list(enumerate(texts))), labels_of(spark, labels))
 
 
 def test_unseen_toxic_texts_are_told_from_clean_ones(spark, toxicity):

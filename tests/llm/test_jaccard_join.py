@@ -59,7 +59,7 @@ def test_other_shingles_and_thresholds(spark):
 
 def test_a_pair_right_on_the_threshold_links(spark):
     rows = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "p q r s t u"), (4, "p q r s t u v")]
-    assert {row.doc_id: row.component_id for row in jaccard_classes(corpus(spark, rows)).collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+    assert [row.component_id for row in sorted(jaccard_classes(corpus(spark, rows)).collect())] == [1, 1, 3, 4]
 
 
 def test_prefixes_grow_only_where_that_saves_candidates():

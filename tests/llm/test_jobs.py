@@ -46,7 +46,8 @@ def test_the_language_model_beats_unigrams_on_texts_it_has_not_seen(spark, data_
 
 @pytest.mark.parametrize("job, label", [(jobs.toxicity_scores, "toxic"), (jobs.quality_scores, "quality")])
 def test_held_out_accuracy_in_both_classes(spark, larger_data_dir, job, label):
-    judged = job(spark, larger_data_dir).where("held_out").join(read_corpus_table(spark, larger_data_dir, "labels"), "doc_id")
+    labels = read_corpus_table(spark, larger_data_dir, "labels")
+    judged = job(spark, larger_data_dir).where("held_out").join(labels, "doc_id")
     predicted = dict(judged.groupBy(label).avg("predicted").collect())
     assert predicted[0] < 0.02 and predicted[1] > 0.95
 

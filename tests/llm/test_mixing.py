@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from galewatch.llm.mixing import MixSettings, mix_sources, plan_mix, weights_by_name, weights_in_turn
 from tests.comparing import assert_same_rows
+from tests.event_log import executed_nodes
 from tests.llm.making import as_if_large, corpus, odd_documents, prose, words_of
 
 WEIGHTS = weights_in_turn((5, 2, 1))
@@ -53,13 +55,14 @@ def test_reruns_agree_however_the_rows_are_laid_out(spark):
         assert_same_rows(plan_mix(docs.repartition(5), WEIGHTS), plan)
 
 
-def test_the_mix_holds_what_the_plan_takes_and_needs_no_python(spark):
+def test_the_mix_holds_what_the_plan_takes_and_needs_no_python(spark, tmp_path):
     docs = mixed_corpus(spark)
     mix = mix_sources(docs, WEIGHTS)
     planned = Counter((row.doc_id, row.size) for row in plan_mix(docs, WEIGHTS).collect() for _ in range(row.repeats))
     assert mix.columns == docs.columns
     assert Counter((row.doc_id, len(words_of(row.text))) for row in mix.collect()) == planned
-    assert not any(word in mix._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow", "Pandas"))
+    nodes = executed_nodes(spark, tmp_path, lambda: mix_sources(docs, WEIGHTS))
+    assert nodes and not [node for node in nodes if re.search("Python|Arrow|Pandas", node.text)]
 
 
 def test_chances_follow_the_quality(spark):

@@ -10,7 +10,8 @@ from tests.llm.making import as_if_large, classes_by_hand
 
 def embeddings(spark, rows, kind="float"):
     clashing = [(*row, "item", "node", "kept") for row in rows]
-    return literal_table(spark, clashing, f"vec_id bigint, embedding array<{kind}>, item string, node string, kept string")
+    schema = f"vec_id bigint, embedding array<{kind}>, item string, node string, kept string"
+    return literal_table(spark, clashing, schema)
 
 
 def turned(rng, vectors, cosine):
@@ -49,7 +50,7 @@ def test_crowds_keep_all_their_links_and_count_each_once(spark):
 
 
 def test_odd_vectors(spark):
-    alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 0.0]]
+    alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2 + [[1.0, 2.0, 0.0]]
     linked = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e200, 2e200]), (22, [1e-200, 2e-200]), (None, [1.0, 2.1])]
     expected = [(n, 0, n, True) for n in range(len(alone))] + [(n, 4, 20, n == 20) for n, _ in linked]
     found = embedding_classes(embeddings(spark, [*enumerate(alone), *linked], "double"))

@@ -9,7 +9,8 @@ from galewatch.llm.chaining import Match, Passage, align_chain, chain_scores, ch
 from galewatch.llm.substrings import find_passages, mark_repeats, remove_repeats
 from tests.llm.making import as_if_large, corpus, odd_documents, prose, words_of
 
-MATCHES = st.lists(st.builds(Match, st.integers(0, 150), st.integers(0, 150), st.integers(1, 12)), min_size=1).map(sorted)
+STARTS = st.integers(0, 150)
+MATCHES = st.lists(st.builds(Match, STARTS, STARTS, st.integers(1, 12)), min_size=1).map(sorted)
 
 
 def unique_words(name, n_words):
@@ -63,7 +64,7 @@ def test_passages_with_edits_are_found_with_their_ends(spark):
     rng, rows = random.Random(1), []
     for n in range(20):
         passage = prose(rng, 90)
-        fuzzy = [*passage[:18], "changed", *passage[19:40], *passage[42:60], "added", *passage[60:83], "x", *passage[84:]]
+        fuzzy = [*passage[:18], "y", *passage[19:40], *passage[42:60], "z", *passage[60:83], "x", *passage[84:]]
         rows.append((n, " ".join(unique_words(f"a{n}", 30) + passage)))
         rows.append((100 + n, " ".join(unique_words(f"b{n}", 7) + fuzzy + unique_words(f"c{n}", 40)).upper()))
     found = sorted(find_passages(corpus(spark, rows)).drop("text_hash").collect())

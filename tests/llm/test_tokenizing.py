@@ -72,7 +72,8 @@ def test_decoding_broken_sequences(spark, name):
     vocabulary, library = tokenizers(name)
     half_a_character = library.encode("漢").ids[:1]
     rows = [(0, None), (1, []), (2, [70, None, -1, 10**6, 71]), (3, half_a_character)]
-    texts = [row.decoded for row in decode(literal_table(spark, rows, "doc_id int, ids array<int>"), vocabulary).collect()]
+    encoded = literal_table(spark, rows, "doc_id int, ids array<int>")
+    texts = [row.decoded for row in decode(encoded, vocabulary).collect()]
     assert texts == ["", "", library.decode([70, 71]), library.decode(half_a_character)]
 
 
