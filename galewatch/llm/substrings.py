@@ -6,42 +6,36 @@
    million matches, and not a million squared.
 3. The matches between a document and a source are chained in order, with a cost for gaps.
 4. Chains are aligned word by word, which verifies them and finds their exact ends.
+5. A seed's first occurrence may be a mere fragment of a passage that repeats in full elsewhere. Around long
+   matches, every stretch of passage length that is still uncovered therefore becomes a seed of a second round.
+   After it, no exact repeat is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from galewatch.llm.arrays import Ragged, ranges, runs
-from galewatch.llm.batches import LARGE_SLICE_BYTES, Columns, map_slices, map_texts
+from galewatch.llm.arrays import Ragged, offsets_of
+from galewatch.llm.batches import Columns, map_slices, map_texts
 from galewatch.llm.chaining import Match, align_chain, chains
 from galewatch.llm.corpus import ORIGINAL, unwrapped, wrapped
-from galewatch.llm.shards import shard_records
-from galewatch.llm.words import Words, sequence_hashes, shingles
+from galewatch.llm.seeds import SEEDS, WORD_BYTES, as_seeds, seed_matches, window_matches, windows_of, word_codes
+from galewatch.llm.words import Words
 from galewatch.operators.lookups import join_lookup, join_salted
-from galewatch.storage.workspace import Stager, as_schema, scratch, stage_table, task_count
+from galewatch.storage.workspace import as_schema, scratch, stage_table
 
 PASSAGES = (
     "doc_id bigint, text_hash bigint, source_id bigint, "
     "start_word int, end_word int, source_start_word int, source_end_word int, n_edits int"
 )
 
-# A seed is crowded once slices have seen it repeat so often that it would fill this part of a task. The first
-# occurrences of the most crowded seeds are broadcast, and their other occurrences are spread over all tasks.
-_CROWDING_SHARE = 0.001
-_MAX_CROWDED_SEEDS = 200_000
-_SEEDS = "seed bigint, doc_id bigint, start int, length int"
-_WORD_BYTES = 4
-
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -67,17 +61,24 @@ class PassageSettings:
 def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """``PASSAGES``: one row per stretch of a text that repeats one in a document with a lower id, its source.
 
-    Over three quarters of a passage's alignment are matches. Words lie between white space, have A to Z
-    lowered and are counted from 0; ends are exclusive. Rows with the same id are one document and never each
-    other's source, and ``text_hash`` tells their texts apart. Rows without an id take no part.
+    Passages may overlap. Together they cover every exact repeat of ``min_words``, and over three quarters of
+    each one's alignment are matches. Words lie between white space, have A to Z lowered and are counted from
+    0; ends are exclusive. Rows with the same id are one document and never each other's source, and
+    ``text_hash`` tells their texts apart. Rows without an id take no part.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     with scratch(docs.sparkSession) as keep:
-        found = keep(_chained(_matches(texts, settings, keep), settings))
+        found = keep(_chained(seed_matches(texts, settings.seed_shapes, keep), settings))
         involved = keep(found.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
         hashed = join_lookup(texts, involved, ["doc_id"], ["text"], "semi").withColumn("text_hash", F.xxhash64("text"))
-        words = map_texts(hashed, _word_codes, "words binary", kept=("doc_id", "text_hash"))
-        return stage_table(_aligned(found, keep(words.dropDuplicates(["doc_id", "text_hash"])), settings).distinct())
+        words = map_texts(hashed, word_codes, "words binary", kept=("doc_id", "text_hash"))
+        words = keep(words.dropDuplicates(["doc_id", "text_hash"]))
+        passages = keep(_aligned(found, words, settings))
+        uncovered = keep(_uncovered_windows(found, passages, words, settings))
+        found_later = keep(_chained(window_matches(uncovered, words, settings.min_words, keep), settings))
+        if not found_later.isEmpty():
+            passages = passages.union(_aligned(found_later, words, settings))
+        return stage_table(passages.distinct())
 
 
 def mark_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -128,85 +129,6 @@ def _without(text: bytes, starts: np.ndarray, spans: list[dict[str, int]]) -> tu
     return b"".join([*pieces, text[from_byte:]]), removed
 
 
-def _seeds(rows: pa.RecordBatch, settings: PassageSettings) -> list[np.ndarray]:
-    """The columns seed, doc_id, start and length. Repeated rows of a slice give them once."""
-    words, ids = Words.between_spaces(rows["text"]).hashes(), rows["doc_id"].to_numpy()
-    is_repeat = pd.MultiIndex.from_arrays([ids, sequence_hashes(words)]).duplicated()
-    firsts = np.flatnonzero(~is_repeat)
-    words, ids, parts = words.take(firsts), ids[firsts], []
-    for length, window in settings.seed_shapes:
-        grams = shingles(words, length)
-        positions = grams.positions()
-        at = winnowed(grams, positions, window)
-        seeds = grams.values[at].view(np.int64)
-        parts.append((seeds, ids[grams.owners()[at]], positions[at], np.full(len(at), length)))
-    return [np.concatenate(column) for column in zip(*parts)]
-
-
-def winnowed(grams: Ragged, positions: np.ndarray, window: int) -> np.ndarray:
-    """The indices of the least hash in every ``window`` consecutive ones of a row (Schleimer et al., 2003).
-
-    The low bits of a hash give way to its position modulo the window. They then say where a minimum lies, and
-    settle ties so that a run of one word yields only a seed per window.
-    """
-    phases, bits = positions % window, window.bit_length()
-    least, covered = grams.values >> bits << bits | phases.view(np.uint64), 1
-    while covered < window:
-        step = min(covered, window - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    firsts = ranges(grams.offsets[:-1], np.maximum(grams.lengths - window + 1, 0))
-    ahead = (least[firsts].view(np.int64) & (2**bits - 1)) - phases[firsts]
-    chosen = firsts + ahead + window * (ahead < 0)
-    return chosen[runs(chosen)[0]]
-
-
-def _matches(texts: DataFrame, settings: PassageSettings, keep: Stager) -> DataFrame:
-    """Each occurrence of a seed that another document had first, with its place there."""
-    seeds = map_slices(texts, partial(_seeds, settings=settings), _SEEDS)
-    crowded, n_seeds = _crowded_seeds(texts, settings, keep)
-    firsts = keep(_first_places(texts, crowded, settings))
-    salted = seeds.join(F.broadcast(firsts), "seed", "left").withColumn("salt", F.expr("nvl2(first, doc_id, 0)"))
-    n_tasks = max(task_count(texts.sparkSession), n_seeds // shard_records(texts.sparkSession))
-    in_order = Window.partitionBy("seed", "salt").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
-    joined = salted.repartition(n_tasks, "seed", "salt").select(
-        "doc_id",
-        F.coalesce("first.source_id", F.first("doc_id").over(in_order)).alias("source_id"),
-        "start",
-        F.coalesce("first.source_start", F.first("start").over(in_order)).alias("source_start"),
-        "length",
-    )
-    return joined.where("source_id < doc_id")
-
-
-def _crowded_seeds(texts: DataFrame, settings: PassageSettings, keep: Stager) -> tuple[pd.Index, int]:
-    """The most crowded seeds, and the number of all occurrences of seeds."""
-
-    def count(rows: pa.RecordBatch) -> Columns:
-        seeds, repeats = np.unique(_seeds(rows, settings)[0], return_counts=True)
-        return [[None, *seeds[repeats > 1].tolist()], np.append(repeats.sum(), repeats[repeats > 1])]
-
-    per_slice = map_slices(texts, count, "seed bigint, repeats bigint", n_bytes=LARGE_SLICE_BYTES)
-    summed = per_slice.groupBy("seed").agg(F.sum("repeats").alias("repeats"))
-    is_total, is_crowded = F.isnull("seed"), F.col("repeats") >= _CROWDING_SHARE * shard_records(texts.sparkSession)
-    counts = keep(summed.where(is_total | is_crowded))
-    crowded = counts.where(~is_total).orderBy(F.desc("repeats"), "seed").limit(_MAX_CROWDED_SEEDS)
-    return pd.Index(crowded.toArrow()["seed"].to_numpy()), counts.where(is_total).agg(F.sum("repeats")).first()[0] or 0
-
-
-def _first_places(texts: DataFrame, wanted: pd.Index, settings: PassageSettings) -> DataFrame:
-    """The ``first`` occurrence of each wanted ``seed``. A slice offers only its own first."""
-
-    def first_in_slice(rows: pa.RecordBatch) -> Columns:
-        columns = _seeds(rows, settings)
-        at = np.flatnonzero(wanted.get_indexer(columns[0]) >= 0)
-        at = at[np.lexsort([column[at] for column in reversed(columns)])]
-        return [column[at[runs(columns[0][at])[0]]] for column in columns]
-
-    offered = map_slices(texts.where(F.lit(len(wanted) > 0)), first_in_slice, _SEEDS, n_bytes=LARGE_SLICE_BYTES)
-    place = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
-    return offered.groupBy("seed").agg(F.min(place).alias("first"))
-
-
 def _chained(matches: DataFrame, settings: PassageSettings) -> DataFrame:
     """Per document and source, the ``chains`` that span at least a long seed, and the words within their reach."""
     span, least_span = F.max(F.col("start") + F.col("length")) - F.min("start"), settings.long_seed_words
@@ -251,16 +173,36 @@ def _merged_matches(lists: pa.ListArray) -> list[list[Match]]:
     return [merged[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
-def _word_codes(texts: pa.Array) -> Columns:
-    words = Words.between_spaces(texts).hashes()
-    return [Ragged(words.values.astype(f"<u{_WORD_BYTES}"), words.offsets).to_binary()]
+def _uncovered_windows(found: DataFrame, passages: DataFrame, words: DataFrame, settings: PassageSettings) -> DataFrame:
+    """As seeds, the windows of passage length that could hold a matched long seed and are not wholly in passages."""
+    width, least = settings.min_words, settings.long_seed_words
+    long_matches = F.filter(F.flatten("chains"), lambda match: match[2] >= least)
+    matched = found.groupBy("doc_id").agg(F.flatten(F.collect_list(long_matches)).alias("matches"))
+    spans = passages.groupBy("doc_id", "text_hash").agg(F.collect_set(F.array("start_word", "end_word")).alias("spans"))
+
+    def uncovered(rows: pa.RecordBatch) -> Columns:
+        windows = windows_of(rows["words"], width)
+        is_open = Ragged(np.zeros(len(windows.values), bool), windows.offsets)
+        for row, (matches, own_spans) in enumerate(zip(rows["matches"].to_pylist(), rows["spans"].to_pylist())):
+            flags = is_open.row(row)
+            for start, _, length in matches:
+                flags[max(start + least - width, 0) : start + length - least + 1] = True
+            is_left = np.ones(len(flags) + width - 1, bool)
+            for start, end in own_spans or ():
+                is_left[start:end] = False
+            n_left = offsets_of(is_left)
+            flags &= n_left[width:] > n_left[:-width]
+        return as_seeds(rows, windows, is_open.values, width)
+
+    described = words.join(matched, "doc_id").join(spans, ["doc_id", "text_hash"], "left")
+    return map_slices(described, uncovered, SEEDS, sized_by="words")
 
 
 def _aligned(found: DataFrame, words: DataFrame, settings: PassageSettings) -> DataFrame:
     """Fetch the words within reach of the chains from both sides, and align them."""
 
     def within(start: Column, end: Column) -> Column:
-        return F.col("words").substr(start * _WORD_BYTES + 1, (end - start) * _WORD_BYTES)
+        return F.col("words").substr(start * WORD_BYTES + 1, (end - start) * WORD_BYTES)
 
     reach, n_columns = F.col("reach"), len(as_schema(PASSAGES))
     with_text = found.join(words, "doc_id").withColumn("text", within(reach[0], reach[1])).drop("words")
@@ -277,7 +219,7 @@ def _aligned(found: DataFrame, words: DataFrame, settings: PassageSettings) -> D
 
 def _passages(pair: dict, min_words: int) -> Iterator[tuple[int, ...]]:
     ids, (text_from, _, source_from, _) = (pair["doc_id"], pair["text_hash"], pair["source_id"]), pair["reach"]
-    text, source = (np.frombuffer(pair[name], f"<u{_WORD_BYTES}") for name in ("text", "source"))
+    text, source = (np.frombuffer(pair[name], f"<u{WORD_BYTES}") for name in ("text", "source"))
     for numbers in pair["chains"]:
         here, text_to, there, source_to = _reach(list(map(Match._make, numbers)), min_words)
         aligned = align_chain(

@@ -44,9 +44,14 @@ def test_the_language_model_beats_unigrams_on_texts_it_has_not_seen(spark, data_
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
-@pytest.mark.parametrize("job, label", [(jobs.toxicity_scores, "toxic"), (jobs.quality_scores, "quality")])
-def test_held_out_accuracy_in_both_classes(spark, larger_data_dir, job, label):
-    labels = read_corpus_table(spark, larger_data_dir, "labels")
+@pytest.mark.parametrize(
+    ("job", "label", "judgeable"),
+    # Junk can keep the toxic label of the text that it was made from without keeping any of its toxic words.
+    [(jobs.toxicity_scores, "toxic", "toxic = 0 or quality = 1"), (jobs.quality_scores, "quality", "true")],
+    ids=["toxicity", "quality"],
+)
+def test_held_out_accuracy_in_both_classes(spark, larger_data_dir, job, label, judgeable):
+    labels = read_corpus_table(spark, larger_data_dir, "labels").where(judgeable)
     judged = job(spark, larger_data_dir).where("held_out").join(labels, "doc_id")
     predicted = dict(judged.groupBy(label).avg("predicted").collect())
     assert predicted[0] < 0.02 and predicted[1] > 0.95

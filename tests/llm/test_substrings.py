@@ -47,6 +47,7 @@ def test_exact_repeats_are_cut_as_a_search_of_all_windows_would(spark, is_large)
     for n in range(120):
         first, second = rng.sample(passages, 2)
         texts.append(unique_words(f"a{n}", n % 9) + first + unique_words(f"b{n}", 70) + second + unique_words(n, n % 4))
+    texts += [["again"] * n_words for n_words in (30, 45, 70, 55, 140)]
     texts += [texts[3]] * 5 + [prose(rng, 300) for _ in range(10)]
     seen, expected = set(), []
     for words in texts:
@@ -71,9 +72,9 @@ def test_passages_with_edits_are_found_with_their_ends(spark):
     assert found == [(100 + n, n, 7, 96, 30, 120, 5) for n in range(20)]
 
 
-def test_a_passage_made_of_lines_that_came_earlier_elsewhere_is_found(spark):
+def test_a_passage_whose_fragments_all_came_earlier_elsewhere_is_found(spark):
     passage = prose(random.Random(2), 60)
-    rows = [(start, " ".join(passage[start : start + 24])) for start in range(0, 40, 2)]
+    rows = [(start, " ".join(passage[start : start + 45])) for start in range(0, 20, 2)]
     docs = corpus(spark, [*rows, (100, " ".join(passage)), (101, "  Él said\n" + " ".join(passage) + "\n\tand left. ")])
     cut = mark_repeats(docs).where("removed_words > 0").collect()
     assert cut == [(101, "  Él said\nand left. ", 64, 60, [100])]
