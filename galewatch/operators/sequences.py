@@ -18,12 +18,14 @@ from pyspark.sql.types import StructType
 
 from galewatch.columns import BY_TURBINE
 from galewatch.operators.steps import CHUNK, in_chunks
-from galewatch.storage.workspace import as_schema, task_count
+from galewatch.storage.workspace import as_schema, scanned_bytes, task_count
 
 # Eight hours of readings at the usual cadence.
 SEQUENCE_LENGTH = 48
 
 _CHUNK_ROWS = 512
+# About a million readings, whose sequences keep a task busy for some minutes.
+_STORED_BYTES_PER_TASK = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,8 @@ def map_sequences(
 def _chunked(rows: DataFrame, sequencing: Sequencing) -> GroupedData:
     keys = [*sequencing.series, CHUNK]
     chunked = in_chunks(rows, sequencing.history, _CHUNK_ROWS)
-    return chunked.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+    n_tasks = max(task_count(rows.sparkSession), scanned_bytes(rows) // _STORED_BYTES_PER_TASK)
+    return chunked.repartition(n_tasks, *keys).groupBy(*keys)
 
 
 def _to_arrow(values: np.ndarray) -> pa.Array:

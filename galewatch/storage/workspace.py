@@ -132,6 +132,15 @@ def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the largest file scan behind ``rows``, which Spark knows without running anything."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    relations = (scan.relation() for scan in scans)
+    sizes = (each.sizeInBytes() for each in relations if each.getClass().getSimpleName() == "HadoopFsRelation")
+    return max(sizes, default=0)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that costs far more CPU than its bytes suggest, and must not be coalesced.
 

@@ -1,6 +1,7 @@
 """Properties of physical plans that decide whether a job still works on far more data."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -53,6 +54,12 @@ def test_the_forest_job_stages_its_scores_once(spark, data_dir, monkeypatch):
     assert sum({"step", "score"} <= set(rows.columns) for (rows,) in staged) == 1
 
 
+def test_tasks_for_sequences_grow_with_the_input(spark, larger_data_dir, monkeypatch):
+    n_bytes = Path(larger_data_dir, "scada_readings.parquet").stat().st_size
+    monkeypatch.setattr("galewatch.operators.sequences._STORED_BYTES_PER_TASK", n_bytes // 777)
+    assert re.search(r"_chunk#\w+, 777\)", plan_of(scoring.reconstruction_errors(spark, larger_data_dir)))
+
+
 def test_unused_rolling_features_are_not_computed(spark, data_dir):
     assert not re.search(r"stddev|sum\(wind_speed", plan_of(labels.rule_hit_counts(spark, data_dir)))
 
