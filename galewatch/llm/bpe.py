@@ -15,9 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from galewatch.llm.arrays import Ragged, ranges
+from galewatch.llm.arrays import Ragged, ranges, split_by
 from galewatch.llm.batches import Columns, map_slices, map_texts
-from galewatch.llm.shards import split_by
 from galewatch.llm.vocabulary import NO_MERGE, Vocabulary
 
 _SLICE_BYTES = 4 * 2**20

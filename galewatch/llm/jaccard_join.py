@@ -19,7 +19,7 @@ from galewatch.llm.batches import Columns
 from galewatch.llm.corpus import ORIGINAL, unwrapped, wrapped
 from galewatch.llm.linking import overlaps
 from galewatch.llm.set_join import RankedSets, Threshold, join_sets
-from galewatch.llm.words import Words, sequence_hashes, shingles
+from galewatch.llm.words import shingle_sets
 from galewatch.operators.lookups import join_lookup
 from galewatch.storage.workspace import stage_table
 
@@ -75,15 +75,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return unwrapped(kept, docs.columns)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Ragged:
-    """The distinct shingles of each text, as hashes."""
-    words = Words.between_spaces(texts).hashes()
-    full = shingles(words, width)
-    is_short = (words.lengths > 0) & (words.lengths < width)
-    whole = sequence_hashes(words.take(np.flatnonzero(is_short)))
-    return Ragged.of_lengths(np.insert(full.values, full.offsets[:-1][is_short], whole), full.lengths + is_short).sets()
-
-
 def choose_matches(sets: RankedSets) -> np.ndarray:
     """For each set, the number of matches at which filtering and verifying are expected to cost least.
 

@@ -17,10 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galewatch.llm.arrays import Ragged, mix
+from galewatch.llm.arrays import Ragged, mix, split_by
 from galewatch.llm.batches import Columns, map_slices
 from galewatch.llm.linking import distinct_items, link_groups, with_classes
-from galewatch.llm.shards import split_by
 from galewatch.operators.lookups import join_lookup
 from galewatch.storage.workspace import Stager, scratch
 

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from galewatch.llm.arrays import mix, runs
+from galewatch.llm.arrays import mix, runs, split_by
 from galewatch.llm.batches import Columns, as_batch
 from galewatch.storage.workspace import as_schema
 
@@ -94,13 +94,6 @@ class Sharding:
         return [list(parts), [pack([column[rows] for column in records]) for rows in parts.values()]]
 
 
-def split_by(labels: np.ndarray) -> dict[int, np.ndarray]:
-    """The indices of each label, ascending."""
-    order = np.argsort(labels, kind="stable")
-    starts, _ = runs(labels[order])
-    return dict(zip(labels[order[starts]].tolist(), np.split(order, starts[1:])))
-
-
 def pack(records: Sequence[np.ndarray]) -> bytes:
     """Compress columns of 64-bit integers: runs are folded, and each byte position is compressed on its own."""
     header, planes = [len(records)], []

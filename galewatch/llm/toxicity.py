@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from galewatch.llm.arrays import Ragged, mix, offsets_of
 from galewatch.llm.batches import LARGE_SLICE_BYTES, Columns, map_slices, map_texts
 from galewatch.llm.corpus import MAX_EXAMPLES, labelled_texts
-from galewatch.llm.jaccard_join import shingle_sets
 from galewatch.llm.segments import maximal_segments
-from galewatch.llm.words import Words
+from galewatch.llm.words import Words, shingle_sets
 from galewatch.storage.workspace import Stager, scratch
 
 SCORES = (

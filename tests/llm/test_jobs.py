@@ -66,7 +66,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
     given, good, distinct, cut, mixed, encoded = (table.collect() for table in tables)
     assert set(distinct) < set(good) < set(given) and len(distinct) > 0.6 * len(given)
-    assert sum(passage in row.text for row in distinct) > 1 == sum(passage in row.text for row in cut)
+    before, after = (sum(passage in " ".join(row.text.split()) for row in table) for table in (distinct, cut))
+    assert before > 1 and after == 1
     sizes = [sum(len(words_of(row.text)) for row in table) for table in (cut, mixed)]
     assert set(mixed) <= set(cut) and sizes[1] > 1.2 * sizes[0]
     assert sorted((row.doc_id for row in encoded), key=repr) == sorted((row.doc_id for row in mixed), key=repr)
