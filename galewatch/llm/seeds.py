@@ -15,7 +15,7 @@ from galewatch.llm.arrays import Ragged, mix, ranges, runs
 from galewatch.llm.batches import LARGE_SLICE_BYTES, Columns, map_slices
 from galewatch.llm.shards import shard_records
 from galewatch.llm.words import Words, sequence_hashes, shingles
-from galewatch.operators.lookups import join_lookup
+from galewatch.operators.lookups import join_salted
 from galewatch.storage.workspace import Stager, task_count
 
 # For each kind of seed, its words and the window of consecutive seeds from which one is chosen.
@@ -28,8 +28,10 @@ WORD_BYTES = 4
 # occurrences of the most crowded seeds are broadcast, and their other occurrences are spread over all tasks.
 _CROWDING_SHARE = 0.001
 _MAX_CROWDED_SEEDS = 200_000
-# A bit set of fixed size spares the second round most windows. When it fills up, it only spares fewer.
-_FILTER_BYTES = 2**23
+# A Bloom filter with this many cells keeps unwanted windows from a shuffle. When it fills up, it keeps fewer.
+_FILTER_CELLS = 2**21
+# A seed's cell is chosen by its lowest bits, and its bits in that cell by six bits each from these on.
+_FILTER_SHIFTS = (32, 40, 48)
 
 
 def _seeds(rows: pa.RecordBatch, shapes: Shapes) -> list[np.ndarray]:
@@ -116,18 +118,19 @@ def _firsts(seeds: DataFrame) -> DataFrame:
 
 def window_matches(wanted: DataFrame, words: DataFrame, width: int, keep: Stager) -> DataFrame:
     """``seed_matches`` for the ``wanted`` seeds of ``width`` words, among all windows of some ``word_codes``."""
-    bit = F.expr("shiftleft(1, int(seed & 7))")
-    marked = wanted.groupBy(F.pmod(F.shiftright("seed", 3), F.lit(_FILTER_BYTES))).agg(F.bit_or(bit)).toArrow()
-    bits = np.zeros(_FILTER_BYTES, np.uint8)
-    bits[marked[0].to_numpy()] = marked[1].to_numpy()
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS))
+    marked = wanted.groupBy(F.pmod("seed", F.lit(_FILTER_CELLS))).agg(F.bit_or(mask)).toArrow()
+    cells = np.zeros(_FILTER_CELLS, np.int64)
+    cells[marked[0].to_numpy()] = marked[1].to_numpy()
 
     def possibly_wanted(rows: pa.RecordBatch) -> Columns:
         windows = windows_of(rows["words"], width)
-        is_marked = bits[(windows.values >> 3) % _FILTER_BYTES] >> (windows.values & 7) & 1 > 0
+        own = cells[windows.values % _FILTER_CELLS]
+        is_marked = np.all([own >> (windows.values >> shift & 63) & 1 for shift in _FILTER_SHIFTS], axis=0)
         return as_seeds(rows, windows, is_marked, width)
 
     firsts = keep(_firsts(map_slices(words, possibly_wanted, SEEDS, sized_by="words")))
-    joined = join_lookup(wanted, firsts, ["seed"], ["doc_id"]).where("first.source_id < doc_id")
+    joined = join_salted(wanted, firsts, ["seed"], ["doc_id"]).where("first.source_id < doc_id")
     return joined.select("doc_id", "start", "length", "first.*")
 
 

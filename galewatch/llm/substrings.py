@@ -29,13 +29,15 @@ from galewatch.llm.corpus import ORIGINAL, unwrapped, wrapped
 from galewatch.llm.seeds import SEEDS, WORD_BYTES, as_seeds, seed_matches, window_matches, windows_of, word_codes
 from galewatch.llm.words import Words
 from galewatch.operators.lookups import join_lookup, join_salted
-from galewatch.storage.workspace import as_schema, scratch, stage_table
+from galewatch.storage.workspace import Stager, as_schema, scratch, stage_table
 
 PASSAGES = (
     "doc_id bigint, text_hash bigint, source_id bigint, "
     "start_word int, end_word int, source_start_word int, source_end_word int, n_edits int"
 )
 
+_SPANS_PER_NARROW_ROW = 4
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -69,15 +71,14 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     with scratch(docs.sparkSession) as keep:
         found = keep(_chained(seed_matches(texts, settings.seed_shapes, keep), settings))
-        involved = keep(found.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
-        hashed = join_lookup(texts, involved, ["doc_id"], ["text"], "semi").withColumn("text_hash", F.xxhash64("text"))
+        hashed = _of_involved(texts, found, keep).withColumn("text_hash", F.xxhash64("text"))
         words = map_texts(hashed, word_codes, "words binary", kept=("doc_id", "text_hash"))
         words = keep(words.dropDuplicates(["doc_id", "text_hash"]))
         passages = keep(_aligned(found, words, settings))
         uncovered = keep(_uncovered_windows(found, passages, words, settings))
         found_later = keep(_chained(window_matches(uncovered, words, settings.min_words, keep), settings))
         if not found_later.isEmpty():
-            passages = passages.union(_aligned(found_later, words, settings))
+            passages = passages.union(_aligned(found_later, _of_involved(words, found_later, keep), settings))
         return stage_table(passages.distinct())
 
 
@@ -97,12 +98,12 @@ def remove_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings(
 
 
 def _cut(docs: DataFrame, kept: list[str], settings: PassageSettings) -> DataFrame:
-    passages = find_passages(docs, settings)
     spans = F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("spans")
-    by_text = passages.groupBy(F.col("doc_id").alias("id"), "text_hash")
-    cuts = by_text.agg(spans, F.sort_array(F.collect_set("source_id")).alias("source_ids"))
+    by_text = find_passages(docs, settings).groupBy(F.col("doc_id").alias("id"), "text_hash")
+    cuts = stage_table(by_text.agg(spans, F.sort_array(F.collect_set("source_id")).alias("source_ids")))
+    size = cuts.agg(F.sum(F.ceil(F.size("spans") / _SPANS_PER_NARROW_ROW))).first()[0] or 0
     keyed = docs.withColumns({"id": F.col("doc_id").cast("bigint"), "text_hash": F.xxhash64("text")})
-    joined = join_lookup(keyed, cuts, ["id", "text_hash"], ["text"], "left", lookup_size=passages.count())
+    joined = join_lookup(keyed, cuts, ["id", "text_hash"], ["text"], "left", size)
 
     def cut(rows: pa.RecordBatch) -> Columns:
         starts = Words.between_spaces(rows["text"]).starts
@@ -129,6 +130,12 @@ def _without(text: bytes, starts: np.ndarray, spans: list[dict[str, int]]) -> tu
     return b"".join([*pieces, text[from_byte:]]), removed
 
 
+def _of_involved(rows: DataFrame, found: DataFrame, keep: Stager) -> DataFrame:
+    """The rows of the documents on either side of some chains."""
+    involved = keep(found.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
+    return join_lookup(rows, involved, ["doc_id"], rows.columns, "semi")
+
+
 def _chained(matches: DataFrame, settings: PassageSettings) -> DataFrame:
     """Per document and source, the ``chains`` that span at least a long seed, and the words within their reach."""
     span, least_span = F.max(F.col("start") + F.col("length")) - F.min("start"), settings.long_seed_words
@@ -218,15 +225,21 @@ def _aligned(found: DataFrame, words: DataFrame, settings: PassageSettings) -> D
 
 
 def _passages(pair: dict, min_words: int) -> Iterator[tuple[int, ...]]:
+    """Align a pair's chains, best first. Repetitive text has many that earlier passages cover; they are skipped."""
     ids, (text_from, _, source_from, _) = (pair["doc_id"], pair["text_hash"], pair["source_id"]), pair["reach"]
     text, source = (np.frombuffer(pair[name], f"<u{WORD_BYTES}") for name in ("text", "source"))
+    is_covered = np.zeros(len(text), bool)
     for numbers in pair["chains"]:
-        here, text_to, there, source_to = _reach(list(map(Match._make, numbers)), min_words)
+        chain = list(map(Match._make, numbers))
+        if is_covered[chain[0].start - text_from : chain[-1].end - text_from].all():
+            continue
+        here, text_to, there, source_to = _reach(chain, min_words)
         aligned = align_chain(
-            [Match(start - here, source_start - there, length) for start, source_start, length in numbers],
+            [Match(start - here, source_start - there, length) for start, source_start, length in chain],
             text[here - text_from : text_to - text_from].tolist(),
             source[there - source_from : source_to - source_from].tolist(),
         )
         for start, end, source_start, source_end, n_edits in aligned:
             if end - start >= min_words:
+                is_covered[here - text_from + start : here - text_from + end] = True
                 yield *ids, here + start, here + end, there + source_start, there + source_end, n_edits
