@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from galewatch.storage.workspace import may_broadcast, stage
 
-_KEY, _SALT, _N_SALTS = "_lookup_key", "_lookup_salt", "_lookup_salts"
+_KEY, _SALT = "_lookup_key", "_lookup_salt"
 _SHARES_PER_PARTITION = 2
 
 
@@ -36,18 +36,27 @@ def join_salted(
     """An inner, left, semi or anti join through a shuffle in which no key floods a task. Null keys match.
 
     A key with more than its share of ``rows`` is split by the hash of ``spread_by``, and its lookup rows
-    are copied to each part. There cannot be more such keys than shares, which bounds their broadcast list.
+    are copied to each part. There cannot be more such keys than shares, which bounds their list.
     Finding them takes one more pass over ``rows``.
     """
-    n_shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows, lookup = _keyed(rows, keys), _keyed(lookup, keys).drop(*keys)
-    counts = stage(rows.groupBy(_KEY).count())
+    key_hash = F.xxhash64(F.col(_KEY).cast(rows.schema[_KEY].dataType.simpleString()))
+    n_salts = _salt_counts(rows, key_hash)
+    salted = rows.withColumn(_SALT, F.when(n_salts > 1, F.pmod(F.xxhash64(*spread_by), n_salts)).otherwise(0))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [_KEY, _SALT], how).drop(_KEY, _SALT)
+
+
+def _salt_counts(rows: DataFrame, key_hash: Column) -> Column:
+    """The parts of each key, rounded up to a power of two so that a few set look-ups tell them."""
+    n_shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = stage(rows.groupBy(key_hash.alias("key")).count())
     share = (counts.agg(F.sum("count")).first()[0] or 0) // n_shares + 1
-    hot = F.broadcast(counts.where(F.col("count") > share).select(_KEY, F.ceil(F.col("count") / share).alias(_N_SALTS)))
-    n_salts = F.coalesce(_N_SALTS, F.lit(1))
-    salted = rows.join(hot, _KEY, "left").withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), n_salts))
-    copied = lookup.join(hot, _KEY, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.drop(_N_SALTS).join(copied.drop(_N_SALTS), [_KEY, _SALT], how).drop(_KEY, _SALT)
+    by_power = counts.where(F.col("count") > share).groupBy(F.ceil(F.log2(F.col("count") / share)))
+    n_salts = F.lit(1).cast("bigint")
+    for power, hashes in by_power.agg(F.collect_list("key")).collect():
+        n_salts = F.when(key_hash.isin(hashes), 2**power).otherwise(n_salts)
+    return n_salts
 
 
 def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
