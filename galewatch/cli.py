@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from galewatch import plans
 from galewatch.plans.batch_run import run_batch
+from galewatch.plans.inference import score_folder
 from galewatch.plans.results import Job
 from galewatch.session import build_session
 from galewatch.storage.model_store import ModelStore
@@ -37,8 +38,8 @@ def promote_model(spark: SparkSession, model_store: str, model_name: str, versio
 
 
 def commands() -> dict[str, Job]:
-    """The whole batch run, model promotion and every job in ``galewatch.plans``, by name."""
-    found: dict[str, Job] = {"run_batch": run_batch, "promote_model": promote_model}
+    """The batch runs, model promotion and every job in ``galewatch.plans``, by name."""
+    found: dict[str, Job] = {"run_batch": run_batch, "score_folder": score_folder, "promote_model": promote_model}
     for module in pkgutil.iter_modules(plans.__path__):
         if module.name.endswith("_sql"):
             continue

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import unquote, urlparse
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from galewatch.llm.arrays import offsets_of, sort_records
+from galewatch.llm.arrays import offsets_of, sort_records, split_by
 from galewatch.llm.batches import SLICE_BYTES, Columns, as_batch, map_slices
 from galewatch.llm.corpus import text_bytes
-from galewatch.llm.shards import PARCELS, Records, Sharding, pack, split_by, unpack
+from galewatch.llm.shards import PARCELS, Records, Sharding, pack, unpack
 from galewatch.storage import files
 from galewatch.storage.workspace import Stager, as_schema, literal_table, scratch, stage_table
 
@@ -29,7 +30,7 @@ Finder = Callable[[np.ndarray], np.ndarray]
 
 # Session setting for the size up to which every worker maps whole tables, and its default.
 MAPPED_BYTES_SETTING = "spark.galewatch.llm.maxMappedBytes"
-_MAPPED_BYTES = 64 * 2**30
+_MAPPED_BYTES = 16 * 2**30
 
 _HASHES_PER_SLOT = 16
 _TEXT_BYTES_PER_HASH = 6
@@ -57,7 +58,8 @@ class SortedHashes(NamedTuple):
         order = np.argsort(hashes)
         n_slots = 2 << (len(hashes) // (2 * _HASHES_PER_SLOT)).bit_length()
         slots, tails = _divide(hashes[order], n_slots, np.dtype(tail_type))
-        return cls(offsets_of(np.bincount(slots, minlength=n_slots)).astype(np.int32), tails, codes[order], combinations)
+        starts = offsets_of(np.bincount(slots, minlength=n_slots)).astype(np.int32)
+        return cls(starts, tails, codes[order], combinations)
 
     @classmethod
     def read(cls, source: pa.NativeFile | pa.Buffer) -> SortedHashes:
@@ -107,11 +109,17 @@ class HashTable:
         return urlparse(self.folder).scheme == "file"
 
     def fill(
-        self, relayed: DataFrame, n_columns: int, build: Callable[[int, Records], ShardResult], keep: Stager
+        self,
+        relayed: DataFrame,
+        n_columns: int,
+        build: Callable[[int, Records], ShardResult],
+        keep: Stager,
+        n_waves: int = 1,
     ) -> tuple[HashTable, list[int], DataFrame]:
         """Build and store every shard from records of ``n_columns``, including the shards that get none.
 
-        Returns the filled table, the summed figures and the onward parcels.
+        Returns the filled table, the summed figures and the staged onward parcels. Parcels that are staged
+        can be taken in several waves, so that only a part of them is on disk a second time, as a shuffle.
         """
         spark = relayed.sparkSession
         table = replace(self, folder=files.qualified(spark, self.folder))
@@ -126,7 +134,9 @@ class HashTable:
                 _write_whole(table._file(shard), image)
             return [[shard, *targets], [None if table.is_mounted else image, *onward], [figures] + [None] * len(onward)]
 
-        built = keep(self.sharding.reduce(parcels, store, f"{PARCELS}, figures array<bigint>"))
+        waves = (parcels.where(F.col("shard") % n_waves == wave) for wave in range(n_waves))
+        results = (self.sharding.reduce(wave, store, f"{PARCELS}, figures array<bigint>") for wave in waves)
+        built = reduce(DataFrame.union, map(keep, results))
         shards = built.where("figures is not null")
         shards.select("shard", F.col("parcel").alias("image")).write.parquet(table._listing())
         sums = shards.select(F.posexplode("figures")).groupBy("pos").agg(F.sum("col")).collect()

@@ -38,6 +38,7 @@ _START_ID, _FIRST_WORD_ID = 1, 2
 # and how many of them have the count 1, 2, and 3 or more.
 _N_CONTEXT_VALUES = 4
 _DEFAULT_DISCOUNTS = [0.5, 1.0, 1.5]
+_WAVES = 3
 # A low estimate of the bytes of text per word that is new to its slice. It only sizes the shards.
 _BYTES_PER_NEW_WORD = 24
 
@@ -122,8 +123,9 @@ def fit_language_model(docs: DataFrame, order: int = 3, folder: str | None = Non
         for n in range(order, 0, -1):
             table = HashTable(f"{folder}/order-{n}", sharding, 1 if n == order else 1 + _N_CONTEXT_VALUES)
             relayed = sharding.relayed(parcels, partial(_summed, n + 1))
-            build = partial(_gram_shard, n, sharding)
-            table, (*context, thrice, four_times), parcels = table.fill(relayed, n + table.n_values, build, keep)
+            build, n_waves = partial(_gram_shard, n, sharding), _WAVES if n < order and relayed is parcels else 1
+            table, figures, parcels = table.fill(relayed, n + table.n_values, build, keep, n_waves)
+            *context, thrice, four_times = figures
             grams.insert(0, table)
             discounts.insert(0, _discounts([context[1], context[2], thrice, four_times]))
     model = LanguageModel(vocabulary, grams, discounts, context, n_tokens, n_types)

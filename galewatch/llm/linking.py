@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from galewatch.llm.arrays import Ragged, runs
 from galewatch.llm.components import connected_components
 from galewatch.operators.lookups import join_lookup
-from galewatch.storage.workspace import Stager, stage_table
+from galewatch.storage.workspace import Stager, stage_table, task_count
 
 # Says for every pair of a left and a right item whether they link.
 Comparison = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 
-# Session setting for the items in a chunk, and its default. Long items make for smaller chunks.
+# Session setting for the items in a chunk. By default it is a task's even share of all members, kept within
+# the bounds below. Long items make for smaller chunks.
 CHUNK_ITEMS_SETTING = "spark.galewatch.llm.chunkItems"
-_CHUNK_ITEMS = 1024
+_CHUNK_ITEMS_BOUNDS = (64, 1024)
 _VALUES_PER_ITEM = 1024
 
 _CELLS_AT_ONCE = 2**22
@@ -61,14 +62,15 @@ def link_groups(members: DataFrame, compare: Comparison, keep: Stager, count_lin
 
     placed = members.withColumn("group", F.explode("groups"))
     marked, found = placed.withColumn("is_settled", F.lit(False)), []
-    large, draw = keep(_large_groups(marked)), F.xxhash64("item")
+    room, draw = _chunk_items(members) * _VALUES_PER_ITEM, F.xxhash64("item")
+    large = keep(_large_groups(marked, room))
     if not count_links and not large.isEmpty():
         is_first, every_chunk = F.col("item") == F.col("first"), F.sequence(F.lit(0), F.col("n_open") - 1)
         chunks = F.when(is_first, every_chunk).otherwise(F.array(F.pmod(draw, "n_open")))
         found.append(linked(join_lookup(placed, large, ["group"], ["item"]), F.col("other"), chunks))
         settled = found[0].where("is_settled").select("group", F.col("a").alias("item"), "is_settled").distinct()
         marked = placed.join(settled, ["group", "item"], "left").fillna({"is_settled": False})
-        large = keep(_large_groups(marked))
+        large = keep(_large_groups(marked, room))
     n_open, n_settled = F.coalesce("n_open", F.lit(1)), F.coalesce("n_settled", F.lit(0))
     is_settled = F.col("is_settled") & (n_settled > 0)
     chunk = F.when(is_settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
@@ -119,9 +121,14 @@ def overlaps(left: Ragged, right: Ragged, wanted: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _large_groups(placed: DataFrame) -> DataFrame:
+def _chunk_items(members: DataFrame) -> int:
+    spark, (fewest, most) = members.sparkSession, _CHUNK_ITEMS_BOUNDS
+    share = (members.agg(F.sum(F.size("groups"))).first()[0] or 0) // task_count(spark)
+    return int(spark.conf.get(CHUNK_ITEMS_SETTING, None) or min(max(share, fewest), most))
+
+
+def _large_groups(placed: DataFrame, room: int) -> DataFrame:
     """The groups of several chunks, with their ``first`` item and the chunks that open and settled members fill."""
-    room = int(placed.sparkSession.conf.get(CHUNK_ITEMS_SETTING, str(_CHUNK_ITEMS))) * _VALUES_PER_ITEM
     load, is_settled = F.least(F.greatest(F.lit(_VALUES_PER_ITEM), "n_values"), F.lit(room)), F.col("is_settled")
     n_chunks = (
         F.ceil(F.sum(load * among.cast("int")) / room).alias(name)

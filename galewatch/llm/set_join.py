@@ -29,6 +29,8 @@ from galewatch.storage.workspace import Stager, as_schema, scratch
 # would fill this part of a shard. The list of such tokens is broadcast, and ends after the most common.
 _CROWDING_SHARE = 0.01
 _MAX_CROWDED_TOKENS = 500_000
+# Postings are narrow, so a shard takes more of them than of other records. A set's name then goes to fewer shards.
+_POSTINGS_PER_RECORD = 2
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,7 @@ def _indexed(
 ) -> DataFrame:
     """Send every token to its shard, and the shared ones back to their sets with their frequency."""
     spark = docs.sparkSession
-    sharding = Sharding.for_records(spark, census.agg(F.sum("size")).first()[0] or 0)
+    sharding = Sharding.for_records(spark, (census.agg(F.sum("size")).first()[0] or 0) // _POSTINGS_PER_RECORD)
     repeated = census.where("token is not null").groupBy("token").agg(F.sum("repeats").alias("repeats"))
     frequent = repeated.where(F.col("repeats") >= _CROWDING_SHARE * shard_records(spark))
     listed = frequent.orderBy(F.desc("repeats"), "token").limit(_MAX_CROWDED_TOKENS).toArrow()

@@ -9,7 +9,6 @@ rule out most pairs before any signature is compared.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,10 +38,8 @@ class SpotSignatures:
         """The distinct signatures of a whole text, as an array of 64-bit hashes in a fixed order."""
 
         @F.arrow_udf("array<bigint>")
-        def signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                for start, length in slice_bounds(texts):
-                    yield self.of_texts(texts.slice(start, length)).to_arrow()
+        def signatures(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self.of_texts(texts.slice(*bounds)).to_arrow() for bounds in slice_bounds(texts)])
 
         return signatures(text)
 

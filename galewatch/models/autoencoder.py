@@ -63,6 +63,14 @@ class Autoencoder:
 
         return self._with_flag(self._apply(rows, kept, measure, "error double"))
 
+    def errors_and_baselines(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """Each sequence's ``error``, and its ``mean_square``, which is the error of reconstructing it as zeros."""
+
+        def measure(network: Network, batch: np.ndarray) -> list[np.ndarray]:
+            return [np.square(missed).mean(axis=(0, 1)) for missed in (network.reconstruct(batch) - batch, batch)]
+
+        return self._apply(rows, kept, measure, "error double, mean_square double")
+
     def calibrate(
         self, rows: DataFrame, contamination: float, kept: Sequence[str] = ()
     ) -> tuple[Autoencoder, DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -12,26 +12,41 @@ from pyspark.sql import functions as F
 from galewatch.columns import BY_TIME, BY_TURBINE, CORE_MEASURES, EXPECTED_POWER, POWER, WIND_DIRECTION, WIND_SPEED
 from galewatch.functions.clock import utc_date, utc_hour
 from galewatch.functions.frames import sliding_count, sliding_mean
-from galewatch.functions.numeric import any_of, is_missing
+from galewatch.functions.numeric import any_of, is_finite, is_missing
 from galewatch.functions.rules import RuleLimits, power_deviation, rule_label
 from galewatch.operators.ordering import OrderedRows, WindowColumns
+from galewatch.storage.workspace import literal_table
 
 DEFAULT_RATED_POWER_KW = 3600.0
+_MAX_RATINGS = 500_000
 
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """Frames count rows, not time: at one reading per ten minutes, 6 rows back is an hour and 144 a day."""
+    """Frames count rows, not time: at one reading per ten minutes, 6 rows back is an hour and 144 a day.
+
+    ``ratings`` pairs the ids of turbines with a rated power of their own. All others have ``rated_power_kw``.
+    """
 
     power_rows_back: int = 6
     wind_rows_back: int = 144
     rated_power_kw: float = DEFAULT_RATED_POWER_KW
     limits: RuleLimits = RuleLimits()
+    ratings: tuple[tuple[int, float], ...] | None = None
 
     def __post_init__(self) -> None:
         if self.power_rows_back < 1 or self.wind_rows_back < 0 or not self.rated_power_kw > 0:
             raise ValueError("the power frame needs an earlier row, and the rated power must be positive")
 
+    def with_ratings(self, turbines: DataFrame) -> FeatureSettings:
+        """These settings with the finite, positive ratings of a fleet register."""
+        rating = F.col("rated_power_kw")
+        own = turbines.where(is_finite(rating) & (rating > 0) & (rating != self.rated_power_kw))
+        ratings = own.select("turbine_id", rating).take(_MAX_RATINGS + 1)
+        if len(ratings) > _MAX_RATINGS:
+            raise ValueError(f"more than {_MAX_RATINGS:,} turbines with ratings of their own do not fit in a model")
+        return replace(self, ratings=tuple(sorted(map(tuple, ratings))))
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
@@ -39,7 +54,8 @@ class FeatureSettings:
     def from_json(cls, text: str | None) -> FeatureSettings:
         """The inverse of ``to_json``. Without a text, the standard settings."""
         saved = json.loads(text or "{}")
-        return cls(**saved | {"limits": RuleLimits(**saved.get("limits", {}))})
+        ratings = None if saved.get("ratings") is None else tuple(map(tuple, saved["ratings"]))
+        return cls(**saved | {"limits": RuleLimits(**saved.get("limits", {})), "ratings": ratings})
 
     @property
     def history(self) -> int:
@@ -75,17 +91,21 @@ def assess_readings(
             **(also(window) if also else {}),
         }
 
+    framed, rating = readings.look_back(settings.history, window_columns), F.lit(settings.rated_power_kw)
+    if settings.ratings is not None:
+        own = literal_table(readings.rows.sparkSession, settings.ratings, "turbine_id bigint, rated_power_kw double")
+        rating = F.coalesce("rated_power_kw", rating)
+        framed = framed.joined_to(own, "turbine_id").with_columns({"rated_power_kw": rating})
     date = utc_date("timestamp")
     row_columns = {
         "power_deviation": power_deviation(),
-        "capacity_factor": F.col(POWER) / settings.rated_power_kw,
+        "capacity_factor": F.col(POWER) / rating,
         "hour": utc_hour("timestamp"),
         "day_of_week": F.dayofweek(date),
         "month": F.month(date),
         "power_delta": F.col(POWER) - F.col("power_lag_1"),
     }
-    framed = readings.look_back(settings.history, window_columns).with_columns(row_columns)
-    return framed.with_columns({"anomaly": rule_label(settings.limits)})
+    return framed.with_columns(row_columns).with_columns({"anomaly": rule_label(settings.limits)})
 
 
 def build_features(
@@ -112,9 +132,12 @@ def build_csv_features(readings: DataFrame, settings: FeatureSettings = FeatureS
     Lines with equal times are ordered by their values, so the order within a file does not matter.
     Wind direction is required only of files that have that column.
     """
-    order = ("timestamp", "file_id", POWER, WIND_SPEED, EXPECTED_POWER, WIND_DIRECTION, "line_id")
+    order = ("timestamp", "file_id", POWER, WIND_SPEED, EXPECTED_POWER, WIND_DIRECTION, "_others", "line_id")
+    # Text that sorts like the list of the other fields: by code point, with nulls first.
+    others = F.array_join(F.transform(F.map_values("other_columns"), lambda field: F.hex(field)), " ", "")
     direction = F.when(F.col("has_direction"), F.col(WIND_DIRECTION)).otherwise(0.0)
-    return build_features(readings, BY_TURBINE, order, settings, [direction])
+    sortable = readings.withColumn("_others", others)
+    return build_features(sortable, BY_TURBINE, order, settings, [direction]).drop("_others")
 
 
 def find_dropped(

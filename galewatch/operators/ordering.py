@@ -57,6 +57,10 @@ class OrderedRows:
     def with_columns(self, columns: Mapping[str, Column]) -> OrderedRows:
         return replace(self, _rows=self._rows.withColumns(dict(columns)))
 
+    def joined_to(self, small: DataFrame, key: str) -> OrderedRows:
+        """Add the columns of a table of bounded size with at most one row per ``key``, without moving any row."""
+        return replace(self, _rows=self._rows.join(F.broadcast(small), key, "left"))
+
     def distinct(self) -> OrderedRows:
         """Keep one of each set of copies, within the shuffle that the windows need anyway."""
         return self._continued(self._first_copies(self._gathered(self._without_hot_copies())))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,32 +93,49 @@ def refresh_feature_table(
     repeating it reports the same changes and alters nothing.
     """
     output = output or new_folder(spark, "refresh_feature_table")
+    changes, deleted = refresh_features(read_readings(spark, data_dir), since, output), F.col("change") == "delete"
+    return changes.withColumns({name: F.when(~deleted, F.col(name)) for name in as_schema(_FRAME_RESULTS).names})
+
+
+def refresh_features(
+    readings: DataFrame,
+    since: datetime,
+    output: str,
+    settings: FeatureSettings = FeatureSettings(),
+    follow_up: Callable[[str, DataFrame, DataFrame], DataFrame] = lambda name, changes, features: changes,
+) -> DataFrame:
+    """Refresh the feature table in ``output``, after completing a refresh that was stopped.
+
+    ``follow_up`` gets the name of a refresh, its changed rows and the refreshed table, and gives the result.
+    It may be called again for the same refresh.
+    """
+    spark, is_new = readings.sparkSession, F.col("received_at") >= F.lit(since)
     table, history = feature_store(spark, f"{output}/current_features"), ReadingHistory(spark, f"{output}/history")
-    readings, is_new = read_readings(spark, data_dir), F.col("received_at") >= F.lit(since)
     if not table.exists():
         earlier = stage_table(readings.where(~is_new).dropDuplicates(["reading_id"]))
         history.add(earlier, 0)
-        table.replace(build_features(earlier))
+        table.replace(build_features(earlier, settings=settings))
+
+    def apply(name: str) -> DataFrame:
+        path, number = f"{output}/refreshes/{name}", int(name.partition("_")[0])
 
-    def apply(path: str, number: int) -> DataFrame:
         def compute() -> DataFrame:
-            return describe_changes(stage(revised_readings(readings.where(is_new), history, number)), table.read())
+            revised = stage(revised_readings(readings.where(is_new), history, number, settings))
+            return describe_changes(revised, table.read())
 
         revised = stored_once(spark, path, compute)
         changes = revised.where("change IS NOT NULL")
         if not files.exists(spark, f"{path}/_merged"):
-            table.merge(changes, deleted)
+            table.merge(changes, deleted=F.col("change") == "delete")
             history.add(revised.where("is_new"), number)
             files.create(spark, f"{path}/_merged")
-        return changes
-
-    deleted, name = F.col("change") == "delete", "_".join(map(str, fingerprint(readings.where(is_new))))
-    refreshes = files.glob(spark, f"{output}/refreshes/[0-9]*")
-    if refreshes:
-        apply(refreshes[-1], len(refreshes))
-    repeated = ((path, number) for number, path in enumerate(refreshes, start=1) if path.endswith(f"_{name}"))
-    changes = apply(*next(repeated, (f"{output}/refreshes/{len(refreshes) + 1:09d}_{name}", len(refreshes) + 1)))
-    return changes.withColumns({name: F.when(~deleted, F.col(name)) for name in as_schema(_FRAME_RESULTS).names})
+        return follow_up(name, changes, table.read())
+
+    arrivals = "_".join(map(str, fingerprint(readings.where(is_new))))
+    names = list(files.newest_first(spark, f"{output}/refreshes/[0-9]*"))
+    if names:
+        apply(names[0])
+    return apply(next((name for name in names if name.endswith(f"_{arrivals}")), f"{len(names) + 1:09d}_{arrivals}"))
 
 
 @returns("slot int, feature string, n_rows bigint, mean double, scale double")

@@ -219,7 +219,7 @@ def test_the_batch_run_repeats_no_finished_stage(spark, odd_dir, output, monkeyp
     report = batch_run.full_batch_run(spark, odd_dir, output, settings)
     assert repeated == [[], []] and len(epochs_run) == 1
 
-    rows = spark.read.parquet(f"{output}/csv_features").drop("other_columns")
+    rows = spark.read.parquet(f"{output}/csv_features").drop("wind_direction_deg", "other_columns")
     assert_same_rows(rows, run_sql(ingestion_sql.CSV_FEATURES, odd_dir))
     for run_name, model, first_step in (("IF_evaluation", "forest", 0), ("LSTM_AE_evaluation", "autoencoder", 48)):
         points, keys = spark.read.parquet(f"{output}/points/{model}"), ["turbine_id", "step", "anomaly"]
