@@ -14,6 +14,8 @@ _CHAINED_WORD = 10
 # In an alignment, a matched word earns 1 and an edit costs this much. In any stretch with a positive score,
 # more than three steps in four are therefore matches.
 _EDIT_COST = 3
+# A passage with edits begins and ends with at least this many matches, or it would score more without that end.
+END_WORDS = _EDIT_COST + 1
 # An alignment is extended until it has fallen this far below its best score.
 _GIVE_UP = 24
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -116,18 +116,27 @@ def _firsts(seeds: DataFrame) -> DataFrame:
     return seeds.groupBy("seed").agg(F.min(place).alias("first"))
 
 
-def window_matches(wanted: DataFrame, words: DataFrame, width: int, keep: Stager) -> DataFrame:
-    """``seed_matches`` for the ``wanted`` seeds of ``width`` words, among all windows of some ``word_codes``."""
+def seed_filter(wanted: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for use within tasks, which every wanted ``seed`` passes, and few others."""
     mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS))
     marked = wanted.groupBy(F.pmod("seed", F.lit(_FILTER_CELLS))).agg(F.bit_or(mask)).toArrow()
     cells = np.zeros(_FILTER_CELLS, np.int64)
     cells[marked[0].to_numpy()] = marked[1].to_numpy()
 
+    def is_marked(seeds: np.ndarray) -> np.ndarray:
+        own = cells[seeds % _FILTER_CELLS]
+        return np.all([own >> (seeds >> shift & 63) & 1 for shift in _FILTER_SHIFTS], axis=0)
+
+    return is_marked
+
+
+def window_matches(wanted: DataFrame, words: DataFrame, width: int, keep: Stager) -> DataFrame:
+    """``seed_matches`` for the ``wanted`` seeds of ``width`` words, among all windows of some ``word_codes``."""
+    is_marked = seed_filter(wanted)
+
     def possibly_wanted(rows: pa.RecordBatch) -> Columns:
         windows = windows_of(rows["words"], width)
-        own = cells[windows.values % _FILTER_CELLS]
-        is_marked = np.all([own >> (windows.values >> shift & 63) & 1 for shift in _FILTER_SHIFTS], axis=0)
-        return as_seeds(rows, windows, is_marked, width)
+        return as_seeds(rows, windows, is_marked(windows.values), width)
 
     firsts = keep(_firsts(map_slices(words, possibly_wanted, SEEDS, sized_by="words")))
     joined = join_salted(wanted, firsts, ["seed"], ["doc_id"]).where("first.source_id < doc_id")

@@ -9,6 +9,8 @@
 5. A seed's first occurrence may be a mere fragment of a passage that repeats in full elsewhere. Around long
    matches, every stretch of passage length that is still uncovered therefore becomes a seed of a second round.
    After it, no exact repeat is left out.
+6. The same can hide an edited repeat. Last, every short seed in or near words that are still uncut is therefore
+   compared with all earlier stretches that hold it (``stretches.py``).
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from galewatch.llm.batches import Columns, map_slices, map_texts
 from galewatch.llm.chaining import Match, align_chain, chains
 from galewatch.llm.corpus import ORIGINAL, unwrapped, wrapped
 from galewatch.llm.seeds import SEEDS, WORD_BYTES, as_seeds, seed_matches, window_matches, windows_of, word_codes
+from galewatch.llm.stretches import stretch_matches
 from galewatch.llm.words import Words
 from galewatch.operators.lookups import join_lookup, join_salted
 from galewatch.storage.workspace import Stager, as_schema, scratch, stage_table
@@ -71,15 +74,23 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     with scratch(docs.sparkSession) as keep:
         found = keep(_chained(seed_matches(texts, settings.seed_shapes, keep), settings))
-        hashed = _of_involved(texts, found, keep).withColumn("text_hash", F.xxhash64("text"))
+        hashed = texts.withColumn("text_hash", F.xxhash64("text"))
         words = map_texts(hashed, word_codes, "words binary", kept=("doc_id", "text_hash"))
-        words = keep(words.dropDuplicates(["doc_id", "text_hash"]))
-        passages = keep(_aligned(found, words, settings))
-        uncovered = keep(_uncovered_windows(found, passages, words, settings))
-        found_later = keep(_chained(window_matches(uncovered, words, settings.min_words, keep), settings))
-        if not found_later.isEmpty():
-            passages = passages.union(_aligned(found_later, _of_involved(words, found_later, keep), settings))
-        return stage_table(passages.distinct())
+        n_words = F.expr(f"length(words) div {WORD_BYTES}")
+        words = keep(words.dropDuplicates(["doc_id", "text_hash"]).withColumn("n_words", n_words))
+
+        def extended(passages: DataFrame, more: DataFrame) -> DataFrame:
+            if more.isEmpty():
+                return passages
+            return passages.union(keep(_aligned(more, _of_involved(words, more, keep), settings)))
+
+        involved = _of_involved(words, found, keep)
+        passages = keep(_aligned(found, involved, settings))
+        uncovered = keep(_uncovered_windows(found, passages, involved, settings))
+        exact = window_matches(uncovered, involved, settings.min_words, keep)
+        passages = extended(passages, keep(_chained(exact, settings)))
+        edited = stretch_matches(words, passages, settings.seed_words, settings.min_words, keep)
+        return stage_table(extended(passages, keep(_chained(edited, settings))).distinct())
 
 
 def mark_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from galewatch.llm import stretches
 from galewatch.llm.chaining import Match, Passage, align_chain, chain_scores, chains
 from galewatch.llm.substrings import find_passages, mark_repeats, remove_repeats
 from tests.llm.making import as_if_large, corpus, odd_documents, prose, words_of
@@ -80,6 +81,20 @@ def test_a_passage_whose_fragments_all_came_earlier_elsewhere_is_found(spark):
     assert cut == [(101, "  Él said\nand left. ", 64, 60, [100])]
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_an_edited_passage_whose_fragments_all_came_earlier_elsewhere_is_found(spark, monkeypatch, is_large):
+    # The passage and its edits are made up for this test.
+    passage = prose(random.Random(2), 60)
+    fuzzy = [*passage[:20], "x", *passage[21:40], "y", *passage[41:]]
+    rows = [(start, " ".join(passage[start : start + 45])) for start in range(0, 20, 2)]
+    docs = corpus(spark, [*rows, (100, " ".join(passage)), (101, "  Él said\n" + " ".join(fuzzy) + "\n\tand left. ")])
+    if is_large:
+        monkeypatch.setattr(stretches, "_BLOCK_STRETCHES", 2)
+    with as_if_large(spark) if is_large else nullcontext():
+        cut = mark_repeats(docs).where("removed_words > 0").collect()
+    assert cut == [(101, "  Él said\nand left. ", 64, 60, [100])]
+
+
 def test_odd_rows_stay_and_emptied_documents_go(spark):
     rows = odd_documents()
     copies = [(20_000 + n, text) for n, (doc_id, text) in enumerate(rows) if doc_id and len(words_of(text)) >= 50]
