@@ -7,6 +7,8 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 from galewatch.llm.segments import maximal_segments
 
 # In a chain, a matched word earns this much, and a word that is skipped on either side costs 1.
@@ -107,6 +109,16 @@ def chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Match]]:
             yield backwards[::-1]
 
 
+def reach_of(matches: list[Match], margin: int) -> tuple[int, int, int, int]:
+    """The start and end in the text, and then in the source, of some matches and the room to extend them."""
+    return (
+        max(min(match.start for match in matches) - margin, 0),
+        max(match.end for match in matches) + margin,
+        max(min(match.source_start for match in matches) - margin, 0),
+        max(match.source_end for match in matches) + margin,
+    )
+
+
 def align_chain(chain: Sequence[Match], text: list[int], source: list[int]) -> list[Passage]:
     """Align the gaps of a chain, extend it at both ends, and return its maximal-scoring stretches.
 
@@ -131,6 +143,30 @@ def align_chain(chain: Sequence[Match], text: list[int], source: list[int]) -> l
     ]
 
 
+def in_long_alignments(texts: np.ndarray, sources: np.ndarray, min_words: int) -> np.ndarray:
+    """For many pairs of rows at once, whether a best local alignment of ``min_words`` leads through each word."""
+    n_pairs, width = texts.shape
+    here, there = (np.concatenate([rows, rows[:, ::-1]]).T.copy() for rows in (texts, sources[:, ::-1]))
+    # A cell holds the best score that ends there times ``unit``, plus the text's words in that alignment. The
+    # second half of the pairs is reversed, which gives the best that starts there. Antidiagonals fill in turn.
+    unit = 1 << width.bit_length()
+    cells = np.zeros(((width + 1) ** 2, 2 * n_pairs), np.min_scalar_type((width + END_WORDS) * unit))
+    gain = cells.dtype.type((_EDIT_COST + 1) * unit)
+    for diagonal in range(2, 2 * width + 1):
+        low, high = max(diagonal - width, 1), min(diagonal - 1, width)
+        own, left, up, both = (
+            cells[low * width + diagonal - back : high * width + diagonal - back + 1 : width]
+            for back in (0, 1, width + 1, width + 2)
+        )
+        is_equal = here[low - 1 : high] == there[width - diagonal + low : width - diagonal + high + 1]
+        best = np.maximum(np.maximum(both + is_equal * gain, up) + 1, left)
+        np.multiply(best - _EDIT_COST * unit, best >= gain, out=own)
+    ending, starting = cells[:, :n_pairs], cells[::-1, n_pairs:]
+    is_long = (ending + starting) & (unit - 1) >= min_words
+    comes, goes = ((is_long & (each > 0)).reshape(width + 1, -1, n_pairs).any(axis=1) for each in (ending, starting))
+    return (goes[:-1] & comes[1:]).T
+
+
 def _holds(match: Match, text: list[int], source: list[int]) -> bool:
     words = text[match.start : match.end]
     return len(words) == match.length and words == source[match.source_start : match.source_end]

@@ -1,9 +1,10 @@
 """Comparing what is still uncut with every earlier stretch of text that shares a seed with it.
 
-A stretch is a seed with the words on either side. Every run of ``seed_words`` is a seed here. The stretches of
-one seed meet in a task, in tiles if they are many. A common line has far too many pairs to align them all, so
-two tests come first, which every passage passes: it begins and ends with a few matches in a row, and from
-either end most of its word pairs occur in its source.
+A stretch is a seed with the words on either side. Every run of ``seed_words`` is a seed here. The distinct
+stretches of one seed meet in a task, in tiles if they are many. A common line has far too many pairs to align
+them all, so two tests come first, which every passage passes: it begins and ends with a few matches in a row,
+and from either end most of its word pairs occur in its source. The remaining pairs are scored in bulk, and those
+with a long alignment through uncut words are chained.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from galewatch.llm.arrays import Ragged, mix, offsets_of, ranges, runs, window_hashes
 from galewatch.llm.batches import Columns, as_batch, map_slices
-from galewatch.llm.chaining import END_WORDS, Match, align_chain, chains
+from galewatch.llm.chaining import END_WORDS, Match, align_chain, chains, in_long_alignments, reach_of
 from galewatch.llm.seeds import SEEDS, WORD_BYTES, as_seeds, seed_filter, windows_of
 from galewatch.llm.shards import PARCELS, Records, Sharding
 from galewatch.operators.lookups import join_lookup
@@ -32,7 +32,9 @@ MATCHES = "doc_id bigint, source_id bigint, start int, source_start int, length
 # A seed's stretches are dealt into blocks of about this many, and every two blocks meet in a tile.
 _BLOCK_STRETCHES = 6000
 _PAIRS_AT_ONCE = 20_000
-_WORD_PAIR_CELLS = 4096
+_SCORED_AT_ONCE = 128
+# A stretch notes its words and word pairs in so many cells. A collision only lets more pairs through.
+_CELLS = 8192
 _LOWEST_ID = np.iinfo(np.int64).min
 
 
@@ -44,8 +46,8 @@ def stretch_matches(words: DataFrame, passages: DataFrame, seed_words: int, min_
     texts = join_lookup(words, spans, ["doc_id", "text_hash"], ["words"], "left", size)
     n_words = words.agg(F.sum("n_words")).first()[0] or 0
     wanted = keep(_wanted_seeds(texts, n_words, seed_words, min_words))
-    n_rows = wanted.agg(F.sum(F.col("n_places") * F.col("n_blocks"))).first()[0] or 0
-    tiles = _tiles(texts, _places(words, wanted, seed_words), seed_words, 2 * min_words)
+    stretches = _stretches(texts, _places(words, wanted, seed_words, min_words), seed_words, 2 * min_words)
+    tiles, n_rows = _tiles(keep(_merged(stretches)), keep)
     n_buckets = max(task_count(words.sparkSession), n_rows // _BLOCK_STRETCHES)
     schema = to_arrow_schema(as_schema(MATCHES))
 
@@ -84,45 +86,49 @@ def _wanted_seeds(texts: DataFrame, n_words: int, seed_words: int, min_words: in
         nearness = is_near.astype(np.int8) + (n_uncut[at + seed_words] > n_uncut[at])
         before = np.where((positions == 0) | (np.diff(nearness, prepend=0) > 0), 0, codes[at - 1]).astype(np.int64)
         asking = np.where(is_near & (end - first >= min_words), ids, _LOWEST_ID)
-        records = _per_seed([seeds.values, ids, asking, before, np.ones_like(ids)])
+        records = _per_seed([seeds.values, ids, asking, before])
         return sharding.scatter(sharding.shard_of(records[0]), records)
 
     def choose(_: int, records: Records) -> Columns:
-        seeds, first_ids, last_asking, before, n_places = _per_seed(records)
-        is_wanted = (first_ids < last_asking) & (before == 0)
-        return [seeds[is_wanted], n_places[is_wanted]]
+        seeds, first_ids, last_asking, before = _per_seed(records)
+        return [seeds[(first_ids < last_asking) & (before == 0)]]
 
     posted = map_slices(texts, post, PARCELS, sized_by="words")
-    wanted = sharding.reduce(sharding.relayed(posted), choose, "seed bigint, n_places bigint")
-    return wanted.withColumn("n_blocks", F.ceil(F.col("n_places") / _BLOCK_STRETCHES))
+    return sharding.reduce(sharding.relayed(posted), choose, "seed bigint")
 
 
 def _per_seed(records: Records) -> Records:
-    """Each seed, its first document, the last that asks for it, the word before it (0 if not one), and its count."""
+    """Each seed, its first document, the last that asks for it, and the word before it, or 0 if that varies."""
     order = np.argsort(records[0])
-    seeds, ids, asking, before, counts = (column[order] for column in records)
+    seeds, ids, asking, before = (column[order] for column in records)
     at = runs(seeds)[0]
     least, most = partial(np.minimum.reduceat, indices=at), partial(np.maximum.reduceat, indices=at)
     before = np.where(least(before) == most(before), before[at], 0)
-    return [seeds[at], least(ids), most(asking), before, np.add.reduceat(counts, at)]
+    return [seeds[at], least(ids), most(asking), before]
 
 
-def _places(words: DataFrame, wanted: DataFrame, seed_words: int) -> DataFrame:
-    """Per text, all ``places`` of the wanted seeds."""
+def _places(words: DataFrame, wanted: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+    """Per text, the ``places`` of the wanted seeds.
+
+    Where a few words go on repeating, one place per ``min_words`` does, since its stretch holds the others.
+    """
     may_be_wanted = seed_filter(wanted)
 
     def possibly_wanted(rows: pa.RecordBatch) -> Columns:
         seeds = windows_of(rows["words"], seed_words)
-        chosen = may_be_wanted(seeds.values)
+        chosen, positions = may_be_wanted(seeds.values), seeds.positions()
+        for period in range(1, seed_words - END_WORDS + 1):
+            is_again = seeds.values[period:] == seeds.values[:-period]
+            chosen[period:] &= ~is_again | (positions[period:] % min_words < period)
         return [*as_seeds(rows, seeds, chosen, seed_words), rows["text_hash"].to_numpy()[seeds.owners()[chosen]]]
 
     places = map_slices(words, possibly_wanted, f"{SEEDS}, text_hash bigint", sized_by="words")
     by_text = join_lookup(places, wanted, ["seed"], ["doc_id"]).groupBy("doc_id", "text_hash")
-    return by_text.agg(F.collect_list(F.struct("seed", "start", "n_blocks")).alias("places"))
+    return by_text.agg(F.collect_list(F.struct("seed", "start")).alias("places"))
 
 
-def _tiles(texts: DataFrame, places: DataFrame, seed_words: int, margin: int) -> DataFrame:
-    """Each stretch, padded with zeros, once for every ``tile`` of its block."""
+def _stretches(texts: DataFrame, places: DataFrame, seed_words: int, margin: int) -> DataFrame:
+    """Per place, the ``words`` around it and whether each is ``uncut``, padded with zeros."""
 
     def with_uncut(rows: pa.RecordBatch) -> Columns:
         return [*rows.drop_columns("spans").columns, _uncut(rows).to_binary()]
@@ -135,15 +141,28 @@ def _tiles(texts: DataFrame, places: DataFrame, seed_words: int, margin: int) ->
     joined = texts.join(places.hint("shuffle_hash"), ["doc_id", "text_hash"])
     schema = joined.drop("spans").withColumn("uncut", F.lit(None).cast("binary")).schema
     stretches = map_slices(joined, with_uncut, schema, sized_by="words").select("*", F.inline("places"))
-    block, other = F.pmod(F.xxhash64("doc_id", "start"), "n_blocks"), F.col("other")
-    return stretches.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
-        F.xxhash64("seed", F.least(block, other), F.greatest(block, other)).alias("tile"),
-        "doc_id",
-        "text_hash",
-        "start",
-        around("words", WORD_BYTES).alias("words"),
-        around("uncut", 1).alias("uncut"),
-    )
+    words, uncut = around("words", WORD_BYTES).alias("words"), around("uncut", 1).alias("uncut")
+    return stretches.select("seed", "doc_id", "text_hash", "start", words, uncut)
+
+
+def _merged(stretches: DataFrame) -> DataFrame:
+    """Stretches without uncut words are only sources, so the first of equal ones stands for all."""
+    place = F.struct("doc_id", "text_hash", "start")
+    own_place = F.when(F.expr("contains(uncut, x'01')"), place).alias("own_place")
+    firsts = stretches.groupBy("seed", "words", "uncut", own_place).agg(F.min(place).alias("first"))
+    return firsts.select("seed", "words", "uncut", "first.*")
+
+
+def _tiles(stretches: DataFrame, keep: Stager) -> tuple[DataFrame, int]:
+    """Each staged stretch once for every ``tile`` of its block, and the number of these rows."""
+    sizes = stretches.groupBy("seed").count().withColumn("n_blocks", F.ceil(F.col("count") / _BLOCK_STRETCHES))
+    crowded = keep(sizes.where("n_blocks > 1"))
+    n_rows = stretches.count() + (crowded.agg(F.expr("sum(count * (n_blocks - 1))")).first()[0] or 0)
+    sized = join_lookup(stretches, crowded, ["seed"], ["doc_id"], "left").fillna({"n_blocks": 1})
+    copies = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    block = F.pmod(F.xxhash64("doc_id", "start"), "n_blocks")
+    tile = F.xxhash64("seed", F.least(block, "other"), F.greatest(block, "other")).alias("tile")
+    return copies.select(tile, "doc_id", "text_hash", "start", "words", "uncut"), n_rows
 
 
 class _Stretches:
@@ -151,44 +170,41 @@ class _Stretches:
 
     def __init__(self, rows: pa.Table, seed_words: int, min_words: int):
         rows = rows.sort_by([(name, "ascending") for name in ("tile", "doc_id", "text_hash", "start")])
-        words, uncut = (
+        self.words, uncut = (
             Ragged.from_strings(rows[name].combine_chunks()).values.view(kind).reshape(len(rows), -1)
             for name, kind in (("words", f"<u{WORD_BYTES}"), ("uncut", bool))
         )
-        tiles, ids, starts = (rows[name].to_numpy() for name in ("tile", "doc_id", "start"))
-        is_copy = pd.Index(words @ mix(np.arange(words.shape[1])) + mix(tiles)).duplicated()
-        kept = ~is_copy | uncut.any(axis=1)
+        self.tiles, self.ids, starts = (rows[name].to_numpy() for name in ("tile", "doc_id", "start"))
         self.seed_words, self.min_words, self.end_words = seed_words, min_words, min(END_WORDS, seed_words)
-        self.margin = (words.shape[1] - seed_words) // 2
-        self.words, self.uncut, self.tiles, self.ids = words[kept], uncut[kept], tiles[kept], ids[kept]
-        self.firsts = starts[kept] - self.margin
-        self.word_pairs = (self._grams(2) % _WORD_PAIR_CELLS).astype(np.uint16)
-        # Word pairs count only on their own side of the seed.
-        self.word_pairs[:, : self.margin] ^= 1
-        self.has_pair = np.zeros((len(self.ids), _WORD_PAIR_CELLS), bool)
-        np.put_along_axis(self.has_pair, self.word_pairs, True, axis=1)
-        self.is_pair = ~_any_of(self.words == 0, 2)
+        self.margin = (self.words.shape[1] - seed_words) // 2
+        self.uncut, self.firsts = uncut.copy(), starts - self.margin
+        self.word_cells, self.pair_cells = ((self._grams(width) % _CELLS).astype(np.uint16) for width in (1, 2))
+        self.holds = np.zeros((len(self.ids), _CELLS), bool)
+        np.put_along_axis(self.holds, np.hstack([self.word_cells, self.pair_cells]), True, axis=1)
 
     def matches(self) -> Iterator[tuple[int, ...]]:
         """Try the earlier holders of each stretch's possible passage ends, until they or its uncut words run out."""
         holders, firsts, counts = self._earlier_holders()
+        is_end, is_as_next = self._rarer_ends(counts), firsts[:, :-1] == firsts[:, 1:]
         rows, columns = np.nonzero(counts)
-        is_end, firsts, counts = (each[rows, columns] for each in (self._rarer_ends(counts), firsts, counts))
-        n_tried, aligned = np.zeros_like(counts), set()
+        firsts, counts, middle = firsts[rows, columns], counts[rows, columns], self.margin
+        n_tried, compared = np.zeros_like(counts), set()
         while True:
-            is_seed_uncut = self.uncut[:, self.margin : -self.margin].any(axis=1)
-            is_due = np.where(is_seed_uncut[rows], is_end, _any_of(self.uncut, self.end_words)[rows, columns])
-            due = np.flatnonzero(is_due & (n_tried < counts))
+            is_seed_uncut = self.uncut[:, middle:-middle].any(axis=1, keepdims=True)
+            is_due = np.where(is_seed_uncut, is_end, _any_of(self.uncut, self.end_words))
+            # Of equal runs side by side, the one nearest to the seed finds all that the others would.
+            is_due[:, :middle] &= ~(is_due[:, 1:] & is_as_next)[:, :middle]
+            is_due[:, middle + 1 :] &= ~(is_due[:, :-1] & is_as_next)[:, middle:]
+            due = np.flatnonzero(is_due[rows, columns] & (n_tried < counts))
             if not len(due):
                 return
             n_next = np.minimum(n_tried[due] + 1, counts[due] - n_tried[due])
             for start, length in zip(*runs(np.cumsum(n_next) // _PAIRS_AT_ONCE)):
                 own, n = due[start : start + length], n_next[start : start + length]
                 sources = holders[ranges(firsts[own] + n_tried[own], n)]
-                for pair in self._plausible(np.repeat(rows[own], n), np.repeat(columns[own], n), sources):
-                    if pair not in aligned:
-                        aligned.add(pair)
-                        yield from self._aligned(*pair)
+                pairs = set(self._plausible(np.repeat(rows[own], n), np.repeat(columns[own], n), sources)) - compared
+                compared |= pairs
+                yield from self._scored(sorted(pairs))
             n_tried[due] += n_next
 
     def _grams(self, width: int) -> np.ndarray:
@@ -202,10 +218,12 @@ class _Stretches:
         order = np.argsort(keys, kind="stable")
         keys, at = keys[order], np.flatnonzero(is_whole)[order]
         holders = at // is_whole.shape[1]
-        of_key, of_document = np.repeat(*runs(keys)), np.repeat(*runs(keys + self.ids[holders]))
+        distinct, n_times = runs(keys + holders)
+        listed_at = np.repeat(np.arange(len(distinct)), n_times)
+        of_key, of_document = (listed_at[np.repeat(*runs(each))] for each in (keys, keys + self.ids[holders]))
         firsts, counts = np.zeros((2, is_whole.size), np.int32)
         firsts[at], counts[at] = of_key, of_document - of_key
-        return holders, firsts.reshape(is_whole.shape), counts.reshape(is_whole.shape)
+        return holders[distinct], firsts.reshape(is_whole.shape), counts.reshape(is_whole.shape)
 
     def _rarer_ends(self, counts: np.ndarray) -> np.ndarray:
         """Whether each run could be the rarer end of a passage around the seed. Its source holds both ends."""
@@ -216,36 +234,56 @@ class _Stretches:
             flags[:, : self.margin + 1] |= own[:, : self.margin + 1] <= opposite
         return is_end
 
-    def _plausible(self, rows: np.ndarray, columns: np.ndarray, sources: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The pairs whose shared word pairs allow a passage from the seed to the run at the given column.
+    def _plausible(self, rows: np.ndarray, columns: np.ndarray, sources: np.ndarray) -> list[int]:
+        """The pairs, as numbers, whose shared word pairs allow a passage from the seed to the run at the given column.
 
-        An edit costs more than the two word pairs that it spoils. With 1 for a shared pair and -1 for any
-        other, no passage therefore goes beyond the peak of their sum from the seed outwards.
+        A word that the source lacks is an edit. Any other edit costs as much as counting the two word pairs that
+        it spoils as -1. No passage goes beyond the peak of these scores' sum from the seed outwards.
         """
         pairs, of_pair = np.unique(rows * len(self.ids) + sources, return_inverse=True)
         rows, sources = np.divmod(pairs, len(self.ids))
-        is_shared = self.has_pair[sources[:, None], self.word_pairs[rows]] & self.is_pair[rows]
-        steps = 2 * is_shared.view(np.int8) - 1
-        before, after = (
-            np.pad(side[:, -self.margin :], ((0, 0), (1, 0))).cumsum(axis=1, dtype=np.int32).argmax(axis=1)
-            for side in (steps[:, ::-1], steps)
-        )
+        has_word = self.holds[sources[:, None], self.word_cells[rows]] & (self.words[rows] != 0)
+        has_pair = self.holds[sources[:, None], self.pair_cells[rows]]
+
+        def to_peak(way: int) -> np.ndarray:
+            word, pair = has_word[:, ::way][:, -self.margin - 1 :], has_pair[:, ::way][:, -self.margin :]
+            steps = np.where(word[:, 1:], 2 * (pair | ~word[:, :-1]).view(np.int8) - 1, 1 - END_WORDS)
+            return np.pad(steps, ((0, 0), (1, 0))).cumsum(axis=1, dtype=np.int32).argmax(axis=1)
+
+        before, after = to_peak(-1), to_peak(1)
         starts, ends = self.margin - before, self.margin + self.seed_words + after
         reached = np.unique(of_pair[(starts[of_pair] <= columns) & (columns + self.end_words <= ends[of_pair])])
-        for at in reached[(ends - starts)[reached] >= self.min_words].tolist():
-            if self.uncut[rows[at], starts[at] : ends[at]].any():
-                yield int(rows[at]), int(sources[at])
-
-    def _aligned(self, row: int, other: int) -> Iterator[tuple[int, ...]]:
+        reached, at = reached[(ends - starts)[reached] >= self.min_words], np.arange(self.words.shape[1])
+        is_within = (starts[reached, None] <= at) & (at < ends[reached, None])
+        return pairs[reached[(self.uncut[rows[reached]] & is_within).any(axis=1)]].tolist()
+
+    def _scored(self, pairs: list[int]) -> Iterator[tuple[int, ...]]:
+        """The matches of those pairs in which enough words in a row align, and some of them are uncut."""
+        for first in range(0, len(pairs), _SCORED_AT_ONCE):
+            rows, others = np.divmod(pairs[first : first + _SCORED_AT_ONCE], len(self.ids))
+            aligns = in_long_alignments(self.words[rows], np.maximum(self.words[others], 1), self.min_words)
+            begins = ~_any_of(~aligns, self.min_words)
+            may_go = _any_of(np.pad(begins, ((0, 0), (self.min_words - 1,) * 2)), self.min_words)
+            for row, other, own in zip(rows, others, may_go):
+                if self.uncut[row, own].any():
+                    yield from self._aligned(row, other, own)
+
+    def _aligned(self, row: int, other: int, may_go: np.ndarray) -> Iterator[tuple[int, ...]]:
         """The matches of the chains between two stretches that cut more words. These are then marked as cut."""
         (text, here), (source, there) = self._unpadded(row), self._unpadded(other)
+        uncut, may_go, is_covered = self.uncut[row, here:], may_go[here:], np.zeros(len(text), bool)
+        here, there = here + self.firsts[row], there + self.firsts[other]
         for chain in chains(_exact_matches(text, source, self.seed_words), self.min_words):
-            for start, end, *_ in align_chain(chain, text, source):
-                if end - start >= self.min_words and self.uncut[row, here + start : here + end].any():
-                    self.uncut[row, here + start : here + end] = False
-                    for match in chain:
-                        starts = self.firsts[row] + here + match.start, self.firsts[other] + there + match.source_start
-                        yield self.ids[row], self.ids[other], *starts, match.length
+            first, last, source_first, source_last = reach_of(chain, self.min_words)
+            if is_covered[chain[0].start : chain[-1].end].all() or not (uncut & may_go)[first:last].any():
+                continue
+            within = [Match(match.start - first, match.source_start - source_first, match.length) for match in chain]
+            for start, end, *_ in align_chain(within, text[first:last], source[source_first:source_last]):
+                is_covered[first + start : first + end] |= end - start >= self.min_words
+            if uncut[: len(text)][is_covered].any():
+                uncut[: len(text)][is_covered] = False
+                for start, source_start, length in chain:
+                    yield self.ids[row], self.ids[other], here + start, there + source_start, length
 
     def _unpadded(self, row: int) -> tuple[list[int], int]:
         first, last = np.flatnonzero(self.words[row])[[0, -1]].tolist()

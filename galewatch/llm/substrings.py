@@ -9,8 +9,9 @@
 5. A seed's first occurrence may be a mere fragment of a passage that repeats in full elsewhere. Around long
    matches, every stretch of passage length that is still uncovered therefore becomes a seed of a second round.
    After it, no exact repeat is left out.
-6. The same can hide an edited repeat. Last, every short seed in or near words that are still uncut is therefore
-   compared with all earlier stretches that hold it (``stretches.py``).
+6. These steps cut the bulk cheaply, but miss edited repeats that fragments hide or that have few winnowed seeds.
+   Last, every short seed in or near words that are still uncut, winnowed or not, is therefore compared with all
+   earlier stretches that hold it (``stretches.py``). There, one shared seed is enough to start an alignment.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from galewatch.llm.arrays import Ragged, offsets_of
 from galewatch.llm.batches import Columns, map_slices, map_texts
-from galewatch.llm.chaining import Match, align_chain, chains
+from galewatch.llm.chaining import Match, align_chain, chains, reach_of
 from galewatch.llm.corpus import ORIGINAL, unwrapped, wrapped
 from galewatch.llm.seeds import SEEDS, WORD_BYTES, as_seeds, seed_matches, window_matches, windows_of, word_codes
 from galewatch.llm.stretches import stretch_matches
@@ -44,7 +45,7 @@ _SPANS_PER_NARROW_ROW = 4
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """Passages have at least ``min_words``. Any ``seed_words + window - 1`` unedited words in a row give a seed."""
+    """Passages have at least ``min_words``, with ``seed_words`` unedited in a row. ``window`` thins the first pass."""
 
     min_words: int = 50
     seed_words: int = 8
@@ -73,7 +74,7 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     with scratch(docs.sparkSession) as keep:
-        found = keep(_chained(seed_matches(texts, settings.seed_shapes, keep), settings))
+        found = keep(_chained(seed_matches(texts, settings.seed_shapes, keep), settings, settings.long_seed_words))
         hashed = texts.withColumn("text_hash", F.xxhash64("text"))
         words = map_texts(hashed, word_codes, "words binary", kept=("doc_id", "text_hash"))
         n_words = F.expr(f"length(words) div {WORD_BYTES}")
@@ -147,9 +148,9 @@ def _of_involved(rows: DataFrame, found: DataFrame, keep: Stager) -> DataFrame:
     return join_lookup(rows, involved, ["doc_id"], rows.columns, "semi")
 
 
-def _chained(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Per document and source, the ``chains`` that span at least a long seed, and the words within their reach."""
-    span, least_span = F.max(F.col("start") + F.col("length")) - F.min("start"), settings.long_seed_words
+def _chained(matches: DataFrame, settings: PassageSettings, least_span: int = 0) -> DataFrame:
+    """Per document and source, the ``chains`` of at least ``least_span`` words, and the words within their reach."""
+    span = F.max(F.col("start") + F.col("length")) - F.min("start")
     listed = F.collect_set(F.struct(F.expr("source_start - start as shift"), "start", "length"))
     pairs = matches.groupBy("doc_id", "source_id").agg(F.sort_array(listed).alias("matches"), span.alias("span"))
 
@@ -160,23 +161,13 @@ def _chained(matches: DataFrame, settings: PassageSettings) -> DataFrame:
             if own:
                 at.append(row)
                 found.append(own)
-                reaches.append(_reach([match for each in own for match in each], settings.min_words))
+                reaches.append(reach_of([match for each in own for match in each], settings.min_words))
         return [*rows.select(["doc_id", "source_id"]).take(pa.array(at, pa.int64())).columns, found, reaches]
 
     schema = "doc_id bigint, source_id bigint, chains array<array<array<int>>>, reach array<int>"
     return map_slices(pairs.where(F.col("span") >= least_span), chain, schema, sized_by="matches")
 
 
-def _reach(matches: list[Match], margin: int) -> tuple[int, int, int, int]:
-    """The start and end in the text, and then in the source, of some matches and the room to extend them."""
-    return (
-        max(min(match.start for match in matches) - margin, 0),
-        max(match.end for match in matches) + margin,
-        max(min(match.source_start for match in matches) - margin, 0),
-        max(match.source_end for match in matches) + margin,
-    )
-
-
 def _merged_matches(lists: pa.ListArray) -> list[list[Match]]:
     """Join the matches of each sorted list that touch or overlap at the same shift."""
     shifts, starts, lengths = (field.to_numpy().astype(np.int64) for field in lists.flatten().flatten())
@@ -244,7 +235,7 @@ def _passages(pair: dict, min_words: int) -> Iterator[tuple[int, ...]]:
         chain = list(map(Match._make, numbers))
         if is_covered[chain[0].start - text_from : chain[-1].end - text_from].all():
             continue
-        here, text_to, there, source_to = _reach(chain, min_words)
+        here, text_to, there, source_to = reach_of(chain, min_words)
         aligned = align_chain(
             [Match(start - here, source_start - there, length) for start, source_start, length in chain],
             text[here - text_from : text_to - text_from].tolist(),

@@ -95,6 +95,19 @@ def test_an_edited_passage_whose_fragments_all_came_earlier_elsewhere_is_found(s
     assert cut == [(101, "  Él said\nand left. ", 64, 60, [100])]
 
 
+def test_one_unedited_seed_is_enough_to_find_a_passage(spark):
+    # The passages and their edits are made up for this test. The last kind keeps a single run of eight words.
+    kinds = [(59, range(9, 59, 10)), (59, range(11, 59, 12)), (299, range(9, 299, 10)), (50, (6, 13, 20, 29, 36, 43))]
+    rng, rows, expected = random.Random(3), [], []
+    for n, (n_words, changed) in enumerate(kinds * 10):
+        passage, before, after = prose(rng, n_words), unique_words(f"b{n}", n % 7), unique_words(f"c{n}", n % 3 * 60)
+        fuzzy = [f"x{n}_{at}" if at in changed else word for at, word in enumerate(passage)]
+        rows += [(n, " ".join(unique_words(f"a{n}", 30) + passage)), (100 + n, " ".join(before + fuzzy + after))]
+        expected.append((100 + n, before + after, [n]))
+    cut = sorted(mark_repeats(corpus(spark, rows)).where("removed_words > 0").collect())
+    assert [(row.doc_id, row.text.split(), row.source_ids) for row in cut] == expected
+
+
 def test_odd_rows_stay_and_emptied_documents_go(spark):
     rows = odd_documents()
     copies = [(20_000 + n, text) for n, (doc_id, text) in enumerate(rows) if doc_id and len(words_of(text)) >= 50]
