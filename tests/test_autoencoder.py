@@ -237,6 +237,12 @@ def test_fine_tuning_stops_when_it_no_longer_pays_and_keeps_the_best(spark, data
     assert jobs.autoencoder_fine_tune(spark, data_dir, min_gain=0.9).count() == 1
 
 
+def test_the_standard_grid_holds_the_standard_network():
+    grid = settings_grid()
+    assert TrainingSettings() in grid
+    assert len(grid) == 12 and {candidate.sequence_length for candidate in grid} == {12, 24, 48}
+
+
 def test_search_trains_candidates_on_all_their_sequences_and_refits_the_best_on_all_rows(spark, odd_dir, output):
     candidates = settings_grid((3, 9), (4,), (0.001, 0.02), n_epochs=2)
     result = jobs.autoencoder_settings_search(spark, odd_dir, output, candidates).collect()
