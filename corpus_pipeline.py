@@ -44,8 +44,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``doc_id``, token ``ids`` and ``n_tokens`` for each row of the mix."""
-    return encode(docs, Vocabulary.load(ENCODING_TOKENIZER)).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Give ``doc_id``, token ``ids``, ``n_tokens`` and the checksum of the decoded ids for each row of the mix."""
+    return encode(docs, Vocabulary.load(ENCODING_TOKENIZER), with_decoded=True).select(
+        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [

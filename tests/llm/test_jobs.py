@@ -73,8 +73,15 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
     assert sorted((row.doc_id for row in encoded), key=repr) == sorted((row.doc_id for row in mixed), key=repr)
 
 
+def test_the_last_stage_of_the_pipeline_decodes_its_ids(spark, data_dir):
+    library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], jobs.ENCODING_TOKENIZER)))
+    rows = corpus_pipeline.encode_tokens(spark, read_corpus_table(spark, data_dir), data_dir).collect()
+    decoded = (library.decode(row.ids, skip_special_tokens=False) for row in rows)
+    assert rows and [row.decoded_sha256 for row in rows] == [hashlib.sha256(t.encode()).hexdigest() for t in decoded]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, data_dir, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{data_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and result.isEmpty()
