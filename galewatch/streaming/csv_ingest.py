@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from galewatch.columns import CORE_MEASURES
 from galewatch.functions.numeric import any_of, is_missing
 from galewatch.session import session_setting
-from galewatch.sources.csv_files import CSV_READINGS, REJECTED_FILES, empty_file_lines, parse_files
+from galewatch.sources.csv_files import CSV_READINGS, REJECTED_FILES, announced_lines, parse_files
 from galewatch.storage.batch_table import BatchTable
-from galewatch.storage.workspace import stage, task_count
+from galewatch.storage.workspace import task_count
 from galewatch.streaming.job import StreamJob
 
 LEDGER = (
@@ -22,7 +22,7 @@ LEDGER = (
 class CsvIngest(StreamJob):
     """Turns ``stream_lines`` of the folder ``landing`` into typed readings, a quarantine and a ledger of files.
 
-    Streams give nothing for a file without any bytes, so each batch also looks for those in the folder.
+    Streams give nothing for a file without any bytes, so each batch adds a blank line for all of its files.
     """
 
     def __init__(self, spark: SparkSession, output: str, landing: str, aliases: DataFrame | None = None):
@@ -39,9 +39,8 @@ class CsvIngest(StreamJob):
             super().catch_up(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.quarantine.read(before=batch_id)
-        empty = empty_file_lines(batch.sparkSession, self.landing).join(known, "path", "left_anti")
-        parsed = parse_files(batch.unionByName(stage(empty)), self.aliases)
+        lines = batch.unionByName(announced_lines(batch.sparkSession, self.checkpoint, batch_id))
+        parsed = parse_files(lines, self.aliases)
         self.quarantine.write(parsed.rejected, batch_id)
         loaded = self.readings.write(parsed.readings, batch_id)
         entries = loaded.groupBy("file_id", "turbine_id").agg(
