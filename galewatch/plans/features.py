@@ -30,6 +30,8 @@ _FRAME_RESULTS = (
     "power_rolling_mean_1h double, power_rolling_std_1h double, wind_rolling_mean_24h double, "
     "power_lag_1 double, power_delta double, anomaly int"
 )
+# A sequence repeats all but one reading of the one before. Bit-packed dictionary codes would hide that from the codec.
+_OVERLAPPING_ROWS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
 def feed_fingerprint(spark: SparkSession, data_dir: str) -> tuple[int, int]:
@@ -177,4 +179,4 @@ def sliding_sequences(
         "power_sequence",
         mean_of_elements("square_sequence", sequencing.length).alias("mean_square"),
     )
-    return write_table(sequences, f"{output or new_folder(spark, 'sliding_sequences')}/sequences")
+    return write_table(sequences, f"{output or new_folder(spark, 'sliding_sequences')}/sequences", **_OVERLAPPING_ROWS)

@@ -111,9 +111,9 @@ def may_broadcast(spark: SparkSession, n_rows: int) -> bool:
     return n_rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a job's result table in place of the one from its last run, and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
