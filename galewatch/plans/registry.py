@@ -13,12 +13,15 @@ from galewatch.operators.ranking import ranking_metrics, score_curve
 from galewatch.operators.scaling import NotEnoughDataError
 from galewatch.plans.features import feed_features, feed_fingerprint
 from galewatch.plans.results import returns, skipping
+from galewatch.sources.tables import read_readings
 from galewatch.storage.job_run import job_run
 from galewatch.storage.model_store import ARCHIVED, FOREST, ModelNotFoundError, ModelStore, Registry, open_registry
-from galewatch.storage.workspace import literal_table, new_folder
+from galewatch.storage.workspace import literal_table, new_folder, task_count
 
 # Average precisions that agree to this many decimals are tied; the rest is the order of summation.
 _TIE_DECIMALS = 12
+# Nearly all scores differ, so a task that tallies them holds about as many as it gets.
+_SCORES_PER_TASK = 500_000
 
 
 @returns(
@@ -78,7 +81,8 @@ def _average_precisions(spark: SparkSession, data_dir: str, registry: Registry)
     for settings in {forest.feature_settings for forest in forests}:
         scores = {str(each.version): comparable(each.score()) for each in forests if each.feature_settings == settings}
         features = feed_features(spark, data_dir, replace(settings, limits=RuleLimits()))
-        scored = features.withColumns(scores).withColumnRenamed("anomaly", "label")
+        n_tasks = max(task_count(spark), read_readings(spark, data_dir).count() * len(scores) // _SCORES_PER_TASK)
+        scored = features.withColumns(scores).withColumnRenamed("anomaly", "label").repartition(n_tasks, "reading_id")
         curve = score_curve(scored.unpivot("label", list(scores), "version", "score"), ["version"])
         precisions |= {int(row.version): row.pr_auc for row in ranking_metrics(curve, ["version"]).collect()}
     return precisions

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from galewatch.plans import evaluation, features, forest, labels, quality, scoring, serving
+from galewatch.plans import evaluation, features, forest, labels, quality, registry, scoring, serving
 from tests.event_log import executed_nodes
 from tests.making import counting
 
@@ -74,3 +74,11 @@ def test_a_filter_on_the_flag_does_not_score_twice(spark, data_dir):
 
 def test_the_top_rows_of_a_cut_series_are_picked_before_they_meet(spark, data_dir, cut_series):
     assert re.search(r"WindowGroupLimit \[turbine_id.*Partial", plan_of(scoring.top_anomalies(spark, data_dir)))
+
+
+def test_tasks_that_tally_the_scores_of_forests_grow_with_the_input(spark, odd_dir, monkeypatch):
+    n_readings = spark.read.parquet(f"{odd_dir}/scada_readings.parquet").count()
+    monkeypatch.setattr(registry, "_SCORES_PER_TASK", n_readings // 60)
+    tallied = counting(monkeypatch, registry, "score_curve")
+    registry.promote_best_forest(spark, odd_dir)
+    assert tallied[0][0].rdd.getNumPartitions() >= 60
