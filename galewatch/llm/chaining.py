@@ -172,10 +172,17 @@ def _holds(match: Match, text: list[int], source: list[int]) -> bool:
     return len(words) == match.length and words == source[match.source_start : match.source_end]
 
 
+def _ends(words: list[int]) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[start:] for start in range(END_WORDS)))
+
+
 def _align(text: list[int], source: list[int], to_the_end: bool = True) -> list[Step]:
     """The best alignment of two short sequences from their starts, to their ends or to wherever it peaks."""
     same = next((n for n, (a, b) in enumerate(zip(text, source)) if a != b), min(len(text), len(source)))
     text, source = text[same:], source[same:]
+    # What is left begins with an edit, and only ``END_WORDS`` matches in a row can more than pay for one.
+    if not to_the_end and set(_ends(text)).isdisjoint(_ends(source)):
+        return [(same,) * 3]
     rows = [[-_EDIT_COST * column for column in range(len(source) + 1)]]
     peak, i, j = 0, 0, 0
     for word in text:

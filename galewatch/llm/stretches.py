@@ -4,12 +4,12 @@ A stretch is a seed with the words on either side. Every run of ``seed_words`` i
 stretches of one seed meet in a task, in tiles if they are many. A common line has far too many pairs to align
 them all, so two tests come first, which every passage passes: it begins and ends with a few matches in a row,
 and from either end most of its word pairs occur in its source. The remaining pairs are scored in bulk, and those
-with a long alignment through uncut words are chained.
+with a long alignment through uncut words are chained. A stretch between two common lines passes the first test
+with a large part of its tile, and takes the second against the whole tile at once.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -36,6 +36,10 @@ _SCORED_AT_ONCE = 128
 # A stretch notes its words and word pairs in so many cells. A collision only lets more pairs through.
 _CELLS = 8192
 _LOWEST_ID = np.iinfo(np.int64).min
+# Testing one pair by itself costs as much as screening this many. Below the least count, setting up costs more.
+_SCREENING_GAIN = 25
+_LEAST_TO_SCREEN = 512
+_SCREENED_AT_ONCE = 2**17
 
 
 def stretch_matches(words: DataFrame, passages: DataFrame, seed_words: int, min_words: int, keep: Stager) -> DataFrame:
@@ -179,8 +183,11 @@ class _Stretches:
         self.margin = (self.words.shape[1] - seed_words) // 2
         self.uncut, self.firsts = uncut.copy(), starts - self.margin
         self.word_cells, self.pair_cells = ((self._grams(width) % _CELLS).astype(np.uint16) for width in (1, 2))
-        self.holds = np.zeros((len(self.ids), _CELLS), bool)
-        np.put_along_axis(self.holds, np.hstack([self.word_cells, self.pair_cells]), True, axis=1)
+        self.holds = np.zeros((_CELLS + 1, len(self.ids)), bool)
+        np.put_along_axis(self.holds.T, np.hstack([self.word_cells, self.pair_cells]), True, axis=1)
+        # Padding is looked up in a last cell, which no stretch holds.
+        self.word_cells[self.words == 0] = _CELLS
+        self.tile_starts = np.repeat(*runs(self.tiles))
 
     def matches(self) -> Iterator[tuple[int, ...]]:
         """Try the earlier holders of each stretch's possible passage ends, until they or its uncut words run out."""
@@ -188,7 +195,9 @@ class _Stretches:
         is_end, is_as_next = self._rarer_ends(counts), firsts[:, :-1] == firsts[:, 1:]
         rows, columns = np.nonzero(counts)
         firsts, counts, middle = firsts[rows, columns], counts[rows, columns], self.margin
-        n_tried, compared = np.zeros_like(counts), set()
+        n_tried, compared, n_rows = np.zeros_like(counts), set(), len(self.ids)
+        is_screened, passed = np.zeros(n_rows, bool), np.array([n_rows**2])
+        worth_screening = np.maximum((np.arange(n_rows) - self.tile_starts) // _SCREENING_GAIN, _LEAST_TO_SCREEN)
         while True:
             is_seed_uncut = self.uncut[:, middle:-middle].any(axis=1, keepdims=True)
             is_due = np.where(is_seed_uncut, is_end, _any_of(self.uncut, self.end_words))
@@ -196,13 +205,22 @@ class _Stretches:
             is_due[:, :middle] &= ~(is_due[:, 1:] & is_as_next)[:, :middle]
             is_due[:, middle + 1 :] &= ~(is_due[:, :-1] & is_as_next)[:, middle:]
             due = np.flatnonzero(is_due[rows, columns] & (n_tried < counts))
+            # Most stretches that have a source find it among their first holders, and need no screening.
+            n_left = np.bincount(rows[due], (counts[due] - n_tried[due]) * (n_tried[due] > 1), n_rows)
+            crowded = np.flatnonzero((n_left >= worth_screening) & ~is_screened)
+            if len(crowded):
+                is_screened[crowded], passed = True, np.sort(np.concatenate([passed, *self._screened(crowded)]))
+                counts[(is_screened & ~np.isin(np.arange(n_rows), passed // n_rows))[rows]] = 0
+                due = due[counts[due] > 0]
             if not len(due):
                 return
             n_next = np.minimum(n_tried[due] + 1, counts[due] - n_tried[due])
             for start, length in zip(*runs(np.cumsum(n_next) // _PAIRS_AT_ONCE)):
                 own, n = due[start : start + length], n_next[start : start + length]
-                sources = holders[ranges(firsts[own] + n_tried[own], n)]
-                pairs = set(self._plausible(np.repeat(rows[own], n), np.repeat(columns[own], n), sources)) - compared
+                sources, own = holders[ranges(firsts[own] + n_tried[own], n)], np.repeat(own, n)
+                numbers = rows[own] * n_rows + sources
+                is_left = ~is_screened[rows[own]] | (passed[np.searchsorted(passed, numbers)] == numbers)
+                pairs = set(self._plausible(rows[own[is_left]], columns[own[is_left]], sources[is_left])) - compared
                 compared |= pairs
                 yield from self._scored(sorted(pairs))
             n_tried[due] += n_next
@@ -234,6 +252,36 @@ class _Stretches:
             flags[:, : self.margin + 1] |= own[:, : self.margin + 1] <= opposite
         return is_end
 
+    def _screened(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """As numbers, the pairs of these rows with earlier ones of their tiles whose peaks leave room for a passage."""
+        for start, n_rows in zip(*runs(self.tile_starts[rows])):
+            in_tile, first = rows[start : start + n_rows], self.tile_starts[rows[start]]
+            for own in np.split(in_tile, runs(np.cumsum(in_tile - first) // _SCREENED_AT_ONCE)[0][1:]):
+                before, after = (self._peaks(own, self.holds[:, first : own[-1]], way) for way in (-1, 1))
+                at, sources = np.nonzero(before >= self.min_words - self.seed_words - after)
+                is_earlier = self.ids[first + sources] < self.ids[own[at]]
+                yield (own[at] * len(self.ids) + first + sources)[is_earlier]
+
+    def _peaks(self, rows: np.ndarray, holds: np.ndarray, way: int) -> np.ndarray:
+        """Per row and source, how far from the seed the scores of ``_plausible`` peak, found from the outside in."""
+        words, pairs = self.word_cells[rows, ::-way].T, self.pair_cells[rows, ::-way].T
+        ahead, distance = np.zeros((2, len(rows), holds.shape[1]), np.min_scalar_type(-self.margin - 2 * END_WORDS))
+        has_word = holds[words[0]]
+        for step in range(self.margin):
+            has_inner = holds[words[step + 1]]
+            gain = (holds[pairs[step]] >= has_inner).view(np.int8)
+            gain += gain
+            gain += END_WORDS - 2
+            gain *= has_word.view(np.int8)
+            ahead += gain
+            ahead -= END_WORDS - 1
+            goes_on = (ahead > 0).view(np.int8)
+            ahead *= goes_on
+            distance += 1
+            distance *= goes_on
+            has_word = has_inner
+        return distance
+
     def _plausible(self, rows: np.ndarray, columns: np.ndarray, sources: np.ndarray) -> list[int]:
         """The pairs, as numbers, whose shared word pairs allow a passage from the seed to the run at the given column.
 
@@ -242,8 +290,8 @@ class _Stretches:
         """
         pairs, of_pair = np.unique(rows * len(self.ids) + sources, return_inverse=True)
         rows, sources = np.divmod(pairs, len(self.ids))
-        has_word = self.holds[sources[:, None], self.word_cells[rows]] & (self.words[rows] != 0)
-        has_pair = self.holds[sources[:, None], self.pair_cells[rows]]
+        has_word = self.holds[self.word_cells[rows], sources[:, None]]
+        has_pair = self.holds[self.pair_cells[rows], sources[:, None]]
 
         def to_peak(way: int) -> np.ndarray:
             word, pair = has_word[:, ::way][:, -self.margin - 1 :], has_pair[:, ::way][:, -self.margin :]
@@ -298,14 +346,14 @@ def _any_of(flags: np.ndarray, width: int) -> np.ndarray:
 
 def _exact_matches(text: list[int], source: list[int], least: int) -> list[Match]:
     """All runs of at least so many equal words that cannot be lengthened."""
-    places, found = defaultdict(list), []
-    for there in range(len(source) - least + 1):
-        places[tuple(source[there : there + least])].append(there)
-    for here in range(len(text) - least + 1):
-        for there in places.get(tuple(text[here : here + least]), ()):
-            if not (here and there and text[here - 1] == source[there - 1]):
-                length, most = least, min(len(text) - here, len(source) - there)
-                while length < most and text[here + length] == source[there + length]:
-                    length += 1
-                found.append(Match(here, there, length))
-    return found
+    # With a last column that matches nothing, the diagonals of the matrix are the columns of a wider one.
+    width = len(source) + 1
+    is_equal = np.zeros((len(text) + 2) * (width + 1), bool)
+    matrix = is_equal[width + 1 :][: len(text) * width].reshape(-1, width)
+    np.equal(np.array(text)[:, None], np.array(source), out=matrix[:, :-1])
+    along = is_equal.reshape(-1, width + 1).T.ravel()
+    starts, ends = np.flatnonzero(along[1:] != along[:-1]).reshape(-1, 2).T
+    is_long = ends - starts >= least
+    diagonals, steps = np.divmod(starts[is_long], len(text) + 2)
+    columns = *np.divmod(steps * (width + 1) + diagonals, width), (ends - starts)[is_long]
+    return list(map(Match, *(column.tolist() for column in columns)))

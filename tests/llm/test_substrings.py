@@ -1,6 +1,8 @@
 import random
 from contextlib import nullcontext
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +11,7 @@ from galewatch.llm import stretches
 from galewatch.llm.chaining import Match, Passage, align_chain, chain_scores, chains
 from galewatch.llm.substrings import find_passages, mark_repeats, remove_repeats
 from tests.llm.making import as_if_large, corpus, odd_documents, prose, words_of
+from tests.making import counting
 
 STARTS = st.integers(0, 150)
 MATCHES = st.lists(st.builds(Match, STARTS, STARTS, st.integers(1, 12)), min_size=1).map(sorted)
@@ -120,3 +123,15 @@ def test_odd_rows_stay_and_emptied_documents_go(spark):
 def test_empty_tables(spark):
     assert mark_repeats(corpus(spark, [])).isEmpty()
     assert mark_repeats(corpus(spark, [(1, None), (2, "")])).collect() == [(1, None, 0, 0, []), (2, "", 0, 0, [])]
+
+
+def test_a_stretch_between_two_common_lines_is_not_tested_against_each_other_one(monkeypatch):
+    # The word codes are made up: two lines that all texts share, and between them one edited repeat.
+    words = np.random.default_rng(0).integers(100, 2**32, (600, 208), np.uint32)
+    words[:, 100:113], words[:, 160:173] = np.arange(1, 14), np.arange(21, 34)
+    words[590, 113:160] = np.where(np.arange(47) % 6, words[400, 113:160], 99)
+    columns = {"tile": [0] * 600, "doc_id": range(600), "text_hash": [0] * 600, "start": [100] * 600}
+    rows = pa.table(columns | {"words": [row.tobytes() for row in words], "uncut": [b"\1" * 208] * 600})
+    tested = counting(monkeypatch, stretches._Stretches, "_plausible")
+    assert {match[:2] for match in stretches._Stretches(rows, 8, 50).matches()} == {(590, 400)}
+    assert sum(len(set(zip(own, sources))) for _, own, _, sources in tested) < 10 * 600
