@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from galewatch.llm.arrays import Ragged, mix, ranges, runs
-from galewatch.llm.batches import LARGE_SLICE_BYTES, Columns, map_slices
+from galewatch.llm.arrays import Ragged, mix, offsets_of, ranges, runs
+from galewatch.llm.batches import Columns, map_slices
 from galewatch.llm.shards import shard_records
 from galewatch.llm.words import Words, sequence_hashes, shingles
 from galewatch.operators.lookups import join_salted
@@ -24,6 +24,8 @@ Shapes = Sequence[tuple[int, int]]
 SEEDS = "seed bigint, doc_id bigint, start int, length int"
 WORD_BYTES = 4
 
+_WINNOWED = "doc_id bigint, length int, seeds binary, starts binary"
+
 # A seed is crowded once slices have seen it repeat so often that it would fill this part of a task. The first
 # occurrences of the most crowded seeds are broadcast, and their other occurrences are spread over all tasks.
 _CROWDING_SHARE = 0.001
@@ -34,19 +36,27 @@ _FILTER_CELLS = 2**21
 _FILTER_SHIFTS = (32, 40, 48)
 
 
-def _seeds(rows: pa.RecordBatch, shapes: Shapes) -> list[np.ndarray]:
-    """The columns seed, doc_id, start and length. Repeated rows of a slice give them once."""
+def _winnowed_texts(rows: pa.RecordBatch, shapes: Shapes) -> Columns:
+    """The columns of ``_WINNOWED``, with a row per text and shape. Repeated rows of a slice give them once."""
     words, ids = Words.between_spaces(rows["text"]).hashes(), rows["doc_id"].to_numpy()
     is_repeat = pd.MultiIndex.from_arrays([ids, sequence_hashes(words)]).duplicated()
     firsts = np.flatnonzero(~is_repeat)
-    words, ids, parts = words.take(firsts), ids[firsts], []
+    words, ids, parts = words.take(firsts) if is_repeat.any() else words, ids[firsts], []
     for length, window in shapes:
         grams = shingles(words, length)
         positions = grams.positions()
         at = winnowed(grams, positions, window)
-        seeds = grams.values[at].view(np.int64)
-        parts.append((seeds, ids[grams.owners()[at]], positions[at], np.full(len(at), length)))
-    return [np.concatenate(column) for column in zip(*parts)]
+        offsets = offsets_of(np.bincount(grams.owners()[at], minlength=len(ids)))
+        lists = (Ragged(values, offsets).to_binary() for values in (grams.values[at], positions[at].astype(np.int32)))
+        parts.append((pa.array(ids), pa.array(np.full(len(ids), length)), *lists))
+    return [pa.concat_arrays(column) for column in zip(*parts)]
+
+
+def _seeds(rows: pa.RecordBatch) -> list[np.ndarray]:
+    """The columns of ``SEEDS``, from those of ``_WINNOWED``."""
+    seeds, starts = (Ragged.from_strings(rows[name]) for name in ("seeds", "starts"))
+    ids, lengths = (np.repeat(rows[name].to_numpy(), seeds.lengths // 8) for name in ("doc_id", "length"))
+    return [seeds.values.view(np.int64), ids, starts.values.view(np.int32), lengths]
 
 
 def winnowed(grams: Ragged, positions: np.ndarray, window: int) -> np.ndarray:
@@ -68,9 +78,10 @@ def winnowed(grams: Ragged, positions: np.ndarray, window: int) -> np.ndarray:
 
 def seed_matches(texts: DataFrame, shapes: Shapes, keep: Stager) -> DataFrame:
     """Each occurrence of a seed that another document had first, with its place there."""
-    seeds = map_slices(texts, partial(_seeds, shapes=shapes), SEEDS)
-    crowded, n_seeds = _crowded_seeds(texts, shapes, keep)
-    firsts = keep(_first_places(texts, crowded, shapes))
+    chosen = keep(map_slices(texts, partial(_winnowed_texts, shapes=shapes), _WINNOWED))
+    seeds = map_slices(chosen, _seeds, SEEDS, sized_by="seeds")
+    crowded, n_seeds = _crowded_seeds(chosen, keep)
+    firsts = keep(_first_places(chosen, crowded))
     salted = seeds.join(F.broadcast(firsts), "seed", "left").withColumn("salt", F.expr("nvl2(first, doc_id, 0)"))
     n_tasks = max(task_count(texts.sparkSession), n_seeds // shard_records(texts.sparkSession))
     in_order = Window.partitionBy("seed", "salt").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
@@ -84,31 +95,31 @@ def seed_matches(texts: DataFrame, shapes: Shapes, keep: Stager) -> DataFrame:
     return joined.where("source_id < doc_id")
 
 
-def _crowded_seeds(texts: DataFrame, shapes: Shapes, keep: Stager) -> tuple[pd.Index, int]:
+def _crowded_seeds(chosen: DataFrame, keep: Stager) -> tuple[pd.Index, int]:
     """The most crowded seeds, and the number of all occurrences of seeds."""
 
     def count(rows: pa.RecordBatch) -> Columns:
-        seeds, repeats = np.unique(_seeds(rows, shapes)[0], return_counts=True)
+        seeds, repeats = np.unique(_seeds(rows)[0], return_counts=True)
         return [[None, *seeds[repeats > 1].tolist()], np.append(repeats.sum(), repeats[repeats > 1])]
 
-    per_slice = map_slices(texts, count, "seed bigint, repeats bigint", n_bytes=LARGE_SLICE_BYTES)
+    per_slice = map_slices(chosen, count, "seed bigint, repeats bigint", sized_by="seeds")
     summed = per_slice.groupBy("seed").agg(F.sum("repeats").alias("repeats"))
-    is_total, is_crowded = F.isnull("seed"), F.col("repeats") >= _CROWDING_SHARE * shard_records(texts.sparkSession)
+    is_total, is_crowded = F.isnull("seed"), F.col("repeats") >= _CROWDING_SHARE * shard_records(chosen.sparkSession)
     counts = keep(summed.where(is_total | is_crowded))
     crowded = counts.where(~is_total).orderBy(F.desc("repeats"), "seed").limit(_MAX_CROWDED_SEEDS)
     return pd.Index(crowded.toArrow()["seed"].to_numpy()), counts.where(is_total).agg(F.sum("repeats")).first()[0] or 0
 
 
-def _first_places(texts: DataFrame, wanted: pd.Index, shapes: Shapes) -> DataFrame:
+def _first_places(chosen: DataFrame, wanted: pd.Index) -> DataFrame:
     """The ``first`` occurrence of each wanted ``seed``. A slice offers only its own first."""
 
     def first_in_slice(rows: pa.RecordBatch) -> Columns:
-        columns = _seeds(rows, shapes)
+        columns = _seeds(rows)
         at = np.flatnonzero(wanted.get_indexer(columns[0]) >= 0)
         at = at[np.lexsort([column[at] for column in reversed(columns)])]
         return [column[at[runs(columns[0][at])[0]]] for column in columns]
 
-    return _firsts(map_slices(texts.where(F.lit(len(wanted) > 0)), first_in_slice, SEEDS, n_bytes=LARGE_SLICE_BYTES))
+    return _firsts(map_slices(chosen.where(F.lit(len(wanted) > 0)), first_in_slice, SEEDS, sized_by="seeds"))
 
 
 def _firsts(seeds: DataFrame) -> DataFrame:

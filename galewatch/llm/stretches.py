@@ -11,6 +11,7 @@ with a large part of its tile, and takes the second against the whole tile at on
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -23,7 +24,7 @@ from galewatch.llm.arrays import Ragged, mix, offsets_of, ranges, runs, window_h
 from galewatch.llm.batches import Columns, as_batch, map_slices
 from galewatch.llm.chaining import END_WORDS, Match, align_chain, chains, in_long_alignments, reach_of
 from galewatch.llm.seeds import SEEDS, WORD_BYTES, as_seeds, seed_filter, windows_of
-from galewatch.llm.shards import PARCELS, Records, Sharding
+from galewatch.llm.shards import PARCELS, Sharding
 from galewatch.operators.lookups import join_lookup
 from galewatch.storage.workspace import Stager, as_schema, task_count
 
@@ -40,6 +41,8 @@ _LOWEST_ID = np.iinfo(np.int64).min
 _SCREENING_GAIN = 25
 _LEAST_TO_SCREEN = 512
 _SCREENED_AT_ONCE = 2**17
+# Within its shard, a seed is known by this many bytes. A collision only has more stretches compared.
+_KEY_BYTES = 5
 
 
 def stretch_matches(words: DataFrame, passages: DataFrame, seed_words: int, min_words: int, keep: Stager) -> DataFrame:
@@ -49,8 +52,9 @@ def stretch_matches(words: DataFrame, passages: DataFrame, seed_words: int, min_
     size = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
     texts = join_lookup(words, spans, ["doc_id", "text_hash"], ["words"], "left", size)
     n_words = words.agg(F.sum("n_words")).first()[0] or 0
-    wanted = keep(_wanted_seeds(texts, n_words, seed_words, min_words))
-    stretches = _stretches(texts, _places(words, wanted, seed_words, min_words), seed_words, 2 * min_words)
+    index = _SeedIndex(Sharding.for_records(words.sparkSession, n_words // 2), seed_words, min_words)
+    even, odd = (keep(index.wanted(texts, half)) for half in (0, 1))
+    stretches = _stretches(texts, _places(words, even.union(odd), index), seed_words, 2 * min_words)
     tiles, n_rows = _tiles(keep(_merged(stretches)), keep)
     n_buckets = max(task_count(words.sparkSession), n_rows // _BLOCK_STRETCHES)
     schema = to_arrow_schema(as_schema(MATCHES))
@@ -73,53 +77,123 @@ def _uncut(rows: pa.RecordBatch) -> Ragged:
     return uncut
 
 
-def _wanted_seeds(texts: DataFrame, n_words: int, seed_words: int, min_words: int) -> DataFrame:
-    """The seeds that lie in or near uncut words and that an earlier document has too.
+@dataclass(frozen=True)
+class _SeedIndex:
+    """Brings all occurrences of each seed together.
 
-    A seed that follows the same word everywhere is left to the seed before it, which brings the same texts together.
+    There is a seed for every word, so they are shuffled in two halves, one after the other, and a slice sends each
+    shard one row of fixed-width records: the key, the word before, and the distance from the slice's least id.
     """
-    sharding = Sharding.for_records(texts.sparkSession, n_words)
-
-    def post(rows: pa.RecordBatch) -> Columns:
-        seeds, uncut = windows_of(rows["words"], seed_words), _uncut(rows)
-        codes = Ragged.from_strings(rows["words"]).values.view(f"<u{WORD_BYTES}")
-        owners, positions, n_uncut = seeds.owners(), seeds.positions(), offsets_of(uncut.values)
-        first, end = uncut.offsets[owners], uncut.offsets[owners + 1]
-        at, ids = first + positions, rows["doc_id"].to_numpy()[owners]
-        is_near = n_uncut[np.minimum(at + seed_words + min_words, end)] > n_uncut[np.maximum(at - min_words, first)]
-        nearness = is_near.astype(np.int8) + (n_uncut[at + seed_words] > n_uncut[at])
-        before = np.where((positions == 0) | (np.diff(nearness, prepend=0) > 0), 0, codes[at - 1]).astype(np.int64)
-        asking = np.where(is_near & (end - first >= min_words), ids, _LOWEST_ID)
-        records = _per_seed([seeds.values, ids, asking, before])
-        return sharding.scatter(sharding.shard_of(records[0]), records)
-
-    def choose(_: int, records: Records) -> Columns:
-        seeds, first_ids, last_asking, before = _per_seed(records)
-        return [seeds[(first_ids < last_asking) & (before == 0)]]
-
-    posted = map_slices(texts, post, PARCELS, sized_by="words")
-    return sharding.reduce(sharding.relayed(posted), choose, "seed bigint")
-
-
-def _per_seed(records: Records) -> Records:
-    """Each seed, its first document, the last that asks for it, and the word before it, or 0 if that varies."""
-    order = np.argsort(records[0])
-    seeds, ids, asking, before = (column[order] for column in records)
-    at = runs(seeds)[0]
-    least, most = partial(np.minimum.reduceat, indices=at), partial(np.maximum.reduceat, indices=at)
-    before = np.where(least(before) == most(before), before[at], 0)
-    return [seeds[at], least(ids), most(asking), before]
-
-
-def _places(words: DataFrame, wanted: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+
+    sharding: Sharding
+    seed_words: int
+    min_words: int
+
+    def keys(self, seeds: np.ndarray) -> np.ndarray:
+        """The number of each seed's shard, followed by ``_KEY_BYTES``. The last bit says which half it is in."""
+        return seeds.view(np.uint64) // np.uint64(-(-(2**64) // (self.sharding.n_shards << 8 * _KEY_BYTES)))
+
+    def wanted(self, texts: DataFrame, half: int) -> DataFrame:
+        """As its scrambled key, each ``seed`` that lies in or near uncut words and that an earlier document has too.
+
+        A seed that follows the same word everywhere is left to the seed before it, which finds the same texts.
+        """
+
+        def choose(shard, parcels):
+            keys, before, ids = _from_parcels(parcels)
+            order = np.argsort(keys)
+            keys, before, ids = keys[order], before[order], ids[order]
+            at = runs(keys >> 1)[0]
+            first_ids, last_asking, before = _per_seed(at, ids, (keys & 1) > 0, before)
+            chosen = keys[at[(first_ids < last_asking) & (before == 0)]] >> 1 << 1
+            return pa.table({"seed": mix(chosen | shard[0].as_py() << 8 * _KEY_BYTES | half).view(np.int64)})
+
+        schema = f"{PARCELS}, least_id bigint, id_bytes int"
+        posted = map_slices(texts, partial(self._post, half=half), schema, sized_by="words")
+        return self.sharding.by_shard(posted).applyInArrow(choose, "seed bigint")
+
+    def _post(self, rows: pa.RecordBatch, half: int) -> Columns:
+        """Per seed of one half, a record for its first document, and one more if a later one asks for it."""
+        seeds = windows_of(rows["words"], self.seed_words)
+        codes, offsets = Ragged.from_strings(rows["words"])
+        keys, nearness = self.keys(seeds.values), self._nearness(rows, seeds)
+        begins = np.append(np.diff(nearness, prepend=np.int8(0)) > 0, True)
+        begins[seeds.offsets] = True
+        at = np.flatnonzero((keys & 1) == half)
+        at = at[np.argsort(keys[at])]
+        keys, owners = keys[at], seeds.owners()[at]
+        before = codes.view(f"<u{WORD_BYTES}")[at + (offsets // WORD_BYTES - seeds.offsets - 1)[owners]] * ~begins[at]
+        asks = (nearness[at] > 0) & (np.diff(offsets) >= self.min_words * WORD_BYTES)[owners]
+        firsts = runs(keys)[0]
+        first_ids, last_asking, before = _per_seed(firsts, rows["doc_id"].to_numpy()[owners], asks, before)
+        # The half is known, so the last bit of a record's key says instead whether its document asks.
+        keys, later = keys[firsts] >> 1 << 1, np.flatnonzero(last_asking > first_ids)
+        return _as_parcels(
+            np.insert(keys | (last_asking == first_ids), later, keys[later] | 1),
+            np.insert(before, later, before[later]),
+            np.insert(first_ids, later, last_asking[later]),
+        )
+
+    def _nearness(self, rows: pa.RecordBatch, seeds: Ragged) -> np.ndarray:
+        """Per seed, 2 if it has an uncut word, 1 if there is one within ``min_words`` of it, and otherwise 0."""
+        nearness, uncut = Ragged(np.full(len(seeds.values), 2, np.int8), seeds.offsets), _uncut(rows)
+        for row in np.flatnonzero(rows["spans"].is_valid().to_numpy(zero_copy_only=False)):
+            own, n_uncut = nearness.row(row), offsets_of(uncut.row(row))
+            starts, n_before = np.arange(len(own)), partial(n_uncut.take, mode="clip")
+            for reach in (0, self.min_words):
+                own -= n_before(starts + self.seed_words + reach) == n_before(starts - reach)
+        return nearness.values
+
+
+def _per_seed(firsts: np.ndarray, ids: np.ndarray, asks: np.ndarray, before: np.ndarray) -> list[np.ndarray]:
+    """Per run of one seed: its first document, the last that asks for it, and the word before, or 0 if that varies."""
+    columns = [ids[firsts], np.where(asks, ids, _LOWEST_ID)[firsts], before[firsts]]
+    n_more = np.diff(firsts, append=len(ids)) - 1
+    repeated = np.flatnonzero(n_more)
+    seed, at = np.repeat(repeated, n_more[repeated]), ranges(firsts[repeated] + 1, n_more[repeated])
+    np.minimum.at(columns[0], seed, ids[at])
+    np.maximum.at(columns[1], seed[asks[at]], ids[at[asks[at]]])
+    columns[2][seed[before[at] != before[at - 1]]] = 0
+    return columns
+
+
+def _as_parcels(keys: np.ndarray, before: np.ndarray, ids: np.ndarray) -> Columns:
+    """Records in the order of their shards, as one row per shard."""
+    least_id = ids.min() if len(ids) else np.int64(0)
+    distances = (ids - least_id).view(np.uint64)
+    id_bytes = (int(distances.max(initial=0)).bit_length() + 7) // 8
+    fields = zip((keys, before, distances), (_KEY_BYTES, WORD_BYTES, id_bytes))
+    records = np.hstack([field.view(np.uint8).reshape(-1, field.itemsize)[:, :width] for field, width in fields])
+    shards = (keys >> 8 * _KEY_BYTES).astype(np.int32)
+    starts, counts = runs(shards)
+    parcels = Ragged.of_lengths(records.ravel(), counts * records.shape[1]).to_binary()
+    return [shards[starts], parcels, np.full(len(starts), least_id), np.full(len(starts), id_bytes)]
+
+
+def _from_parcels(parcels: pa.Table) -> list[np.ndarray]:
+    """Undo ``_as_parcels``, but for the number of the shard in the keys."""
+    data, offsets = Ragged.from_strings(parcels["parcel"].combine_chunks())
+    least_ids, id_bytes = (parcels[name].to_numpy() for name in ("least_id", "id_bytes"))
+    widths = _KEY_BYTES + WORD_BYTES + id_bytes
+    counts = np.diff(offsets) // widths
+    starts = offsets_of(np.repeat(widths, counts))[:-1]
+    eight_bytes_at = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    masks = np.array([256**n - 1 for n in range(9)], np.uint64)
+    distances = eight_bytes_at[starts + _KEY_BYTES + WORD_BYTES] & np.repeat(masks[id_bytes], counts)
+    before = eight_bytes_at[starts + _KEY_BYTES].astype(f"<u{WORD_BYTES}")
+    return [eight_bytes_at[starts] & masks[_KEY_BYTES], before, distances.view(np.int64) + np.repeat(least_ids, counts)]
+
+
+def _places(words: DataFrame, wanted: DataFrame, index: _SeedIndex) -> DataFrame:
     """Per text, the ``places`` of the wanted seeds.
 
     Where a few words go on repeating, one place per ``min_words`` does, since its stretch holds the others.
     """
-    may_be_wanted = seed_filter(wanted)
+    may_be_wanted, seed_words, min_words = seed_filter(wanted), index.seed_words, index.min_words
 
     def possibly_wanted(rows: pa.RecordBatch) -> Columns:
         seeds = windows_of(rows["words"], seed_words)
+        seeds = Ragged(mix(index.keys(seeds.values)).view(np.int64), seeds.offsets)
         chosen, positions = may_be_wanted(seeds.values), seeds.positions()
         for period in range(1, seed_words - END_WORDS + 1):
             is_again = seeds.values[period:] == seeds.values[:-period]

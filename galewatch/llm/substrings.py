@@ -74,7 +74,9 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     with scratch(docs.sparkSession) as keep:
-        found = keep(_chained(seed_matches(texts, settings.seed_shapes, keep), settings, settings.long_seed_words))
+        with scratch(docs.sparkSession) as keep_briefly:
+            matches = seed_matches(texts, settings.seed_shapes, keep_briefly)
+            found = keep(_chained(matches, settings, settings.long_seed_words))
         hashed = texts.withColumn("text_hash", F.xxhash64("text"))
         words = map_texts(hashed, word_codes, "words binary", kept=("doc_id", "text_hash"))
         n_words = F.expr(f"length(words) div {WORD_BYTES}")

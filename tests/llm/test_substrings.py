@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from galewatch.llm import stretches
 from galewatch.llm.chaining import Match, Passage, align_chain, chain_scores, chains
 from galewatch.llm.substrings import find_passages, mark_repeats, remove_repeats
+from tests.event_log import executed_nodes
 from tests.llm.making import as_if_large, corpus, odd_documents, prose, words_of
 from tests.making import counting
 
@@ -135,3 +136,18 @@ def test_a_stretch_between_two_common_lines_is_not_tested_against_each_other_one
     tested = counting(monkeypatch, stretches._Stretches, "_plausible")
     assert {match[:2] for match in stretches._Stretches(rows, 8, 50).matches()} == {(590, 400)}
     assert sum(len(set(zip(own, sources))) for _, own, _, sources in tested) < 10 * 600
+
+
+def test_no_shuffle_of_seeds_takes_more_than_eight_bytes_a_word(spark, tmp_path):
+    docs = corpus(spark, [(n, " ".join(unique_words(n, 4000))) for n in range(50)])
+    nodes = executed_nodes(spark, tmp_path, lambda: find_passages(docs))
+    assert max(node.metrics.get("shuffle bytes written", 0) for node in nodes) < 8 * 50 * 4000
+
+
+@pytest.mark.parametrize("ids", [[], [7, 7, 7], [-3, 70_000, 2], [2**63 - 1, -(2**63), 0]])
+def test_seed_records_keep_any_id(ids):
+    keys, before = np.array([5, 2**40 - 1, 2**41 + 9], np.uint64), np.array([0, 2**32 - 1, 1], np.uint32)
+    records = keys[: len(ids)], before[: len(ids)], np.array(ids, np.int64)
+    parcels = pa.table(stretches._as_parcels(*records), ["shard", "parcel", "least_id", "id_bytes"])
+    expected = [(records[0] % 2**40).tolist(), records[1].tolist(), ids]
+    assert [column.tolist() for column in stretches._from_parcels(parcels)] == expected
