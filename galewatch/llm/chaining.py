@@ -20,6 +20,8 @@ _EDIT_COST = 3
 END_WORDS = _EDIT_COST + 1
 # An alignment is extended until it has fallen this far below its best score.
 _GIVE_UP = 24
+# Up to this many words of a source, plain loops fill a row of scores faster than arrays do.
+_FEW_WORDS = 8
 
 
 class Match(NamedTuple):
@@ -148,22 +150,42 @@ def in_long_alignments(texts: np.ndarray, sources: np.ndarray, min_words: int) -
     n_pairs, width = texts.shape
     here, there = (np.concatenate([rows, rows[:, ::-1]]).T.copy() for rows in (texts, sources[:, ::-1]))
     # A cell holds the best score that ends there times ``unit``, plus the text's words in that alignment. The
-    # second half of the pairs is reversed, which gives the best that starts there. Antidiagonals fill in turn.
+    # second half of the pairs is reversed, which gives the best that starts there. Antidiagonals fill in turn,
+    # and each one before the middle is kept until its mirror image is known.
     unit = 1 << width.bit_length()
-    cells = np.zeros(((width + 1) ** 2, 2 * n_pairs), np.min_scalar_type((width + END_WORDS) * unit))
-    gain = cells.dtype.type((_EDIT_COST + 1) * unit)
+    kind = np.min_scalar_type((width + END_WORDS) * unit)
+    own, last, second_last, spare = np.zeros((4, width + 1, 2 * n_pairs), kind)
+    flags, is_reached = np.zeros((2, *own.shape), bool)
+    is_mirror_reached, kept, gain = is_reached[::-1].copy(), [own[:1].copy(), own[:2].copy()], END_WORDS * unit
+
+    def swapped(cells: np.ndarray) -> np.ndarray:
+        return np.concatenate([cells[:, n_pairs:], cells[:, :n_pairs]], axis=1)
+
     for diagonal in range(2, 2 * width + 1):
-        low, high = max(diagonal - width, 1), min(diagonal - 1, width)
-        own, left, up, both = (
-            cells[low * width + diagonal - back : high * width + diagonal - back + 1 : width]
-            for back in (0, 1, width + 1, width + 2)
-        )
-        is_equal = here[low - 1 : high] == there[width - diagonal + low : width - diagonal + high + 1]
-        best = np.maximum(np.maximum(both + is_equal * gain, up) + 1, left)
-        np.multiply(best - _EDIT_COST * unit, best >= gain, out=own)
-    ending, starting = cells[:, :n_pairs], cells[::-1, n_pairs:]
-    is_long = (ending + starting) & (unit - 1) >= min_words
-    comes, goes = ((is_long & (each > 0)).reshape(width + 1, -1, n_pairs).any(axis=1) for each in (ending, starting))
+        own, last, second_last = second_last, own, last
+        low, high = max(diagonal - width, 1), min(diagonal - 1, width) + 1
+        best, factor, flag = own[low:high], spare[low:high], flags[low:high]
+        np.equal(here[low - 1 : high - 1], there[width - diagonal + low : width - diagonal + high], out=flag)
+        best[:] = flag.view(np.uint8)
+        best *= gain
+        best += second_last[low - 1 : high - 1]
+        np.maximum(best, last[low - 1 : high - 1], out=best)
+        best += 1
+        np.maximum(best, last[low:high], out=best)
+        factor[:] = np.greater_equal(best, gain, out=flag).view(np.uint8)
+        best -= _EDIT_COST * unit
+        best *= factor
+        if diagonal <= width:
+            kept.append(swapped(own[: diagonal + 1]))
+        if diagonal >= width:
+            first, mirror = diagonal - width, kept[2 * width - diagonal]
+            n_words = np.add(own[first:], mirror[::-1], out=spare[first:])
+            n_words &= unit - 1
+            is_long = n_words >= min_words
+            is_reached[first:] |= is_long & (own[first:] > 0)
+            is_mirror_reached[first:] |= is_long & (mirror > 0)[::-1]
+    is_reached |= swapped(is_mirror_reached[::-1])
+    comes, goes = is_reached[:, :n_pairs], is_reached[::-1, n_pairs:]
     return (goes[:-1] & comes[1:]).T
 
 
@@ -183,20 +205,8 @@ def _align(text: list[int], source: list[int], to_the_end: bool = True) -> list[
     # What is left begins with an edit, and only ``END_WORDS`` matches in a row can more than pay for one.
     if not to_the_end and set(_ends(text)).isdisjoint(_ends(source)):
         return [(same,) * 3]
-    rows = [[-_EDIT_COST * column for column in range(len(source) + 1)]]
-    peak, i, j = 0, 0, 0
-    for word in text:
-        above = rows[-1]
-        row = [score := above[0] - _EDIT_COST]
-        for other, diagonal, up in zip(source, above, above[1:]):
-            row.append(score := diagonal + 1 if word == other else max(diagonal, up, score) - _EDIT_COST)
-        rows.append(row)
-        if (best := max(row)) > peak:
-            peak, i, j = best, len(rows) - 1, row.index(best)
-        elif not to_the_end and best < peak - _GIVE_UP:
-            break
-    if to_the_end:
-        i, j = len(text), len(source)
+    rows = (_few_scores if to_the_end and len(source) <= _FEW_WORDS else _many_scores)(text, source)
+    i, j = (len(text), len(source)) if to_the_end else _peak(rows)
     steps = []
     while i or j:
         if i and j and text[i - 1] == source[j - 1]:
@@ -207,3 +217,33 @@ def _align(text: list[int], source: list[int], to_the_end: bool = True) -> list[
             steps.append((down, across, -_EDIT_COST))
         i, j = i - steps[-1][0], j - steps[-1][1]
     return [(same,) * 3, *reversed(steps)]
+
+
+def _few_scores(text: list[int], source: list[int]) -> list[list[int]]:
+    """The best score of every start of the text against every start of the source."""
+    rows = [[-_EDIT_COST * column for column in range(len(source) + 1)]]
+    for word in text:
+        above = rows[-1]
+        row = [score := above[0] - _EDIT_COST]
+        for other, diagonal, up in zip(source, above, above[1:]):
+            row.append(score := diagonal + 1 if word == other else max(diagonal, up, score) - _EDIT_COST)
+        rows.append(row)
+    return rows
+
+
+def _many_scores(text: list[int], source: list[int]) -> np.ndarray:
+    """``_few_scores``, a row at a time. With every word paid for as a gap at the end, rows are running maxima."""
+    gains = np.where(np.equal.outer(text, source), 2 * _EDIT_COST + 1, _EDIT_COST)
+    rows = np.zeros((len(text) + 1, len(source) + 1), gains.dtype)
+    for gain, diagonal, up, own in zip(gains, rows[:, :-1], rows[:, 1:], rows[1:, 1:]):
+        gain += diagonal
+        np.maximum.accumulate(np.maximum(gain, up, out=gain), out=own)
+    return rows - _EDIT_COST * np.add.outer(*map(np.arange, rows.shape))
+
+
+def _peak(scores: np.ndarray) -> tuple[int, int]:
+    """The first cell with the best score, among the rows before an extension is given up."""
+    best = scores.max(axis=1)
+    is_tried = np.logical_and.accumulate(best >= np.maximum.accumulate(best) - _GIVE_UP)
+    row = int(best[is_tried].argmax())
+    return row, int(scores[row].argmax())

@@ -10,9 +10,11 @@ with a large part of its tile, and takes the second against the whole tile at on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from galewatch.llm.arrays import Ragged, mix, offsets_of, ranges, runs, window_hashes
+from galewatch.llm.arrays import Ragged, mix, offsets_of, ranges, runs
 from galewatch.llm.batches import Columns, as_batch, map_slices
 from galewatch.llm.chaining import END_WORDS, Match, align_chain, chains, in_long_alignments, reach_of
 from galewatch.llm.seeds import SEEDS, WORD_BYTES, as_seeds, seed_filter, windows_of
@@ -32,10 +34,15 @@ MATCHES = "doc_id bigint, source_id bigint, start int, source_start int, length
 
 # A seed's stretches are dealt into blocks of about this many, and every two blocks meet in a tile.
 _BLOCK_STRETCHES = 6000
+# A task holds about this many stretches at a time, or more to complete a tile.
+_STRETCHES_AT_ONCE = 3000
 _PAIRS_AT_ONCE = 20_000
 _SCORED_AT_ONCE = 128
 # A stretch notes its words and word pairs in so many cells. A collision only lets more pairs through.
 _CELLS = 8192
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# A run's hash gives up at least this many bits to its place. A collision only has more stretches compared.
+_PLACE_BITS = 24
 _LOWEST_ID = np.iinfo(np.int64).min
 # Testing one pair by itself costs as much as screening this many. Below the least count, setting up costs more.
 _SCREENING_GAIN = 25
@@ -55,16 +62,29 @@ def stretch_matches(words: DataFrame, passages: DataFrame, seed_words: int, min_
     index = _SeedIndex(Sharding.for_records(words.sparkSession, n_words // 2), seed_words, min_words)
     even, odd = (keep(index.wanted(texts, half)) for half in (0, 1))
     stretches = _stretches(texts, _places(words, even.union(odd), index), seed_words, 2 * min_words)
-    tiles, n_rows = _tiles(keep(_merged(stretches)), keep)
-    n_buckets = max(task_count(words.sparkSession), n_rows // _BLOCK_STRETCHES)
+    tiles, n_rows = _tiles(keep(_merged(stretches).withColumn("lead", _lead(seed_words, min_words))), keep)
+    n_tasks = max(task_count(words.sparkSession), n_rows // _BLOCK_STRETCHES)
     schema = to_arrow_schema(as_schema(MATCHES))
 
-    def compare(rows):
-        found = list(_Stretches(rows, seed_words, min_words).matches())
-        return pa.table(as_batch(list(map(list, zip(*found))) or [[]] * len(schema), schema))
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            if found := list(_Stretches(rows, seed_words, min_words).matches()):
+                yield as_batch(list(map(list, zip(*found))), schema)
 
-    buckets = tiles.withColumn("bucket", F.pmod("tile", F.lit(n_buckets)).cast("int"))
-    return buckets.repartitionById(n_buckets, "bucket").groupBy("bucket").applyInArrow(compare, MATCHES)
+    return tiles.repartition(n_tasks, "tile").sortWithinPartitions("tile").mapInArrow(compare, MATCHES)
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``tile`` into small tables, none of which divides a tile."""
+    left: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*left, batch])
+        starts = runs(rows["tile"].to_numpy())[0]
+        cuts = starts[runs(starts // _STRETCHES_AT_ONCE)[0]]
+        yield from (rows[start:end] for start, end in pairwise(cuts))
+        left = rows[cuts[-1] :].to_batches()
+    if left:
+        yield pa.Table.from_batches(left)
 
 
 def _uncut(rows: pa.RecordBatch) -> Ragged:
@@ -231,14 +251,50 @@ def _merged(stretches: DataFrame) -> DataFrame:
     return firsts.select("seed", "words", "uncut", "first.*")
 
 
+def _lead(seed_words: int, min_words: int) -> Column:
+    """The word before a stretch's seed, or null where the seed that begins with that word cannot stand in for it."""
+    margin = 2 * min_words
+
+    def words(start: int, length: int) -> Column:
+        return F.substring("words", start * WORD_BYTES + 1, length * WORD_BYTES)
+
+    def is_near(start: int, reach: int) -> Column:
+        return F.expr(f"contains(substring(uncut, {start - reach + 1}, {seed_words + 2 * reach}), x'01')")
+
+    is_nearer = [is_near(margin, reach) & ~is_near(margin - 1, reach) for reach in (0, min_words)]
+    periods = range(1, seed_words - END_WORDS + 1)
+    is_again = [words(margin, seed_words) == words(margin - period, seed_words) for period in periods]
+    return F.when(~reduce(or_, is_nearer + is_again), F.nullif(words(margin - 1, 1), F.lit(bytes(WORD_BYTES))))
+
+
 def _tiles(stretches: DataFrame, keep: Stager) -> tuple[DataFrame, int]:
-    """Each staged stretch once for every ``tile`` of its block, and the number of these rows."""
-    sizes = stretches.groupBy("seed").count().withColumn("n_blocks", F.ceil(F.col("count") / _BLOCK_STRETCHES))
-    crowded = keep(sizes.where("n_blocks > 1"))
-    n_rows = stretches.count() + (crowded.agg(F.expr("sum(count * (n_blocks - 1))")).first()[0] or 0)
-    sized = join_lookup(stretches, crowded, ["seed"], ["doc_id"], "left").fillna({"n_blocks": 1})
-    copies = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    block = F.pmod(F.xxhash64("doc_id", "start"), "n_blocks")
+    """Each staged stretch once for every ``tile`` of its block, and the number of these rows.
+
+    Stretches with the same ``lead`` meet at the seed before. If most of a crowded seed's have one, as they do in the
+    middle of a common line, they are led: their blocks come last, and meet only those of the free stretches.
+    """
+    by_lead = stretches.groupBy("seed", "lead").count()
+    top = F.expr("max(struct(count, lead)) filter (where lead is not null) as top")
+    sizes = by_lead.groupBy("seed").agg(F.sum("count").alias("size"), top).where(F.col("size") > _BLOCK_STRETCHES)
+    crowded = keep(
+        sizes.withColumn("n_led", F.expr("if(2 * top.count > size, top.count, 0)")).selectExpr(
+            "seed",
+            "size",
+            "n_led",
+            "if(n_led > 0, top.lead, null) as common_lead",
+            f"greatest(ceil((size - n_led) / {_BLOCK_STRETCHES}), 1) as free_blocks",
+            f"ceil(n_led / {_BLOCK_STRETCHES}) as led_blocks",
+        )
+    )
+    n_copies = F.expr("sum(n_led * free_blocks + (size - n_led) * (free_blocks + led_blocks - 1) - size)")
+    n_rows = stretches.count() + (crowded.agg(n_copies).first()[0] or 0)
+    sized = join_lookup(stretches, crowded, ["seed"], ["doc_id"], "left").fillna({"free_blocks": 1, "led_blocks": 0})
+    free, led, draw = F.col("free_blocks"), F.col("led_blocks"), F.xxhash64("doc_id", "start")
+    is_led = F.col("lead") == F.col("common_lead")
+    block = F.when(is_led, free + F.pmod(draw, led)).otherwise(F.pmod(draw, free))
+    others = F.sequence(F.lit(0), F.when(is_led, free).otherwise(free + led) - 1)
+    # A block's own pairs are in each of its tiles, so it needs none to itself unless it is the only block.
+    copies = sized.withColumn("other", F.explode(others)).where((block != F.col("other")) | (free + led == 1))
     tile = F.xxhash64("seed", F.least(block, "other"), F.greatest(block, "other")).alias("tile")
     return copies.select(tile, "doc_id", "text_hash", "start", "words", "uncut"), n_rows
 
@@ -256,9 +312,14 @@ class _Stretches:
         self.seed_words, self.min_words, self.end_words = seed_words, min_words, min(END_WORDS, seed_words)
         self.margin = (self.words.shape[1] - seed_words) // 2
         self.uncut, self.firsts = uncut.copy(), starts - self.margin
-        self.word_cells, self.pair_cells = ((self._grams(width) % _CELLS).astype(np.uint16) for width in (1, 2))
-        self.holds = np.zeros((_CELLS + 1, len(self.ids)), bool)
-        np.put_along_axis(self.holds.T, np.hstack([self.word_cells, self.pair_cells]), True, axis=1)
+        self.word_cells, self.pair_cells = (
+            (self._grams(width) // (2**64 // _CELLS)).astype(np.uint16) for width in (1, 2)
+        )
+        # Per cell, one bit for each stretch.
+        self.holds = np.zeros((_CELLS + 1, -(-len(self.ids) // 8)), np.uint8)
+        for bit in range(8):
+            cells = np.hstack([self.word_cells[bit::8], self.pair_cells[bit::8]], dtype=np.intp)
+            self.holds.ravel()[cells * self.holds.shape[1] + np.arange(len(cells))[:, None]] |= 1 << bit
         # Padding is looked up in a last cell, which no stretch holds.
         self.word_cells[self.words == 0] = _CELLS
         self.tile_starts = np.repeat(*runs(self.tiles))
@@ -269,8 +330,9 @@ class _Stretches:
         is_end, is_as_next = self._rarer_ends(counts), firsts[:, :-1] == firsts[:, 1:]
         rows, columns = np.nonzero(counts)
         firsts, counts, middle = firsts[rows, columns], counts[rows, columns], self.margin
-        n_tried, compared, n_rows = np.zeros_like(counts), set(), len(self.ids)
-        is_screened, passed = np.zeros(n_rows, bool), np.array([n_rows**2])
+        n_tried, n_rows = np.zeros_like(counts), len(self.ids)
+        # Per row, one bit for each source that it has been compared with or that screening has ruled out.
+        is_screened, settled = np.zeros(n_rows, bool), np.zeros((n_rows, self.holds.shape[1]), np.uint8)
         worth_screening = np.maximum((np.arange(n_rows) - self.tile_starts) // _SCREENING_GAIN, _LEAST_TO_SCREEN)
         while True:
             is_seed_uncut = self.uncut[:, middle:-middle].any(axis=1, keepdims=True)
@@ -283,8 +345,11 @@ class _Stretches:
             n_left = np.bincount(rows[due], (counts[due] - n_tried[due]) * (n_tried[due] > 1), n_rows)
             crowded = np.flatnonzero((n_left >= worth_screening) & ~is_screened)
             if len(crowded):
-                is_screened[crowded], passed = True, np.sort(np.concatenate([passed, *self._screened(crowded)]))
-                counts[(is_screened & ~np.isin(np.arange(n_rows), passed // n_rows))[rows]] = 0
+                is_screened[crowded], is_hopeless = True, np.zeros(n_rows, bool)
+                for own, part, passes in self._screened(crowded):
+                    settled[own, part] |= ~np.packbits(passes, axis=1, bitorder="little")
+                    is_hopeless[own] = ~passes.any(axis=1)
+                counts[is_hopeless[rows]] = 0
                 due = due[counts[due] > 0]
             if not len(due):
                 return
@@ -292,30 +357,44 @@ class _Stretches:
             for start, length in zip(*runs(np.cumsum(n_next) // _PAIRS_AT_ONCE)):
                 own, n = due[start : start + length], n_next[start : start + length]
                 sources, own = holders[ranges(firsts[own] + n_tried[own], n)], np.repeat(own, n)
-                numbers = rows[own] * n_rows + sources
-                is_left = ~is_screened[rows[own]] | (passed[np.searchsorted(passed, numbers)] == numbers)
-                pairs = set(self._plausible(rows[own[is_left]], columns[own[is_left]], sources[is_left])) - compared
-                compared |= pairs
-                yield from self._scored(sorted(pairs))
+                is_left = (settled[rows[own], sources >> 3] & _bit_of(sources)) == 0
+                own, sources = self._plausible(rows[own[is_left]], columns[own[is_left]], sources[is_left])
+                np.bitwise_or.at(settled, (own, sources >> 3), _bit_of(sources))
+                yield from self._scored(own, sources)
             n_tried[due] += n_next
 
     def _grams(self, width: int) -> np.ndarray:
-        hashes = window_hashes(mix(np.pad(self.words.ravel(), (0, width - 1))), width)
-        return hashes.reshape(self.words.shape)[:, : self.words.shape[1] - width + 1]
+        """A hash of every ``width`` consecutive words, of which only the high bits are well mixed."""
+        n_grams = self.words.shape[1] - width + 1
+        hashes = np.zeros((len(self.words), n_grams), np.uint64)
+        for step in range(width):
+            hashes += self.words[:, step : step + n_grams]
+            hashes *= _ODD_FACTOR
+        return hashes
 
     def _earlier_holders(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A list of rows, and per run of ``end_words`` the start and length of its earlier holders in that list."""
         is_whole = ~_any_of(self.words == 0, self.end_words)
-        keys = (self._grams(self.end_words).view(np.int64) ^ self.tiles[:, None])[is_whole]
-        order = np.argsort(keys, kind="stable")
-        keys, at = keys[order], np.flatnonzero(is_whole)[order]
+        at, is_new_key = self._shared_runs(is_whole)
         holders = at // is_whole.shape[1]
-        distinct, n_times = runs(keys + holders)
-        listed_at = np.repeat(np.arange(len(distinct)), n_times)
-        of_key, of_document = (listed_at[np.repeat(*runs(each))] for each in (keys, keys + self.ids[holders]))
+        is_new_key |= _changes(self.tiles[holders])
+        is_distinct, is_new_document = (is_new_key | _changes(each) for each in (holders, self.ids[holders]))
+        listed_at = np.cumsum(is_distinct, dtype=np.int32) - 1
+        of_key, of_document = (np.maximum.accumulate(listed_at * each) for each in (is_new_key, is_new_document))
         firsts, counts = np.zeros((2, is_whole.size), np.int32)
         firsts[at], counts[at] = of_key, of_document - of_key
-        return holders[distinct], firsts.reshape(is_whole.shape), counts.reshape(is_whole.shape)
+        return holders[is_distinct], firsts.reshape(is_whole.shape), counts.reshape(is_whole.shape)
+
+    def _shared_runs(self, is_whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the runs that occur more than once, equal ones together, and whether each begins its group."""
+        bits = max(is_whole.size.bit_length(), _PLACE_BITS)
+        keys = self._grams(self.end_words)[is_whole]
+        keys &= 2**64 - 2**bits
+        keys |= np.flatnonzero(is_whole).view(np.uint64)
+        keys.sort()
+        is_new = _changes(keys >> bits)
+        is_shared = ~(is_new & np.roll(is_new, -1))
+        return (keys[is_shared] & (2**bits - 1)).astype(np.int32), is_new[is_shared]
 
     def _rarer_ends(self, counts: np.ndarray) -> np.ndarray:
         """Whether each run could be the rarer end of a passage around the seed. Its source holds both ends."""
@@ -326,24 +405,31 @@ class _Stretches:
             flags[:, : self.margin + 1] |= own[:, : self.margin + 1] <= opposite
         return is_end
 
-    def _screened(self, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """As numbers, the pairs of these rows with earlier ones of their tiles whose peaks leave room for a passage."""
+    def _screened(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+        """For a few rows at a time, some bytes of sources, and which are earlier and leave room for a passage."""
         for start, n_rows in zip(*runs(self.tile_starts[rows])):
             in_tile, first = rows[start : start + n_rows], self.tile_starts[rows[start]]
             for own in np.split(in_tile, runs(np.cumsum(in_tile - first) // _SCREENED_AT_ONCE)[0][1:]):
-                before, after = (self._peaks(own, self.holds[:, first : own[-1]], way) for way in (-1, 1))
-                at, sources = np.nonzero(before >= self.min_words - self.seed_words - after)
-                is_earlier = self.ids[first + sources] < self.ids[own[at]]
-                yield (own[at] * len(self.ids) + first + sources)[is_earlier]
+                part = slice(first // 8, own[-1] // 8 + 1)
+                before, after = (self._peaks(own, self.holds[:, part], way) for way in (-1, 1))
+                sources = np.arange(8 * part.start, 8 * part.stop).clip(max=own[-1])
+                is_earlier = (sources >= first) & (self.ids[sources] < self.ids[own, None])
+                yield own, part, is_earlier & (before >= self.min_words - self.seed_words - after)
 
     def _peaks(self, rows: np.ndarray, holds: np.ndarray, way: int) -> np.ndarray:
         """Per row and source, how far from the seed the scores of ``_plausible`` peak, found from the outside in."""
         words, pairs = self.word_cells[rows, ::-way].T, self.pair_cells[rows, ::-way].T
-        ahead, distance = np.zeros((2, len(rows), holds.shape[1]), np.min_scalar_type(-self.margin - 2 * END_WORDS))
-        has_word = holds[words[0]]
-        for step in range(self.margin):
-            has_inner = holds[words[step + 1]]
-            gain = (holds[pairs[step]] >= has_inner).view(np.int8)
+        kind = np.min_scalar_type(-self.margin - 2 * END_WORDS)
+        ahead, distance = np.zeros((2, len(rows), 8 * holds.shape[1]), kind)
+
+        def has(cells: np.ndarray) -> np.ndarray:
+            return np.unpackbits(holds[cells], axis=1, bitorder="little")
+
+        outermost = np.argmax((words != _CELLS).any(axis=1))
+        has_word = has(words[outermost])
+        for step in range(outermost, self.margin):
+            has_inner = has(words[step + 1])
+            gain = (has(pairs[step]) >= has_inner).view(np.int8)
             gain += gain
             gain += END_WORDS - 2
             gain *= has_word.view(np.int8)
@@ -356,16 +442,18 @@ class _Stretches:
             has_word = has_inner
         return distance
 
-    def _plausible(self, rows: np.ndarray, columns: np.ndarray, sources: np.ndarray) -> list[int]:
-        """The pairs, as numbers, whose shared word pairs allow a passage from the seed to the run at the given column.
+    def _plausible(self, rows: np.ndarray, columns: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and sources whose shared word pairs allow a passage from the seed to the run at the given column.
 
         A word that the source lacks is an edit. Any other edit costs as much as counting the two word pairs that
         it spoils as -1. No passage goes beyond the peak of these scores' sum from the seed outwards.
         """
         pairs, of_pair = np.unique(rows * len(self.ids) + sources, return_inverse=True)
         rows, sources = np.divmod(pairs, len(self.ids))
-        has_word = self.holds[self.word_cells[rows], sources[:, None]]
-        has_pair = self.holds[self.pair_cells[rows], sources[:, None]]
+        has_word, has_pair = (
+            (self.holds[cells[rows], sources[:, None] >> 3] & _bit_of(sources)[:, None]) > 0
+            for cells in (self.word_cells, self.pair_cells)
+        )
 
         def to_peak(way: int) -> np.ndarray:
             word, pair = has_word[:, ::way][:, -self.margin - 1 :], has_pair[:, ::way][:, -self.margin :]
@@ -377,12 +465,13 @@ class _Stretches:
         reached = np.unique(of_pair[(starts[of_pair] <= columns) & (columns + self.end_words <= ends[of_pair])])
         reached, at = reached[(ends - starts)[reached] >= self.min_words], np.arange(self.words.shape[1])
         is_within = (starts[reached, None] <= at) & (at < ends[reached, None])
-        return pairs[reached[(self.uncut[rows[reached]] & is_within).any(axis=1)]].tolist()
+        reached = reached[(self.uncut[rows[reached]] & is_within).any(axis=1)]
+        return rows[reached], sources[reached]
 
-    def _scored(self, pairs: list[int]) -> Iterator[tuple[int, ...]]:
-        """The matches of those pairs in which enough words in a row align, and some of them are uncut."""
-        for first in range(0, len(pairs), _SCORED_AT_ONCE):
-            rows, others = np.divmod(pairs[first : first + _SCORED_AT_ONCE], len(self.ids))
+    def _scored(self, *pairs: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """The matches of those rows and sources in which enough words in a row align, and some of them are uncut."""
+        for first in range(0, len(pairs[0]), _SCORED_AT_ONCE):
+            rows, others = (side[first : first + _SCORED_AT_ONCE] for side in pairs)
             aligns = in_long_alignments(self.words[rows], np.maximum(self.words[others], 1), self.min_words)
             begins = ~_any_of(~aligns, self.min_words)
             may_go = _any_of(np.pad(begins, ((0, 0), (self.min_words - 1,) * 2)), self.min_words)
@@ -412,6 +501,14 @@ class _Stretches:
         return self.words[row, first : last + 1].tolist(), first
 
 
+def _bit_of(rows: np.ndarray) -> np.ndarray:
+    return (1 << (rows & 7)).astype(np.uint8)
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return Ragged.of_lengths(values, [len(values)]).changes()
+
+
 def _any_of(flags: np.ndarray, width: int) -> np.ndarray:
     """Whether any is set, for every ``width`` consecutive flags of each row."""
     n_windows = flags.shape[1] - width + 1

@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 from contextlib import nullcontext
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -7,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from galewatch.llm import stretches
+from galewatch.llm import chaining, stretches
 from galewatch.llm.chaining import Match, Passage, align_chain, chain_scores, chains
 from galewatch.llm.substrings import find_passages, mark_repeats, remove_repeats
+from galewatch.storage.workspace import stage
 from tests.event_log import executed_nodes
 from tests.llm.making import as_if_large, corpus, odd_documents, prose, words_of
 from tests.making import counting
@@ -151,3 +154,50 @@ def test_seed_records_keep_any_id(ids):
     parcels = pa.table(stretches._as_parcels(*records), ["shard", "parcel", "least_id", "id_bytes"])
     expected = [(records[0] % 2**40).tolist(), records[1].tolist(), ids]
     assert [column.tolist() for column in stretches._from_parcels(parcels)] == expected
+
+
+def test_a_full_tile_is_compared_in_under_ten_kilobytes_a_stretch():
+    # The word codes are made up: texts that share nothing but their first line.
+    n = 2 * stretches._BLOCK_STRETCHES
+    words = np.random.default_rng(0).integers(100, 2**32, (n, 208), np.uint32)
+    words[:, :100], words[:, 100:113] = 0, np.arange(1, 14)
+    columns = {"tile": [0] * n, "doc_id": range(n), "text_hash": [0] * n, "start": [0] * n}
+    rows = pa.table(columns | {"words": list(map(bytes, words)), "uncut": list(map(bytes, words > 0))})
+    tracemalloc.start()
+    try:
+        assert not list(stretches._Stretches(rows, 8, 50).matches())
+        assert tracemalloc.get_traced_memory()[1] < 10_000 * n
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_takes_its_tiles_whole_and_a_few_at_a_time():
+    sizes = [3] * 4000 + [12_000, 12_000, 5, 12_000] + [40] * 300
+    rows = pa.table({"tile": np.repeat(np.arange(len(sizes)), sizes)})
+    parts = list(stretches._whole_tiles(rows.to_batches(10_000)))
+    assert pa.concat_tables(parts) == rows
+    assert sum(len(part["tile"].unique()) for part in parts) == len(sizes)
+    assert max(map(len, parts)) < 12_000 + stretches._STRETCHES_AT_ONCE
+    assert not list(stretches._whole_tiles([]))
+
+
+def test_only_stretches_that_meet_at_the_seed_before_are_spared_a_tile(spark, monkeypatch):
+    # The word codes are made up. Text 0 has another word before the seed, 1 begins with it, 2 is cut up to its
+    # last word, and in 3 the seed goes on repeating.
+    words, uncut = np.tile(np.arange(1, 209, dtype=np.uint32), (60, 1)), np.ones((60, 208), bool)
+    words[0, 99], words[1, :100], uncut[2, :107], words[3] = 999, 0, False, 100
+    rows = [(7, n, 0, 100, bytes(words[n]), bytes(uncut[n])) for n in range(60)]
+    schema = "seed bigint, doc_id bigint, text_hash bigint, start int, words binary, uncut binary"
+    monkeypatch.setattr(stretches, "_BLOCK_STRETCHES", 8)
+    led = spark.createDataFrame(rows, schema).withColumn("lead", stretches._lead(8, 50))
+    tiles, n_rows = stretches._tiles(led, stage)
+    dealt = tiles.collect()
+    tiles_of = [{row.tile for row in dealt if row.doc_id == n} for n in range(60)]
+    assert all(tiles_of[a] & tiles_of[b] for a, b in combinations(range(60), 2) if a < 4)
+    assert n_rows == len(dealt) == 56 + 4 * 7
+
+
+@settings(deadline=None)
+@given(*[st.lists(st.integers(0, 3), max_size=30)] * 2)
+def test_scores_by_rows_equal_scores_by_cells(text, source):
+    assert chaining._many_scores(text, source).tolist() == chaining._few_scores(text, source)
