@@ -130,12 +130,17 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive hashes."""
-    n_windows = max(len(hashes) - width + 1, 0)
-    combined = hashes[:n_windows].copy()
-    for step in range(1, width):
-        combined *= _GOLDEN
-        combined += hashes[step : step + n_windows]
+    """A hash of every ``width`` consecutive hashes. Windows double in width, by one step per binary digit."""
+    combined, covered = hashes, 1
+    for digit in f"{width:b}"[1:]:
+        doubled = combined[:-covered] * np.uint64(pow(int(_GOLDEN), covered, 2**64))
+        doubled += combined[covered:]
+        combined, covered = doubled, 2 * covered
+        if digit == "1":
+            combined = combined[:-1]
+            combined *= _GOLDEN
+            combined += hashes[covered:]
+            covered += 1
     return mix(combined)
 
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from galewatch.llm.arrays import runs
+from galewatch.session import session_setting
 from galewatch.storage.workspace import as_schema
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -19,6 +23,16 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 SLICE_BYTES = 2 * 2**20
 # For work that gains from merging what a slice repeats.
 LARGE_SLICE_BYTES = 6 * 2**20
+# A little under four slices, so that the row that fills a batch seldom begins a fifth.
+_BATCH_BYTES = 8 * 10**6
+
+
+def small_batches(spark: SparkSession, n_bytes: int = _BATCH_BYTES) -> AbstractContextManager[None]:
+    """Within this block, Spark hands Python only about ``n_bytes`` at a time.
+
+    By default it sends up to 10,000 texts, of which the JVM holds two copies beside its heap, and Python a third.
+    """
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", n_bytes)
 
 
 def slice_bounds(values: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterable[tuple[int, int]]:
@@ -36,6 +50,14 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(typed, schema=schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    # NumPy's arrays come from the C library, and glibc by itself returns only the top of its heap.
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],
@@ -47,11 +69,15 @@ def map_slices(
     schema = as_schema(schema)
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def results(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, length in slice_bounds(batch[sized_by], n_bytes):
                 yield as_batch(compute(batch.slice(start, length)), arrow_schema)
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from results(batches)
+        release_memory()
+
     return rows.mapInArrow(run, schema)
 
 

@@ -8,23 +8,29 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.llm.arrays import Ragged, mix, offsets_of, ranges, runs
 from galewatch.llm.batches import Columns, map_slices
-from galewatch.llm.shards import shard_records
+from galewatch.llm.shards import Sharding, shard_records
 from galewatch.llm.words import Words, sequence_hashes, shingles
 from galewatch.operators.lookups import join_salted
-from galewatch.storage.workspace import Stager, task_count
+from galewatch.storage.workspace import Stager
 
 # For each kind of seed, its words and the window of consecutive seeds from which one is chosen.
 Shapes = Sequence[tuple[int, int]]
 
 SEEDS = "seed bigint, doc_id bigint, start int, length int"
+MATCHES = "doc_id bigint, source_id bigint, start int, source_start int, length int"
 WORD_BYTES = 4
 
 _WINNOWED = "doc_id bigint, length int, seeds binary, starts binary"
+# A slice's share of the seeds for one shard, with the values of each column of ``SEEDS`` end to end.
+_DEALT = "shard int, seeds binary, ids binary, starts binary, lengths binary"
+_SEED_TYPES = (np.int64, np.int64, np.int32, np.int32)
+# A seed with its place takes the room of this many narrow records in a shard.
+_SEED_RECORDS = 2
 
 # A seed is crowded once slices have seen it repeat so often that it would fill this part of a task. The first
 # occurrences of the most crowded seeds are broadcast, and their other occurrences are spread over all tasks.
@@ -79,20 +85,45 @@ def winnowed(grams: Ragged, positions: np.ndarray, window: int) -> np.ndarray:
 def seed_matches(texts: DataFrame, shapes: Shapes, keep: Stager) -> DataFrame:
     """Each occurrence of a seed that another document had first, with its place there."""
     chosen = keep(map_slices(texts, partial(_winnowed_texts, shapes=shapes), _WINNOWED))
-    seeds = map_slices(chosen, _seeds, SEEDS, sized_by="seeds")
     crowded, n_seeds = _crowded_seeds(chosen, keep)
-    firsts = keep(_first_places(chosen, crowded))
-    salted = seeds.join(F.broadcast(firsts), "seed", "left").withColumn("salt", F.expr("nvl2(first, doc_id, 0)"))
-    n_tasks = max(task_count(texts.sparkSession), n_seeds // shard_records(texts.sparkSession))
-    in_order = Window.partitionBy("seed", "salt").orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
-    joined = salted.repartition(n_tasks, "seed", "salt").select(
-        "doc_id",
-        F.coalesce("first.source_id", F.first("doc_id").over(in_order)).alias("source_id"),
-        "start",
-        F.coalesce("first.source_start", F.first("start").over(in_order)).alias("source_start"),
-        "length",
-    )
-    return joined.where("source_id < doc_id")
+    firsts = keep(_first_places(chosen, crowded)).select("seed", "first.*").toArrow()
+    crowded, first_ids, first_starts = (column.to_numpy() for column in firsts.columns)
+    crowded, sharding = pd.Index(crowded), Sharding.for_records(texts.sparkSession, _SEED_RECORDS * n_seeds)
+
+    def deal(rows: pa.RecordBatch) -> Columns:
+        seeds, ids, *_ = columns = _seeds(rows)
+        shards = sharding.shard_of(np.where(crowded.get_indexer(seeds) < 0, seeds, seeds ^ ids))
+        order = np.argsort(shards, kind="stable")
+        at, counts = runs(shards[order])
+        return [shards[order[at]], *(Ragged.of_lengths(column[order], counts).to_binary() for column in columns)]
+
+    def match(dealt: pa.Table) -> pa.Table:
+        seeds, ids, starts, lengths = _repeated(dealt, crowded)
+        at, counts = runs(seeds)
+        source_ids = np.minimum.reduceat(ids, at)
+        in_first = np.where(ids == np.repeat(source_ids, counts), starts, np.iinfo(starts.dtype).max)
+        source_starts, known = np.minimum.reduceat(in_first, at), crowded.get_indexer(seeds[at])
+        for own, overall in (source_ids, first_ids), (source_starts, first_starts):
+            own[known >= 0] = overall[known[known >= 0]]
+        source_ids, source_starts = np.repeat(source_ids, counts), np.repeat(source_starts, counts)
+        names = [field.split()[0] for field in MATCHES.split(", ")]
+        return pa.table([ids, source_ids, starts, source_starts, lengths], names).filter(source_ids < ids)
+
+    dealt = map_slices(chosen, deal, _DEALT, sized_by="seeds")
+    return sharding.by_shard(dealt).applyInArrow(match, MATCHES)
+
+
+def _repeated(dealt: pa.Table, crowded: pd.Index) -> list[np.ndarray]:
+    """The columns of ``SEEDS``, sorted by seed, for those of a shard that occur twice in it or are crowded."""
+    columns = [
+        Ragged.from_strings(column.combine_chunks()).values.view(kind)
+        for column, kind in zip(dealt.drop_columns("shard").columns, _SEED_TYPES)
+    ]
+    order = np.argsort(columns[0])
+    seeds = columns[0][order]
+    counts = runs(seeds)[1]
+    order = order[np.repeat(counts > 1, counts) | (crowded.get_indexer(seeds) >= 0)]
+    return [column[order] for column in columns]
 
 
 def _crowded_seeds(chosen: DataFrame, keep: Stager) -> tuple[pd.Index, int]:

@@ -23,15 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from galewatch.llm.arrays import Ragged, mix, offsets_of, ranges, runs
-from galewatch.llm.batches import Columns, as_batch, map_slices
+from galewatch.llm.batches import Columns, as_batch, map_slices, release_memory
 from galewatch.llm.chaining import END_WORDS, Match, align_chain, chains, in_long_alignments, reach_of
-from galewatch.llm.seeds import SEEDS, WORD_BYTES, as_seeds, seed_filter, windows_of
+from galewatch.llm.seeds import MATCHES, SEEDS, WORD_BYTES, as_seeds, seed_filter, windows_of
 from galewatch.llm.shards import PARCELS, Sharding
 from galewatch.operators.lookups import join_lookup
 from galewatch.storage.workspace import Stager, as_schema, task_count
 
-MATCHES = "doc_id bigint, source_id bigint, start int, source_start int, length int"
-
 # A seed's stretches are dealt into blocks of about this many, and every two blocks meet in a tile.
 _BLOCK_STRETCHES = 6000
 # A task holds about this many stretches at a time, or more to complete a tile.
@@ -68,8 +66,11 @@ def stretch_matches(words: DataFrame, passages: DataFrame, seed_words: int, min_
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
+            if len(rows) > _BLOCK_STRETCHES:
+                release_memory()
             if found := list(_Stretches(rows, seed_words, min_words).matches()):
                 yield as_batch(list(map(list, zip(*found))), schema)
+        release_memory()
 
     return tiles.repartition(n_tasks, "tile").sortWithinPartitions("tile").mapInArrow(compare, MATCHES)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from galewatch.llm.arrays import Ragged, offsets_of
-from galewatch.llm.batches import Columns, map_slices, map_texts
+from galewatch.llm.batches import Columns, map_slices, map_texts, small_batches
 from galewatch.llm.chaining import Match, align_chain, chains, reach_of
 from galewatch.llm.corpus import ORIGINAL, unwrapped, wrapped
 from galewatch.llm.seeds import SEEDS, WORD_BYTES, as_seeds, seed_matches, window_matches, windows_of, word_codes
@@ -73,7 +73,7 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
     ``text_hash`` tells their texts apart. Rows without an id take no part.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
-    with scratch(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), scratch(docs.sparkSession) as keep:
         with scratch(docs.sparkSession) as keep_briefly:
             matches = seed_matches(texts, settings.seed_shapes, keep_briefly)
             found = keep(_chained(matches, settings, settings.long_seed_words))
