@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galewatch.llm.batches import small_batches
 from galewatch.llm.bpe import encode
 from galewatch.llm.corpus import read_corpus_table
 from galewatch.llm.jaccard_join import drop_near_duplicates
@@ -19,6 +20,9 @@ from galewatch.llm.substrings import remove_repeats
 from galewatch.llm.vocabulary import Vocabulary
 from galewatch.storage.workspace import scratch, stage_table
 
+# Encoding and decoding take some forty times the bytes of the texts at hand.
+_ENCODED_AT_ONCE = 10**6
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the ``labels`` table what good documents look like, and drop the others."""
@@ -45,9 +49,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give ``doc_id``, token ``ids``, ``n_tokens`` and the checksum of the decoded ids for each row of the mix."""
-    return encode(docs, Vocabulary.load(ENCODING_TOKENIZER), with_decoded=True).select(
+    encoded = encode(docs, Vocabulary.load(ENCODING_TOKENIZER), with_decoded=True).select(
         "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+    with small_batches(spark, _ENCODED_AT_ONCE):
+        return stage_table(encoded)
 
 
 STAGES = [
@@ -66,4 +72,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch(spark) as keep:
         for _, stage in earlier:
             docs = keep(stage(spark, docs, sf_dir))
-        return stage_table(last(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
