@@ -19,6 +19,7 @@ _LAYER_TENSORS = ("weight_hh", "weight_ih", "bias_ih", "bias_hh")
 _LINE_BYTES = 64
 _LANES = 16
 _SMALL_PRODUCT = 10**6
+_LOG2_E = math.log2(math.e)
 
 
 def initial_weights(
@@ -71,6 +72,8 @@ class _Layer:
     A ``steady`` layer gets the same input at every step, and multiplies it only once.
     """
 
+    gate_factors = (0.5, 0.5, 0.5, 1.0)
+
     def __init__(self, weights: Weights, stack: str, level: int, length: int, width: int, trainable: bool):
         self.names = [f"{stack}.{tensor}_l{level}" for tensor in _LAYER_TENSORS]
         input_weights = weights[self.names[1]]
@@ -90,14 +93,13 @@ class _Layer:
         size, operands = self.size, self.operands
         hidden_weights, input_weights, input_bias, hidden_bias = (weights[name] for name in self.names)
         self.matrix = np.column_stack([hidden_weights, input_weights, input_bias + hidden_bias])[self.gate_rows]
-        halved = self.matrix.copy()
-        halved[: 3 * size] *= 0.5
+        scaled = self.matrix * np.repeat(np.array(self.gate_factors, self.dtype), size)[:, None]
         if self.steady:
             self.steady_operands = np.vstack([inputs, np.ones_like(inputs[:1])])
-            steady_gates = (halved[:, size:] @ self.steady_operands).reshape(4, size, -1)
+            steady_gates = (scaled[:, size:] @ self.steady_operands).reshape(4, size, -1)
         else:
             operands[:-1, size:-1] = inputs
-        multiply = _multiplier(halved[:, : operands.shape[1]], self.width)
+        multiply = _multiplier(scaled[:, : operands.shape[1]], self.width)
         self.tape[0, 4] = 0
         for t in range(self.length):
             step = self.tape[t % len(self.tape)]
@@ -166,6 +168,34 @@ class _Layer:
         d_cell *= f
 
 
+class _ScoringLayer(_Layer):
+    """A layer that only runs forward, with powers of two in place of ``tanh``, which is slow in double precision.
+
+    With d = 1 + 2 ** (-x * log2(e)), a sigmoid gate is a division by d, and tanh(x / 2) = 2 / d - 1. A power that
+    overflows gives the right limit in both.
+    """
+
+    gate_factors = (-_LOG2_E, -_LOG2_E, -_LOG2_E, -2 * _LOG2_E)
+
+    def forward(self, weights: Weights, inputs: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore", under="ignore"):
+            return super().forward(weights, inputs)
+
+    def _activate(self, step: np.ndarray, cell: np.ndarray, hidden: np.ndarray) -> None:
+        divisors, candidate = step[:4], step[3]
+        np.exp2(divisors, out=divisors)
+        divisors += 1
+        np.divide(2, candidate, out=candidate)
+        candidate -= 1
+        written, retained = np.divide(step[3:], step[:2], out=self.scratch)
+        np.add(written, retained, out=cell)
+        squashed = np.exp2(np.multiply(cell, -2 * _LOG2_E, out=written), out=written)
+        squashed += 1
+        np.divide(2, squashed, out=squashed)
+        squashed -= 1
+        np.divide(squashed, step[2], out=hidden)
+
+
 class Network:
     """The autoencoder for batches of up to ``width`` sequences of ``length`` steps.
 
@@ -177,8 +207,9 @@ class Network:
         self.weights = weights
         self._width = width = math.ceil(width / _LANES) * _LANES
         levels = range(sum(name.startswith("encoder.weight_ih") for name in weights))
-        self._encoder = [_Layer(weights, "encoder", level, length, width, trainable) for level in levels]
-        self._decoder = [_Layer(weights, "decoder", level, length, width, trainable) for level in levels]
+        layer = _Layer if trainable else _ScoringLayer
+        self._encoder = [layer(weights, "encoder", level, length, width, trainable) for level in levels]
+        self._decoder = [layer(weights, "decoder", level, length, width, trainable) for level in levels]
         self._dropout_masks: dict[_Layer, np.ndarray] = {}
 
     def encode(self, batch: np.ndarray) -> np.ndarray:
