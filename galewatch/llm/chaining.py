@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import deque
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from functools import lru_cache
+from itertools import accumulate, pairwise, takewhile
+from operator import add, eq
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +25,8 @@ END_WORDS = _EDIT_COST + 1
 _GIVE_UP = 24
 # Up to this many words of a source, plain loops fill a row of scores faster than arrays do.
 _FEW_WORDS = 8
+# The chains of a repetitive text, and a text's near copies, share most gaps and ends. So many are remembered.
+_REMEMBERED_ALIGNMENTS = 1024
 
 
 class Match(NamedTuple):
@@ -76,18 +81,19 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[int], list[int]]:
     The gap cost splits into a term for either match, so the best predecessor is a prefix maximum over the
     source ends of the matches that have ended in the text. That takes O(n log n) in all.
     """
-    source_ends = sorted({match.source_end for match in matches})
-    waiting = sorted(range(len(matches)), key=lambda index: matches[index].end, reverse=True)
+    ends = [(start + length, source_start + length) for start, source_start, length in matches]
+    source_ends = sorted({source_end for _, source_end in ends})
+    waiting = sorted(range(len(matches)), key=ends.__getitem__, reverse=True)
     ended = _PrefixMaxima(len(source_ends), (0, -1))
     scores, previous = [], []
-    for match in matches:
-        while matches[waiting[-1]].end <= match.start:
+    for start, source_start, length in matches:
+        while ends[waiting[-1]][0] <= start:
             index = waiting.pop()
-            done = matches[index]
-            ended.offer(bisect_left(source_ends, done.source_end), (scores[index] + done.end + done.source_end, index))
-        value, index = ended.among_first(bisect_right(source_ends, match.source_start))
-        gain = value - match.start - match.source_start
-        scores.append(_CHAINED_WORD * match.length + max(gain, 0))
+            end, source_end = ends[index]
+            ended.offer(bisect_left(source_ends, source_end), (scores[index] + end + source_end, index))
+        value, index = ended.among_first(bisect_right(source_ends, source_start))
+        gain = value - start - source_start
+        scores.append(_CHAINED_WORD * length + max(gain, 0))
         previous.append(index if gain > 0 else -1)
     return scores, previous
 
@@ -113,11 +119,12 @@ def chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Match]]:
 
 def reach_of(matches: list[Match], margin: int) -> tuple[int, int, int, int]:
     """The start and end in the text, and then in the source, of some matches and the room to extend them."""
+    starts, source_starts, lengths = zip(*matches)
     return (
-        max(min(match.start for match in matches) - margin, 0),
-        max(match.end for match in matches) + margin,
-        max(min(match.source_start for match in matches) - margin, 0),
-        max(match.source_end for match in matches) + margin,
+        max(min(starts) - margin, 0),
+        max(map(add, starts, lengths)) + margin,
+        max(min(source_starts) - margin, 0),
+        max(map(add, source_starts, lengths)) + margin,
     )
 
 
@@ -135,58 +142,81 @@ def align_chain(chain: Sequence[Match], text: list[int], source: list[int]) -> l
     for a, b in pairwise(chain):
         steps += [*_align(text[a.end : b.start], source[a.source_end : b.source_start]), (b.length,) * 3]
     steps += _align(text[last.end :], source[last.source_end :], to_the_end=False)
-    at, source_at = (
-        list(accumulate((step[side] for step in steps), initial=first[side] - sum(step[side] for step in lead)))
-        for side in (0, 1)
-    )
+    *taken, scores = zip(*steps)
+    at, source_at = (list(accumulate(own, initial=start - sum(own[: len(lead)]))) for start, own in zip(first, taken))
     return [
-        Passage(at[start], at[end], source_at[start], source_at[end], sum(step[2] < 0 for step in steps[start:end]))
-        for start, end, _ in maximal_segments(step[2] for step in steps)
+        Passage(at[start], at[end], source_at[start], source_at[end], scores[start:end].count(-_EDIT_COST))
+        for start, end, _ in maximal_segments(scores)
     ]
 
 
 def in_long_alignments(texts: np.ndarray, sources: np.ndarray, min_words: int) -> np.ndarray:
-    """For many pairs of rows at once, whether a best local alignment of ``min_words`` leads through each word."""
+    """For many pairs of rows at once, whether each word of the text could lie in a passage of ``min_words``.
+
+    Such a word is on a long path whose every edit is more than paid for, both by what precedes and by what follows.
+    Where a word goes on repeating, these paths abound, so the pair also needs a best local alignment nearly as long.
+    """
     n_pairs, width = texts.shape
-    here, there = (np.concatenate([rows, rows[:, ::-1]]).T.copy() for rows in (texts, sources[:, ::-1]))
-    # A cell holds the best score that ends there times ``unit``, plus the text's words in that alignment. The
-    # second half of the pairs is reversed, which gives the best that starts there. Antidiagonals fill in turn,
-    # and each one before the middle is kept until its mirror image is known.
+    # A cell holds the best score that ends there times ``unit``, plus the text's words in that alignment.
     unit = 1 << width.bit_length()
-    kind = np.min_scalar_type((width + END_WORDS) * unit)
-    own, last, second_last, spare = np.zeros((4, width + 1, 2 * n_pairs), kind)
-    flags, is_reached = np.zeros((2, *own.shape), bool)
-    is_mirror_reached, kept, gain = is_reached[::-1].copy(), [own[:1].copy(), own[:2].copy()], END_WORDS * unit
-
-    def swapped(cells: np.ndarray) -> np.ndarray:
-        return np.concatenate([cells[:, n_pairs:], cells[:, :n_pairs]], axis=1)
-
-    for diagonal in range(2, 2 * width + 1):
+    kind, gain = np.min_scalar_type((width + END_WORDS) * unit), END_WORDS * unit
+    own, last, second_last, spare, longest_best = np.zeros((5, width + 1, n_pairs), kind)
+    # For the last three antidiagonals, the words of the longest path to each cell, and the same if it affords an edit.
+    *lengths, longest = np.zeros((7, width + 1, n_pairs), np.min_scalar_type(width))
+    paths, editable = deque(lengths[:3]), deque(lengths[3:])
+    for before, cells, is_equal, repays_edit in reversed(_antidiagonals(texts, sources)):
         own, last, second_last = second_last, own, last
-        low, high = max(diagonal - width, 1), min(diagonal - 1, width) + 1
-        best, factor, flag = own[low:high], spare[low:high], flags[low:high]
-        np.equal(here[low - 1 : high - 1], there[width - diagonal + low : width - diagonal + high], out=flag)
-        best[:] = flag.view(np.uint8)
+        best, factor = own[cells], spare[cells]
+        best[:] = is_equal
         best *= gain
-        best += second_last[low - 1 : high - 1]
-        np.maximum(best, last[low - 1 : high - 1], out=best)
+        best += second_last[before]
+        np.maximum(best, last[before], out=best)
         best += 1
-        np.maximum(best, last[low:high], out=best)
-        factor[:] = np.greater_equal(best, gain, out=flag).view(np.uint8)
+        np.maximum(best, last[cells], out=best)
+        repays_edit &= (best >= gain).view(np.uint8)
+        factor[:] = is_equal | repays_edit
         best -= _EDIT_COST * unit
         best *= factor
-        if diagonal <= width:
-            kept.append(swapped(own[: diagonal + 1]))
-        if diagonal >= width:
-            first, mirror = diagonal - width, kept[2 * width - diagonal]
-            n_words = np.add(own[first:], mirror[::-1], out=spare[first:])
-            n_words &= unit - 1
-            is_long = n_words >= min_words
-            is_reached[first:] |= is_long & (own[first:] > 0)
-            is_mirror_reached[first:] |= is_long & (mirror > 0)[::-1]
-    is_reached |= swapped(is_mirror_reached[::-1])
-    comes, goes = is_reached[:, :n_pairs], is_reached[::-1, n_pairs:]
-    return (goes[:-1] & comes[1:]).T
+        np.maximum(longest_best[cells], np.bitwise_and(best, unit - 1, out=factor), out=longest_best[cells])
+
+        paths.rotate()
+        editable.rotate()
+        path = np.maximum(editable[2][before], editable[1][before], out=paths[0][cells])
+        path += 1
+        np.maximum(path, editable[1][cells], out=path)
+        path *= repays_edit
+        np.maximum(path, (paths[2][before] + 1) * is_equal, out=path)
+        np.multiply(path, (best >= gain).view(np.uint8), out=editable[0][cells])
+        np.maximum(longest[cells], path, out=longest[cells])
+    # A passage can outgrow the best alignment by skipping words, as many as half of the matches pay for.
+    n_best = longest_best.max(axis=0)
+    is_long = (longest >= min_words) & (n_best + n_best // (2 * _EDIT_COST) >= min_words)
+    ends = np.arange(width + 1)[:, None]
+    return (np.minimum.accumulate((ends - longest * is_long)[:0:-1])[::-1] <= ends[:-1]).T
+
+
+def _antidiagonals(texts: np.ndarray, sources: np.ndarray) -> list[tuple[slice, slice, np.ndarray, np.ndarray]]:
+    """The antidiagonals of the table of scores, last first. Cells are numbered by the text's words up to them.
+
+    Each has the cells one word earlier and its own, with whether a match leads there and what follows repays an edit.
+    """
+    n_pairs, width = texts.shape
+    here, there, found = texts.T.copy(), sources[:, ::-1].T.copy(), []
+    # A cell holds the best score that starts there.
+    own, last, second_last, costs = np.zeros((4, width + 1, n_pairs), np.min_scalar_type(width + END_WORDS))
+    costs += _EDIT_COST
+    for shift in range(1 - width, width):
+        low, high = max(-shift, 0), min(width - shift, width)
+        own, last, second_last, cells, after = second_last, own, last, slice(low, high), slice(low + 1, high + 1)
+        best, ahead, cost = own[cells], second_last[after], costs[cells]
+        is_equal = (here[cells] == there[low + shift : high + shift]).view(np.uint8)
+        np.multiply(is_equal, END_WORDS, out=best)
+        best += ahead
+        for other in (last[cells], last[after], cost):
+            np.maximum(best, other, out=best)
+        best -= cost
+        found.append((cells, after, is_equal, (ahead > cost).view(np.uint8)))
+    return found
 
 
 def _holds(match: Match, text: list[int], source: list[int]) -> bool:
@@ -194,32 +224,40 @@ def _holds(match: Match, text: list[int], source: list[int]) -> bool:
     return len(words) == match.length and words == source[match.source_start : match.source_end]
 
 
-def _ends(words: list[int]) -> Iterator[tuple[int, ...]]:
+def _ends(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
     return zip(*(words[start:] for start in range(END_WORDS)))
 
 
 def _align(text: list[int], source: list[int], to_the_end: bool = True) -> list[Step]:
     """The best alignment of two short sequences from their starts, to their ends or to wherever it peaks."""
-    same = next((n for n, (a, b) in enumerate(zip(text, source)) if a != b), min(len(text), len(source)))
-    text, source = text[same:], source[same:]
-    # What is left begins with an edit, and only ``END_WORDS`` matches in a row can more than pay for one.
+    same = sum(takewhile(bool, map(eq, text, source)))
+    steps = _align_from_edit(tuple(text[same:]), tuple(source[same:]), to_the_end)
+    return [(same,) * 3, *steps] if same else list(steps)
+
+
+@lru_cache(_REMEMBERED_ALIGNMENTS)
+def _align_from_edit(text: tuple[int, ...], source: tuple[int, ...], to_the_end: bool) -> tuple[Step, ...]:
+    """``_align`` for sequences whose first words differ."""
+    # Only ``END_WORDS`` matches in a row can more than pay for an edit.
     if not to_the_end and set(_ends(text)).isdisjoint(_ends(source)):
-        return [(same,) * 3]
+        return ()
     rows = (_few_scores if to_the_end and len(source) <= _FEW_WORDS else _many_scores)(text, source)
     i, j = (len(text), len(source)) if to_the_end else _peak(rows)
     steps = []
-    while i or j:
-        if i and j and text[i - 1] == source[j - 1]:
-            steps.append((1, 1, 1))
+    while i and j:
+        if text[i - 1] == source[j - 1]:
+            step = (1, 1, 1)
         else:
-            moves = ((1, 1), (1, 0), (0, 1))
-            down, across = max((m for m in moves if m[0] <= i and m[1] <= j), key=lambda m: rows[i - m[0]][j - m[1]])
-            steps.append((down, across, -_EDIT_COST))
-        i, j = i - steps[-1][0], j - steps[-1][1]
-    return [(same,) * 3, *reversed(steps)]
+            above = rows[i - 1]
+            both, down, across = above[j - 1], above[j], rows[i][j - 1]
+            move = (1, 1) if both >= down and both >= across else (1, 0) if down >= across else (0, 1)
+            step = (*move, -_EDIT_COST)
+        steps.append(step)
+        i, j = i - step[0], j - step[1]
+    return (*[(1, 0, -_EDIT_COST)] * i, *[(0, 1, -_EDIT_COST)] * j, *reversed(steps))
 
 
-def _few_scores(text: list[int], source: list[int]) -> list[list[int]]:
+def _few_scores(text: Sequence[int], source: Sequence[int]) -> list[list[int]]:
     """The best score of every start of the text against every start of the source."""
     rows = [[-_EDIT_COST * column for column in range(len(source) + 1)]]
     for word in text:
@@ -231,7 +269,7 @@ def _few_scores(text: list[int], source: list[int]) -> list[list[int]]:
     return rows
 
 
-def _many_scores(text: list[int], source: list[int]) -> np.ndarray:
+def _many_scores(text: Sequence[int], source: Sequence[int]) -> np.ndarray:
     """``_few_scores``, a row at a time. With every word paid for as a gap at the end, rows are running maxima."""
     gains = np.where(np.equal.outer(text, source), 2 * _EDIT_COST + 1, _EDIT_COST)
     rows = np.zeros((len(text) + 1, len(source) + 1), gains.dtype)

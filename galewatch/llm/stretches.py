@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
-from operator import or_
+from operator import ior, or_
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ _BLOCK_STRETCHES = 6000
 # A task holds about this many stretches at a time, or more to complete a tile.
 _STRETCHES_AT_ONCE = 3000
 _PAIRS_AT_ONCE = 20_000
-_SCORED_AT_ONCE = 128
+_SCORED_AT_ONCE = 256
 # A stretch notes its words and word pairs in so many cells. A collision only lets more pairs through.
 _CELLS = 8192
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -328,20 +328,25 @@ class _Stretches:
     def matches(self) -> Iterator[tuple[int, ...]]:
         """Try the earlier holders of each stretch's possible passage ends, until they or its uncut words run out."""
         holders, firsts, counts = self._earlier_holders()
+        # Stretches without uncut words are only sources, and among near copies they are most.
+        asking, middle = np.flatnonzero(self.uncut.any(axis=1)), self.margin
+        firsts, counts = firsts[asking], counts[asking]
         is_end, is_as_next = self._rarer_ends(counts), firsts[:, :-1] == firsts[:, 1:]
-        rows, columns = np.nonzero(counts)
-        firsts, counts, middle = firsts[rows, columns], counts[rows, columns], self.margin
+        places = np.flatnonzero(counts)
+        rows, columns = np.divmod(places, counts.shape[1])
+        rows, firsts, counts = asking[rows], firsts.take(places), counts.take(places)
         n_tried, n_rows = np.zeros_like(counts), len(self.ids)
         # Per row, one bit for each source that it has been compared with or that screening has ruled out.
         is_screened, settled = np.zeros(n_rows, bool), np.zeros((n_rows, self.holds.shape[1]), np.uint8)
         worth_screening = np.maximum((np.arange(n_rows) - self.tile_starts) // _SCREENING_GAIN, _LEAST_TO_SCREEN)
         while True:
-            is_seed_uncut = self.uncut[:, middle:-middle].any(axis=1, keepdims=True)
-            is_due = np.where(is_seed_uncut, is_end, _any_of(self.uncut, self.end_words))
+            uncut = self.uncut[asking]
+            is_seed_uncut, is_due = uncut[:, middle:-middle].any(axis=1), _any_of(uncut, self.end_words)
+            is_due[is_seed_uncut] = is_end[is_seed_uncut]
             # Of equal runs side by side, the one nearest to the seed finds all that the others would.
             is_due[:, :middle] &= ~(is_due[:, 1:] & is_as_next)[:, :middle]
             is_due[:, middle + 1 :] &= ~(is_due[:, :-1] & is_as_next)[:, middle:]
-            due = np.flatnonzero(is_due[rows, columns] & (n_tried < counts))
+            due = np.flatnonzero(is_due.take(places) & (n_tried < counts))
             # Most stretches that have a source find it among their first holders, and need no screening.
             n_left = np.bincount(rows[due], (counts[due] - n_tried[due]) * (n_tried[due] > 1), n_rows)
             crowded = np.flatnonzero((n_left >= worth_screening) & ~is_screened)
@@ -473,10 +478,9 @@ class _Stretches:
         """The matches of those rows and sources in which enough words in a row align, and some of them are uncut."""
         for first in range(0, len(pairs[0]), _SCORED_AT_ONCE):
             rows, others = (side[first : first + _SCORED_AT_ONCE] for side in pairs)
-            aligns = in_long_alignments(self.words[rows], np.maximum(self.words[others], 1), self.min_words)
-            begins = ~_any_of(~aligns, self.min_words)
-            may_go = _any_of(np.pad(begins, ((0, 0), (self.min_words - 1,) * 2)), self.min_words)
-            for row, other, own in zip(rows, others, may_go):
+            may_go = in_long_alignments(self.words[rows], np.maximum(self.words[others], 1), self.min_words)
+            useful = (self.uncut[rows] & may_go).any(axis=1)
+            for row, other, own in zip(rows[useful], others[useful], may_go[useful]):
                 if self.uncut[row, own].any():
                     yield from self._aligned(row, other, own)
 
@@ -484,10 +488,13 @@ class _Stretches:
         """The matches of the chains between two stretches that cut more words. These are then marked as cut."""
         (text, here), (source, there) = self._unpadded(row), self._unpadded(other)
         uncut, may_go, is_covered = self.uncut[row, here:], may_go[here:], np.zeros(len(text), bool)
-        here, there = here + self.firsts[row], there + self.firsts[other]
-        for chain in chains(_exact_matches(text, source, self.seed_words), self.min_words):
+        here, there = here + int(self.firsts[row]), there + int(self.firsts[other])
+        matches, text, source = _exact_matches(text, source, self.seed_words), text.tolist(), source.tolist()
+        for chain in chains(matches, self.min_words):
+            if is_covered[chain[0].start : chain[-1].end].all():
+                continue
             first, last, source_first, source_last = reach_of(chain, self.min_words)
-            if is_covered[chain[0].start : chain[-1].end].all() or not (uncut & may_go)[first:last].any():
+            if not (uncut & may_go)[first:last].any():
                 continue
             within = [Match(match.start - first, match.source_start - source_first, match.length) for match in chain]
             for start, end, *_ in align_chain(within, text[first:last], source[source_first:source_last]):
@@ -497,9 +504,9 @@ class _Stretches:
                 for start, source_start, length in chain:
                     yield self.ids[row], self.ids[other], here + start, there + source_start, length
 
-    def _unpadded(self, row: int) -> tuple[list[int], int]:
+    def _unpadded(self, row: int) -> tuple[np.ndarray, int]:
         first, last = np.flatnonzero(self.words[row])[[0, -1]].tolist()
-        return self.words[row, first : last + 1].tolist(), first
+        return self.words[row, first : last + 1], first
 
 
 def _bit_of(rows: np.ndarray) -> np.ndarray:
@@ -513,19 +520,18 @@ def _changes(values: np.ndarray) -> np.ndarray:
 def _any_of(flags: np.ndarray, width: int) -> np.ndarray:
     """Whether any is set, for every ``width`` consecutive flags of each row."""
     n_windows = flags.shape[1] - width + 1
-    return np.logical_or.reduce([flags[:, step : step + n_windows] for step in range(width)])
+    return reduce(ior, (flags[:, step : step + n_windows] for step in range(1, width)), flags[:, :n_windows].copy())
 
 
-def _exact_matches(text: list[int], source: list[int], least: int) -> list[Match]:
+def _exact_matches(text: np.ndarray, source: np.ndarray, least: int) -> list[Match]:
     """All runs of at least so many equal words that cannot be lengthened."""
-    # With a last column that matches nothing, the diagonals of the matrix are the columns of a wider one.
-    width = len(source) + 1
-    is_equal = np.zeros((len(text) + 2) * (width + 1), bool)
-    matrix = is_equal[width + 1 :][: len(text) * width].reshape(-1, width)
-    np.equal(np.array(text)[:, None], np.array(source), out=matrix[:, :-1])
-    along = is_equal.reshape(-1, width + 1).T.ravel()
-    starts, ends = np.flatnonzero(along[1:] != along[:-1]).reshape(-1, 2).T
-    is_long = ends - starts >= least
-    diagonals, steps = np.divmod(starts[is_long], len(text) + 2)
-    columns = *np.divmod(steps * (width + 1) + diagonals, width), (ends - starts)[is_long]
-    return list(map(Match, *(column.tolist() for column in columns)))
+    # With a last column that matches nothing, a run goes through the flattened matrix in even strides.
+    width, stride = len(source) + 1, len(source) + 2
+    begins = np.zeros((len(text) + least + 1) * stride, bool)
+    np.equal.outer(text, source, out=begins[stride:][: len(text) * width].reshape(-1, width)[:, :-1])
+    covered = 1
+    while more := min(covered, least - covered):
+        begins, covered = begins[: -more * stride] & begins[more * stride :], covered + more
+    edges = sorted(np.flatnonzero(begins[stride:] != begins[:-stride]).tolist(), key=lambda at: at % stride)
+    bounds = zip(edges[::2], edges[1::2])
+    return [Match(*divmod(start, width), (end - start) // stride + least - 1) for start, end in bounds]

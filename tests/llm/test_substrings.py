@@ -201,3 +201,42 @@ def test_only_stretches_that_meet_at_the_seed_before_are_spared_a_tile(spark, mo
 @given(*[st.lists(st.integers(0, 3), max_size=30)] * 2)
 def test_scores_by_rows_equal_scores_by_cells(text, source):
     assert chaining._many_scores(text, source).tolist() == chaining._few_scores(text, source)
+
+
+@pytest.mark.parametrize(("n_tail", "n_alignments"), [(8, 0), (10, 1)])
+def test_near_copies_are_aligned_only_if_the_uncut_end_pays_for_its_edits(monkeypatch, n_tail, n_alignments):
+    # The word codes are made up. Before its end, the last copy has three words from earlier on in place of others.
+    words, uncut = np.tile(np.arange(2, 210, dtype=np.uint32), (40, 1)), np.zeros((40, 208), bool)
+    words[:, 133 + n_tail :], words[39, 130:133], uncut[39, 130 : 133 + n_tail] = 0, words[0, 120:123], True
+    columns = {"tile": [0] * 40, "doc_id": range(40), "text_hash": [0] * 40, "start": [100] * 40}
+    rows = pa.table(columns | {"words": list(map(bytes, words)), "uncut": list(map(bytes, uncut))})
+    aligned = counting(monkeypatch, stretches, "align_chain")
+    assert len({match[:2] for match in stretches._Stretches(rows, 8, 50).matches()}) == n_alignments
+    assert len(aligned) == n_alignments
+
+
+def test_bulk_scoring_lets_through_every_word_of_every_passage():
+    # The word codes are made up: texts with few distinct words, and copies with words changed, added and dropped.
+    rng, (texts, sources), expected = random.Random(0), np.zeros((2, 300, 208), np.uint32), np.zeros((300, 208), bool)
+    for row in range(300):
+        text = rng.choices(range(2, 30), k=170)
+        source = text.copy()
+        for at in rng.sample(range(170), rng.randrange(40)):
+            source[at : at + rng.randrange(3)] = rng.choices(range(2, 30), k=rng.randrange(3))
+        texts[row, : len(text)], sources[row, : len(source)] = text, source
+        for chain in chains(stretches._exact_matches(np.array(text), np.array(source), 8), 50):
+            for start, end, *_ in align_chain(chain, text, source):
+                expected[row, start:end] |= end - start >= 50
+    found = chaining.in_long_alignments(texts, np.maximum(sources, 1), 50)
+    assert found[expected].all() and found.sum() < 1.2 * expected.sum()
+
+
+@settings(deadline=None)
+@given(*[st.lists(st.integers(0, 1), min_size=1, max_size=20)] * 2, st.integers(1, 9))
+def test_exact_matches_equal_a_search_of_all_starts(text, source, least):
+    def length(i, j):
+        return 1 + length(i + 1, j + 1) if 0 <= i < len(text) and 0 <= j < len(source) and text[i] == source[j] else 0
+
+    starts = [(i, j) for i in range(len(text)) for j in range(len(source)) if not length(i - 1, j - 1)]
+    expected = [Match(i, j, length(i, j)) for i, j in starts if length(i, j) >= least]
+    assert sorted(stretches._exact_matches(np.array(text), np.array(source), least)) == expected
