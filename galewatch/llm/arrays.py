@@ -11,6 +11,8 @@ import pyarrow as pa
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# Hashing takes many passes, so it goes through this many values at a time, which stay in the processor's cache.
+_HASHED_AT_ONCE = 2**15
 
 
 class Ragged(NamedTuple):
@@ -55,6 +57,11 @@ class Ragged(NamedTuple):
         """The position of each value within its row."""
         return np.arange(len(self.values)) - np.repeat(self.offsets[:-1], self.lengths)
 
+    def locate(self, indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``owners`` and ``positions`` of only some values."""
+        rows = np.searchsorted(self.offsets, indices, "right") - 1
+        return rows, indices - self.offsets[rows]
+
     def row(self, index: int) -> np.ndarray:
         return self.values[self.offsets[index] : self.offsets[index + 1]]
 
@@ -118,19 +125,37 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def remainders(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``. NumPy has vector instructions for the quotient, but not for the remainder."""
+    multiples = values // divisor
+    multiples *= divisor
+    return np.subtract(values, multiples, out=multiples)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into unsigned 64-bit hashes, one to one."""
-    hashes = values.astype(np.uint64)
-    hashes += _GOLDEN
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        hashes ^= hashes >> shift
-        hashes *= multiplier
-    hashes ^= hashes >> 31
-    return hashes
+    hashes = values.astype(np.uint64).ravel()
+    for start in range(0, len(hashes), _HASHED_AT_ONCE):
+        block = hashes[start : start + _HASHED_AT_ONCE]
+        block += _GOLDEN
+        for shift, multiplier in zip((30, 27), _MULTIPLIERS):
+            block ^= block >> shift
+            block *= multiplier
+        block ^= block >> 31
+    return hashes.reshape(values.shape)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive hashes. Windows double in width, by one step per binary digit."""
+    """A hash of every ``width`` consecutive hashes."""
+    windows = np.empty(max(len(hashes) - width + 1, 0), np.uint64)
+    for start in range(0, len(windows), _HASHED_AT_ONCE):
+        end = start + _HASHED_AT_ONCE
+        windows[start:end] = mix(_window_sums(hashes[start : end + width - 1], width))
+    return windows
+
+
+def _window_sums(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial of every ``width`` consecutive hashes. Windows double in width, by one step per binary digit."""
     combined, covered = hashes, 1
     for digit in f"{width:b}"[1:]:
         doubled = combined[:-covered] * np.uint64(pow(int(_GOLDEN), covered, 2**64))
@@ -141,7 +166,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
             combined *= _GOLDEN
             combined += hashes[covered:]
             covered += 1
-    return mix(combined)
+    return combined
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,6 +175,18 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def possible_repeats(keys: np.ndarray) -> np.ndarray:
+    """The indices of all 64-bit keys that occur more than once, and of the few that share only their low bits."""
+    bits = len(keys).bit_length()
+    # Sorting keys with their indices inside is several times faster than sorting the indices by key.
+    placed = keys.view(np.uint64) << bits
+    placed |= np.arange(len(keys), dtype=np.uint64)
+    placed.sort()
+    is_as_before = np.zeros(len(keys) + 1, bool)
+    is_as_before[1:-1] = (placed[1:] ^ placed[:-1]) < 2**bits
+    return (placed[is_as_before[:-1] | is_as_before[1:]] & (2**bits - 1)).view(np.int64)
+
+
 def split_by(labels: np.ndarray) -> dict[int, np.ndarray]:
     """The indices of each label, ascending."""
     order = np.argsort(labels, kind="stable")

@@ -238,15 +238,21 @@ def _align(text: list[int], source: list[int], to_the_end: bool = True) -> list[
 @lru_cache(_REMEMBERED_ALIGNMENTS)
 def _align_from_edit(text: tuple[int, ...], source: tuple[int, ...], to_the_end: bool) -> tuple[Step, ...]:
     """``_align`` for sequences whose first words differ."""
-    # Only ``END_WORDS`` matches in a row can more than pay for an edit.
-    if not to_the_end and set(_ends(text)).isdisjoint(_ends(source)):
-        return ()
+    if not to_the_end:
+        # Only ``END_WORDS`` matches in a row can more than pay for an edit, so the peak lies no further than they do.
+        is_end = bytes(map(set(_ends(source)).__contains__, _ends(text)))
+        if True not in is_end:
+            return ()
+        text = text[: is_end.rindex(True) + END_WORDS]
+    elif set(text).isdisjoint(source):
+        n_changed = min(len(text), len(source))
+        return (*_gaps(len(text) - n_changed, len(source) - n_changed), *[(1, 1, -_EDIT_COST)] * n_changed)
     rows = (_few_scores if to_the_end and len(source) <= _FEW_WORDS else _many_scores)(text, source)
     i, j = (len(text), len(source)) if to_the_end else _peak(rows)
     steps = []
     while i and j:
         if text[i - 1] == source[j - 1]:
-            step = (1, 1, 1)
+            step = (sum(takewhile(bool, map(eq, text[i - 1 :: -1], source[j - 1 :: -1]))),) * 3
         else:
             above = rows[i - 1]
             both, down, across = above[j - 1], above[j], rows[i][j - 1]
@@ -254,7 +260,11 @@ def _align_from_edit(text: tuple[int, ...], source: tuple[int, ...], to_the_end:
             step = (*move, -_EDIT_COST)
         steps.append(step)
         i, j = i - step[0], j - step[1]
-    return (*[(1, 0, -_EDIT_COST)] * i, *[(0, 1, -_EDIT_COST)] * j, *reversed(steps))
+    return (*_gaps(i, j), *reversed(steps))
+
+
+def _gaps(n_words: int, n_source_words: int) -> list[Step]:
+    return [(1, 0, -_EDIT_COST)] * n_words + [(0, 1, -_EDIT_COST)] * n_source_words
 
 
 def _few_scores(text: Sequence[int], source: Sequence[int]) -> list[list[int]]:
@@ -271,7 +281,8 @@ def _few_scores(text: Sequence[int], source: Sequence[int]) -> list[list[int]]:
 
 def _many_scores(text: Sequence[int], source: Sequence[int]) -> np.ndarray:
     """``_few_scores``, a row at a time. With every word paid for as a gap at the end, rows are running maxima."""
-    gains = np.where(np.equal.outer(text, source), 2 * _EDIT_COST + 1, _EDIT_COST)
+    here, there = (np.fromiter(words, np.int64, len(words)) for words in (text, source))
+    gains = np.where(here[:, None] == there, 2 * _EDIT_COST + 1, _EDIT_COST)
     rows = np.zeros((len(text) + 1, len(source) + 1), gains.dtype)
     for gain, diagonal, up, own in zip(gains, rows[:, :-1], rows[:, 1:], rows[1:, 1:]):
         gain += diagonal

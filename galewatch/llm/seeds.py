@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galewatch.llm.arrays import Ragged, mix, offsets_of, ranges, runs
+from galewatch.llm.arrays import Ragged, mix, offsets_of, remainders, runs
 from galewatch.llm.batches import Columns, map_slices
 from galewatch.llm.shards import Sharding, shard_records
 from galewatch.llm.words import Words, sequence_hashes, shingles
@@ -71,15 +71,19 @@ def winnowed(grams: Ragged, positions: np.ndarray, window: int) -> np.ndarray:
     The low bits of a hash give way to its position modulo the window. They then say where a minimum lies, and
     settle ties so that a run of one word yields only a seed per window.
     """
-    phases, bits = positions % window, window.bit_length()
-    least, covered = grams.values >> bits << bits | phases.view(np.uint64), 1
+    phases, bits = remainders(positions, window), window.bit_length()
+    least, covered = grams.values & (2**64 - 2**bits), 1
+    least |= phases.view(np.uint64)
     while covered < window:
         step = min(covered, window - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    firsts = ranges(grams.offsets[:-1], np.maximum(grams.lengths - window + 1, 0))
-    ahead = (least[firsts].view(np.int64) & (2**bits - 1)) - phases[firsts]
-    chosen = firsts + ahead + window * (ahead < 0)
-    return chosen[runs(chosen)[0]]
+    kind = np.min_scalar_type(-(2**bits))
+    ahead = (least.astype(kind) & (2**bits - 1)) - phases[: len(least)].astype(kind)
+    ahead += (ahead < 0) * kind.type(window)
+    is_new = positions[: len(least)] == 0
+    is_new[1:] |= ahead[1:] != ahead[:-1] - 1
+    firsts = np.flatnonzero(is_new & (positions[window - 1 :] >= window - 1))
+    return firsts + ahead[firsts]
 
 
 def seed_matches(texts: DataFrame, shapes: Shapes, keep: Stager) -> DataFrame:
@@ -166,8 +170,11 @@ def seed_filter(wanted: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     cells[marked[0].to_numpy()] = marked[1].to_numpy()
 
     def is_marked(seeds: np.ndarray) -> np.ndarray:
-        own = cells[seeds % _FILTER_CELLS]
-        return np.all([own >> (seeds >> shift & 63) & 1 for shift in _FILTER_SHIFTS], axis=0)
+        own, passes = cells.take(seeds & (_FILTER_CELLS - 1)), np.zeros(len(seeds), bool)
+        at = np.flatnonzero(own != 0)
+        own, seeds = own[at], seeds[at]
+        passes[at] = np.all([own >> (seeds >> shift & 63) & 1 for shift in _FILTER_SHIFTS], axis=0)
+        return passes
 
     return is_marked
 
@@ -185,9 +192,14 @@ def window_matches(wanted: DataFrame, words: DataFrame, width: int, keep: Stager
     return joined.select("doc_id", "start", "length", "first.*")
 
 
-def as_seeds(rows: pa.RecordBatch, windows: Ragged, chosen: np.ndarray, width: int) -> Columns:
-    ids = rows["doc_id"].to_numpy()[windows.owners()[chosen]]
-    return [windows.values[chosen], ids, windows.positions()[chosen], np.full(len(ids), width)]
+def as_seeds(
+    rows: pa.RecordBatch, windows: Ragged, chosen: np.ndarray, width: int, kept: Sequence[str] = ()
+) -> Columns:
+    """The columns of ``SEEDS`` for the chosen windows, followed by the ``kept`` columns of their rows."""
+    at = np.flatnonzero(chosen)
+    owners, positions = windows.locate(at)
+    ids, *others = (rows[name].to_numpy()[owners] for name in ("doc_id", *kept))
+    return [windows.values[at], ids, positions, np.full(len(ids), width), *others]
 
 
 def word_codes(texts: pa.Array) -> Columns:

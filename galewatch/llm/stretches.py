@@ -10,7 +10,7 @@ with a large part of its tile, and takes the second against the whole tile at on
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from galewatch.llm.arrays import Ragged, mix, offsets_of, ranges, runs
+from galewatch.llm.arrays import Ragged, mix, offsets_of, possible_repeats, ranges, runs
 from galewatch.llm.batches import Columns, as_batch, map_slices, release_memory
 from galewatch.llm.chaining import END_WORDS, Match, align_chain, chains, in_long_alignments, reach_of
 from galewatch.llm.seeds import MATCHES, SEEDS, WORD_BYTES, as_seeds, seed_filter, windows_of
@@ -32,8 +32,12 @@ from galewatch.storage.workspace import Stager, as_schema, task_count
 
 # A seed's stretches are dealt into blocks of about this many, and every two blocks meet in a tile.
 _BLOCK_STRETCHES = 6000
-# A task holds about this many stretches at a time, or more to complete a tile.
-_STRETCHES_AT_ONCE = 3000
+# A task holds up to this many stretches at a time, or one larger tile.
+_STRETCHES_AT_ONCE = 6000
+# A task's last few stretches cost nearly as many steps as a full set, so it gets several sets.
+_STRETCHES_PER_TASK = 3 * _STRETCHES_AT_ONCE
+# The hashes and cells of this many stretches stay in the processor's cache, and their bits fill one 64-bit integer.
+_HASHED_AT_ONCE = 64
 _PAIRS_AT_ONCE = 20_000
 _SCORED_AT_ONCE = 256
 # A stretch notes its words and word pairs in so many cells. A collision only lets more pairs through.
@@ -46,6 +50,8 @@ _LOWEST_ID = np.iinfo(np.int64).min
 _SCREENING_GAIN = 25
 _LEAST_TO_SCREEN = 512
 _SCREENED_AT_ONCE = 2**17
+# Up to this many matches of a pair, aligning them all costs less than finding out which are of no use.
+_FEW_MATCHES = 16
 # Within its shard, a seed is known by this many bytes. A collision only has more stretches compared.
 _KEY_BYTES = 5
 
@@ -61,7 +67,7 @@ def stretch_matches(words: DataFrame, passages: DataFrame, seed_words: int, min_
     even, odd = (keep(index.wanted(texts, half)) for half in (0, 1))
     stretches = _stretches(texts, _places(words, even.union(odd), index), seed_words, 2 * min_words)
     tiles, n_rows = _tiles(keep(_merged(stretches).withColumn("lead", _lead(seed_words, min_words))), keep)
-    n_tasks = max(task_count(words.sparkSession), n_rows // _BLOCK_STRETCHES)
+    n_tasks = max(task_count(words.sparkSession), n_rows // _STRETCHES_PER_TASK)
     schema = to_arrow_schema(as_schema(MATCHES))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +86,10 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     left: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         rows = pa.Table.from_batches([*left, batch])
-        starts = runs(rows["tile"].to_numpy())[0]
-        cuts = starts[runs(starts // _STRETCHES_AT_ONCE)[0]]
+        cuts = [0]
+        for start, length in zip(*runs(rows["tile"].to_numpy())):
+            if start > cuts[-1] and start + length > cuts[-1] + _STRETCHES_AT_ONCE:
+                cuts.append(start)
         yield from (rows[start:end] for start, end in pairwise(cuts))
         left = rows[cuts[-1] :].to_batches()
     if left:
@@ -121,7 +129,7 @@ class _SeedIndex:
         """
 
         def choose(shard, parcels):
-            keys, before, ids = _from_parcels(parcels)
+            keys, before, ids = _from_parcels(parcels, lambda keys: possible_repeats(keys >> 1))
             order = np.argsort(keys)
             keys, before, ids = keys[order], before[order], ids[order]
             at = runs(keys >> 1)[0]
@@ -191,8 +199,8 @@ def _as_parcels(keys: np.ndarray, before: np.ndarray, ids: np.ndarray) -> Column
     return [shards[starts], parcels, np.full(len(starts), least_id), np.full(len(starts), id_bytes)]
 
 
-def _from_parcels(parcels: pa.Table) -> list[np.ndarray]:
-    """Undo ``_as_parcels``, but for the number of the shard in the keys."""
+def _from_parcels(parcels: pa.Table, choose: Callable[[np.ndarray], np.ndarray] | None = None) -> list[np.ndarray]:
+    """Undo ``_as_parcels``, but for the number of the shard in the keys. ``choose`` picks records by their keys."""
     data, offsets = Ragged.from_strings(parcels["parcel"].combine_chunks())
     least_ids, id_bytes = (parcels[name].to_numpy() for name in ("least_id", "id_bytes"))
     widths = _KEY_BYTES + WORD_BYTES + id_bytes
@@ -200,9 +208,12 @@ def _from_parcels(parcels: pa.Table) -> list[np.ndarray]:
     starts = offsets_of(np.repeat(widths, counts))[:-1]
     eight_bytes_at = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
     masks = np.array([256**n - 1 for n in range(9)], np.uint64)
-    distances = eight_bytes_at[starts + _KEY_BYTES + WORD_BYTES] & np.repeat(masks[id_bytes], counts)
+    keys = eight_bytes_at[starts] & masks[_KEY_BYTES]
+    at = np.sort(choose(keys)) if choose else np.arange(len(keys))
+    starts, parcel = starts[at], Ragged.of_lengths(keys, counts).locate(at)[0]
+    distances = eight_bytes_at[starts + _KEY_BYTES + WORD_BYTES] & masks[id_bytes][parcel]
     before = eight_bytes_at[starts + _KEY_BYTES].astype(f"<u{WORD_BYTES}")
-    return [eight_bytes_at[starts] & masks[_KEY_BYTES], before, distances.view(np.int64) + np.repeat(least_ids, counts)]
+    return [keys[at], before, distances.view(np.int64) + least_ids[parcel]]
 
 
 def _places(words: DataFrame, wanted: DataFrame, index: _SeedIndex) -> DataFrame:
@@ -215,11 +226,13 @@ def _places(words: DataFrame, wanted: DataFrame, index: _SeedIndex) -> DataFrame
     def possibly_wanted(rows: pa.RecordBatch) -> Columns:
         seeds = windows_of(rows["words"], seed_words)
         seeds = Ragged(mix(index.keys(seeds.values)).view(np.int64), seeds.offsets)
-        chosen, positions = may_be_wanted(seeds.values), seeds.positions()
+        chosen = may_be_wanted(seeds.values)
+        at = np.flatnonzero(chosen)
+        phases = seeds.locate(at)[1] % min_words
         for period in range(1, seed_words - END_WORDS + 1):
-            is_again = seeds.values[period:] == seeds.values[:-period]
-            chosen[period:] &= ~is_again | (positions[period:] % min_words < period)
-        return [*as_seeds(rows, seeds, chosen, seed_words), rows["text_hash"].to_numpy()[seeds.owners()[chosen]]]
+            later = at[phases >= period]
+            chosen[later[seeds.values[later] == seeds.values[later - period]]] = False
+        return as_seeds(rows, seeds, chosen, seed_words, kept=["text_hash"])
 
     places = map_slices(words, possibly_wanted, f"{SEEDS}, text_hash bigint", sized_by="words")
     by_text = join_lookup(places, wanted, ["seed"], ["doc_id"]).groupBy("doc_id", "text_hash")
@@ -313,14 +326,7 @@ class _Stretches:
         self.seed_words, self.min_words, self.end_words = seed_words, min_words, min(END_WORDS, seed_words)
         self.margin = (self.words.shape[1] - seed_words) // 2
         self.uncut, self.firsts = uncut.copy(), starts - self.margin
-        self.word_cells, self.pair_cells = (
-            (self._grams(width) // (2**64 // _CELLS)).astype(np.uint16) for width in (1, 2)
-        )
-        # Per cell, one bit for each stretch.
-        self.holds = np.zeros((_CELLS + 1, -(-len(self.ids) // 8)), np.uint8)
-        for bit in range(8):
-            cells = np.hstack([self.word_cells[bit::8], self.pair_cells[bit::8]], dtype=np.intp)
-            self.holds.ravel()[cells * self.holds.shape[1] + np.arange(len(cells))[:, None]] |= 1 << bit
+        self.word_cells, self.pair_cells, self.holds = _cells(self.words)
         # Padding is looked up in a last cell, which no stretch holds.
         self.word_cells[self.words == 0] = _CELLS
         self.tile_starts = np.repeat(*runs(self.tiles))
@@ -369,22 +375,13 @@ class _Stretches:
                 yield from self._scored(own, sources)
             n_tried[due] += n_next
 
-    def _grams(self, width: int) -> np.ndarray:
-        """A hash of every ``width`` consecutive words, of which only the high bits are well mixed."""
-        n_grams = self.words.shape[1] - width + 1
-        hashes = np.zeros((len(self.words), n_grams), np.uint64)
-        for step in range(width):
-            hashes += self.words[:, step : step + n_grams]
-            hashes *= _ODD_FACTOR
-        return hashes
-
     def _earlier_holders(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A list of rows, and per run of ``end_words`` the start and length of its earlier holders in that list."""
         is_whole = ~_any_of(self.words == 0, self.end_words)
         at, is_new_key = self._shared_runs(is_whole)
         holders = at // is_whole.shape[1]
-        is_new_key |= _changes(self.tiles[holders])
-        is_distinct, is_new_document = (is_new_key | _changes(each) for each in (holders, self.ids[holders]))
+        is_new_key |= _changes(self.tiles.take(holders))
+        is_distinct, is_new_document = (is_new_key | _changes(each) for each in (holders, self.ids.take(holders)))
         listed_at = np.cumsum(is_distinct, dtype=np.int32) - 1
         of_key, of_document = (np.maximum.accumulate(listed_at * each) for each in (is_new_key, is_new_document))
         firsts, counts = np.zeros((2, is_whole.size), np.int32)
@@ -394,13 +391,17 @@ class _Stretches:
     def _shared_runs(self, is_whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the runs that occur more than once, equal ones together, and whether each begins its group."""
         bits = max(is_whole.size.bit_length(), _PLACE_BITS)
-        keys = self._grams(self.end_words)[is_whole]
-        keys &= 2**64 - 2**bits
-        keys |= np.flatnonzero(is_whole).view(np.uint64)
+        keys, n_keys = np.empty(np.count_nonzero(is_whole), np.uint64), 0
+        for first in range(0, len(is_whole), _HASHED_AT_ONCE):
+            rows = slice(first, first + _HASHED_AT_ONCE)
+            at = np.flatnonzero(is_whole[rows])
+            hashes = _grams(self.words[rows], self.end_words).take(at) & (2**64 - 2**bits)
+            keys[n_keys : n_keys + len(at)] = hashes | (at + first * is_whole.shape[1]).view(np.uint64)
+            n_keys += len(at)
         keys.sort()
         is_new = _changes(keys >> bits)
-        is_shared = ~(is_new & np.roll(is_new, -1))
-        return (keys[is_shared] & (2**bits - 1)).astype(np.int32), is_new[is_shared]
+        shared = np.flatnonzero(~(is_new & np.roll(is_new, -1)))
+        return (keys.take(shared) & (2**bits - 1)).astype(np.int32), is_new.take(shared)
 
     def _rarer_ends(self, counts: np.ndarray) -> np.ndarray:
         """Whether each run could be the rarer end of a passage around the seed. Its source holds both ends."""
@@ -455,16 +456,18 @@ class _Stretches:
         it spoils as -1. No passage goes beyond the peak of these scores' sum from the seed outwards.
         """
         pairs, of_pair = np.unique(rows * len(self.ids) + sources, return_inverse=True)
-        rows, sources = np.divmod(pairs, len(self.ids))
+        (rows, sources), n_bytes = np.divmod(pairs, len(self.ids)), np.intp(self.holds.shape[1])
         has_word, has_pair = (
-            (self.holds[cells[rows], sources[:, None] >> 3] & _bit_of(sources)[:, None]) > 0
+            (self.holds.take(cells[rows] * n_bytes + (sources[:, None] >> 3)) & _bit_of(sources)[:, None]) > 0
             for cells in (self.word_cells, self.pair_cells)
         )
 
         def to_peak(way: int) -> np.ndarray:
             word, pair = has_word[:, ::way][:, -self.margin - 1 :], has_pair[:, ::way][:, -self.margin :]
-            steps = np.where(word[:, 1:], 2 * (pair | ~word[:, :-1]).view(np.int8) - 1, 1 - END_WORDS)
-            return np.pad(steps, ((0, 0), (1, 0))).cumsum(axis=1, dtype=np.int32).argmax(axis=1)
+            word, steps = word.copy(), np.zeros(word.shape, np.int8)
+            gains = 2 * (pair.copy() >= word[:, :-1]).view(np.int8) + (END_WORDS - 2)
+            steps[:, 1:] = gains * word[:, 1:].view(np.int8) - (END_WORDS - 1)
+            return steps.cumsum(axis=1, dtype=np.int32).argmax(axis=1)
 
         before, after = to_peak(-1), to_peak(1)
         starts, ends = self.margin - before, self.margin + self.seed_words + after
@@ -489,7 +492,8 @@ class _Stretches:
         (text, here), (source, there) = self._unpadded(row), self._unpadded(other)
         uncut, may_go, is_covered = self.uncut[row, here:], may_go[here:], np.zeros(len(text), bool)
         here, there = here + int(self.firsts[row]), there + int(self.firsts[other])
-        matches, text, source = _exact_matches(text, source, self.seed_words), text.tolist(), source.tolist()
+        matches = _exact_matches(text, source, self.seed_words, self.min_words)
+        text, source = text.tolist(), source.tolist()
         for chain in chains(matches, self.min_words):
             if is_covered[chain[0].start : chain[-1].end].all():
                 continue
@@ -509,6 +513,32 @@ class _Stretches:
         return self.words[row, first : last + 1], first
 
 
+def _grams(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive words of each row, of which only the high bits are well mixed."""
+    flat = words.astype(np.uint64).ravel()
+    hashes = flat * _ODD_FACTOR
+    for step in range(1, width):
+        hashes[:-step] += flat[step:]
+        hashes *= _ODD_FACTOR
+    return hashes.reshape(words.shape)[:, : words.shape[1] - width + 1]
+
+
+def _cells(words: np.ndarray) -> list[np.ndarray]:
+    """The cell of each word, that of each word pair, and per cell one bit for each stretch that holds it."""
+    firsts = range(0, len(words), _HASHED_AT_ONCE)
+    cells = [np.empty((len(words), words.shape[1] - skipped), np.uint16) for skipped in (0, 1)]
+    holds = np.empty((len(firsts), _CELLS + 1), np.uint64)
+    for first, bits in zip(firsts, holds):
+        rows, is_held = slice(first, first + _HASHED_AT_ONCE), np.zeros((_CELLS + 1) * _HASHED_AT_ONCE, bool)
+        for width, of_width in enumerate(cells, 1):
+            of_width[rows] = own = (_grams(words[rows], width) // (2**64 // _CELLS)).view(np.int64)
+            own *= _HASHED_AT_ONCE
+            own += np.arange(len(own))[:, None]
+            is_held[own.ravel()] = True
+        bits[:] = np.packbits(is_held, bitorder="little").view(np.uint64)
+    return [*cells, holds.T.copy().view(np.uint8)]
+
+
 def _bit_of(rows: np.ndarray) -> np.ndarray:
     return (1 << (rows & 7)).astype(np.uint8)
 
@@ -523,8 +553,24 @@ def _any_of(flags: np.ndarray, width: int) -> np.ndarray:
     return reduce(ior, (flags[:, step : step + n_windows] for step in range(1, width)), flags[:, :n_windows].copy())
 
 
-def _exact_matches(text: np.ndarray, source: np.ndarray, least: int) -> list[Match]:
-    """All runs of at least so many equal words that cannot be lengthened."""
+def _exact_matches(text: np.ndarray, source: np.ndarray, seed_words: int, min_words: int = 0) -> list[Match]:
+    """The ``_equal_runs`` of ``seed_words``, among them all that could be part of a passage of ``min_words``.
+
+    Where a word goes on repeating in both texts, there is a match at every shift. One that is too short by itself
+    grows only if a few words in a row also match wholly before or wholly after it.
+    """
+    found = _equal_runs(text, source, seed_words)
+    if found.shape[1] > _FEW_MATCHES:
+        end_words = min(END_WORDS, seed_words)
+        others = _equal_runs(text, source, end_words)
+        follows = found[:2, :, None] >= (others[:2] + end_words)[:, None]
+        precedes = (found[:2] + found[2])[:, :, None] <= (others[:2] + others[2] - end_words)[:, None]
+        found = found[:, (found[2] >= min_words) | (follows.all(axis=0) | precedes.all(axis=0)).any(axis=1)]
+    return list(map(Match, *found.tolist()))
+
+
+def _equal_runs(text: np.ndarray, source: np.ndarray, least: int) -> np.ndarray:
+    """The starts, source starts and lengths of all runs of at least so many equal words that cannot be lengthened."""
     # With a last column that matches nothing, a run goes through the flattened matrix in even strides.
     width, stride = len(source) + 1, len(source) + 2
     begins = np.zeros((len(text) + least + 1) * stride, bool)
@@ -532,6 +578,6 @@ def _exact_matches(text: np.ndarray, source: np.ndarray, least: int) -> list[Mat
     covered = 1
     while more := min(covered, least - covered):
         begins, covered = begins[: -more * stride] & begins[more * stride :], covered + more
-    edges = sorted(np.flatnonzero(begins[stride:] != begins[:-stride]).tolist(), key=lambda at: at % stride)
-    bounds = zip(edges[::2], edges[1::2])
-    return [Match(*divmod(start, width), (end - start) // stride + least - 1) for start, end in bounds]
+    edges = np.flatnonzero(begins[stride:] != begins[:-stride])
+    starts, ends = edges[(edges % stride).argsort(kind="stable")].reshape(-1, 2).T
+    return np.array([*np.divmod(starts, width), (ends - starts) // stride + (least - 1)])

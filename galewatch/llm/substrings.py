@@ -80,7 +80,9 @@ def find_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()
         hashed = texts.withColumn("text_hash", F.xxhash64("text"))
         words = map_texts(hashed, word_codes, "words binary", kept=("doc_id", "text_hash"))
         n_words = F.expr(f"length(words) div {WORD_BYTES}")
-        words = keep(words.dropDuplicates(["doc_id", "text_hash"]).withColumn("n_words", n_words))
+        if _has_repeated_ids(docs):
+            words = words.dropDuplicates(["doc_id", "text_hash"])
+        words = keep(words.withColumn("n_words", n_words))
 
         def extended(passages: DataFrame, more: DataFrame) -> DataFrame:
             if more.isEmpty():
@@ -144,6 +146,12 @@ def _without(text: bytes, starts: np.ndarray, spans: list[dict[str, int]]) -> tu
     return b"".join([*pieces, text[from_byte:]]), removed
 
 
+def _has_repeated_ids(docs: DataFrame) -> bool:
+    """Finding that out shuffles only the ids, whereas dropping repeated rows shuffles all their words."""
+    ids = docs.select(F.col("doc_id").cast("bigint")).dropna()
+    return not ids.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def _of_involved(rows: DataFrame, found: DataFrame, keep: Stager) -> DataFrame:
     """The rows of the documents on either side of some chains."""
     involved = keep(found.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())

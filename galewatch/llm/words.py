@@ -74,7 +74,9 @@ class Words:
 def shingles(words: Ragged, width: int) -> Ragged:
     """Per text, the hash of every ``width`` consecutive words, in order."""
     counts = np.maximum(words.lengths - width + 1, 0)
-    return Ragged.of_lengths(window_hashes(words.values, width)[ranges(words.offsets[:-1], counts)], counts)
+    windows, is_whole = window_hashes(words.values, width), np.ones(len(words.values), bool)
+    is_whole[ranges(words.offsets[:-1] + counts, words.lengths - counts)] = False
+    return Ragged.of_lengths(windows[is_whole[: len(windows)]], counts)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from galewatch.llm import arrays
-from galewatch.llm.seeds import seed_matches
+from galewatch.llm.seeds import seed_matches, winnowed
 from galewatch.storage.workspace import stage_table
 from tests.event_log import executed_nodes
 from tests.llm.making import as_if_large, corpus
@@ -43,3 +43,29 @@ def test_a_window_has_the_hash_of_its_words_in_turn(width):
         windows = (hashes[at : at + width].tolist() for at in range(size - width + 1))
         sums = [reduce(lambda total, word: (total * factor + word) % 2**64, window) for window in windows]
         assert arrays.window_hashes(hashes, width).tolist() == arrays.mix(np.array(sums, np.uint64)).tolist()
+
+
+@pytest.mark.parametrize("width", [1, 5, 26])
+def test_hashes_do_not_depend_on_where_blocks_end(monkeypatch, width):
+    expected = arrays.window_hashes(arrays.mix(np.arange(100)), width).tolist()
+    monkeypatch.setattr(arrays, "_HASHED_AT_ONCE", 7)
+    assert arrays.window_hashes(arrays.mix(np.arange(100)), width).tolist() == expected
+
+
+@pytest.mark.parametrize("window", [1, 2, 8, 25, 127, 128, 300])
+def test_winnowing_chooses_the_least_hash_of_every_window(window):
+    rng = np.random.default_rng(0)
+    for lengths in [], [0], [window - 1], [window], rng.integers(0, 3 * window, 6):
+        grams = arrays.Ragged.of_lengths(arrays.mix(rng.integers(0, window + 1, sum(lengths))), np.array(lengths, int))
+        positions = grams.positions()
+        ranks = list(zip(grams.values.tolist(), (positions % window).tolist()))
+        firsts = [at for start, end in zip(grams.offsets, grams.offsets[1:]) for at in range(start, end - window + 1)]
+        expected = {min(range(first, first + window), key=ranks.__getitem__) for first in firsts}
+        assert winnowed(grams, positions, window).tolist() == sorted(expected)
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 256, 1000])
+def test_all_repeated_keys_are_found(size):
+    keys = arrays.mix(np.random.default_rng(0).integers(0, size + 1, size))
+    expected = [at for at, key in enumerate(keys) if (keys == key).sum() > 1]
+    assert sorted(arrays.possible_repeats(keys)) == expected

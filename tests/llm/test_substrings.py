@@ -240,3 +240,36 @@ def test_exact_matches_equal_a_search_of_all_starts(text, source, least):
     starts = [(i, j) for i in range(len(text)) for j in range(len(source)) if not length(i - 1, j - 1)]
     expected = [Match(i, j, length(i, j)) for i, j in starts if length(i, j) >= least]
     assert sorted(stretches._exact_matches(np.array(text), np.array(source), least)) == expected
+
+
+def test_a_repeated_word_is_not_aligned_at_every_shift(monkeypatch):
+    # The word codes are made up. One word repeats 44 times in the first text and 150 times in the second.
+    words = np.arange(2, 418, dtype=np.uint32).reshape(2, 208)
+    words[0, 80:124], words[1, 30:180] = 999, 999
+    columns = {"tile": [0, 0], "doc_id": [0, 1], "text_hash": [0, 0], "start": [100, 100]}
+    rows = pa.table(columns | {"words": list(map(bytes, words)), "uncut": [b"\1" * 208] * 2})
+    aligned = counting(monkeypatch, stretches, "align_chain")
+    assert not list(stretches._Stretches(rows, 8, 50).matches())
+    assert not aligned
+
+
+def test_leaving_out_lone_short_matches_loses_no_passage():
+    # The word codes are made up: runs of a few words that go on repeating.
+    def passages(matches):
+        aligned = (align_chain(chain, text, source) for chain in chains(matches, 50))
+        return [each for own in aligned for each in own if each.end - each.start >= 50]
+
+    rng, n_left_out, n_passages = random.Random(0), 0, 0
+    for _ in range(40):
+        text, source = ([w for w in rng.choices(range(4), k=4) for _ in range(rng.choice((1, 6, 45)))] for _ in "ab")
+        every, useful = (stretches._exact_matches(np.array(text), np.array(source), 8, least) for least in (0, 50))
+        assert passages(useful) == (expected := passages(every))
+        n_left_out, n_passages = n_left_out + len(every) - len(useful), n_passages + len(expected)
+    assert n_left_out and n_passages
+
+
+def test_a_large_tile_is_held_alone_and_small_ones_fill_a_set():
+    sizes = [3] * 2500 + [12_000, 5, 12_000] + [40] * 300
+    rows = pa.table({"tile": np.repeat(np.arange(len(sizes)), sizes)})
+    parts = stretches._whole_tiles(rows.to_batches(10_000))
+    assert list(map(len, parts)) == [6000, 1500, 12_000, 5, 12_000, 6000, 6000]
